@@ -38,6 +38,16 @@ def formatted_timestamp(text: ColumnOrName, pattern: str) -> Column:
     return F.when(F.year(parsed).between(1, 9999), parsed)
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. Unlike ``F.lit``, it is right for the stray years before 1583 too."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_among(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a date is one of these, in a form that a scan can prune by."""
+    return column(day).isin([one.isoformat() for one in days])
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(column(moment).cast("date"), "month")
@@ -70,7 +80,7 @@ def text_in_month(text: ColumnOrName, as_of: date) -> Column:
 def latest_not_after(day: ColumnOrName, candidates: Iterable[date]) -> Column:
     """The latest of a few known dates that is not after ``day``; null if there is none."""
     day = column(day)
-    choice = F.when(day.isNull(), F.lit(None).cast("date"))
-    for candidate in sorted(candidates, reverse=True):
-        choice = choice.when(day >= F.lit(candidate), F.lit(candidate))
+    choice = F.when(day.isNull(), date_literal(None))
+    for candidate in map(date_literal, sorted(candidates, reverse=True)):
+        choice = choice.when(day >= candidate, candidate)
     return choice

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import months_apart
+from wattledger.functions.dates import date_literal, months_apart
 from wattledger.functions.identifiers import model_name_of
 from wattledger.functions.measures import non_negative, or_zero, total
 from wattledger.plans.aliases.rules import AliasRules
@@ -47,7 +47,7 @@ def merge_into_catalogue(store: ResultStore, scores: DataFrame) -> DataFrame:
             "latest.stars",
             "first_month",
             "latest.last_month",
-            (F.col("latest.last_month") == F.lit(newest)).alias("is_listed"),
+            (F.col("latest.last_month") == date_literal(newest)).alias("is_listed"),
             "latest.score_id",
         )
     )
@@ -62,7 +62,7 @@ def validity_periods(scores: DataFrame) -> DataFrame:
 
     ``valid_to`` is the first snapshot after the run, or null while the score still holds.
     """
-    months = F.lit(snapshot_months(scores)).cast("array<date>")
+    months = F.array(*map(date_literal, snapshot_months(scores))).cast("array<date>")
     # A task and model has at most one row per snapshot, which keeps this window short.
     timeline = Window.partitionBy("score_type", "model").orderBy("edition")
     unbroken = F.lag("edition").over(timeline).eqNullSafe(F.col("edition") - 1)

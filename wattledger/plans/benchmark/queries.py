@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.dates import date_literal
 from wattledger.period import PREVIOUS_SNAPSHOT, REPORT_DATE, SNAPSHOT
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark import history, lineage, review
@@ -19,7 +20,8 @@ def score_catalogue_upsert(
     """Keep a current catalogue by merging the newest snapshot into that of the earlier ones."""
     scores = Warehouse(spark, data_dir).table("model_scores")
     store = ResultStore(spark, output_dir)
-    is_newest = F.col("snapshot_month") == F.lit(scores.agg(F.max("snapshot_month")).first()[0])
+    newest = scores.agg(F.max("snapshot_month")).first()[0]
+    is_newest = F.col("snapshot_month") == date_literal(newest)
     history.merge_into_catalogue(store, scores.where(~is_newest))
     return history.merge_into_catalogue(store, scores.where(is_newest))
 

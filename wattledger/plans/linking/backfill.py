@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import latest_not_after
+from wattledger.functions.dates import is_among, latest_not_after
 from wattledger.operators.joins import lookup_join
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import snapshot_months, split_models
@@ -86,7 +86,7 @@ def _passes(sizes: Mapping[Month, int], max_rows: int) -> Iterator[list[Month]]:
 def _of_months(usage: DataFrame, months: Collection[Month]) -> DataFrame:
     real = sorted(filter(None, months))
     if None in months:
-        return with_calendar(usage).where(F.col("month").isNull() | F.col("month").isin(real))
+        return with_calendar(usage).where(F.col("month").isNull() | is_among("month", real))
     # Valid dates sort as text, and a range on the raw column lets the scan skip row groups.
     span = F.col("usage_date").between(str(real[0]), f"{str(real[-1])[:7]}-32")
-    return with_calendar(usage.where(span)).where(F.col("month").isin(real))
+    return with_calendar(usage.where(span)).where(is_among("month", real))

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,17 @@ from wattledger.plans.linking import queries as linking
 from wattledger.plans.usage import queries as usage
 from wattledger.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (linking, usage, aliases, benchmark, energy, ingest, streaming, learning)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(linking, usage, aliases, benchmark, energy, ingest, streaming, learning)

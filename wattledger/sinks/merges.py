@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, column
-from wattledger.functions.dates import month_of
+from wattledger.functions.dates import is_among, month_of
 from wattledger.operators.joins import join_with_nulls
 from wattledger.scratch import materialize
 from wattledger.sinks.store import Commit, partition_values
@@ -46,6 +46,7 @@ def append_unseen(
     if commit.has(name):
         unseen = materialize(unseen)
         days = partition_values(unseen, "ledger_day")
-        seen = commit.read(name, {day.replace(day=1) for day in days})
-        unseen = join_with_nulls(unseen, seen.where(F.col("ledger_day").isin(days)), keys, "left_anti")
+        months = {day.replace(day=1) for day in days}
+        seen = commit.read(name, months).where(is_among("ledger_day", days))
+        unseen = join_with_nulls(unseen, seen, keys, "left_anti")
     return commit.append(name, unseen, by="ledger_month").drop(*LEDGER_COLUMNS)
