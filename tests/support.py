@@ -3,17 +3,41 @@
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wattledger.sources.storage import Storage
 from wattledger.sources.warehouse import SCHEMAS
 from wattledger.specs import with_terms
 
 
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
+
+
+def table(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of hand-written rows."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def write_files(root: Path, texts: dict[str, str]) -> str:
+    """Write text files below a folder, with their line ends as given."""
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
 def rows(df: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result, or some of its columns, as tuples in a fixed order."""
     table = df.toArrow() if isinstance(df, DataFrame) else df
@@ -84,6 +108,22 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_commit(number: int = 1, after_publishing: bool = False) -> Iterator[None]:
+    """Kill the block's job once it has written a commit's data, just before or after publishing."""
+    create, calls = Storage.create, count(1)
+
+    def interrupted(storage: Storage, path: str, text: str) -> None:
+        is_last = next(calls) == number
+        if after_publishing or not is_last:
+            create(storage, path, text)
+        if is_last:
+            raise SimulatedStop("simulated stop")
+
+    with patch.object(Storage, "create", interrupted), pytest.raises(Exception, match="simulated"):
+        yield
+
+
 def _close(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         both_nan = math.isnan(ours) and math.isnan(theirs)

@@ -9,7 +9,7 @@ from wattledger.ingest import QUARANTINE
 from wattledger.operators.profile import profile
 from wattledger.operators.reshape import union_by_name
 from wattledger.sinks.store import ResultStore
-from wattledger.sources.csv import CsvFiles, open_file, typed_records
+from wattledger.sources.csv import CsvFiles, open_file
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def profile_file(store: ResultStore, path: str) -> DataFrame:
 
 def load_energy_file(store: ResultStore, path: str) -> DataFrame:
     """Replace the stored energy table with the file's records, typed as declared, and return it."""
-    records = typed_records(open_file(store.spark, path), ENERGY_SCHEMA)
+    records = open_file(store.spark, path).records(ENERGY_SCHEMA).parse()
     with store.commit() as commit:
         commit.replace(QUARANTINE, records.rejected)
         return commit.replace(ENERGY, records.accepted)

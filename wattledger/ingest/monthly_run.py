@@ -10,13 +10,12 @@ from wattledger.functions.dates import valid_timestamp
 from wattledger.ingest import QUARANTINE
 from wattledger.ingest.scores import SCORE_CATALOGUE, catalogue_records
 from wattledger.ingest.usage import EXPORT_SCHEMA
-from wattledger.operators.profile import profile
-from wattledger.operators.reshape import union_by_name
+from wattledger.operators.profile import infer_types, profile
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.linking.enrichment import enrich_usage
 from wattledger.plans.usage.freshness import freshness
 from wattledger.sinks.store import ResultStore
-from wattledger.sources.csv import CsvFiles, open_file, open_folder, typed_records
+from wattledger.sources.csv import CsvFiles, open_file, open_folder
 from wattledger.sources.snapshots import snapshot_folder
 
 logger = logging.getLogger(__name__)
@@ -25,6 +24,9 @@ ENERGY_PROFILE = "energy_profile"
 ENRICHED_USAGE = "enriched_usage"
 RUN_SUMMARY = "run_summary"
 
+# Names stay text even if they all look like numbers.
+_TEXT_COLUMNS = ("Model", "Task", "HF_URL", "model", "task", "hf_url", "type", "company", "model_name")
+
 
 def link_files(
     store: ResultStore, usage_path: str, scores_root: str, month: date, rules: AliasRules
@@ -34,7 +36,8 @@ def link_files(
     Rejected records of either input go to the store's quarantine.
     """
     usage_file, score_files = _open_inputs(store.spark, usage_path, scores_root, month)
-    usage, scores = typed_records(usage_file, EXPORT_SCHEMA), catalogue_records(score_files)
+    usage = usage_file.records(EXPORT_SCHEMA).parse()
+    scores = catalogue_records(score_files).parse()
     store.save(QUARANTINE, usage.rejected.unionByName(scores.rejected))
     enriched = enrich_usage(usage.accepted, scores.accepted, rules)
     return enriched.withColumn("date", valid_timestamp("Date")).withColumnRenamed("Model", "model")
@@ -62,24 +65,22 @@ def run_month(
     rules = rules or AliasRules.starter(spark)
 
     energy = energy_file.records()
-    usage = typed_records(usage_file, keep_text=["Model", "Date", "Task", "HF_URL"])
-    usage = usage.with_columns({"Date": valid_timestamp("Date")})
-    scores = catalogue_records(score_files, schema=None)
+    usage, bad_usage = usage_file.records().with_columns({"Date": valid_timestamp("Date")}).parse()
+    scores, bad_scores = catalogue_records(score_files, schema=None).parse()
 
     with store.commit() as commit:
         shape = commit.replace(ENERGY_PROFILE, profile(energy.accepted, energy_file.column_names))
-        catalogue = commit.replace(SCORE_CATALOGUE, scores.accepted)
-        matches = enrich_usage(usage.accepted, catalogue.withColumn("has_score", F.lit(True)), rules)
+        catalogue = commit.replace(SCORE_CATALOGUE, infer_types(scores, _TEXT_COLUMNS))
+        marked = catalogue.withColumn("has_score", F.lit(True))
+        matches = enrich_usage(infer_types(usage, _TEXT_COLUMNS), marked, rules)
         enriched = commit.replace(
             ENRICHED_USAGE, matches.withColumn("has_score", F.col("has_score").isNotNull())
         )
-        rejected = commit.replace(
-            QUARANTINE, union_by_name(records.rejected for records in (energy, usage, scores))
-        )
-        figures = freshness(usage.accepted, "Date", as_of).select(
+        rejected = commit.replace(QUARANTINE, energy.rejected.union(bad_usage).union(bad_scores))
+        figures = freshness(usage, "Date", as_of).select(
             shape.agg(F.max("n_rows")).scalar().alias("energy_rows"),
             F.lit(len(energy_file.column_names)).alias("energy_columns"),
-            _row_count(usage.accepted).alias("usage_rows"),
+            _row_count(usage).alias("usage_rows"),
             _row_count(catalogue).alias("score_rows"),
             _row_count(rejected).alias("rejected_records"),
             _row_count(enriched).alias("enriched_rows"),

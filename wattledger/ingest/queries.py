@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.ingest import audits, energy, usage
+from wattledger.operators.profile import infer_types
 from wattledger.sinks.store import ResultStore
-from wattledger.sources.csv import CsvFiles, typed_records
+from wattledger.sources.csv import CsvFiles
 from wattledger.sources.warehouse import Warehouse
 
 ENERGY_FILE = "energy/site_energy.csv"
@@ -18,7 +19,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_typed_table(spark: SparkSession, data_dir: str, file_path: str = ENERGY_FILE) -> DataFrame:
     """Offer one raw file as a table with inferred types and missing values as nulls."""
-    return typed_records(_archived_file(Warehouse(spark, data_dir), file_path)).accepted
+    records = _archived_file(Warehouse(spark, data_dir), file_path).records()
+    return infer_types(records.parse().accepted)
 
 
 def csv_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from wattledger.functions.identifiers import company_of, has_several_slashes, mo
 from wattledger.functions.text import file_stem
 from wattledger.ingest import QUARANTINE
 from wattledger.sinks.store import ResultStore
-from wattledger.sources.csv import CsvFiles, list_csv_files, open_folder, typed_records
+from wattledger.sources.csv import CsvFiles, list_csv_files, open_folder
 from wattledger.sources.records import FILE_PATH, Records
 from wattledger.sources.snapshots import file_month, latest_snapshot, list_snapshots, snapshot_folder
 
@@ -26,29 +26,29 @@ _IDENTITY = ("type", "model", "company", "model_name")
 def catalogue_records(source: CsvFiles, schema: str | None = SCORE_SCHEMA) -> Records:
     """Stack score files, tag each record with its file's stem as ``type``, and split ``model``.
 
-    A model with several slashes cannot be split and is rejected. With no schema, all columns are
-    kept and their types inferred.
+    A model with several slashes cannot be split and is rejected.
     """
     derived = {
         "type": file_stem(FILE_PATH),
         "company": company_of("model"),
         "model_name": model_name_of("model"),
     }
-    records = typed_records(source, schema, keep_text=["model", "type"])
-    return records.with_columns(derived).reject(has_several_slashes("model"), "several_slashes")
+    records = source.records(schema).with_columns(derived)
+    return records.reject(has_several_slashes("model"), "several_slashes")
 
 
 def load_catalogue(store: ResultStore, root: str, month: date, strict: bool = False) -> DataFrame:
     """Store and return one month's catalogue. ``strict`` stops where records would be rejected."""
-    records = catalogue_records(open_folder(store.spark, snapshot_folder(root, month)))
-    if strict:
-        records.strict()
+    files = open_folder(store.spark, snapshot_folder(root, month))
+    accepted, rejected = catalogue_records(files).parse(strict)
     with store.commit() as commit:
-        commit.replace(QUARANTINE, records.rejected)
-        return commit.replace(SCORE_CATALOGUE, _leading(records.accepted, *_IDENTITY))
+        commit.replace(QUARANTINE, rejected)
+        return commit.replace(SCORE_CATALOGUE, _leading(accepted, *_IDENTITY))
 
 
-def load_history(store: ResultStore, root: str, months: Collection[date] | None = None) -> DataFrame:
+def load_history(
+    store: ResultStore, root: str, months: Collection[date] | None = None
+) -> DataFrame:
     """Load every snapshot folder, or only the given months, and return the whole stored history.
 
     The loaded months are replaced, in the quarantine too; all others stay as they are.
@@ -57,10 +57,10 @@ def load_history(store: ResultStore, root: str, months: Collection[date] | None
     months = list_snapshots(spark, root) if months is None else {m.replace(day=1) for m in months}
     files = [file for m in months for file in list_csv_files(spark, snapshot_folder(root, m))]
     records = catalogue_records(CsvFiles.open(spark, files), CORE_SCHEMA)
-    accepted = records.with_columns({"snapshot_month": file_month(FILE_PATH)}).accepted
+    accepted, rejected = records.with_columns({"snapshot_month": file_month(FILE_PATH)}).parse()
     tables = {
         SCORE_HISTORY: _leading(accepted, "snapshot_month", *_IDENTITY),
-        QUARANTINE: records.rejected.withColumn("snapshot_month", file_month("file_path")),
+        QUARANTINE: rejected.withColumn("snapshot_month", file_month("file_path")),
     }
     with store.commit() as commit:
         for name, rows in tables.items():

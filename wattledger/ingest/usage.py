@@ -13,7 +13,7 @@ from wattledger.operators.ranking import first_per_group
 from wattledger.plans.usage.versions import current_versions
 from wattledger.sinks.merges import id_block
 from wattledger.sinks.store import ResultStore, partition_values
-from wattledger.sources.csv import CsvFiles, list_csv_files, typed_records
+from wattledger.sources.csv import CsvFiles, list_csv_files
 from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT
 
 USAGE_EXPORTS = "usage_exports"
@@ -48,15 +48,15 @@ def load_new_exports(
     # The first run creates the tables even if it finds nothing to load.
     nothing = [] if store.has(USAGE_EXPORTS) else [()]
     for files in list(batched(new_files, files_per_commit)) or nothing:
-        records = typed_records(CsvFiles.open(store.spark, files, relative_to=root), EXPORT_SCHEMA)
-        parsed = records.with_columns({"file_path": F.col(FILE_PATH), "date": valid_timestamp("Date")})
-        rows = parsed.accepted.select(
-            "file_path", "usage_id", "date", month_of("date").alias("month"), *_DETAILS
-        )
+        records = CsvFiles.open(store.spark, files, relative_to=root).records(EXPORT_SCHEMA)
+        labels = {"file_path": F.col(FILE_PATH), "date": valid_timestamp("Date")}
+        accepted, rejected = records.with_columns(labels).parse()
+        month = month_of("date").alias("month")
+        rows = accepted.select("file_path", "usage_id", "date", month, *_DETAILS)
         loaded.update(f"{folder}/{entry.name}" for entry in files)
         with store.commit() as commit:
             commit.append(USAGE_EXPORTS, rows, by="month")
-            commit.append(QUARANTINE, records.rejected)
+            commit.append(QUARANTINE, rejected)
             commit.progress["loaded_files"] = sorted(loaded)
     return store.read(USAGE_EXPORTS)
 
@@ -84,21 +84,21 @@ def merge_exports(store: ResultStore, exports: CsvFiles) -> DataFrame:
     """
     if not store.has(USAGE_HISTORY):
         raise InputError(f"{store.path} has no usage history yet; call start_history first")
-    records = typed_records(exports, EXPORT_SCHEMA).reject(F.col("usage_id").isNull(), "no_usage_id")
+    records = exports.records(EXPORT_SCHEMA).reject(F.col("usage_id").isNull(), "no_usage_id")
     origin = {
         "version_at": F.col(UPLOADED_AT),
         "source_path": F.col(FILE_PATH),
         "line_id": F.col(LINE_ID),
         "id_block": id_block("usage_id"),
     }
-    incoming = records.with_columns(origin).accepted.withColumnRenamed("Date", "usage_date")
+    accepted, rejected = records.with_columns(origin).parse()
+    incoming = accepted.withColumnRenamed("Date", "usage_date")
     blocks = partition_values(incoming, "id_block")
     merged = first_per_group(
         store.read(USAGE_HISTORY, blocks).unionByName(incoming),
         ["usage_id"],
         [F.desc_nulls_last(name) for name in ("version_at", "line_id", "source_path")],
     )
-    rejected = records.rejected
     already_set_aside = store.read_like(QUARANTINE, rejected)
     with store.commit() as commit:
         commit.replace_partitions(USAGE_HISTORY, merged, "id_block", blocks)

@@ -1,6 +1,6 @@
 """Describing a table: its shape, its columns and the types hidden in its text."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,19 +70,19 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def detect_types(df: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """The narrowest type of each named text column, judged from all its values in one pass."""
-    if not names:
-        return {}
-    return dict(zip(names, df.agg(*map(inferred_type, names)).first(), strict=True))
-
+def infer_types(
+    df: DataFrame, keep_text: Collection[str] = (), null_tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """Turn missing-value tokens into nulls, and give each text column its narrowest type.
 
-def infer_types(df: DataFrame, null_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Turn missing-value tokens into nulls, then give each text column its narrowest type."""
-    names = [name for name, kind in df.dtypes if kind == "string"]
+    One pass looks at all values of all columns. Those named in ``keep_text`` are left alone.
+    """
+    names = [name for name, kind in df.dtypes if kind == "string" and name not in keep_text]
+    if not names:
+        return df
     cleaned = df.withColumns({name: null_if_missing(name, null_tokens) for name in names})
-    types = detect_types(cleaned, names)
-    return cleaned.withColumns({name: convert(name, kind) for name, kind in types.items()})
+    types = zip(names, cleaned.agg(*map(inferred_type, names)).first(), strict=True)
+    return cleaned.withColumns({name: convert(name, kind) for name, kind in types})
 
 
 def _numbered(names: Sequence[str]) -> Column:

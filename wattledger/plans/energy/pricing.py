@@ -22,11 +22,11 @@ def price(usage: DataFrame, rules: AliasRules, rates: DataFrame) -> DataFrame:
     return rated.withColumn("wh", watt_hours(non_negative("requests"), "rate"))
 
 
-def load_priced(warehouse: Warehouse, snapshot: date) -> DataFrame:
-    """The current version of each logged record, priced with one snapshot."""
-    rules = AliasRules.load(warehouse)
+def load_priced(warehouse: Warehouse, snapshot: date, repeats: bool = False) -> DataFrame:
+    """The logged usage, priced with one snapshot: current versions only, unless ``repeats``."""
+    rules, usage = AliasRules.load(warehouse), warehouse.table("usage_log")
     rates = name_rates(load_snapshot(warehouse, snapshot), rules)
-    return price(current_versions(warehouse.table("usage_log")), rules, rates)
+    return price(usage if repeats else current_versions(usage), rules, rates)
 
 
 def energy_totals() -> tuple[Column, Column, Column]:

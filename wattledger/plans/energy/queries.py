@@ -34,6 +34,13 @@ def top_energy_users(spark: SparkSession, data_dir: str, snapshot: date = SNAPSH
     return reports.top_users(load_priced(Warehouse(spark, data_dir), snapshot))
 
 
+def approx_energy_quantiles(
+    spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
+) -> DataFrame:
+    """Estimate typical and extreme energy per usage row, by month and task."""
+    return reports.record_quantiles(load_priced(Warehouse(spark, data_dir), snapshot, repeats=True))
+
+
 def energy_gap_fill(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Complete the monthly estimate by giving unscored models the typical score of their task."""
     warehouse = Warehouse(spark, data_dir)

@@ -61,6 +61,24 @@ def team_statements(priced: DataFrame) -> DataFrame:
     )
 
 
+def record_quantiles(priced: DataFrame, accuracy: int = 2000) -> DataFrame:
+    """Typical and extreme energy per row, by month and task.
+
+    The quantiles come from mergeable summaries, and are off by at most one in ``accuracy`` of rank.
+    """
+    percents = (50, 90, 99)
+    estimates = F.percentile_approx("wh", [percent / 100 for percent in percents], accuracy)
+    return (
+        priced.where(F.col("day").isNotNull() & F.col("wh").isNotNull())
+        .groupBy("month", "task")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max("wh").alias("max_wh"),
+            *(estimates[i].alias(f"p{percent}_wh") for i, percent in enumerate(percents)),
+        )
+    )
+
+
 def top_users(priced: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` accounts with the most energy in each month and team, and their share of it."""
     group = ["month", "team"]

@@ -38,6 +38,7 @@ _FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "emptyValue": "",
         "lineSep": "\n",
         "multiLine": "true",
@@ -180,8 +181,8 @@ class ResultStore(_Contents):
     def superseded(self, name: str) -> list[str]:
         """The writes of a table that were replaced in full or never committed."""
         current = {folder.partition("/")[0] for folder in self._table(name)["folders"]}
-        writes = self._storage.names(f"{self.path}/{name}")
-        return [f"{self.path}/{name}/{write}" for write in writes if write not in current]
+        unused = sorted(set(self._storage.names(f"{self.path}/{name}")) - current)
+        return [f"{self.path}/{name}/{child}" for child in unused if child.startswith("write_id=")]
 
 
 def _holding(table: dict[str, Any], values: Collection[PartitionValue]) -> list[str]:

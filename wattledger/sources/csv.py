@@ -27,6 +27,7 @@ from wattledger.functions.csv_text import (
 )
 from wattledger.functions.text import file_stem
 from wattledger.operators.joins import lookup_join
+from wattledger.operators.profile import infer_types
 from wattledger.operators.reshape import empty_table, union_by_name
 from wattledger.scratch import scratch_folder
 from wattledger.sources.lines import read_record_lines
@@ -57,7 +58,7 @@ class CsvFiles:
         cls, spark: SparkSession, entries: Sequence[Entry], relative_to: str | None = None
     ) -> "CsvFiles":
         """Files in storage. Only their first lines are read here; the rest is a lazy scan."""
-        storage = Storage(spark)
+        storage, entries = Storage(spark), [entry for entry in entries if entry.size]
         prefix = f"{storage.qualify(relative_to).rstrip('/')}/" if relative_to else ""
         sizes = {_scannable(spark, storage, entry): entry.size for entry in entries}
         with ThreadPoolExecutor(_HEADER_READERS) as pool:
@@ -193,23 +194,17 @@ def open_folder(spark: SparkSession, folder: str) -> CsvFiles:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """One file as a table, with inferred types unless declared. An over-long record is an error."""
-    return typed_records(open_file(spark, path), schema).strict().accepted
+    table = open_file(spark, path).records(schema).parse(strict=True).accepted
+    return table if schema else infer_types(table)
 
 
 def read_csv_folder(
     spark: SparkSession, folder: str, schema: StructType | str | None = None, tag: str = "type"
 ) -> DataFrame:
     """A folder's CSV files stacked by column name, with each row's file stem in column ``tag``."""
-    records = typed_records(open_folder(spark, folder), schema).strict()
-    return records.with_columns({tag: file_stem(FILE_PATH)}).accepted
-
-
-def typed_records(
-    source: CsvFiles, schema: StructType | str | None = None, keep_text: Sequence[str] = ()
-) -> Records:
-    """Parse files once, under a schema or else with types inferred for all but ``keep_text``."""
-    records = source.records(schema).materialized()
-    return records.with_inferred_types(keep_text) if schema is None else records
+    records = open_folder(spark, folder).records(schema).with_columns({tag: file_stem(FILE_PATH)})
+    table = records.parse(strict=True).accepted
+    return table if schema else infer_types(table, keep_text=[tag])
 
 
 def _header_line(storage: Storage, path: str) -> str:

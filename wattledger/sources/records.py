@@ -1,14 +1,13 @@
 """Parsed CSV records that remember where they came from and why they were set aside."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.errors import DataQualityError
-from wattledger.functions.csv_text import convert
-from wattledger.operators.profile import detect_types
 from wattledger.scratch import materialize
 
 FILE_PATH = "_file_path"
@@ -18,6 +17,13 @@ LINE_TEXT = "_line_text"
 REASON = "_reason"
 
 
+class Parsed(NamedTuple):
+    """The fields of the accepted records, and the rejected records fit for a quarantine."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 @dataclass(frozen=True)
 class Records:
     """One row per record: its fields, and the bookkeeping columns named above."""
@@ -32,7 +38,7 @@ class Records:
 
     @property
     def rejected(self) -> DataFrame:
-        """The rest, fit for a quarantine: ``file_path``, ``line_id``, ``line_text``, ``reason``."""
+        """The others' ``file_path``, ``line_id``, ``line_text`` and ``reason``."""
         kept = (FILE_PATH, LINE_ID, LINE_TEXT, REASON)
         rows = self.table.where(F.col(REASON).isNotNull())
         return rows.select(*(F.col(name).alias(name.removeprefix("_")) for name in kept))
@@ -45,20 +51,10 @@ class Records:
         """Set aside the records that meet a condition. A record keeps its first reason."""
         return self.with_columns({REASON: F.coalesce(REASON, F.when(condition, reason))})
 
-    def with_inferred_types(self, keep_text: Collection[str] = ()) -> "Records":
-        """Give text fields the narrowest type that all their accepted values fit."""
-        accepted = self.accepted
-        names = [name for name, kind in accepted.dtypes if kind == "string" and name not in keep_text]
-        types = detect_types(accepted, names)
-        return self.with_columns({name: convert(name, kind) for name, kind in types.items()})
-
-    def materialized(self) -> "Records":
-        """Parse the files once, now, for jobs that read the records several times."""
-        rejected_text = F.when(F.col(REASON).isNotNull(), F.col(LINE_TEXT))
-        return Records(materialize(self.table.withColumn(LINE_TEXT, rejected_text)))
-
-    def strict(self) -> "Records":
-        """Stop with an error if any record is rejected."""
-        if bad := self.rejected.first():
+    def parse(self, strict: bool = False) -> Parsed:
+        """Read the files now, once for both outcomes. If ``strict``, a rejected record is an error."""
+        text_if_rejected = F.when(F.col(REASON).isNotNull(), F.col(LINE_TEXT))
+        records = Records(materialize(self.table.withColumn(LINE_TEXT, text_if_rejected)))
+        if strict and (bad := records.rejected.first()):
             raise DataQualityError(f"{bad.file_path}, record {bad.line_id}: {bad.reason}")
-        return self
+        return Parsed(records.accepted, records.rejected)

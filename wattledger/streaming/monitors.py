@@ -27,10 +27,10 @@ def start_freshness_monitor(
     export_day = F.col("exported_at").cast("date").alias("export_day")
     deliveries = with_calendar(usage).groupBy("site", export_day, "day").count()
 
-    def judge(commit: Commit, state: DataFrame) -> None:
+    def revise(commit: Commit, state: DataFrame) -> None:
         commit.replace(SITE_VERDICTS, site_verdicts(state))
 
-    return start_stream(deliveries, store, judge, every, "complete")
+    return start_stream(deliveries, store, revise, every, "complete")
 
 
 def site_verdicts(deliveries: DataFrame) -> DataFrame:

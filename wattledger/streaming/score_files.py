@@ -11,7 +11,7 @@ from wattledger.functions.text import file_stem
 from wattledger.ingest import QUARANTINE
 from wattledger.ingest.scores import SCORE_HISTORY, SCORE_SCHEMA
 from wattledger.sinks.store import Commit, ResultStore
-from wattledger.sources.csv import CsvFiles, typed_records
+from wattledger.sources.csv import CsvFiles
 from wattledger.sources.records import FILE_PATH, Records
 from wattledger.sources.snapshots import FOLDER_PREFIX, file_month
 from wattledger.sources.storage import EPOCH, Entry, Storage, literal_path
@@ -50,7 +50,7 @@ def start_score_ingest(
             Entry(path, size, EPOCH + timedelta(milliseconds=modified))
             for path, size, modified in batch.collect()
         ]
-        records = _tagged_records(CsvFiles.open(spark, files))
+        records = _tagged_records(CsvFiles.open(spark, files)).parse()
         commit.append(QUARANTINE, records.rejected)
         stored = commit.append(SCORE_HISTORY, records.accepted, by="snapshot_month")
         commit.append(UPLOADS, _describe_uploads(stored))
@@ -76,7 +76,7 @@ def ingest_uploaded(store: ResultStore, root: str) -> DataFrame:
 
 def _tagged_records(source: CsvFiles) -> Records:
     tags = {"snapshot_month": file_month(FILE_PATH), "type": file_stem(FILE_PATH)}
-    return typed_records(source, SCORE_SCHEMA).with_columns(tags)
+    return source.records(SCORE_SCHEMA).with_columns(tags)
 
 
 def _describe_uploads(scores: DataFrame) -> DataFrame:
