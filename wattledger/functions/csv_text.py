@@ -68,24 +68,24 @@ def is_blank(line: ColumnOrName) -> Column:
     return column(line).rlike(r"\A *+\r?\z")
 
 
+def count_fields(record: ColumnOrName) -> Column:
+    """The number of fields in a record. A trailing comma starts an empty one."""
+    return F.regexp_count(F.concat(F.lit(","), column(record)), F.lit(f",{_FIELD}"))
+
+
 def split_fields(record: ColumnOrName) -> Column:
-    """A record's fields, still quoted. A carriage return that ends the record is dropped."""
+    """A record's fields, unquoted. A carriage return that ends the record is dropped."""
     record = column(record)
     text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(text, ","))
-
-
-def unquote(field: ColumnOrName) -> Column:
-    """A field's text without its enclosing quotes, with ``""`` read as one quote."""
-    field = column(field)
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"(")?', "$1")).otherwise(field)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+    unquoted = F.transform(raw_fields, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(text, ","))
 
 
 def header_names(header_line: ColumnOrName) -> Column:
     """The names in a header line, without a byte-order mark. A second ``n`` becomes ``n.1``."""
     line = F.regexp_replace(column(header_line), r"\A\uFEFF", "")
-    names = F.transform(split_fields(line), unquote)
+    names = split_fields(line)
 
     def distinguish(name: Column, position: Column) -> Column:
         n_earlier = F.size(F.filter(F.slice(names, 1, position), lambda other: other == name))
@@ -113,13 +113,32 @@ def convert(text: ColumnOrName, to: DataType | str) -> Column:
     return text.try_cast(name)
 
 
+def field_value(text: ColumnOrName, to: DataType) -> Column:
+    """A field as a value of the given type; null if it is missing or does not fit."""
+    # No missing-value token has the shape of a number or a boolean.
+    return convert(text if to.simpleString() in _SHAPES else null_if_missing(text), to)
+
+
 def inferred_type(text: ColumnOrName) -> Column:
     """Aggregate: the first of bigint, double and boolean that every value fits, else string.
 
     Nulls fit every type, and a column that has nothing else is a double.
     """
     text = column(text)
-    verdict = F.when(F.count(text) == 0, "double")
-    for name in ("bigint", "double", "boolean"):
-        verdict = verdict.when(F.count(convert(text, name)) == F.count(text), name)
-    return verdict.otherwise("string")
+    bigint, double, boolean = 1, 2, 4
+    fitting = F.when(
+        text.rlike(_DECIMAL),
+        F.when(convert(text, "bigint").isNotNull(), bigint | double).otherwise(double),
+    ).otherwise(text.rlike(_SHAPES["boolean"]).cast("int") * boolean)
+    common = F.bit_and(fitting)
+    return (
+        F.when(common == 0, "string")
+        .when(common == boolean, "boolean")
+        .when(common == bigint | double, "bigint")
+        .otherwise("double")
+    )
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.regexp_replace(field, r'\A"|"(")?', "$1")
+    return F.when(field.startswith('"'), inside).otherwise(field)

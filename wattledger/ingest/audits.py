@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.csv_text import inferred_type, is_blank, split_fields
+from wattledger.functions.csv_text import count_fields, inferred_type, is_blank
 from wattledger.functions.measures import or_zero, total
 from wattledger.functions.text import file_stem, last_segment
 from wattledger.sources.csv import CsvFiles
@@ -35,7 +35,7 @@ def column_types(source: CsvFiles) -> DataFrame:
 
 def check_structure(source: CsvFiles) -> DataFrame:
     """Count each file's blank, short, over-long and repeated lines, and name absent columns."""
-    n_fields = F.when(~is_blank("line_text"), F.size(split_fields("line_text")))
+    n_fields = F.when(~is_blank("line_text"), count_fields("line_text"))
     distinct_lines = (
         source.lines.groupBy("uri", "line_text")
         .count()

@@ -23,7 +23,7 @@ ENERGY_SCHEMA = (
 def profile_file(store: ResultStore, path: str) -> DataFrame:
     """Any CSV file's column names and shape. Over-long records are quarantined, not counted."""
     source = open_file(store.spark, path)
-    records = source.records()
+    records = source.bare_records().parse()
     if n_rejected := store.save(QUARANTINE, records.rejected).count():
         logger.warning("%s has %d over-long records; see %s", path, n_rejected, store.path)
     return profile(records.accepted, source.column_names)

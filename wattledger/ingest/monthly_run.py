@@ -64,7 +64,7 @@ def run_month(
     usage_file, score_files = _open_inputs(spark, usage_path, scores_root, month)
     rules = rules or AliasRules.starter(spark)
 
-    energy = energy_file.records()
+    energy = energy_file.bare_records().parse()
     usage, bad_usage = usage_file.records().with_columns({"Date": valid_timestamp("Date")}).parse()
     scores, bad_scores = catalogue_records(score_files, schema=None).parse()
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from wattledger.errors import InputError
 from wattledger.functions.dates import month_of, valid_timestamp
 from wattledger.ingest import QUARANTINE
-from wattledger.operators.ranking import first_per_group
 from wattledger.plans.usage.versions import current_versions
-from wattledger.sinks.merges import id_block
+from wattledger.sinks.merges import id_block, merge_versions
 from wattledger.sinks.store import ResultStore, partition_values
 from wattledger.sources.csv import CsvFiles, list_csv_files
 from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT
@@ -62,7 +61,9 @@ def load_new_exports(
 
 
 def start_history(store: ResultStore, usage_log: DataFrame) -> None:
-    """Make the log's current versions the table that :func:`merge_exports` keeps up to date."""
+    """Unless the store has a history already, start it from the log's current versions."""
+    if store.has(USAGE_HISTORY):
+        return
     versions = current_versions(usage_log).select(
         "usage_id",
         "usage_date",
@@ -72,7 +73,9 @@ def start_history(store: ResultStore, usage_log: DataFrame) -> None:
         F.lit(None).cast("long").alias("line_id"),
         id_block("usage_id").alias("id_block"),
     )
-    store.save(USAGE_HISTORY, versions, by="id_block")
+    blocks = partition_values(usage_log, id_block("usage_id"))
+    with store.commit() as commit:
+        commit.append(USAGE_HISTORY, versions, "id_block", blocks)
 
 
 def merge_exports(store: ResultStore, exports: CsvFiles) -> DataFrame:
@@ -93,14 +96,9 @@ def merge_exports(store: ResultStore, exports: CsvFiles) -> DataFrame:
     }
     accepted, rejected = records.with_columns(origin).parse()
     incoming = accepted.withColumnRenamed("Date", "usage_date")
-    blocks = partition_values(incoming, "id_block")
-    merged = first_per_group(
-        store.read(USAGE_HISTORY, blocks).unionByName(incoming),
-        ["usage_id"],
-        [F.desc_nulls_last(name) for name in ("version_at", "line_id", "source_path")],
-    )
+    newest_first = [F.desc_nulls_last(name) for name in ("version_at", "line_id", "source_path")]
     already_set_aside = store.read_like(QUARANTINE, rejected)
     with store.commit() as commit:
-        commit.replace_partitions(USAGE_HISTORY, merged, "id_block", blocks)
+        merge_versions(commit, USAGE_HISTORY, incoming, "usage_id", newest_first, "id_block")
         commit.append(QUARANTINE, rejected.join(already_set_aside, rejected.columns, "left_anti"))
     return store.read(USAGE_HISTORY).drop("line_id", "id_block")

@@ -26,6 +26,11 @@ def fits_broadcast(df: DataFrame) -> Column:
     return total(row_bytes) <= int(limit)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Measure a table, now, to learn whether it may be broadcast."""
+    return df.agg(fits_broadcast(df)).first()[0]
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -40,7 +45,7 @@ def lookup_join(
     of every key spread over several salts; adaptive execution splits whatever is still too big.
     """
     if small is None:
-        small = lookup.agg(fits_broadcast(lookup)).first()[0]
+        small = is_small(lookup)
     if not isinstance(on, Column):
         on = [on] if isinstance(on, str) else list(on)
     if small:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import shingles
+from wattledger.operators.reshape import union_by_name
 from wattledger.scratch import materialize
 
 
@@ -84,64 +85,71 @@ def containment_join(left: DataFrame, right: DataFrame, min_length: int) -> Data
 
 
 def jaccard_join(left: DataFrame, right: DataFrame, threshold: float, width: int = 3) -> DataFrame:
-    """The pairs whose sets of ``width``-character shingles have a ``similarity`` of ``threshold``
-    or more: shared shingles over shingles in either text.
+    """The pairs whose ``similarity``, shared shingles over all shingles, reaches ``threshold``.
 
     With every set sorted rarest first, two similar sets must meet in their first few shingles, so
     common shingles hardly ever act as join keys (Xiao, Wang, Lin and Yu, "Efficient Similarity
-    Joins for Near Duplicate Detection", WWW 2008).
+    Joins for Near Duplicate Detection", WWW 2008). Equal texts are compared only once.
     """
     share = Fraction(threshold).limit_denominator(1000)
-    texts = left.select("text", F.lit(True).alias("is_left")).unionByName(
-        right.select("text", F.lit(False).alias("is_left"))
-    )
+    sides = {"left": left, "right": right}
+    texts = union_by_name(df.select("text", F.lit(side).alias("side")) for side, df in sides.items())
     sets = materialize(
-        texts.distinct().select(
-            "*", F.monotonically_increasing_id().alias("set"), shingles("text", width).alias("tokens")
+        texts.distinct().withColumns(
+            {"set": F.monotonically_increasing_id(), "tokens": shingles("text", width)}
         )
     )
-    tokens = sets.select(
-        "set", "is_left", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
-    )
-    n_meetings = F.count_if("is_left") * F.count_if(~F.col("is_left")).cast("double")
-    rarity = tokens.groupBy("token").agg(n_meetings.alias("n_meetings"))
-    n_leading = F.col("size") - _at_least(F.col("size"), share) + 1
-    leading = (
-        tokens.join(rarity, "token")
-        .groupBy("set", "is_left", "size")
-        .agg(F.array_sort(F.collect_list(F.struct("n_meetings", "token")))["token"].alias("sorted"))
-        .select("*", F.posexplode(F.slice("sorted", 1, n_leading.cast("int"))).alias("rank", "token"))
-    )
-
-    def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
-        own = df.where(F.col("is_left") == (name == "left"))
-        return own.withColumnsRenamed({c: f"{name}_{c}" for c in columns})
-
-    # Two sets can share no more shingles than remain after the first one that they share.
-    needed = _at_least(F.col("left_size") + F.col("right_size"), share / (1 + share))
-    remaining = F.least(
-        F.col("left_size") - F.col("left_rank"), F.col("right_size") - F.col("right_rank")
-    )
+    prefixes = materialize(_rarest_tokens(sets, share))
+    leading = prefixes.select("*", F.posexplode("prefix").alias("rank", "token")).drop("prefix")
+
+    def of(side: str, df: DataFrame) -> DataFrame:
+        return df.where(F.col("side") == side).toDF(*(f"{side}_{name}" for name in df.columns))
+
+    # Two cheap bounds discard nearly all chance meetings within the join itself. Sets can share no
+    # more shingles than remain after the one they meet in, and every bit in which their
+    # fingerprints differ stands for a shingle that only one of them has.
+    both_sizes = F.col("left_size") + F.col("right_size")
+    needed = _at_least(both_sizes, share / (1 + share))
+    remaining = F.least(*(F.col(f"{side}_size") - F.col(f"{side}_rank") for side in sides))
+    n_unshared = F.bit_count(F.col("left_fingerprint").bitwiseXOR(F.col("right_fingerprint")))
     candidates = (
-        side(leading, "left", "set", "size", "rank")
-        .join(side(leading, "right", "set", "size", "rank"), "token")
-        .where(remaining >= needed)
+        of("left", leading)
+        .join(of("right", leading), F.col("left_token") == F.col("right_token"))
+        .where((remaining >= needed) & (both_sizes - n_unshared >= 2 * needed))
         .select("left_set", "right_set", "left_size", "right_size")
         .distinct()
     )
     n_shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
-    similarity = n_shared / (F.col("left_size") + F.col("right_size") - n_shared)
     return (
-        candidates.join(side(sets, "left", "set", "text", "tokens"), "left_set")
-        .join(side(sets, "right", "set", "text", "tokens"), "right_set")
+        candidates.join(of("left", sets), "left_set")
+        .join(of("right", sets), "right_set")
         .where(n_shared >= needed)
-        .select("left_text", "right_text", similarity.alias("similarity"))
-        .join(left.select(F.col("id").alias("left_id"), F.col("text").alias("left_text")), "left_text")
-        .join(right.select(F.col("id").alias("right_id"), F.col("text").alias("right_text")), "right_text")
+        .select("left_text", "right_text", (n_shared / (both_sizes - n_shared)).alias("similarity"))
+        .join(left.select("id", "text").toDF("left_id", "left_text"), "left_text")
+        .join(right.select("id", "text").toDF("right_id", "right_text"), "right_text")
         .select("left_id", "right_id", "similarity")
     )
 
 
+def _rarest_tokens(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each set's ``size``, 64-bit ``fingerprint``, and the ``prefix`` that a match must touch."""
+    tokens = sets.select("set", "side", F.explode("tokens").alias("token"))
+    is_left = F.col("side") == "left"
+    n_meetings = F.count_if(is_left) * F.count_if(~is_left).cast("double")
+    rarity = tokens.groupBy("token").agg(n_meetings.alias("n_meetings"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_meetings", "token")))["token"]
+    size = F.count("*")
+    return (
+        tokens.join(rarity, "token")
+        .groupBy("set", "side")
+        .agg(
+            size.alias("size"),
+            F.bit_or(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("fingerprint"),
+            F.slice(rarest_first, 1, (size - _at_least(size, share) + 1).cast("int")).alias("prefix"),
+        )
+    )
+
+
 def _at_least(count: Column, share: Fraction) -> Column:
     """The least whole number that is not below this share of a count."""
-    return F.ceil(count.cast("long") * share.numerator / share.denominator)
+    return F.ceil(count * share.numerator / share.denominator)

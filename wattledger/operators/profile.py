@@ -21,8 +21,9 @@ def list_columns(df: DataFrame) -> DataFrame:
 
 
 def profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """The column list with the shape on every row. ``names`` overrides how columns are spelled."""
-    return shape(df).select(_numbered(names or df.columns), "n_rows", "n_columns")
+    """The column list with the shape on every row. ``names`` stands in for the table's columns."""
+    names = df.columns if names is None else names
+    return shape(df).select(_numbered(names), "n_rows", F.lit(len(names)).alias("n_columns"))
 
 
 def any_row(df: DataFrame, condition: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Setting columns on some rows, by a condition or from a table of rules."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ class RuleTable:
         self.key = key
 
     def join(
-        self, df: DataFrame, per_rule: DataFrame, on: str | Sequence[str], how: str = "left"
+        self, df: DataFrame, per_rule: DataFrame, on: str | Column, how: str = "left"
     ) -> DataFrame:
         """Join a table with at most one short row per rule, so that the rules' size bounds it."""
         return lookup_join(df, per_rule, on, how, small=self._is_small)

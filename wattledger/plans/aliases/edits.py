@@ -80,8 +80,7 @@ def resolve_again(store: ResultStore, rules: AliasRules) -> DataFrame:
     """
     old_and_new = store.read(RULES_IN_FORCE).unionByName(rules.table)
     edited = old_and_new.groupBy(*old_and_new.columns).count().where("count = 1")
-    n_buckets = store.progress["alias_buckets"]
-    buckets = partition_values(edited.withColumn("bucket", _bucket(n_buckets)), "bucket")
+    buckets = partition_values(edited, _bucket(store.progress["alias_buckets"]))
     stale = store.read(RESOLVED_USAGE, buckets)
     both = rules.resolve(
         stale.withColumnsRenamed({"task": "old_task", "aie_name": "old_aie_name"})

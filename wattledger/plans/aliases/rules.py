@@ -81,9 +81,13 @@ class AliasRules(RuleTable):
         marked = self.join(scores, names, "model_name")
         return marked.withColumn("is_deployed", F.col("is_deployed").isNotNull())
 
-    def deployed(self, scores: DataFrame) -> DataFrame:
-        """The rows whose ``model_name`` some rule leads to: all that usage can ever match."""
-        return self.join(scores, self._names, "model_name", "left_semi")
+    def deployed(self, scores: DataFrame, nameless: bool = False) -> DataFrame:
+        """The rows that usage can match: those a rule leads to, and ``nameless`` ones if asked."""
+        names = self._names.toDF("_name")
+        if not nameless:
+            return self.join(scores, names, F.col("model_name") == F.col("_name"), "left_semi")
+        names = names.union(scores.sparkSession.sql("SELECT CAST(NULL AS STRING)"))
+        return self.join(scores, names, F.col("model_name").eqNullSafe(F.col("_name")), "left_semi")
 
     @property
     def _names(self) -> DataFrame:

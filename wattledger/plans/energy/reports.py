@@ -1,6 +1,6 @@
 """Estimated energy by deployment, task, team and user. All take priced usage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.measures import non_negative, total
@@ -24,20 +24,29 @@ def daily_energy(priced: DataFrame) -> DataFrame:
 
 
 def rollup(priced: DataFrame) -> DataFrame:
-    """Totals by month, task and model. ``level`` is the number of those that a row is split by."""
-    levels = ("month", "task", "aie_name")
-    # A rollup copies each row once per level, so the rows are first reduced to one per user.
-    by_user = priced.groupBy(*levels, "user_id").agg(*energy_totals())
+    """Totals by month, task and model. ``level`` is the number of those that a row is split by.
+
+    A distinct count in a rollup would shuffle every row once per level. Instead, each user's first
+    row within each level's group is flagged, and the flags add up like any other measure.
+    """
+    keys = ("month", "task", "aie_name")
+    # After this sum even the busiest account has few rows, so a window per user is safe.
+    by_user = priced.groupBy(*keys, "user_id").agg(*energy_totals())
+    timeline = Window.partitionBy("user_id").orderBy(*keys)
+    is_first = [F.lag("user_id").over(timeline).isNull()]
+    for key in keys:
+        is_first.append(is_first[-1] | ~F.lag(key).over(timeline).eqNullSafe(F.col(key)))
+    flags = {f"users_{n}": first & F.col("user_id").isNotNull() for n, first in enumerate(is_first)}
+
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "requests", "wh")]
+    level = len(keys) - F.bit_count(F.grouping_id())
     return (
-        by_user.rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.sum("requests").alias("requests"),
-            F.sum("wh").alias("wh"),
-        )
-        .select("level", *levels, "n_rows", "n_users", "requests", "wh")
+        by_user.withColumns(flags)
+        .groupBy(*keys)
+        .agg(*sums, *(F.count_if(flag).alias(flag) for flag in flags))
+        .rollup(*keys)
+        .agg(level.alias("level"), F.array(*map(F.sum, flags))[level].alias("n_users"), *sums)
+        .select("level", *keys, "n_rows", "n_users", "requests", "wh")
     )
 
 

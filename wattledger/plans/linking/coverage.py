@@ -22,8 +22,7 @@ def fanout(usage: DataFrame, snapshot: DataFrame, rules: AliasRules) -> DataFram
         .agg(F.count("*").alias("usage_rows"), total(non_negative("requests")).alias("requests"))
     )
     supply = (
-        rules.mark_deployed(snapshot.where(~has_several_slashes("model")))
-        .where(F.col("is_deployed") | F.col("model_name").isNull())
+        rules.deployed(snapshot.where(~has_several_slashes("model")), nameless=True)
         .groupBy(F.col("model_name").alias("aie_name"))
         .agg(
             F.count("*").alias("score_rows"),

@@ -7,7 +7,6 @@ small enough to broadcast, so the usage is scanned once and never shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import column
 from wattledger.functions.identifiers import url_points_to
 from wattledger.functions.measures import or_zero
 from wattledger.functions.text import ascii_lower
@@ -25,9 +24,7 @@ def enrich_usage(
     Task and company are ignored, so a model listed twice doubles its usage rows. With
     ``match_nulls``, aliases without a URL also pair with every score row that has no name.
     """
-    reachable = rules.deployed(scores).select(*map(column, scores.columns))
-    if match_nulls:
-        reachable = reachable.union(scores.where(F.col("model_name").isNull()))
+    reachable = rules.deployed(scores, nameless=match_nulls)
     return enrich(rules.resolve(usage), reachable, "aie_name", "model_name", match_nulls)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import month_of
-from wattledger.operators.joins import join_with_nulls
 from wattledger.operators.ranking import top_per_group
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.usage.versions import VERSION_KEY, dated
@@ -58,15 +57,25 @@ def heavy_consumers(usage: DataFrame, one_in: int = 1000) -> DataFrame:
 def review_sample(usage: DataFrame, rules: AliasRules, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw ``size`` distinct record versions per model, each equally likely, with their weights.
 
-    The versions with the smallest hash are drawn, so the sample does not depend on row order.
+    The versions with the smallest hash are drawn, so the sample does not depend on row order. Once
+    a model's number of versions is known, so is a hash that the winners stay below, and only the
+    rows under it need sorting (Meng, "Scalable Simple Random Sampling", ICML 2013).
     """
-    members = usage.select(*VERSION_KEY, "usage_date", "model", "requests").distinct()
-    strata = rules.resolve(members).select(*members.columns, "aie_name")
-    sizes = strata.groupBy("aie_name").agg(F.count("*").alias("stratum_size"))
-    lottery = F.xxhash64(F.lit(seed), *VERSION_KEY)
-    drawn = top_per_group(strata, ["aie_name"], [lottery, *VERSION_KEY], size).drop("place")
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return join_with_nulls(drawn, sizes, ["aie_name"]).withColumn("weight", weight)
+    columns = (*VERSION_KEY, "usage_date", "model", "requests", "aie_name")
+    members = rules.resolve(usage).select(*columns)
+    sizes = members.groupBy(F.col("aie_name").alias("stratum")).agg(
+        F.count_distinct(*VERSION_KEY).alias("stratum_size")
+    )
+    ticket = F.xxhash64(F.lit(seed), *VERSION_KEY) / 2.0**64 + 0.5
+    # The chance that fewer than ``size`` tickets pass is below 1e-40.
+    finalists = (
+        rules.join(members, sizes, F.col("aie_name").eqNullSafe(F.col("stratum")), "inner")
+        .where(ticket <= (4 * size + 100) / F.col("stratum_size"))
+        .select(*columns, "stratum_size")
+        .distinct()
+    )
+    drawn = top_per_group(finalists, ["aie_name"], [ticket, *VERSION_KEY], size).drop("place")
+    return drawn.withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
 
 
 def _merged_counts() -> tuple[Column, Column]:

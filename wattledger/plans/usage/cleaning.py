@@ -28,9 +28,9 @@ def repair_dates(usage: DataFrame) -> DataFrame:
     )
 
 
-def with_faults(usage: DataFrame) -> DataFrame:
-    """Add ``reasons``: everything that makes a row unfit for reporting, empty for a sound one."""
-    day = F.col("_day")
+def split_by_faults(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are fit for reporting, and the others with all their ``reasons``."""
+    day = valid_day("usage_date")
     faults = {
         "no_model": F.col("model").isNull() | (F.col("model") == ""),
         "bad_date": day.isNull(),
@@ -38,19 +38,15 @@ def with_faults(usage: DataFrame) -> DataFrame:
         "bad_requests": F.col("requests").isNull() | (F.col("requests") < 0),
         "bad_tokens": F.col("tokens") < 0,
     }
-    found = F.array(*(F.when(condition, reason) for reason, condition in faults.items()))
-    return (
-        usage.withColumn("_day", valid_day("usage_date"))
-        .withColumn("reasons", F.array_compact(found))
-        .drop("_day")
-    )
+    found = [F.when(condition, reason) for reason, condition in faults.items()]
+    is_sound = F.coalesce(*found).isNull()
+    reasons = F.array_compact(F.array(*found))
+    return usage.where(is_sound), usage.where(~is_sound).withColumn("reasons", reasons)
 
 
 def validate(store: ResultStore, usage: DataFrame) -> DataFrame:
     """Store the sound rows and, apart from them, the faulty ones. Return the faulty ones."""
-    checked = with_faults(usage)
-    is_sound = F.size("reasons") == 0
+    sound, faulty = split_by_faults(usage)
     with store.commit() as commit:
-        commit.replace(VALID_USAGE, checked.where(is_sound).drop("reasons"))
-        commit.replace(USAGE_QUARANTINE, checked.where(~is_sound))
-    return store.read(USAGE_QUARANTINE)
+        commit.replace(VALID_USAGE, sound)
+        return commit.replace(USAGE_QUARANTINE, faulty)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which a very wide CSV file would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs checkpoint every step; let Spark drop the steps nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression is most of the cost of building a plan.

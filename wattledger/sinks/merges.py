@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, column
 from wattledger.functions.dates import is_among, month_of
-from wattledger.operators.joins import join_with_nulls
+from wattledger.operators.joins import is_small, join_with_nulls
+from wattledger.operators.ranking import first_per_group
 from wattledger.scratch import materialize
 from wattledger.sinks.store import Commit, partition_values
 
@@ -30,6 +31,24 @@ def upsert(commit: Commit, name: str, changes: DataFrame, keys: Sequence[str]) -
     commit.replace(name, changes)
 
 
+def merge_versions(
+    commit: Commit, name: str, incoming: DataFrame, key: str, order: Sequence[Column], by: str
+) -> None:
+    """Keep the first row by ``order`` of each key, be it the stored one or an incoming one.
+
+    ``by`` must follow from the key. Only the partitions that the batch mentions are rewritten, and
+    if its keys can be broadcast, only the stored rows with those keys are sorted.
+    """
+    values = partition_values(incoming, by)
+    stored, keys = commit.read(name, values), incoming.select(key)
+    contested, untouched = stored, stored.limit(0)
+    if is_small(keys):
+        contested = stored.join(F.broadcast(keys), key, "left_semi")
+        untouched = stored.join(F.broadcast(keys), key, "left_anti")
+    winners = first_per_group(contested.unionByName(incoming), [key], order)
+    commit.replace_partitions(name, untouched.unionByName(winners), by, values)
+
+
 def append_unseen(
     commit: Commit, name: str, rows: DataFrame, keys: Sequence[str], moment: str
 ) -> DataFrame:

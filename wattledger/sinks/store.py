@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattledger.errors import InputError
-from wattledger.functions.columns import column
+from wattledger.functions.columns import ColumnOrName, column
 from wattledger.operators.reshape import empty_table
 from wattledger.scratch import scratch_folder
 from wattledger.sources.storage import Storage, literal_path
 
 PartitionValue = date | int | None
 
+_FEW_PARTITIONS = 4
 _FORMAT_OPTIONS = {
     "parquet": {},
     # RFC 4180 quoting with nothing trimmed. Null and empty text are both an empty field.
@@ -48,9 +49,9 @@ _FORMAT_OPTIONS = {
 }
 
 
-def partition_values(df: DataFrame, name: str) -> list[PartitionValue]:
+def partition_values(df: DataFrame, by: ColumnOrName) -> list[PartitionValue]:
     """The distinct values of a partition column: one per folder, so few enough to list."""
-    return [row[0] for row in df.select(name).distinct().collect()]
+    return [row[0] for row in df.select(by).distinct().collect()]
 
 
 class _Contents:
@@ -108,35 +109,44 @@ class Commit(_Contents):
         self, name: str, df: DataFrame, by: str | None = None, file_format: str = "parquet"
     ) -> DataFrame:
         """Make ``df`` the whole table, in one folder per value of the date or integer ``by``."""
-        return self._write(name, df, by, file_format, kept=[])
-
-    def append(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
-        """Add rows to a table, creating it if need be."""
-        return self.replace_partitions(name, df, by, ())
+        return self._write(name, _arranged(df, by), by, file_format, kept=[])
+
+    def append(
+        self,
+        name: str,
+        df: DataFrame,
+        by: str | None = None,
+        values: Collection[PartitionValue] | None = None,
+    ) -> DataFrame:
+        """Add rows to a table, creating it if need be. Knowing their ``values`` can save a shuffle."""
+        return self._write(name, _arranged(df, by, values), by, "parquet", self._kept(name, df, by))
 
     def replace_partitions(
-        self, name: str, df: DataFrame, by: str | None, values: Collection[PartitionValue]
+        self, name: str, df: DataFrame, by: str, values: Collection[PartitionValue]
     ) -> DataFrame:
         """Put ``df`` in place of the partitions with these values, even where it has no rows."""
-        kept = []
-        if self.has(name):
-            table = self._table(name)
-            schema = StructType.fromJson(table["schema"])
-            types = {field.name: field.dataType.simpleString() for field in schema}
-            if (types, table["by"], table["format"]) != (dict(df.dtypes), by, "parquet"):
-                raise InputError(f"the new rows of {name!r} are not laid out like the stored ones")
-            replaced = set(_holding(table, values))
-            kept = [folder for folder in table["folders"] if folder not in replaced]
-        return self._write(name, df, by, "parquet", kept)
+        kept = self._kept(name, df, by, values)
+        return self._write(name, _arranged(df, by, values), by, "parquet", kept)
+
+    def _kept(
+        self, name: str, df: DataFrame, by: str | None, replaced: Collection[PartitionValue] = ()
+    ) -> list[str]:
+        """The folders that stay current beside ``df``, which must be laid out like them."""
+        if not self.has(name):
+            return []
+        table = self._table(name)
+        schema = StructType.fromJson(table["schema"])
+        types = {field.name: field.dataType.simpleString() for field in schema}
+        if (types, table["by"], table["format"]) != (dict(df.dtypes), by, "parquet"):
+            raise InputError(f"the new rows of {name!r} are not laid out like the stored ones")
+        return sorted(set(table["folders"]) - set(_holding(table, replaced)))
 
     def _write(
         self, name: str, df: DataFrame, by: str | None, file_format: str, kept: list[str]
     ) -> DataFrame:
         write = f"write_id=w{uuid.uuid4().hex}"
         target = f"{self.path}/{name}/{write}"
-        # Rebalancing gives each partition few files, yet shares a large one among many tasks.
-        writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
-        writer.save(target, file_format, **_FORMAT_OPTIONS[file_format])
+        df.write.save(target, file_format, partitionBy=by, **_FORMAT_OPTIONS[file_format])
         written = [write]
         if by:
             children = Storage(self.spark).names(target)
@@ -185,6 +195,17 @@ class ResultStore(_Contents):
         return [f"{self.path}/{name}/{child}" for child in unused if child.startswith("write_id=")]
 
 
+def _arranged(
+    df: DataFrame, by: str | None, values: Collection[PartitionValue] | None = None
+) -> DataFrame:
+    """Bring each partition's rows together, unless every task would write few files anyway.
+
+    Unlike repartitioning, rebalancing still shares a large partition among many tasks.
+    """
+    is_few = values is not None and len(values) <= _FEW_PARTITIONS
+    return df if by is None or is_few else df.hint("rebalance", by)
+
+
 def _holding(table: dict[str, Any], values: Collection[PartitionValue]) -> list[str]:
     """The folders of a table that hold one of these partition values."""
     spelled = {"__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values}

@@ -18,12 +18,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wattledger.errors import InputError
 from wattledger.functions.csv_text import (
-    convert,
+    field_value,
     header_names,
     is_blank,
     null_if_missing,
     split_fields,
-    unquote,
 )
 from wattledger.functions.text import file_stem
 from wattledger.operators.joins import lookup_join
@@ -93,7 +92,7 @@ class CsvFiles:
         """Only the files that meet a condition on the columns of ``files``."""
         return CsvFiles(self.files.where(condition), self.lines)
 
-    @property
+    @cached_property
     def headers(self) -> DataFrame:
         """``files`` with the array of names, ``header``, and its length, ``width``."""
         named = self.files.withColumn("header", header_names("header_line"))
@@ -127,40 +126,37 @@ class CsvFiles:
             schema = StructType([StructField(name, StringType()) for name in self.column_names])
         elif isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        names = _usable_names(schema.names)
-        positions = F.array(*(F.array_position("header", name) - 1 for name in schema.names))
-        located = self.with_file(
-            self._split(), "uploaded_at", "width", positions.cast("array<int>").alias("positions")
-        )
-        texts = located.select(
-            *(
-                unquote(F.get("fields", F.col("positions")[index])).alias(name)
-                for index, name in enumerate(names)
-            ),
-            F.col("file_path").alias(FILE_PATH),
-            F.col("uploaded_at").alias(UPLOADED_AT),
-            F.col("line_id").alias(LINE_ID),
-            F.col("line_text").alias(LINE_TEXT),
-            F.when(F.size("fields") > F.col("width"), "over_long").alias(REASON),
+        wanted = F.lit(schema.names).cast("array<string>")
+        positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+        located = self.with_file(self._split(), "uploaded_at", "width", positions.alias("positions"))
+        values = (
+            field_value(F.get("fields", F.col("positions")[index]), field.dataType).alias(name)
+            for index, (field, name) in enumerate(zip(schema, _usable_names(schema.names)))
         )
-        return Records(texts).with_columns(
-            {
-                name: convert(null_if_missing(name), field.dataType)
-                for name, field in zip(names, schema, strict=True)
-            }
+        return Records(
+            located.select(
+                *values,
+                F.col("file_path").alias(FILE_PATH),
+                F.col("uploaded_at").alias(UPLOADED_AT),
+                F.col("line_id").alias(LINE_ID),
+                F.col("line_text").alias(LINE_TEXT),
+                F.when(F.size("fields") > F.col("width"), "over_long").alias(REASON),
+            )
         )
 
+    def bare_records(self) -> Records:
+        """The records without any of their fields, for counting and for finding over-long ones."""
+        return self.records(StructType())
+
     def cells(self) -> DataFrame:
         """One row per field of each accepted record: ``file_path``, ``position`` and ``value``."""
         accepted = self.with_file(self._split(), "width").where(F.size("fields") <= F.col("width"))
-        return (
-            accepted.select("file_path", F.posexplode_outer("fields").alias("position", "value"))
-            .withColumn("value", unquote("value"))
-            .withColumn("value", null_if_missing("value"))
-        )
+        cells = accepted.select("file_path", F.posexplode_outer("fields").alias("position", "value"))
+        return cells.withColumn("value", null_if_missing("value"))
 
     def _split(self) -> DataFrame:
-        return self.lines.where(~is_blank("line_text")).withColumn("fields", split_fields("line_text"))
+        records = self.lines.where(~is_blank("line_text"))
+        return records.withColumn("fields", split_fields("line_text"))
 
 
 def is_csv_name(name: str) -> bool:

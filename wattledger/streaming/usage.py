@@ -10,7 +10,7 @@ from wattledger.plans.benchmark.snapshot import name_rates
 from wattledger.plans.energy.pricing import energy_totals, price
 from wattledger.plans.usage.versions import VERSION_KEY, current_versions, with_calendar
 from wattledger.scratch import materialize
-from wattledger.sinks.merges import append_unseen, id_block, upsert
+from wattledger.sinks.merges import append_unseen, id_block
 from wattledger.sinks.store import Commit, ResultStore, partition_values
 from wattledger.streaming.runner import start_stream
 
@@ -51,19 +51,23 @@ def start_rolling_energy(
 ) -> StreamingQuery:
     """Keep each site's energy over every span of ``window_days`` in ``ROLLING_ENERGY``.
 
-    The totals are provisional: rows count as reported, repeats included.
+    The totals are provisional: rows count as reported, repeats included. The state is one total
+    per site and day. Days are spread over their windows afterwards, where a sliding window would
+    copy every row.
     """
-    window = F.window(F.col("day").cast("timestamp_ntz"), f"{window_days} days", "1 day")
-    totals = (
+    daily = (
         price(usage, rules, materialize(name_rates(snapshot, rules)))
-        .groupBy(window["start"].cast("date").alias("window_start"), "site")
+        .groupBy("day", "site")
         .agg(*energy_totals())
     )
+    window_start = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day"))
 
-    def revise(commit: Commit, changed: DataFrame) -> None:
-        upsert(commit, ROLLING_ENERGY, changed, ["window_start", "site"])
+    def revise(commit: Commit, state: DataFrame) -> None:
+        windows = state.withColumn("window_start", window_start).groupBy("window_start", "site")
+        sums = (F.sum(name).alias(name) for name in ("n_rows", "requests", "wh"))
+        commit.replace(ROLLING_ENERGY, windows.agg(*sums))
 
-    return start_stream(totals, store, revise, every, "update")
+    return start_stream(daily, store, revise, every, "complete")
 
 
 def start_corrected_totals(
@@ -101,15 +105,13 @@ def _accept_newer_versions(commit: Commit, batch: DataFrame) -> DataFrame:
     incoming = with_calendar(current_versions(batch)).select(
         *VERSION_KEY, figures.alias("figures"), id_block("usage_id").alias("id_block")
     )
-    blocks = []
-    if commit.has(ACCEPTED_VERSIONS):
-        incoming = materialize(incoming)
-        blocks = partition_values(incoming, "id_block")
+    blocks = partition_values(batch, id_block("usage_id"))
     logged = commit.read_like(ACCEPTED_VERSIONS, incoming, blocks)
-    known = current_versions(logged.join(incoming, "usage_id", "left_semi")).select(
+    mentioned = logged.join(batch.select("usage_id").distinct(), "usage_id", "left_semi")
+    known = current_versions(mentioned).select(
         "usage_id", F.col("exported_at").alias("known_at"), F.col("figures").alias("replaced")
     )
     newer = incoming.join(known, "usage_id", "left").where(
         F.col("known_at").isNull() | (F.col("exported_at") > F.col("known_at"))
     )
-    return commit.append(ACCEPTED_VERSIONS, newer.drop("known_at"), by="id_block")
+    return commit.append(ACCEPTED_VERSIONS, newer.drop("known_at"), "id_block", blocks)
