@@ -108,4 +108,4 @@ def test_text_must_have_the_shape_of_its_type(spark):
 
 def test_header_names(spark):
     expected = {'\ufeff"a,b",c,\r': ["a,b", "c", ""], "n,N,n,n": ["n", "N", "n.1", "n.2"]}
-    check(spark, csv_text.header_names, expected)
+    check(spark, lambda line: csv_text.numbered_repeats(csv_text.header_names(line)), expected)

@@ -36,6 +36,7 @@ MISSING_TOKENS = (
     "null",
 )
 
+_BOOLEANS = ("True", "TRUE", "true", "False", "FALSE", "false")
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?\z"
 _SHAPES = {
@@ -43,7 +44,7 @@ _SHAPES = {
     "bigint": _INTEGER,
     "float": _DECIMAL,
     "double": _DECIMAL,
-    "boolean": r"\A(?:True|TRUE|true|False|FALSE|false)\z",
+    "boolean": rf"\A(?:{'|'.join(_BOOLEANS)})\z",
 }
 
 # A quote is special only at the start of a field, so `5" disk` is ordinary text.
@@ -65,12 +66,15 @@ def ends_in_quotes(text: ColumnOrName) -> Column:
 
 def is_blank(line: ColumnOrName) -> Column:
     """Whether a line is empty or holds only spaces, and so is no record."""
-    return column(line).rlike(r"\A *+\r?\z")
+    return F.ltrim(column(line)).isin("", "\r")
 
 
 def count_fields(record: ColumnOrName) -> Column:
     """The number of fields in a record. A trailing comma starts an empty one."""
-    return F.regexp_count(F.concat(F.lit(","), column(record)), F.lit(f",{_FIELD}"))
+    record = column(record)
+    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    with_quotes = F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
+    return F.when(record.contains('"'), with_quotes).otherwise(n_commas + 1)
 
 
 def split_fields(record: ColumnOrName) -> Column:
@@ -83,9 +87,13 @@ def split_fields(record: ColumnOrName) -> Column:
 
 
 def header_names(header_line: ColumnOrName) -> Column:
-    """The names in a header line, without a byte-order mark. A second ``n`` becomes ``n.1``."""
-    line = F.regexp_replace(column(header_line), r"\A\uFEFF", "")
-    names = split_fields(line)
+    """The names in a header line, without a byte-order mark."""
+    return split_fields(F.regexp_replace(column(header_line), r"\A\uFEFF", ""))
+
+
+def numbered_repeats(names: ColumnOrName) -> Column:
+    """An array of names made distinct: a second ``n`` becomes ``n.1``, a third ``n.2``."""
+    names = column(names)
 
     def distinguish(name: Column, position: Column) -> Column:
         n_earlier = F.size(F.filter(F.slice(names, 1, position), lambda other: other == name))
@@ -126,10 +134,12 @@ def inferred_type(text: ColumnOrName) -> Column:
     """
     text = column(text)
     bigint, double, boolean = 1, 2, 4
-    fitting = F.when(
-        text.rlike(_DECIMAL),
-        F.when(convert(text, "bigint").isNotNull(), bigint | double).otherwise(double),
-    ).otherwise(text.rlike(_SHAPES["boolean"]).cast("int") * boolean)
+    # Comparisons are far cheaper than patterns, and nothing that sorts after "9" is a number.
+    fitting = (
+        F.when(text >= ":", text.isin(*_BOOLEANS).cast("int") * boolean)
+        .when(~text.contains(".") & convert(text, "bigint").isNotNull(), bigint | double)
+        .otherwise(text.rlike(_DECIMAL).cast("int") * double)
+    )
     common = F.bit_and(fitting)
     return (
         F.when(common == 0, "string")

@@ -56,5 +56,5 @@ def usage_exports_upsert(
 
 
 def _archived_file(warehouse: Warehouse, file_path: str) -> CsvFiles:
-    folder = file_path.partition("/")[0]
-    return CsvFiles.archived(warehouse, folder).where(F.col("file_path") == file_path)
+    archive, is_it = CsvFiles.archived(warehouse), F.col("uri") == file_path
+    return CsvFiles(archive.files.where(is_it), archive.lines.where(is_it))

@@ -27,8 +27,12 @@ def profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
 
 
 def any_row(df: DataFrame, condition: Column) -> DataFrame:
-    """One row: ``found``, which is false, never null, if no row meets the condition."""
-    return df.where(condition).limit(1).agg((F.count("*") > 0).alias("found"))
+    """One row: ``found``, which is false, never null, if no row meets the condition.
+
+    The condition reaches the scan, and since repeats cannot matter, Spark drops any left join that
+    the condition does not need.
+    """
+    return df.where(condition).agg(F.max(F.lit(True)).isNotNull().alias("found"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import date_literal, months_apart
+from wattledger.functions.dates import date_literal, month_of, months_apart
 from wattledger.functions.identifiers import model_name_of
 from wattledger.functions.measures import non_negative, or_zero, total
 from wattledger.plans.aliases.rules import AliasRules
@@ -115,6 +115,7 @@ def task_freshness(scores: DataFrame, as_of: date | None = None) -> DataFrame:
     """For each task, how far its latest snapshot lags behind ``as_of`` (by default, today)."""
     as_of = F.lit(as_of or date.today())
     first, latest = F.min("snapshot_month"), F.max("snapshot_month")
+    n_present = F.size(F.collect_set(month_of("snapshot_month")))
     return (
         scores.where(F.col("snapshot_month") <= as_of)
         .groupBy("score_type", "snapshot_month")
@@ -125,7 +126,7 @@ def task_freshness(scores: DataFrame, as_of: date | None = None) -> DataFrame:
             latest.alias("latest_month"),
             months_apart(latest, as_of).alias("months_behind"),
             (months_apart(latest, as_of) > 0).alias("is_stale"),
-            (months_apart(first, latest) + 1 - F.count("*")).cast("int").alias("n_skipped"),
+            (months_apart(first, latest) + 1 - n_present).cast("int").alias("n_skipped"),
             F.max_by("n_models", "snapshot_month").alias("n_models"),
         )
     )

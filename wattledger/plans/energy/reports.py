@@ -100,8 +100,8 @@ def top_users(priced: DataFrame, n: int = 5) -> DataFrame:
     # The totals are an aggregate and not a window, which would put a whole team in one task.
     totals = by_user.groupBy(*group).agg(F.sum("wh").alias("team_wh"))
     share = (F.col("wh") / F.col("team_wh")).alias("team_share")
-    # Rounding keeps the order of a floating-point sum from deciding a tie.
-    order = [F.round("wh", 9).desc(), "user_id"]
+    # Comparing eleven digits keeps the order of a floating-point sum from deciding a tie.
+    order = [F.rint(F.log("wh") * 1e11).desc(), "user_id"]
     return (
         top_per_group(by_user, group, order, n)
         .join(totals, group)

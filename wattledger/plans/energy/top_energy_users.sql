@@ -1,5 +1,7 @@
 SELECT month, team,
-    (row_number() OVER (PARTITION BY month, team ORDER BY round(wh, 9) DESC, user_id))::INT AS place,
+    (row_number() OVER (
+        PARTITION BY month, team ORDER BY round(ln(wh), 11) DESC, user_id
+    ))::INT AS place,
     user_id, requests, wh,
     wh / sum(wh) OVER (PARTITION BY month, team) AS team_share
 FROM (

@@ -27,7 +27,7 @@ STALE_MESSAGE = (
 def freshness(df: DataFrame, date_col: str, as_of: date | None = None) -> DataFrame:
     """One row that says whether any row is dated in the month of ``as_of`` (by default, today).
 
-    The column may hold dates, timestamps or text. Each task stops at its first hit.
+    The column may hold dates, timestamps or text.
     """
     as_of = as_of or date.today()
     is_text = isinstance(df.select(date_col).schema[0].dataType, StringType)

@@ -61,11 +61,11 @@ def append_unseen(
     filed = rows.withColumns(
         {"ledger_day": F.col(moment).cast("date"), "ledger_month": month_of(moment)}
     )
-    unseen = filed.distinct()
+    unseen, months = filed.distinct(), None
     if commit.has(name):
         unseen = materialize(unseen)
         days = partition_values(unseen, "ledger_day")
         months = {day.replace(day=1) for day in days}
         seen = commit.read(name, months).where(is_among("ledger_day", days))
         unseen = join_with_nulls(unseen, seen, keys, "left_anti")
-    return commit.append(name, unseen, by="ledger_month").drop(*LEDGER_COLUMNS)
+    return commit.append(name, unseen, "ledger_month", months).drop(*LEDGER_COLUMNS)

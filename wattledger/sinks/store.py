@@ -22,6 +22,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.errors import InputError
@@ -33,6 +34,7 @@ from wattledger.sources.storage import Storage, literal_path
 PartitionValue = date | int | None
 
 _FEW_PARTITIONS = 4
+_LANES = 4
 _FORMAT_OPTIONS = {
     "parquet": {},
     # RFC 4180 quoting with nothing trimmed. Null and empty text are both an empty field.
@@ -200,10 +202,13 @@ def _arranged(
 ) -> DataFrame:
     """Bring each partition's rows together, unless every task would write few files anyway.
 
-    Unlike repartitioning, rebalancing still shares a large partition among many tasks.
+    A hot partition is shared among a few lanes, by the task that its rows come from, and adaptive
+    execution splits any lane that is still large.
     """
-    is_few = values is not None and len(values) <= _FEW_PARTITIONS
-    return df if by is None or is_few else df.hint("rebalance", by)
+    if by is None or (values is not None and len(values) <= _FEW_PARTITIONS):
+        return df
+    laned = df.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return laned.hint("rebalance", by, "_lane").drop("_lane")
 
 
 def _holding(table: dict[str, Any], values: Collection[PartitionValue]) -> list[str]:

@@ -18,10 +18,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wattledger.errors import InputError
 from wattledger.functions.csv_text import (
+    count_fields,
     field_value,
     header_names,
     is_blank,
     null_if_missing,
+    numbered_repeats,
     split_fields,
 )
 from wattledger.functions.text import file_stem
@@ -96,7 +98,7 @@ class CsvFiles:
     def headers(self) -> DataFrame:
         """``files`` with the array of names, ``header``, and its length, ``width``."""
         named = self.files.withColumn("header", header_names("header_line"))
-        return named.withColumn("width", F.size("header"))
+        return named.withColumns({"header": numbered_repeats("header"), "width": F.size("header")})
 
     @cached_property
     def column_names(self) -> list[str]:
@@ -127,36 +129,36 @@ class CsvFiles:
         elif isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         wanted = F.lit(schema.names).cast("array<string>")
-        positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-        located = self.with_file(self._split(), "uploaded_at", "width", positions.alias("positions"))
-        values = (
-            field_value(F.get("fields", F.col("positions")[index]), field.dataType).alias(name)
-            for index, (field, name) in enumerate(zip(schema, _usable_names(schema.names)))
-        )
-        return Records(
-            located.select(
-                *values,
-                F.col("file_path").alias(FILE_PATH),
-                F.col("uploaded_at").alias(UPLOADED_AT),
-                F.col("line_id").alias(LINE_ID),
-                F.col("line_text").alias(LINE_TEXT),
-                F.when(F.size("fields") > F.col("width"), "over_long").alias(REASON),
-            )
+        positions = F.transform(wanted, lambda name: F.array_position("header", name) - 1)
+        values = [
+            field_value(F.get("fields", F.col("positions")[index].cast("int")), field.dataType)
+            for index, field in enumerate(schema)
+        ]
+        return _as_records(
+            self.with_file(self._split(), "uploaded_at", "width", positions.alias("positions")),
+            F.size("fields"),
+            dict(zip(_usable_names(schema.names), values, strict=True)),
         )
 
     def bare_records(self) -> Records:
         """The records without any of their fields, for counting and for finding over-long ones."""
-        return self.records(StructType())
+        located = self.with_file(self._non_blank(), "uploaded_at", "width")
+        return _as_records(located, count_fields("line_text"), {})
 
     def cells(self) -> DataFrame:
         """One row per field of each accepted record: ``file_path``, ``position`` and ``value``."""
-        accepted = self.with_file(self._split(), "width").where(F.size("fields") <= F.col("width"))
-        cells = accepted.select("file_path", F.posexplode_outer("fields").alias("position", "value"))
-        return cells.withColumn("value", null_if_missing("value"))
+        return (
+            self.with_file(self._split(), "width")
+            .where(F.size("fields") <= F.col("width"))
+            .select("file_path", F.posexplode_outer("fields").alias("position", "value"))
+            .withColumn("value", null_if_missing("value"))
+        )
+
+    def _non_blank(self) -> DataFrame:
+        return self.lines.where(~is_blank("line_text"))
 
     def _split(self) -> DataFrame:
-        records = self.lines.where(~is_blank("line_text"))
-        return records.withColumn("fields", split_fields("line_text"))
+        return self._non_blank().withColumn("fields", split_fields("line_text"))
 
 
 def is_csv_name(name: str) -> bool:
@@ -203,6 +205,17 @@ def read_csv_folder(
     return table if schema else infer_types(table, keep_text=[tag])
 
 
+def _as_records(located: DataFrame, n_fields: Column, values: dict[str, Column]) -> Records:
+    bookkeeping = {
+        FILE_PATH: F.col("file_path"),
+        UPLOADED_AT: F.col("uploaded_at"),
+        LINE_ID: F.col("line_id"),
+        LINE_TEXT: F.col("line_text"),
+        REASON: F.when(n_fields > F.col("width"), "over_long"),
+    }
+    return Records(located.select(*(c.alias(name) for name, c in (values | bookkeeping).items())))
+
+
 def _header_line(storage: Storage, path: str) -> str:
     with closing(storage.read_lines(path)) as lines:
         return next(lines, "")
