@@ -28,14 +28,45 @@ _ARROW_TYPES = {
 
 TASKS = ["Text_Generation", "text_generation", "Reasoning", "Sentence_Similarity", "ÉTÉ", "", None]
 SCORE_TYPES = ["text_generation", "reasoning", "sentence_similarity", "ÉtÉ", "été", ""]
-NAMES = ["Alpha-Chat-7B", "alpha-chat-7b", "Alpha-Chat-7B-Plus", "Beta.Think", "Gamma", "é", "😀", ""]
+NAMES = [
+    "Alpha-Chat-7B",
+    "alpha-chat-7b",
+    "Alpha-Chat-7B-Plus",
+    "Beta.Think",
+    "Gamma",
+    "é",
+    "😀",
+    "",
+]
 MODELS = [f"{company}/{name}" for company in ("acme", "Acme", "ｚeta", "") for name in NAMES]
 ODD_MODELS = ["Gamma", "", "acme/Gamma/main", "//", None]
 RULED = ["alpha7b", "Alpha7B", "alpha-prod", "beta", "gamma", "é", "😀😀😀", "a", "x/y", "ab", "NA"]
-UNRULED = ["", " beta", "ALPHA7B", "alpha7", "e\u0301", "É", "😀😀", "my_ALPHA.chat.7b-plus", "b" * 300]
+UNRULED = [
+    "",
+    " beta",
+    "ALPHA7B",
+    "alpha7",
+    "e\u0301",
+    "É",
+    "😀😀",
+    "my_ALPHA.chat.7b-plus",
+    "b" * 300,
+]
 SITES = ["north", "North", "rented-cloud", "côte", "", None]
 TEAMS = ["Risk, Fraud", "legal", "", None]
-NOTES = [None, "", "NA", " padded ", 'rack "B", row 4', "a\nb\n\nc", "D:\\x\\", '\\"', '"', "#再", "a\r\nb"]
+NOTES = [
+    None,
+    "",
+    "NA",
+    " padded ",
+    'rack "B", row 4',
+    "a\nb\n\nc",
+    "D:\\x\\",
+    '\\"',
+    '"',
+    "#再",
+    "a\r\nb",
+]
 ODD_NUMBERS = [0.0, -0.0, -1.5, math.nan, math.inf, -math.inf, None]
 ODD_DATES = [
     *("0000-01-01", "0001-02-03", "1582-10-10", "1969-12-31", "9999-11-30", "2025-01-15"),
@@ -60,7 +91,9 @@ FIELD_KINDS = {
 }
 FEBRUARY = "scores/energy_score_data_02_26"
 HEADERS = {
-    "energy/site_energy.csv": '\ufeffnote,site,"kwh",renewable,year,co2_g_per_kwh,Site,"a.b, `c`"\r',
+    "energy/site_energy.csv": (
+        '\ufeffnote,site,"kwh",renewable,year,co2_g_per_kwh,Site,"a.b, `c`"\r'
+    ),
     "usage/usage_2026-01-28 (1).csv": "usage_id,Date,Model,user_id,team,site,requests,tokens,note",
     "usage/_early 100%.csv": "\ufeffModel,usage_id,Date,model\r",
     "usage/{b}*.csv": "Date,usage_id,requests,channel",
@@ -155,7 +188,14 @@ def _usage(rng: random.Random, n_records: int) -> list[tuple]:
 def _edits(rng: random.Random) -> list[tuple]:
     aliases = RULED[:7] + UNRULED[:4]
     return [
-        (edit_id, rng.choice(aliases), rng.choice(TASKS), _url(rng), rng.random() < 0.3, _moment(rng, 400))
+        (
+            edit_id,
+            rng.choice(aliases),
+            rng.choice(TASKS),
+            _url(rng),
+            rng.random() < 0.3,
+            _moment(rng, 400),
+        )
         for edit_id in rng.sample(range(100), 25)
     ]
 
@@ -174,13 +214,19 @@ def _scores(rng: random.Random) -> list[tuple]:
         )
         for score_id in rng.sample(range(10_000), 450)
     ]
-    return [*rows, (-1, rng.choice([date(2025, 6, 1), date(2026, 4, 1)]), "x", None, None, None, None)]
+    return [
+        *rows,
+        (-1, rng.choice([date(2025, 6, 1), date(2026, 4, 1)]), "x", None, None, None, None),
+    ]
 
 
 def _cards(rng: random.Random) -> list[tuple]:
     derived = [f"tuner/derived-{number}" for number in range(60)]
     models = rng.sample(MODELS, 24) + derived
-    bases = {model: _mostly(rng, rng.choice(models), [None, "no/card", model, *MODELS[:3]], 0.3) for model in models}
+    bases = {
+        model: _mostly(rng, rng.choice(models), [None, "no/card", model, *MODELS[:3]], 0.3)
+        for model in models
+    }
     for cycle in (derived[:2], derived[2:9]):
         bases.update(zip(cycle, cycle[1:] + cycle[:1], strict=True))
     bases.update(zip(derived[20:45], derived[21:46], strict=True))
@@ -203,7 +249,9 @@ def _readings(rng: random.Random) -> list[tuple]:
             reading_id,
             rng.randrange(6),
             rng.choice([*SITES[1:], "cold-store"]),
-            _mostly(rng, _moment(rng, 12) + timedelta(microseconds=rng.choice([0, 0, 1])), [None], 0.05),
+            _mostly(
+                rng, _moment(rng, 12) + timedelta(microseconds=rng.choice([0, 0, 1])), [None], 0.05
+            ),
             _mostly(rng, rng.randrange(1, 40) / 8, ODD_NUMBERS),
             rng.choice([True, False, None]),
             _mostly(rng, rng.randrange(500) / 2, ODD_NUMBERS, 0.8),
@@ -213,14 +261,17 @@ def _readings(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _field(value: str, always_quoted: bool) -> str:
+    if always_quoted or set(value) & set('",\n'):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
 def _record(rng: random.Random, header: str) -> str:
     names = header.replace('"a.b, `c`"', "x").strip("\ufeff\r").replace('"', "").split(",")
     values = [rng.choice(FIELDS[FIELD_KINDS.get(name, "text")]) for name in names]
     values = _mostly(rng, values, [values[:1], values[:-1], [*values, ""], [*values, "x", "y"]])
-    fields = (
-        '"' + value.replace('"', '""') + '"' if set(value) & set('",\n') or rng.random() < 0.1 else value
-        for value in values
-    )
+    fields = (_field(value, always_quoted=rng.random() < 0.1) for value in values)
     return _mostly(rng, ",".join(fields), ["", "   "], 0.05) + "\r" * header.endswith("\r")
 
 

@@ -13,7 +13,9 @@ from wattledger.operators import chains
 def random_links(seed: int) -> dict[int, int | None]:
     rng = random.Random(seed)
     nodes = rng.sample(range(1000), 300)
-    links = {node: rng.choice([rng.choice(nodes)] * 6 + [None, node, 1000 + node % 3]) for node in nodes}
+    links = {
+        node: rng.choice([rng.choice(nodes)] * 6 + [None, node, 1000 + node % 3]) for node in nodes
+    }
     ring, tail = nodes[:37], nodes[36:120]
     links.update(zip(ring, ring[1:] + ring[:1], strict=True))
     links.update(zip(tail[1:], tail, strict=False))

@@ -27,6 +27,7 @@ def test_list_describes_every_query(capsys):
         ("profile {}/energy.csv", "quarantine", 1),
         ("load-energy {}/energy.csv", "energy", 1),
         ("load-usage --root {}", "usage_exports", 1),
+        ("load-catalogue --scores {} --month 2026-01 --strict", "score_catalogue", 1),
         ("load-scores --scores {} --month 2026-02", "score_history", 1),
         ("watch-scores --scores {}", "score_history", 2),
     ],

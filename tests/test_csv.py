@@ -23,10 +23,13 @@ IN_SPLITS = {SMALL_FILE_SETTING: 0, "spark.sql.files.maxPartitionBytes": 64}
 @pytest.fixture(params=[{}, IN_SPLITS], ids=["whole", "in splits"])
 def read(spark, tmp_path_factory, request):
     """Reads CSV text from a file: as a small one, and as a large one cut into many splits."""
+
+    def read_text(text: str, reader=read_csv):
+        root = write_files(tmp_path_factory.mktemp("csv"), {"a [1]+b.csv": text})
+        return reader(spark, f"{root}/a [1]+b.csv")
+
     with settings(spark, request.param):
-        yield lambda text, reader=read_csv: reader(
-            spark, write_files(tmp_path_factory.mktemp("csv"), {"a [1]+b.csv": text}) + "/a [1]+b.csv"
-        )
+        yield read_text
 
 
 def numbered(source) -> list[list]:
@@ -108,14 +111,21 @@ def test_a_folder_is_stacked_by_name_and_tagged_by_literal_stem(spark, tmp_path)
     }
     df = read_csv_folder(spark, write_files(tmp_path / "in [1]", files))
     assert df.columns == ["model", "score", "stars", "type"]
-    assert rows(df) == [("m", 1.0, None, "a (1)+x%20.v2"), ("n", 2.5, 4, "_NA"), ("o", None, None, "2026")]
+    assert rows(df) == [
+        ("m", 1.0, None, "a (1)+x%20.v2"),
+        ("n", 2.5, 4, "_NA"),
+        ("o", None, None, "2026"),
+    ]
 
 
 def test_snapshots_are_found_by_month_not_by_name(spark, tmp_path):
     months = ["12_24", "01_25", "03_25", "13_25", "2_25", "01_25 (copy)"]
     files = {f"energy_score_data_{month}/a.csv": f"model\n{month}\n" for month in months}
     root = write_files(tmp_path, files | {"energy_score_data_02_25/readme.txt": "x"})
-    assert list_snapshots(spark, root) == [date(2024, 12, 1), *(date(2025, m, 1) for m in (1, 2, 3))]
+    assert list_snapshots(spark, root) == [
+        date(2024, 12, 1),
+        *(date(2025, m, 1) for m in (1, 2, 3)),
+    ]
     assert latest_snapshot(spark, root, date(2025, 2, 20)) == date(2025, 1, 1)
     assert latest_snapshot(spark, root, date(2024, 11, 30)) is None
     assert rows(read_snapshot(spark, root, date(2025, 3, 9))) == [("03_25", "a")]

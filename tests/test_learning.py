@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, datetime, timedelta
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
@@ -27,15 +28,18 @@ def data(spark, warehouse):
 def test_predicted_scores_beat_the_median_of_the_task(spark, data):
     known = QUERIES["unscored_model_prediction"](spark, data.location).toPandas().dropna()
     medians = known.groupby("task").known_score.transform("median")
-    error, baseline = (np.log(g / known.known_score).abs().mean() for g in (known.predicted_score, medians))
+    error, baseline = (
+        np.log(g / known.known_score).abs().mean() for g in (known.predicted_score, medians)
+    )
     assert len(known) > 200 and error < 0.4 * baseline
 
 
 def test_every_odd_card_gets_a_finite_positive_prediction(spark, warehouse):
     result = rows(QUERIES["unscored_model_prediction"](spark, warehouse("awkward")))
-    known = """SELECT model, task, (SELECT avg(score) FROM snapshot s WHERE usable AND s.model = c.model
-        AND score_type = translate(task, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
-        FROM model_cards c WHERE task IS NOT NULL AND isfinite(params_b) AND params_b > 0"""
+    known = f"""SELECT c.model, task, avg(score) FROM model_cards c
+        LEFT JOIN snapshot s ON usable AND s.model = c.model
+            AND score_type = translate(task, '{ascii_uppercase}', '{ascii_lowercase}')
+        WHERE task IS NOT NULL AND isfinite(params_b) AND params_b > 0 GROUP BY 1, 2"""
     assert_same_rows([row[:3] for row in result], sql_rows(known, warehouse("awkward")))
     n_known = sum(row[2] is not None for row in result)
     assert all(0 < row[3] < math.inf if n_known >= 10 else row[3] is None for row in result)
@@ -70,7 +74,12 @@ def test_guessed_tasks_agree_with_the_rules_they_never_saw(spark, data):
 
 
 def test_classifier_ignores_case_and_falls_back_on_the_commonest_task(spark):
-    labelled = [("a/foo-chat", "Chat"), ("a/bar-chat", "Chat"), ("a/embedder", "Embed"), ("a/x", None)]
+    labelled = [
+        ("a/foo-chat", "Chat"),
+        ("a/bar-chat", "Chat"),
+        ("a/embedder", "Embed"),
+        ("a/x", None),
+    ]
     cards = table(spark, "model string, task string", labelled)
     expected = {"": "Chat", "未知": "Chat", "my_embed": "Embed", "MY_EMBED": "Embed"}
     aliases = table(spark, "model string", ((alias,) for alias in expected))
@@ -83,8 +92,12 @@ def test_classifier_ignores_case_and_falls_back_on_the_commonest_task(spark):
 def test_forecast_beats_the_mean_of_the_last_four_weeks(spark, warehouse, size, allowed):
     daily = "SELECT site, day, coalesce(sum(wh), 0) FROM current_usage GROUP BY 1, 2"
     energy = {(site, day): wh for site, day, wh in sql_rows(daily, warehouse(size))}
-    sites = {s for s, day in energy if s is not None and day and LEARNING_START <= day <= LEARNING_END}
-    past, future = ([LEARNING_END + timedelta(n + 1) for n in span] for span in (range(-28, 0), range(28)))
+    sites = {
+        s for s, day in energy if s is not None and day and LEARNING_START <= day <= LEARNING_END
+    }
+    past, future = (
+        [LEARNING_END + timedelta(n + 1) for n in span] for span in (range(-28, 0), range(28))
+    )
     result = rows(QUERIES["energy_forecast"](spark, warehouse(size)))
     actuals = [(site, day, energy.get((site, day), 0.0)) for site in sites for day in future]
     assert_same_rows([row[:3] for row in result], actuals)
@@ -98,14 +111,17 @@ def test_forecast_beats_the_mean_of_the_last_four_weeks(spark, warehouse, size,
 def test_days_outside_the_learning_span_do_not_affect_the_forecast(data):
     priced = load_priced(data, SNAPSHOT)
     within = priced.where(F.col("day").between(LEARNING_START, LEARNING_END))
-    forecasts = (forecast.forecast_sites(df, LEARNING_START, LEARNING_END) for df in (priced, within))
+    forecasts = (
+        forecast.forecast_sites(df, LEARNING_START, LEARNING_END) for df in (priced, within)
+    )
     assert_same_rows(*(rows(df, "site", "day", "forecast_wh") for df in forecasts))
 
 
 @pytest.mark.parametrize("size", ["awkward", "sf0.001", "sf0.01"])
 def test_segments_are_tight_and_users_lie_nearest_their_own(spark, warehouse, size):
     result = QUERIES["user_segments"](spark, warehouse(size))
-    share = """SELECT user_id, coalesce(sum(requests) FILTER (task = 'Reasoning'), 0) / sum(requests)
+    share = """SELECT user_id,
+        coalesce(sum(requests) FILTER (task = 'Reasoning'), 0) / sum(requests)
         FROM usage WHERE user_id IS NOT NULL AND requests > 0 GROUP BY 1"""
     assert_same_rows(rows(result, "user_id", "reasoning_share"), sql_rows(share, warehouse(size)))
     users = result.toPandas()
@@ -120,7 +136,9 @@ def test_segments_are_tight_and_users_lie_nearest_their_own(spark, warehouse, si
 
 def test_segments_do_not_depend_on_partitioning_and_cope_with_a_single_mix(data):
     shares = segments.task_shares(data.table("usage_log"), AliasRules.load(data))
-    assert rows(segments.segment_users(shares)) == rows(segments.segment_users(shares.repartition(3)))
+    assert rows(segments.segment_users(shares)) == rows(
+        segments.segment_users(shares.repartition(3))
+    )
     alike = shares.withColumns(dict.fromkeys(segments.SHARES, F.lit(0.2)))
     assert set(rows(segments.segment_users(alike), "segment")) == {(0,)}
 
@@ -139,7 +157,15 @@ def test_only_energy_that_usage_does_not_explain_is_flagged(spark):
     draws = [(meter, day, kwh + planted.get((meter, day), 0)) for meter, day, kwh in draws]
     draws += [(4, day, 0.0) for day in days] + [(5, days[0], math.nan), (5, days[1], -1.0)]
     readings = [
-        (number, meter, "hall" if number % 40 else None, datetime(*day.timetuple()[:3], 23), kwh, None, None)
+        (
+            number,
+            meter,
+            "hall" if number % 40 else None,
+            datetime(*day.timetuple()[:3], 23),
+            kwh,
+            None,
+            None,
+        )
         for number, (meter, day, kwh) in enumerate(draws)
     ]
     usage = [
@@ -166,7 +192,8 @@ def test_drafts_reproduce_rules_that_were_hidden(data):
     drafted = {alias: rest for alias, *rest in rows(drafts, "model", "task", "deployed_model")}
     hidden = rows(rules.where(is_hidden).dropna())
     assert np.mean([drafted[alias][0] == task for alias, task, _ in hidden]) > 0.9
-    assert np.mean([url.rstrip("/").split("?")[0].endswith(f"/{drafted[a][1]}") for a, _, url in hidden]) > 0.85
+    targets = {alias: url.rstrip("/").split("?")[0].split("/", 3)[-1] for alias, _, url in hidden}
+    assert np.mean([drafted[alias][1] == target for alias, target in targets.items()]) > 0.85
 
 
 def test_an_unscored_model_gets_a_stand_in(spark):
@@ -176,7 +203,11 @@ def test_an_unscored_model_gets_a_stand_in(spark):
         ("other/Heron-8B", None, "Chat", 8.0, 16),
         ("other/Osprey-Paint", None, "Paint", None, None),
     ]
-    scores = [("chat", "acme/Falcon-Chat-7B", 4.0), ("chat", None, 1.0), ("chat", "x/Heron-8B/v2", 1.0)]
+    scores = [
+        ("chat", "acme/Falcon-Chat-7B", 4.0),
+        ("chat", None, 1.0),
+        ("chat", "x/Heron-8B/v2", 1.0),
+    ]
     rules = [("falcon", "Chat", "https://hub.example.org/acme/Falcon-Chat-7B")]
     falcon = "https://hub.example.org/acme/Falcon-Chat-7B"
     expected = [

@@ -36,7 +36,10 @@ def upload_exports(folder) -> str:
 
 def test_profile_counts_accepted_records_and_reports_the_others(open_store, tmp_path, caplog):
     root = write_files(tmp_path, {"e.csv": 'a,A\n1,"x\ny"\n\n2\n1,2,3\n', "bare.csv": "a\n"})
-    assert rows(energy.profile_file(open_store(), f"{root}/e.csv")) == [(0, "a", 2, 2), (1, "A", 2, 2)]
+    assert rows(energy.profile_file(open_store(), f"{root}/e.csv")) == [
+        (0, "a", 2, 2),
+        (1, "A", 2, 2),
+    ]
     assert "1 over-long" in caplog.text
     assert rows(energy.profile_file(open_store(), f"{root}/bare.csv")) == [(0, "a", 0, 1)]
 
@@ -79,7 +82,10 @@ def test_the_latest_snapshot_is_read_and_no_other(spark, tmp_path):
 def test_each_export_is_loaded_once_whatever_stops(open_store, tmp_path):
     root = upload_exports(tmp_path / "in")
     early = usage.load_new_exports(open_store(), root, uploaded_before=datetime(1970, 1, 3))
-    assert rows(early, "file_path", "month") == [("usage/a.csv", None), ("usage/a.csv", date(2026, 1, 1))]
+    assert rows(early, "file_path", "month") == [
+        ("usage/a.csv", None),
+        ("usage/a.csv", date(2026, 1, 1)),
+    ]
     with stop_at_commit(2):
         usage.load_new_exports(open_store(), root, files_per_commit=1)
     assert open_store().progress["loaded_files"] == ["usage/a.csv", "usage/b.csv"]
@@ -90,10 +96,17 @@ def test_each_export_is_loaded_once_whatever_stops(open_store, tmp_path):
     assert open_store().version == 3
 
 
-@pytest.mark.parametrize("order", list(permutations(EXPORTS))[::5], ids=["oldest first", "newest first"])
+@pytest.mark.parametrize(
+    "order", list(permutations(EXPORTS))[::5], ids=["oldest first", "newest first"]
+)
 def test_merging_exports_is_repeatable_and_ignores_their_order(spark, tmp_path, order):
     root, store = upload_exports(tmp_path / "in"), ResultStore(spark)
-    times = {1: datetime(1970, 1, 1), 2: datetime(1970, 1, 2), 3: datetime(1970, 1, 4), 2**40: datetime.max}
+    times = {
+        1: datetime(1970, 1, 1),
+        2: datetime(1970, 1, 2),
+        3: datetime(1970, 1, 4),
+        2**40: datetime.max,
+    }
     log = [(usage_id, *[None] * 5, 0, *[None] * 3, time) for usage_id, time in times.items()]
     usage.start_history(store, table(spark, SCHEMAS["usage_log"], log))
     untouched = store.read(usage.USAGE_HISTORY).where(f"usage_id = {2**40}")

@@ -26,7 +26,9 @@ def sides(spark, request):
     seeds = ["".join(rng.choices(ALPHABET, k=length)) for length in lengths] + ["a" * 9, "ab" * 9]
     left, right = ([mutate(rng, seed) for seed in seeds * 5] for _ in range(2))
     left += [a + b for a, b in zip(right[::7], right[3::7], strict=False)]
-    frames = [table(spark, "id int, text string", enumerate([*side, None])) for side in (left, right)]
+    frames = [
+        table(spark, "id int, text string", enumerate([*side, None])) for side in (left, right)
+    ]
     return *frames, [(i, j, a, b) for (i, a), (j, b) in product(enumerate(left), enumerate(right))]
 
 

@@ -87,7 +87,9 @@ def test_all_outputs(run, open_store):
     enriched = store.read(monthly_run.ENRICHED_USAGE)
     assert rows(enriched, "usage_id", "aie_name", "type", "score") == LINKS
     assert rows(enriched.where("Date IS NULL"), "usage_id") == [(9,), (10,), (11,)]
-    assert rows(enriched.where("usage_id = 2"), "Model", "model_y", "task", "requests", "stars") == [
+    assert rows(
+        enriched.where("usage_id = 2"), "Model", "model_y", "task", "requests", "stars"
+    ) == [
         ("gptoss120b", "openai/gpt-oss-120b", "Reasoning", 80, 2)
     ]
     assert rows(store.read(QUARANTINE), "reason", "line_text") == [
@@ -132,7 +134,13 @@ def test_an_absent_input_or_column_stops_the_run(run, open_store, files, complai
 def test_energy_types_are_inferred(spark, tmp_path):
     text = FILES["energy.csv"].removesuffix("east,2026,1,True,one,too many\n")
     energy = read_csv(spark, write_files(tmp_path, {"energy.csv": text}) + "/energy.csv")
-    assert [kind for _, kind in energy.dtypes] == ["string", "bigint", "double", "boolean", "string"]
+    assert [kind for _, kind in energy.dtypes] == [
+        "string",
+        "bigint",
+        "double",
+        "boolean",
+        "string",
+    ]
     assert rows(energy)[0] == ("north", 2025, 10.5, True, 'rack "A", row 1')
 
 

@@ -47,7 +47,9 @@ def test_enrich_suffixes_shared_names_and_keeps_names_that_differ_in_case(spark)
 
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark):
     facts = spark.range(4000).withColumn("key", (F.col("id") > 3990).cast("long"))
-    lookup = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("pad"))
+    lookup = spark.range(10).select(
+        F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("pad")
+    )
     with settings(spark, NO_BROADCAST | {BROADCAST_LIMIT_SETTING: 20_000}):
         assert "BroadcastHashJoin" in final_plan(lookup_join(facts, lookup, "key"))
     with settings(spark, NO_BROADCAST | MANY_SLICES | {BROADCAST_LIMIT_SETTING: 5_000}):
@@ -64,11 +66,20 @@ def test_set_where_keeps_other_rows_and_starts_new_columns_as_null(spark):
 
 
 def test_rules_overwrite_only_with_values_and_applying_them_twice_changes_nothing(spark):
-    usage = table(spark, "n int, Model string, task string", [(i, m, "own") for i, m in enumerate("aabA")])
-    rules = table(spark, "model string, task string, url string", [("a", "T", "u"), ("b", None, "v")])
+    usage = table(
+        spark, "n int, Model string, task string", [(i, m, "own") for i, m in enumerate("aabA")]
+    )
+    rules = table(
+        spark, "model string, task string, url string", [("a", "T", "u"), ("b", None, "v")]
+    )
     once = apply_rules(usage, rules, "model")
     assert once.columns == ["n", "Model", "task", "url"]
-    assert rows(once) == [(0, "a", "T", "u"), (1, "a", "T", "u"), (2, "b", "own", "v"), (3, "A", "own", None)]
+    assert rows(once) == [
+        (0, "a", "T", "u"),
+        (1, "a", "T", "u"),
+        (2, "b", "own", "v"),
+        (3, "A", "own", None),
+    ]
     assert rows(apply_rules(once, rules, "model")) == rows(once)
 
 
@@ -82,7 +93,12 @@ def test_union_aligns_names_keeps_repeats_and_reconciles_types(spark):
     first = table(spark, "id bigint, n int, x int", [(1, 1, 1), (1, 1, 1)])
     second = table(spark, "x double, extra boolean, n bigint, id string", [(0.5, True, 2, "m-2")])
     stacked = union_by_name([first, second])
-    assert dict(stacked.dtypes) == {"id": "string", "n": "bigint", "x": "double", "extra": "boolean"}
+    assert dict(stacked.dtypes) == {
+        "id": "string",
+        "n": "bigint",
+        "x": "double",
+        "extra": "boolean",
+    }
     assert rows(stacked) == [("1", 1, 1.0, None), ("1", 1, 1.0, None), ("m-2", 2, 0.5, True)]
     with pytest.raises(InputError):
         union_by_name([])
@@ -134,11 +150,15 @@ def test_ranks_medians_and_running_minima_hold_across_slices(spark, values):
     groups = {key: [v for k, v in values if k == key] for key, _ in values}
     df = table(spark, "key string, value int", values)
     with settings(spark, MANY_SLICES):
-        ranks = rows(ranking.distribution(df, ["key"], "value"), "key", "value", "n_below", "n_total")
+        ranks = rows(
+            ranking.distribution(df, ["key"], "value"), "key", "value", "n_below", "n_total"
+        )
         medians = rows(ranking.exact_median(df, ["key"], "value"))
         scrambled = df.distinct().withColumn("cost", F.col("value") * 7 % 11)
         minima = rows(ranking.running_min(scrambled, ["key"], F.desc("value"), "cost", "least"))
-    assert ranks == sorted({(k, v, sum(o < v for o in groups[k]), len(groups[k])) for k, v in values})
+    assert ranks == sorted(
+        {(k, v, sum(o < v for o in groups[k]), len(groups[k])) for k, v in values}
+    )
     assert medians == sorted((key, statistics.median(group)) for key, group in groups.items())
     assert minima == sorted(
         {(k, v, v * 7 % 11, min(o * 7 % 11 for o in groups[k] if o >= v)) for k, v in values}

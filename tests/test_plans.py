@@ -10,7 +10,10 @@ from wattledger.plans.usage.freshness import freshness
 from wattledger.registry import QUERIES
 
 # As on large tables, whose size estimates never lead Spark to broadcast on its own.
-LARGE_INPUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+LARGE_INPUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.maxMetadataStringLength": 999,
+}
 
 
 @pytest.fixture
@@ -23,7 +26,9 @@ def usage_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "usage_log" in line]
 
 
-@pytest.mark.parametrize("name", ["usage_enrichment", "usage_enrichment_strict", "usage_best_score"])
+@pytest.mark.parametrize(
+    "name", ["usage_enrichment", "usage_enrichment_strict", "usage_best_score"]
+)
 def test_enrichment_scans_the_usage_once_and_never_shuffles_it(run, name):
     plan = final_plan(run(name))
     assert len(usage_scans(plan)) == 1
@@ -51,5 +56,7 @@ def test_checking_enriched_usage_for_freshness_needs_no_join(run):
 
 
 def test_the_leaderboard_sorts_scores_only_within_slices(run):
-    windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", final_plan(run("task_leaderboard")))
+    windows = re.findall(
+        r"windowspecdefinition\(.*?specifiedwindowframe", final_plan(run("task_leaderboard"))
+    )
     assert windows and all("_slice" in window for window in windows)

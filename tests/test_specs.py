@@ -28,7 +28,9 @@ def test_query_matches_its_specification(spark, warehouse, data, name):
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, warehouse, name):
     query = QUERIES[name]
     with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(query(spark, warehouse("awkward")), spec_sql(query), warehouse("awkward"))
+        assert_matches_sql(
+            query(spark, warehouse("awkward")), spec_sql(query), warehouse("awkward")
+        )
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(SPECIFIED)))

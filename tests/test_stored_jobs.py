@@ -31,7 +31,9 @@ def test_a_stopped_backfill_redoes_only_unfinished_months(data, open_store):
         backfill.backfill(open_store(), *inputs, rows_per_commit=600)
     finished = open_store().folders(backfill.ENRICHED_HISTORY)
     result = backfill.backfill(open_store(), *inputs, rows_per_commit=600)
-    assert_matches_sql(result.drop("month"), spec_sql(QUERIES["enrichment_backfill"]), data.location)
+    assert_matches_sql(
+        result.drop("month"), spec_sql(QUERIES["enrichment_backfill"]), data.location
+    )
     complete = set(open_store().folders(backfill.ENRICHED_HISTORY))
     assert set() < set(finished) < complete
 
@@ -60,7 +62,9 @@ def test_updated_usage_equals_a_full_run_under_the_edited_rules(spark, data, ope
     assert not edits.resolve_again(open_store(), edited).isEmpty()
     from_scratch = ResultStore(spark)
     edits.store_resolved(from_scratch, usage, edited)
-    assert rows(open_store().read(edits.RESOLVED_USAGE)) == rows(from_scratch.read(edits.RESOLVED_USAGE))
+    assert rows(open_store().read(edits.RESOLVED_USAGE)) == rows(
+        from_scratch.read(edits.RESOLVED_USAGE)
+    )
     assert edits.resolve_again(open_store(), edited).isEmpty()
 
 

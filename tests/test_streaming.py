@@ -50,7 +50,9 @@ def test_a_late_reading_joins_two_stretches_of_a_running_stream(spark, open_stor
 
     def deliver(number: int, read_at: datetime) -> None:
         path = data / f"energy_readings.parquet/{number}.parquet"
-        write_table(tmp_path / "draft", "energy_readings", [(number, 1, None, read_at, 1.0, None, None)])
+        write_table(
+            tmp_path / "draft", "energy_readings", [(number, 1, None, read_at, 1.0, None, None)]
+        )
         path.parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "draft").rename(path)
 
@@ -97,6 +99,9 @@ def test_score_files_are_taken_in_once_and_a_late_old_month_is_not_current(open_
     write_files(landing, {"energy_score_data_01_26/chat [b].csv": "model,score\na/x,3\n"})
     with stop_at_commit(after_publishing=True):
         ingest_uploaded(open_store(), root)
-    assert rows(ingest_uploaded(open_store(), root)) == [(january, "chat [b]", 1, 1, 3.0, False), *expected]
+    assert rows(ingest_uploaded(open_store(), root)) == [
+        (january, "chat [b]", 1, 1, 3.0, False),
+        *expected,
+    ]
     assert open_store().read(SCORE_HISTORY).count() == 4
     assert rows(open_store().read(QUARANTINE), "line_text") == [("1,a/y,extra",)]

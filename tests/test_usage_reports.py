@@ -21,7 +21,11 @@ both_warehouses = pytest.mark.parametrize("data", ["sf0.01", "awkward"])
 
 @pytest.mark.parametrize(
     ("kind", "value"),
-    [("string", "2025-12-31"), ("date", date(2025, 12, 31)), ("timestamp_ntz", datetime(2025, 12, 31))],
+    [
+        ("string", "2025-12-31"),
+        ("date", date(2025, 12, 31)),
+        ("timestamp_ntz", datetime(2025, 12, 31)),
+    ],
 )
 def test_freshness_takes_any_kind_of_date_column(spark, kind, value):
     df = table(spark, f"seen {kind}", [(value,), (None,)])
@@ -40,8 +44,9 @@ def test_freshness_is_judged_today_by_default_and_stale_data_only_warns(spark, c
 def test_unmapped_aliases_against_all_pairs(spark, warehouse, data):
     known = [alias for (alias,) in sql_rows("SELECT model FROM rules", warehouse(data))]
     traffic = sql_rows(
-        """SELECT model, count(*), count(DISTINCT user_id), coalesce(sum(usable_requests), 0)::BIGINT,
-        min(day), max(day) FROM usage WHERE model IS NOT NULL AND NOT has_rule GROUP BY 1""",
+        """SELECT model, count(*), count(DISTINCT user_id),
+        coalesce(sum(usable_requests), 0)::BIGINT, min(day), max(day)
+        FROM usage WHERE model IS NOT NULL AND NOT has_rule GROUP BY 1""",
         warehouse(data),
     )
     expected = []
@@ -93,7 +98,8 @@ def test_energy_quantiles_are_within_half_a_percent_of_rank(spark, warehouse, da
 
 @both_warehouses
 def test_review_sample_is_complete_and_ignores_row_order_and_repeats(spark, warehouse, data):
-    members = "SELECT DISTINCT usage_id, exported_at, usage_date, model, requests, aie_name FROM usage"
+    members = """SELECT DISTINCT usage_id, exported_at, usage_date, model, requests, aie_name
+        FROM usage"""
     population = set(sql_rows(members, warehouse(data)))
     sizes = Counter(member[-1] for member in population)
     sample = rows(QUERIES["usage_review_sample"](spark, warehouse(data)))
@@ -109,9 +115,13 @@ def test_review_sample_is_complete_and_ignores_row_order_and_repeats(spark, ware
 
 def test_review_sample_favours_neither_low_nor_high_ids(spark, warehouse):
     ids = defaultdict(list)
-    for name, usage_id in sql_rows("SELECT DISTINCT aie_name, usage_id FROM usage", warehouse("sf0.01")):
+    for name, usage_id in sql_rows(
+        "SELECT DISTINCT aie_name, usage_id FROM usage", warehouse("sf0.01")
+    ):
         ids[name].append(usage_id)
     medians = {name: statistics.median(found) for name, found in ids.items() if len(found) > 100}
-    sample = rows(QUERIES["usage_review_sample"](spark, warehouse("sf0.01")), "aie_name", "usage_id")
+    sample = rows(
+        QUERIES["usage_review_sample"](spark, warehouse("sf0.01")), "aie_name", "usage_id"
+    )
     is_low = [usage_id < medians[name] for name, usage_id in sample if name in medians]
     assert len(is_low) > 400 and 0.45 < statistics.mean(is_low) < 0.55

@@ -21,6 +21,7 @@ from wattledger.streaming.score_files import ingest_uploaded
 logger = logging.getLogger("wattledger")
 
 Arguments = argparse.Namespace
+Job = Callable[[ResultStore, Arguments], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -43,13 +44,45 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run(store: ResultStore, args: Arguments) -> DataFrame:
+    """Run the whole monthly job, from CSV files to linked usage."""
     rules = args.rules and AliasRules(read_csv(store.spark, args.rules, SCHEMAS["alias_rules"]))
     return monthly_run.run_month(
         store, args.energy, args.usage, args.scores, args.month, rules, args.as_of
     )
 
 
+def _profile(store: ResultStore, args: Arguments) -> DataFrame:
+    """Report a CSV file's columns and shape."""
+    return energy.profile_file(store, args.file)
+
+
+def _load_energy(store: ResultStore, args: Arguments) -> DataFrame:
+    """Store the energy file as a typed table."""
+    return energy.load_energy_file(store, args.file)
+
+
+def _load_usage(store: ResultStore, args: Arguments) -> DataFrame:
+    """Append the usage exports that are not loaded yet."""
+    return usage.load_new_exports(store, args.root)
+
+
+def _load_catalogue(store: ResultStore, args: Arguments) -> DataFrame:
+    """Stack one month's benchmark files into a catalogue."""
+    return scores.load_catalogue(store, args.scores, args.month, args.strict)
+
+
+def _load_scores(store: ResultStore, args: Arguments) -> DataFrame:
+    """Load or reload months of the benchmark history."""
+    return scores.load_history(store, args.scores, args.month)
+
+
+def _watch_scores(store: ResultStore, args: Arguments) -> DataFrame:
+    """Take in the benchmark files uploaded since the last run."""
+    return ingest_uploaded(store, args.scores)
+
+
 def _query(store: ResultStore, args: Arguments) -> DataFrame:
+    """Run a named query on a warehouse and store its result."""
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
     given = {"snapshot": args.snapshot, "as_of": args.as_of}
@@ -71,10 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattledger", description="Link AI usage to energy.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(
-        name: str, summary: str, job: Callable[[ResultStore, Arguments], DataFrame]
-    ) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, job: Job) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         sub.add_argument("--output", required=True, help="the folder for the job's tables")
         sub.set_defaults(job=job)
         return sub
@@ -83,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     month = {"type": _month, "metavar": "YYYY-MM"}
     scores_root = {"required": True, "help": "the folder that holds the snapshot folders"}
 
-    sub = command("run", "the whole monthly job, from CSV files", _run)
+    sub = command("run", _run)
     sub.add_argument("--energy", required=True, help="the energy CSV file")
     sub.add_argument("--usage", required=True, help="the usage CSV file")
     sub.add_argument("--scores", **scores_root)
@@ -91,29 +122,32 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--rules", help="a CSV file of model,task,hf_url; default: the built-in rules")
     sub.add_argument("--as-of", **as_of)
 
-    sub = command("profile", "a CSV file's shape", lambda s, a: energy.profile_file(s, a.file))
+    sub = command("profile", _profile)
     sub.add_argument("file")
 
-    sub = command("load-energy", "store the energy file", lambda s, a: energy.load_energy_file(s, a.file))
+    sub = command("load-energy", _load_energy)
     sub.add_argument("file")
 
-    sub = command("load-usage", "append new exports", lambda s, a: usage.load_new_exports(s, a.root))
+    sub = command("load-usage", _load_usage)
     sub.add_argument("--root", required=True, help="the folder that holds the folder 'usage'")
 
-    sub = command(
-        "load-scores", "load snapshots", lambda s, a: scores.load_history(s, a.scores, a.month)
-    )
+    sub = command("load-catalogue", _load_catalogue)
+    sub.add_argument("--scores", **scores_root)
+    sub.add_argument("--month", required=True, **month)
+    sub.add_argument("--strict", action="store_true", help="stop instead of quarantining")
+
+    sub = command("load-scores", _load_scores)
     sub.add_argument("--scores", **scores_root)
     sub.add_argument("--month", action="append", help="may be repeated; default: all", **month)
 
-    sub = command("watch-scores", "take in new score files", lambda s, a: ingest_uploaded(s, a.scores))
+    sub = command("watch-scores", _watch_scores)
     sub.add_argument("--scores", **scores_root)
 
-    sub = command("query", "run a named query on a warehouse and store its result", _query)
+    sub = command("query", _query)
     sub.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command 'list'")
     sub.add_argument("--warehouse", required=True, help="the folder of Parquet tables")
     sub.add_argument("--snapshot", help="the benchmark edition to use", **month)
     sub.add_argument("--as-of", **as_of)
 
-    commands.add_parser("list", help="list the named queries")
+    commands.add_parser("list", help="List the named queries.")
     return parser

@@ -30,4 +30,5 @@ def squeeze(text: ColumnOrName) -> Column:
 
 def shingles(text: ColumnOrName, width: int) -> Column:
     """The distinct substrings of ``width`` characters; none for a shorter text."""
-    return F.array_distinct(F.regexp_extract_all(column(text), F.lit(f"(?s)(?=(.{{{width}}}))."), 1))
+    at_each_position = F.lit(f"(?s)(?=(.{{{width}}})).")
+    return F.array_distinct(F.regexp_extract_all(column(text), at_each_position, 1))

@@ -88,7 +88,9 @@ def schema_drift(source: CsvFiles) -> DataFrame:
     timeline = Window.partitionBy("type").orderBy("snapshot_month")
     comparisons = (
         uploads.files.select(
-            "file_path", file_stem("file_path").alias("type"), _snapshot_month().alias("snapshot_month")
+            "file_path",
+            file_stem("file_path").alias("type"),
+            _snapshot_month().alias("snapshot_month"),
         )
         .select(
             "type",

@@ -3,7 +3,8 @@ SELECT file_path,
     count(line_id) FILTER (is_blank) AS n_blank,
     count(line_id) FILTER (NOT is_blank AND len(fields) < len(header)) AS n_short,
     count(line_id) FILTER (NOT is_blank AND len(fields) > len(header)) AS n_long,
-    n_lines - n_blank - count(DISTINCT line_text) FILTER (line_id IS NOT NULL AND NOT is_blank) AS n_repeated,
+    n_lines - n_blank - count(DISTINCT line_text) FILTER (line_id IS NOT NULL AND NOT is_blank)
+        AS n_repeated,
     [
         required FOR required IN CASE WHEN file_path LIKE 'usage/%' THEN ['Date', 'Model']
             WHEN file_path LIKE 'scores/%' THEN ['model']

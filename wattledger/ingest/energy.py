@@ -42,4 +42,6 @@ def stack_energy_sources(readings: DataFrame, energy_file: CsvFiles) -> DataFram
     # The table's intensities are doubles, so a fraction in the file need not be lost here.
     schema = ENERGY_SCHEMA.replace("co2_g_per_kwh bigint", "co2_g_per_kwh double")
     sources = {"table": readings, "file": energy_file.records(schema).accepted}
-    return union_by_name(df.select(F.lit(name).alias("source"), "*") for name, df in sources.items())
+    return union_by_name(
+        df.select(F.lit(name).alias("source"), "*") for name, df in sources.items()
+    )

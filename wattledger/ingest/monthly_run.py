@@ -25,7 +25,7 @@ ENRICHED_USAGE = "enriched_usage"
 RUN_SUMMARY = "run_summary"
 
 # Names stay text even if they all look like numbers.
-_TEXT_COLUMNS = ("Model", "Task", "HF_URL", "model", "task", "hf_url", "type", "company", "model_name")
+_TEXT_COLUMNS = ("model", "task", "hf_url", "type", "company", "model_name")
 
 
 def link_files(

@@ -38,7 +38,9 @@ def score_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.schema_drift(CsvFiles.archived(Warehouse(spark, data_dir), "scores"))
 
 
-def energy_sources_union(spark: SparkSession, data_dir: str, file_path: str = ENERGY_FILE) -> DataFrame:
+def energy_sources_union(
+    spark: SparkSession, data_dir: str, file_path: str = ENERGY_FILE
+) -> DataFrame:
     """Stack the meter table and the energy file by column name."""
     warehouse = Warehouse(spark, data_dir)
     readings = warehouse.table("energy_readings")

@@ -13,7 +13,12 @@ from wattledger.ingest import QUARANTINE
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import CsvFiles, list_csv_files, open_folder
 from wattledger.sources.records import FILE_PATH, Records
-from wattledger.sources.snapshots import file_month, latest_snapshot, list_snapshots, snapshot_folder
+from wattledger.sources.snapshots import (
+    file_month,
+    latest_snapshot,
+    list_snapshots,
+    snapshot_folder,
+)
 
 SCORE_CATALOGUE = "score_catalogue"
 SCORE_HISTORY = "score_history"

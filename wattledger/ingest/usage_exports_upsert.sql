@@ -5,4 +5,5 @@ FROM (
     UNION ALL BY NAME
     SELECT *, uploaded_at AS version_at FROM export_records WHERE usage_id IS NOT NULL
 )
-QUALIFY row_number() OVER (PARTITION BY usage_id ORDER BY version_at DESC, line_id DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY usage_id
+    ORDER BY version_at DESC, line_id DESC NULLS LAST) = 1

@@ -53,7 +53,8 @@ def meter_anomalies(
         days = days.withColumn("expected_kwh", F.greatest(line, F.lit(0.0)))
 
     # Noise grows with the draw, so it is measured relative to what was expected.
-    relative_noise = F.median(F.try_divide(F.abs(excess), "expected_kwh")).over(meter) / _MAD_IN_SIGMAS
+    relative_error = F.try_divide(F.abs(excess), "expected_kwh")
+    relative_noise = F.median(relative_error).over(meter) / _MAD_IN_SIGMAS
     noise = F.greatest(relative_noise, F.lit(_MIN_RELATIVE_NOISE)) * F.col("expected_kwh")
     has_history = F.count("*").over(meter) >= min_days
     return days.select(

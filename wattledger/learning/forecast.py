@@ -18,7 +18,11 @@ _MAX_DAILY_GROWTH = 0.01
 
 
 def forecast_sites(
-    priced: DataFrame, first_day: date, last_day: date, horizon_days: int = 28, level_days: int = 140
+    priced: DataFrame,
+    first_day: date,
+    last_day: date,
+    horizon_days: int = 28,
+    level_days: int = 140,
 ) -> DataFrame:
     """``forecast_wh`` beside ``actual_wh`` for each site and the days after ``last_day``.
 
@@ -49,7 +53,8 @@ def forecast_sites(
     return (
         calendar.where(day > last_day)
         .join(levels, ["site", "is_weekend"], "left")
-        .select(*SITE_DAY, F.col("wh").alias("actual_wh"), (or_zero("level") * pattern).alias("forecast_wh"))
+        .withColumns({"actual_wh": F.col("wh"), "forecast_wh": or_zero("level") * pattern})
+        .select(*SITE_DAY, "actual_wh", "forecast_wh")
     )
 
 

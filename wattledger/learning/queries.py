@@ -25,7 +25,9 @@ from wattledger.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def score_size_regression(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+def score_size_regression(
+    spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
+) -> DataFrame:
     """Learn, for each task, how energy grows with model size."""
     warehouse = Warehouse(spark, data_dir)
     return regression.size_law(load_snapshot(warehouse, snapshot), warehouse.table("model_cards"))
@@ -58,9 +60,8 @@ def unscored_model_prediction(
 def alias_task_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess each alias's task from its text, and log the agreement with the curated rules."""
     warehouse = Warehouse(spark, data_dir)
-    traffic = warehouse.table("usage_log").groupBy("model").agg(F.count("*").alias("n_rows")).dropna()
     curated = warehouse.table("alias_rules").select("model", F.col("task").alias("rule_task"))
-    aliases = materialize(traffic.join(curated, "model", "left"))
+    aliases = materialize(_alias_traffic(warehouse).join(curated, "model", "left"))
     guesses = materialize(task_classifier.classify_aliases(aliases, warehouse.table("model_cards")))
     agrees = F.col("predicted_task") == F.col("rule_task")
     logger.info("Agreement with the rules: %s", guesses.agg(F.avg(agrees.cast("int"))).first()[0])
@@ -90,9 +91,8 @@ def alias_link_learning(spark: SparkSession, data_dir: str, snapshot: date = SNA
     """Draft a complete rule for each unmapped alias, with a stand-in for an unscored model."""
     warehouse = Warehouse(spark, data_dir)
     rules = AliasRules.load(warehouse)
-    traffic = warehouse.table("usage_log").groupBy("model").agg(F.count("*").alias("n_rows"))
     return rule_drafts.draft_rules(
-        materialize(rules.unmapped(traffic)),
+        materialize(rules.unmapped(_alias_traffic(warehouse))),
         rules,
         load_snapshot(warehouse, snapshot),
         warehouse.table("model_cards"),
@@ -102,4 +102,10 @@ def alias_link_learning(spark: SparkSession, data_dir: str, snapshot: date = SNA
 def meter_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each meter's normal draw, and flag the days that usage does not explain."""
     warehouse = Warehouse(spark, data_dir)
-    return anomalies.meter_anomalies(warehouse.table("energy_readings"), warehouse.table("usage_log"))
+    readings = warehouse.table("energy_readings")
+    return anomalies.meter_anomalies(readings, warehouse.table("usage_log"))
+
+
+def _alias_traffic(warehouse: Warehouse) -> DataFrame:
+    named = warehouse.table("usage_log").where(F.col("model").isNotNull())
+    return named.groupBy("model").agg(F.count("*").alias("n_rows"))

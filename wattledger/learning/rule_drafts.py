@@ -88,14 +88,14 @@ def match_aliases(aliases: DataFrame, rules: AliasRules, catalogue: DataFrame) -
     )
     pairs = materialize(_candidate_pairs(texts, catalogue))
 
-    is_right = F.col("deployed_model") == F.col("target")
+    is_right = (F.col("deployed_model") == F.col("target")).cast("double")
     is_held_out = F.pmod(F.hash("model"), F.lit(_ONE_HELD_OUT_IN)) == 0
     training = pairs.where(F.col("target").isNotNull() & ~is_held_out)
-    confidence = _learn_confidence(training.select("evidence", is_right.cast("double").alias("label")))
+    confidence = _learn_confidence(training.select("evidence", is_right.alias("label")))
     ranked = pairs.withColumn("confidence", F.round(confidence, 6))
     best = first_per_group(ranked, ["model"], [F.desc("confidence"), "deployed_model"])
 
-    n_tested, accuracy = best.where(is_held_out).agg(F.count("target"), F.avg(is_right.cast("int"))).first()
+    n_tested, accuracy = best.where(is_held_out).agg(F.count(is_right), F.avg(is_right)).first()
     logger.info("Share of %d matched held-out rules reproduced: %s", n_tested, accuracy)
     return best.where(F.col("target").isNull()).select("model", *catalogue.columns, "confidence")
 
@@ -128,7 +128,7 @@ def _size_class() -> Column:
 
 
 def _essence(curated: DataFrame) -> Column:
-    """An alias squeezed, without the words that curated aliases most often add to a model's name."""
+    """An alias squeezed, without the words that curated aliases most often add to a name."""
     words = F.array_distinct(F.regexp_extract_all(ascii_lower("model"), F.lit("[a-z0-9]+"), 0))
     is_extra = ~squeeze("target").contains(F.col("word"))
     fillers = (
@@ -144,11 +144,12 @@ def _essence(curated: DataFrame) -> Column:
 
 
 def _candidate_pairs(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Aliases with the models whose name they contain or resemble, and the ``evidence`` for each."""
+    """Aliases paired with the models whose name they contain or resemble, with ``evidence``."""
     # A model is spelled with or without its company. A shared spelling stands for one model only.
     forms = F.array(squeeze("deployed_model"), squeeze(model_name_of("deployed_model")))
     spelled = catalogue.withColumn("spelling", F.explode(forms)).where(F.col("spelling") != "")
-    spelled = materialize(first_per_group(spelled, ["spelling"], [F.desc("is_scored"), "deployed_model"]))
+    preference = [F.desc("is_scored"), "deployed_model"]
+    spelled = materialize(first_per_group(spelled, ["spelling"], preference))
     left = texts.select(F.col("model").alias("id"), "text")
     right = spelled.select(F.col("spelling").alias("id"), F.col("spelling").alias("text"))
     similar = jaccard_join(left, right, _MIN_SIMILARITY).drop("similarity")

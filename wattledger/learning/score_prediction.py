@@ -46,9 +46,9 @@ def predict_scores(cards: DataFrame, snapshot: DataFrame, n_folds: int = 10) ->
     labelled = examples.where(F.col("y").isNotNull())
     by_fold, by_task = _fit(labelled, n_folds)
 
-    level = F.coalesce("task_level", "common_level")
-    log_score = or_zero(level + F.col("per_size") * F.col("size") + F.col("per_bits") * F.col("bits"))
-    prediction = F.exp(F.greatest(F.least(log_score, F.lit(_MAX_LOG_SCORE)), F.lit(-_MAX_LOG_SCORE)))
+    log_score = or_zero(F.coalesce("task_level", "common_level") + _trend())
+    limit = F.lit(_MAX_LOG_SCORE)
+    prediction = F.exp(F.greatest(-limit, F.least(log_score, limit)))
     can_learn = F.lit(labelled.count() >= MIN_KNOWN_SCORES)
     with_slopes = lookup_join(examples, by_fold, "fold", small=True)
     return lookup_join(with_slopes, by_task, ["fold", "score_type"]).select(
@@ -86,5 +86,9 @@ def _fit(labelled: DataFrame, n_folds: int) -> tuple[DataFrame, DataFrame]:
         per_bits.alias("per_bits"),
         (mean("y") - per_size * mean("size") - per_bits * mean("bits")).alias("common_level"),
     )
-    level = F.col("y") - F.col("per_size") * F.col("size") - F.col("per_bits") * F.col("bits")
-    return by_fold, moments.join(by_fold, "fold").select("fold", "score_type", level.alias("task_level"))
+    by_task = moments.join(by_fold, "fold").withColumn("task_level", F.col("y") - _trend())
+    return by_fold, by_task.select("fold", "score_type", "task_level")
+
+
+def _trend() -> Column:
+    return F.col("per_size") * F.col("size") + F.col("per_bits") * F.col("bits")

@@ -54,7 +54,9 @@ def segment_users(shares: DataFrame, n_segments: int = 5, seed: int = 0) -> Data
     if grid.isEmpty():
         return shares.withColumn("segment", F.lit(0))
     # The block solver fails when there are fewer distinct mixes than segments.
-    learner = KMeans(k=n_segments, weightCol="n_users", seed=seed, maxIter=50, tol=0.1, solver="row")
+    learner = KMeans(
+        k=n_segments, weightCol="n_users", seed=seed, maxIter=50, tol=0.1, solver="row"
+    )
     model = learner.fit(grid.withColumn("features", array_to_vector(F.col("cell"))))
     centres = sorted((centre / _GRID_STEPS).tolist() for centre in model.clusterCenters())
     distances = F.array(

@@ -28,12 +28,13 @@ def classify_aliases(aliases: DataFrame, cards: DataFrame, smoothing: float = 0.
     # An n-gram's task distribution is smoothed towards the prior. Leaving out the factor that all
     # tasks share, it adds nothing to a task it never occurs with, so the table stays sparse.
     prior = F.col("n_cards") / F.lit(n_labelled)
+    weight = F.log1p(F.col("count") / smoothing / prior)
     weights = (
         labelled.select("task", _grams(F.coalesce(model_name_of("model"), "model")))
         .groupBy("gram", "task")
         .count()
         .join(tasks, "task")
-        .select("gram", "task", "n_cards", F.log1p(F.col("count") / smoothing / prior).alias("weight"))
+        .select("gram", "task", "n_cards", weight.alias("weight"))
     )
     # Rounding keeps the order of a floating-point sum from deciding a tie.
     evidence = (

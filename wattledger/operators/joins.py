@@ -15,7 +15,7 @@ SALTS = 16
 
 
 def fits_broadcast(df: DataFrame) -> Column:
-    """Aggregate: whether the rows of ``df``, measured value by value, are few enough to broadcast."""
+    """Aggregate: whether ``df``, measured value by value, is small enough to broadcast."""
     row_bytes = F.lit(8 * (len(df.columns) + 1)).cast("long")
     for field in df.schema:
         if isinstance(field.dataType, StringType | BinaryType):

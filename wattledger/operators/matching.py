@@ -93,7 +93,9 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float, width: int
     """
     share = Fraction(threshold).limit_denominator(1000)
     sides = {"left": left, "right": right}
-    texts = union_by_name(df.select("text", F.lit(side).alias("side")) for side, df in sides.items())
+    texts = union_by_name(
+        df.select("text", F.lit(side).alias("side")) for side, df in sides.items()
+    )
     sets = materialize(
         texts.distinct().withColumns(
             {"set": F.monotonically_increasing_id(), "tokens": shingles("text", width)}
@@ -139,13 +141,14 @@ def _rarest_tokens(sets: DataFrame, share: Fraction) -> DataFrame:
     rarity = tokens.groupBy("token").agg(n_meetings.alias("n_meetings"))
     rarest_first = F.sort_array(F.collect_list(F.struct("n_meetings", "token")))["token"]
     size = F.count("*")
+    n_leading = (size - _at_least(size, share) + 1).cast("int")
     return (
         tokens.join(rarity, "token")
         .groupBy("set", "side")
         .agg(
             size.alias("size"),
             F.bit_or(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("fingerprint"),
-            F.slice(rarest_first, 1, (size - _at_least(size, share) + 1).cast("int")).alias("prefix"),
+            F.slice(rarest_first, 1, n_leading).alias("prefix"),
         )
     )
 

@@ -1,6 +1,7 @@
 WITH matches AS (
     SELECT r.*, score_id, ends_with(hf_url, '/' || s.model) AS right_company,
-        score_type = translate(task, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS right_task
+        score_type = translate(task, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS right_task
     FROM rules r LEFT JOIN snapshot s ON aie_name = model_name
 )
 SELECT model, aie_name, count(score_id) AS n_scores,

@@ -1,5 +1,6 @@
 WITH trigrams AS (
-    SELECT side, text, list_distinct([squeezed[i:i + 2] FOR i IN range(1, length(squeezed) - 1)]) AS grams
+    SELECT side, text,
+        list_distinct([squeezed[i:i + 2] FOR i IN range(1, length(squeezed) - 1)]) AS grams
     FROM (
         SELECT *, lower(regexp_replace(text, '[^A-Za-z0-9]', '', 'g')) AS squeezed
         FROM (

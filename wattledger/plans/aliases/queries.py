@@ -14,7 +14,9 @@ from wattledger.sinks.store import ResultStore
 from wattledger.sources.warehouse import Warehouse
 
 
-def alias_rules_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def alias_rules_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the pending additions, corrections and deletions to the rules, and store the result."""
     store = ResultStore(spark, output_dir)
     with store.commit() as commit:
@@ -70,7 +72,9 @@ def alias_match_suggestions(
     return curation.suggest_models(_unmapped(warehouse), load_snapshot(warehouse, snapshot))
 
 
-def approx_similar_names(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+def approx_similar_names(
+    spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
+) -> DataFrame:
     """Find the benchmark names that resemble each unmapped alias, even a misspelled one."""
     warehouse = Warehouse(spark, data_dir)
     return curation.similar_names(_unmapped(warehouse), load_snapshot(warehouse, snapshot))

@@ -67,7 +67,7 @@ class AliasRules(RuleTable):
         return self.table.withColumn("aie_name", last_segment("hf_url"))
 
     def resolve(self, usage: DataFrame) -> DataFrame:
-        """Add ``task``, ``hf_url`` and ``aie_name``. Where a rule is silent, a row keeps its own."""
+        """Add ``task``, ``hf_url`` and ``aie_name``. Values that no rule sets stay."""
         return self.apply(usage).withColumn("aie_name", last_segment("hf_url"))
 
     def unmapped(self, usage: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def validity_periods(scores: DataFrame) -> DataFrame:
 def compare_snapshots(
     scores: DataFrame, usage: DataFrame, rules: AliasRules, old: date, new: date
 ) -> DataFrame:
-    """The listings added, removed or rescored between two snapshots, and the requests they touch."""
+    """The listings added, removed or rescored between two snapshots, with their requests."""
     in_old, in_new = F.col("snapshot_month") == old, F.col("snapshot_month") == new
     old_id, new_id = F.when(in_old, F.col("score_id")), F.when(in_new, F.col("score_id"))
     old_score, new_score = F.max_by("score", old_id), F.max_by("score", new_id)

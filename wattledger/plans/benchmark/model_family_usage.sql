@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT model AS a, base_model AS b FROM model_cards UNION SELECT base_model, model FROM model_cards
+    SELECT model AS a, base_model AS b FROM model_cards
+    UNION SELECT base_model, model FROM model_cards
 ),
 -- A model's name spreads to its greater relatives, so a family's smallest name reaches them all.
 spread AS (

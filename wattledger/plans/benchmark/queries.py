@@ -66,7 +66,8 @@ def lineage_score_inheritance(
 ) -> DataFrame:
     """Give derived models the score of their nearest benchmarked ancestor."""
     warehouse = Warehouse(spark, data_dir)
-    return lineage.inherit_scores(warehouse.table("model_cards"), load_snapshot(warehouse, snapshot))
+    cards = warehouse.table("model_cards")
+    return lineage.inherit_scores(cards, load_snapshot(warehouse, snapshot))
 
 
 def model_family_usage(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:

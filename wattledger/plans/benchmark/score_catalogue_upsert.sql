@@ -4,4 +4,5 @@ SELECT score_type, model, score, stars,
     snapshot_month = (SELECT max(snapshot_month) FROM model_scores) AS is_listed
 FROM model_scores
 WHERE model IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY score_type, model ORDER BY snapshot_month DESC, score_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY score_type, model
+    ORDER BY snapshot_month DESC, score_id DESC) = 1

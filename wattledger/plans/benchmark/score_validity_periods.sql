@@ -10,7 +10,8 @@ listed AS (
     QUALIFY row_number() OVER (PARTITION BY edition, score_type, model ORDER BY score_id DESC) = 1
 ),
 runs AS (
-    SELECT *, edition - row_number() OVER (PARTITION BY score_type, model, score ORDER BY edition) AS run
+    SELECT *, edition - row_number() OVER (PARTITION BY score_type, model, score ORDER BY edition)
+        AS run
     FROM listed
 )
 SELECT score_type, model, min(snapshot_month) AS valid_from,

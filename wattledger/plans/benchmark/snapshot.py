@@ -14,7 +14,9 @@ from wattledger.sources.warehouse import Warehouse
 
 def split_models(scores: DataFrame) -> DataFrame:
     """Add ``company`` and ``model_name``, the two sides of ``model``."""
-    return scores.withColumns({"company": company_of("model"), "model_name": model_name_of("model")})
+    return scores.withColumns(
+        {"company": company_of("model"), "model_name": model_name_of("model")}
+    )
 
 
 def load_snapshot(warehouse: Warehouse, month: date) -> DataFrame:
@@ -40,7 +42,7 @@ def listings(scores: DataFrame) -> DataFrame:
 
 
 def name_rates(scores: DataFrame, rules: AliasRules, *keys: str) -> DataFrame:
-    """The mean usable score, ``rate``, of each ``aie_name`` that a rule leads to, within ``keys``."""
+    """The mean usable score, ``rate``, of each deployed ``aie_name``, within ``keys``."""
     groups = rules.deployed(usable(scores)).groupBy(*keys, F.col("model_name").alias("aie_name"))
     return groups.agg(F.avg("score").alias("rate"))
 

@@ -101,9 +101,8 @@ def greener_models(
         F.min(F.struct("score", "model")).alias("entry")
     )
     frontier = running_min(best_by_size, ["score_type"], F.desc("params_b"), "entry", "best")
-    current = first_per_group(
-        rules.deployed(entries).withColumnRenamed("model_name", "aie_name"), keys, ["score", "model"]
-    )
+    in_use = rules.deployed(entries).withColumnRenamed("model_name", "aie_name")
+    current = first_per_group(in_use, keys, ["score", "model"])
     demand = (
         rules.resolve(current_versions(usage).select("model", "task", "requests"))
         .groupBy("aie_name", ascii_lower("task").alias("score_type"))

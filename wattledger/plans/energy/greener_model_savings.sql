@@ -6,7 +6,8 @@ WITH entries AS (
 in_use AS (
     SELECT *
     FROM (
-        SELECT aie_name, lower_task AS score_type, coalesce(sum(usable_requests), 0)::BIGINT AS requests
+        SELECT aie_name, lower_task AS score_type,
+            coalesce(sum(usable_requests), 0)::BIGINT AS requests
         FROM current_usage
         GROUP BY 1, 2
     )
@@ -14,7 +15,9 @@ in_use AS (
     QUALIFY row_number() OVER (PARTITION BY aie_name, score_type ORDER BY score, model) = 1
 )
 SELECT u.aie_name, u.score_type, requests, u.model AS current_model, e.model AS greener_model,
-    requests * u.score / 1000 AS current_wh, requests * coalesce(e.score, u.score) / 1000 AS greener_wh
+    requests * u.score / 1000 AS current_wh,
+        requests * coalesce(e.score, u.score) / 1000 AS greener_wh
 FROM in_use u
-LEFT JOIN entries e ON e.score_type = u.score_type AND e.params_b >= u.params_b AND e.score < u.score
+LEFT JOIN entries e
+    ON e.score_type = u.score_type AND e.params_b >= u.params_b AND e.score < u.score
 QUALIFY row_number() OVER (PARTITION BY u.aie_name, u.score_type ORDER BY e.score, e.model) = 1

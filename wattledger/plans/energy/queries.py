@@ -73,7 +73,9 @@ def site_energy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return metering.site_months(Warehouse(spark, data_dir).table("energy_readings"))
 
 
-def metered_vs_estimated(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+def metered_vs_estimated(
+    spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
+) -> DataFrame:
     """Reconcile the estimate with what the meters measured, per site and day."""
     warehouse = Warehouse(spark, data_dir)
     return metering.reconcile(load_priced(warehouse, snapshot), warehouse.table("energy_readings"))

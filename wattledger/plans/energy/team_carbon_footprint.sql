@@ -1,5 +1,6 @@
 WITH measured AS (
-    SELECT site, day, avg(intensity) AS intensity FROM readings WHERE intensity IS NOT NULL GROUP BY 1, 2
+    SELECT site, day, avg(intensity) AS intensity FROM readings
+    WHERE intensity IS NOT NULL GROUP BY 1, 2
 ),
 located AS (
     SELECT month, team, wh,

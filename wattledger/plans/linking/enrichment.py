@@ -36,7 +36,8 @@ def attach_best_score(usage: DataFrame, snapshot: DataFrame, rules: AliasRules)
     """
     listed = (
         rules.deployed(usable(snapshot))
-        .groupBy(F.col("model_name").alias("aie_name"), F.col("model").alias("listed"), "score_type")
+        .withColumnsRenamed({"model_name": "aie_name", "model": "listed"})
+        .groupBy("aie_name", "listed", "score_type")
         .agg(
             F.max("score_id").alias("score_id"),
             F.max_by("score", "score_id").alias("score"),

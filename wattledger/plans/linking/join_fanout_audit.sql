@@ -10,5 +10,6 @@ SELECT aie_name, usage_rows, requests,
     usage_rows * greatest(1, score_rows) AS joined_rows,
     requests * (greatest(1, score_rows) - 1) AS excess_requests
 FROM demand
-LEFT JOIN (SELECT * FROM snapshot WHERE NOT several_slashes) ON aie_name IS NOT DISTINCT FROM model_name
+LEFT JOIN (SELECT * FROM snapshot WHERE NOT several_slashes) ON aie_name IS NOT DISTINCT
+FROM model_name
 GROUP BY 1, 2, 3

@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.functions.dates import valid_day, valid_timestamp
+from wattledger.functions.dates import valid_day
 from wattledger.functions.identifiers import has_several_slashes
 from wattledger.period import SNAPSHOT
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import load_snapshot
 from wattledger.plans.linking import backfill, coverage, enrichment
+from wattledger.plans.usage.versions import with_parsed_date
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.warehouse import Warehouse
 
@@ -24,8 +25,7 @@ def usage_enrichment(
     usage, scores, rules = _inputs(spark, data_dir, snapshot)
     unsplittable = has_several_slashes("model")
     ResultStore(spark, output_dir).save("score_quarantine", scores.where(unsplittable))
-    usage = usage.withColumnRenamed("usage_date", "date").withColumn("date", valid_timestamp("date"))
-    return enrichment.enrich_usage(usage, scores.where(~unsplittable), rules)
+    return enrichment.enrich_usage(with_parsed_date(usage), scores.where(~unsplittable), rules)
 
 
 def usage_enrichment_strict(

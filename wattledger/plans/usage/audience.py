@@ -22,7 +22,9 @@ def daily_user_sketches(usage: DataFrame, rules: AliasRules) -> DataFrame:
     return (
         rules.resolve(dated(usage).select("day", "model", "user_id"))
         .groupBy("day", "aie_name")
-        .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+        .agg(
+            F.count("*").alias("n_rows"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users")
+        )
     )
 
 

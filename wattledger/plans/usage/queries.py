@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import text_in_month, valid_timestamp
+from wattledger.functions.dates import text_in_month
 from wattledger.operators.profile import column_profile
 from wattledger.operators.updates import set_where
 from wattledger.period import FRESHNESS_CHECKS, REPORTED_DAY, SNAPSHOT
@@ -42,13 +42,8 @@ def month_usage_extract(
     spark: SparkSession, data_dir: str, as_of: date | None = REPORTED_DAY
 ) -> DataFrame:
     """Pull out the usage of one reporting month."""
-    return (
-        _usage(spark, data_dir)
-        .where(text_in_month("usage_date", as_of or date.today()))
-        .withColumn("usage_date", valid_timestamp("usage_date"))
-        .withColumnRenamed("usage_date", "date")
-        .drop("task", "note")
-    )
+    in_month = text_in_month("usage_date", as_of or date.today())
+    return versions.with_parsed_date(_usage(spark, data_dir).where(in_month)).drop("task", "note")
 
 
 def conditional_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +65,9 @@ def usage_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.withColumns({"year": F.year("date"), "month_number": F.month("date")})
 
 
-def usage_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def usage_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store sound and faulty usage apart, and list the faulty rows with every reason."""
     rejected = cleaning.validate(ResultStore(spark, output_dir), _usage(spark, data_dir))
     return rejected.select(

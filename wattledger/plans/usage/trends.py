@@ -56,7 +56,8 @@ def switch_flows(usage: DataFrame, rules: AliasRules, snapshot: DataFrame) -> Da
         main.withColumns(
             {"from_name": F.lag("to_name").over(timeline), "before": F.lag("month").over(timeline)}
         )
-        .where((F.add_months("before", 1) == F.col("month")) & (F.col("from_name") != F.col("to_name")))
+        .where(F.add_months("before", 1) == F.col("month"))
+        .where(F.col("from_name") != F.col("to_name"))
         .groupBy("month", "from_name", "to_name")
         .agg(F.count("*").alias("n_users"))
     )

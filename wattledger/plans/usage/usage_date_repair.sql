@@ -1,6 +1,7 @@
 WITH shaped AS (
     SELECT usage_id, usage_date, trim(usage_date, ' ') AS text,
-        CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?') THEN 'iso'
+        CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+            THEN 'iso'
             WHEN regexp_full_match(text, '\d\d/\d\d/\d{4}') THEN 'day_first'
             WHEN regexp_full_match(text, '\d{4}/\d\d/\d\d') THEN 'year_first' END AS shape,
         CASE shape WHEN 'iso' THEN text

@@ -1,4 +1,5 @@
-SELECT model, site, day + 1 AS gap_start, next_day - 1 AS gap_end, (next_day - day - 1)::INT AS n_days
+SELECT model, site, day + 1 AS gap_start, next_day - 1 AS gap_end,
+    (next_day - day - 1)::INT AS n_days
 FROM (
     SELECT model, site, day, lead(day) OVER (PARTITION BY model, site ORDER BY day) AS next_day
     FROM usage

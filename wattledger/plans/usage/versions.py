@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import month_of, valid_day
+from wattledger.functions.dates import month_of, valid_day, valid_timestamp
 from wattledger.functions.measures import total
 from wattledger.operators.ranking import first_per_group
 
@@ -15,6 +15,11 @@ def with_calendar(usage: DataFrame) -> DataFrame:
     return usage.withColumn("day", valid_day("usage_date")).withColumn("month", month_of("day"))
 
 
+def with_parsed_date(usage: DataFrame) -> DataFrame:
+    """Put the timestamp ``date`` in place of the text ``usage_date``."""
+    return usage.withColumnRenamed("usage_date", "date").withColumn("date", valid_timestamp("date"))
+
+
 def dated(usage: DataFrame) -> DataFrame:
     """The rows that have a valid date, with their ``day`` and ``month``."""
     return with_calendar(usage).where(F.col("day").isNotNull())
@@ -51,9 +56,8 @@ def lateness(usage: DataFrame) -> DataFrame:
         .count()
     )
     group = Window.partitionBy("month", "site")
-    cumulated = histogram.withColumns(
-        {"n_through": F.sum("count").over(group.orderBy(lag)), "n_total": F.sum("count").over(group)}
-    )
+    n_through, n_total = (F.sum("count").over(rows) for rows in (group.orderBy(lag), group))
+    cumulated = histogram.withColumns({"n_through": n_through, "n_total": n_total})
     percentiles = (
         F.min(F.when(100 * F.col("n_through") >= p * F.col("n_total"), lag)).alias(f"p{p}_lag")
         for p in (50, 99)

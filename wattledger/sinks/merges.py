@@ -27,7 +27,8 @@ def upsert(commit: Commit, name: str, changes: DataFrame, keys: Sequence[str]) -
     """
     if commit.has(name):
         changes = materialize(changes)
-        changes = join_with_nulls(commit.read(name), changes, keys, "left_anti").unionByName(changes)
+        unchanged = join_with_nulls(commit.read(name), changes, keys, "left_anti")
+        changes = unchanged.unionByName(changes)
     commit.replace(name, changes)
 
 

@@ -78,9 +78,10 @@ class _Contents:
         return [f"{self.path}/{name}/{folder}" for folder in self._table(name)["folders"]]
 
     def read(self, name: str, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """A table, or some of its partitions, as it is now. Later commits do not alter the frame."""
+        """A table, or some of its partitions, as it is now. Later commits do not alter it."""
         table = self._table(name)
-        return self._load(name, table["folders"] if partitions is None else _holding(table, partitions))
+        folders = table["folders"] if partitions is None else _holding(table, partitions)
+        return self._load(name, folders)
 
     def read_like(
         self, name: str, template: DataFrame, partitions: Collection[PartitionValue] | None = None
@@ -120,7 +121,7 @@ class Commit(_Contents):
         by: str | None = None,
         values: Collection[PartitionValue] | None = None,
     ) -> DataFrame:
-        """Add rows to a table, creating it if need be. Knowing their ``values`` can save a shuffle."""
+        """Add rows to a table, new or not. Naming their partition ``values`` can save a shuffle."""
         return self._write(name, _arranged(df, by, values), by, "parquet", self._kept(name, df, by))
 
     def replace_partitions(
@@ -168,11 +169,12 @@ class ResultStore(_Contents):
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self._storage = Storage(spark)
         path = self._storage.qualify(str(path or scratch_folder(spark, "results")))
-        commits = [name for name in self._storage.names(f"{path}/_commits") if name.endswith(".json")]
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
+        names = self._storage.names(f"{path}/_commits")
+        self.version = max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=0)
         manifest = {"tables": {}, "progress": {}}
-        if commits:
-            manifest = json.loads("".join(self._storage.read_lines(f"{path}/_commits/{commits[-1]}")))
+        if self.version:
+            lines = self._storage.read_lines(_manifest_path(path, self.version))
+            manifest = json.loads("".join(lines))
         super().__init__(spark, path, manifest)
 
     @contextmanager
@@ -181,7 +183,7 @@ class ResultStore(_Contents):
         manifest = copy.deepcopy(self._manifest)
         yield Commit(self.spark, self.path, manifest)
         version = self.version + 1
-        self._storage.create(f"{self.path}/_commits/{version:010d}.json", json.dumps(manifest))
+        self._storage.create(_manifest_path(self.path, version), json.dumps(manifest))
         self.version, self._manifest = version, manifest
 
     def save(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
@@ -197,6 +199,10 @@ class ResultStore(_Contents):
         return [f"{self.path}/{name}/{child}" for child in unused if child.startswith("write_id=")]
 
 
+def _manifest_path(store_path: str, version: int) -> str:
+    return f"{store_path}/_commits/{version:010d}.json"
+
+
 def _arranged(
     df: DataFrame, by: str | None, values: Collection[PartitionValue] | None = None
 ) -> DataFrame:

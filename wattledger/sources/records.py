@@ -52,7 +52,7 @@ class Records:
         return self.with_columns({REASON: F.coalesce(REASON, F.when(condition, reason))})
 
     def parse(self, strict: bool = False) -> Parsed:
-        """Read the files now, once for both outcomes. If ``strict``, a rejected record is an error."""
+        """Read the files now, once for both outcomes. If ``strict``, any rejection is an error."""
         text_if_rejected = F.when(F.col(REASON).isNotNull(), F.col(LINE_TEXT))
         records = Records(materialize(self.table.withColumn(LINE_TEXT, text_if_rejected)))
         if strict and (bad := records.rejected.first()):

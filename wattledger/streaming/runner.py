@@ -17,8 +17,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Run ``apply_batch`` in one commit per micro-batch.
 
-    With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it takes in
-    what has arrived and ends. Either way, starting it again on the same store resumes it: the
+    With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it takes
+    in what has arrived and ends. Either way, starting it again on the same store resumes it: the
     batch's number is part of the commit, so a batch that Spark replays is not applied twice.
     """
 

@@ -1,5 +1,6 @@
 WITH deliveries AS (
-    SELECT site, exported_at::DATE AS export_day, count(*) AS n_rows, count(*) - count(day) AS n_undated
+    SELECT site, exported_at::DATE AS export_day, count(*) AS n_rows,
+        count(*) - count(day) AS n_undated
     FROM usage
     GROUP BY 1, 2
 ),

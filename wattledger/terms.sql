@@ -4,8 +4,10 @@ WITH rules AS (
 ),
 scores AS (
     SELECT *,
-        CASE WHEN len(string_split(model, '/')) <= 2 THEN string_split(model, '/')[1] END AS company,
-        CASE WHEN len(string_split(model, '/')) = 2 THEN string_split(model, '/')[2] END AS model_name,
+        CASE WHEN len(string_split(model, '/')) <= 2
+            THEN string_split(model, '/')[1] END AS company,
+        CASE WHEN len(string_split(model, '/')) = 2
+            THEN string_split(model, '/')[2] END AS model_name,
         coalesce(model LIKE '%/%/%', false) AS several_slashes,
         coalesce(isfinite(score) AND score > 0, false) AS usable
     FROM model_scores
@@ -21,12 +23,14 @@ usage AS (
     SELECT u.* EXCLUDE (task),
         u.task AS own_task,
         coalesce(r.task, u.task) AS task,
-        translate(coalesce(r.task, u.task), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        translate(coalesce(r.task, u.task), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz')
             AS lower_task,
         r.model IS NOT NULL AS has_rule,
         r.hf_url,
         r.aie_name,
-        CASE WHEN regexp_full_match(usage_date, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+        CASE WHEN regexp_full_match(usage_date,
+            '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
             AND usage_date >= '0001' THEN try_cast(usage_date AS TIMESTAMP) END AS date,
         date::DATE AS day,
         date_trunc('month', date)::DATE AS month,
@@ -38,7 +42,8 @@ usage AS (
     LEFT JOIN rates ON r.aie_name = rates.aie_name
 ),
 current_usage AS (
-    SELECT * FROM usage QUALIFY row_number() OVER (PARTITION BY usage_id ORDER BY exported_at DESC) = 1
+    SELECT * FROM usage
+    QUALIFY row_number() OVER (PARTITION BY usage_id ORDER BY exported_at DESC) = 1
 ),
 -- Every reading once, with unusable values as nulls.
 readings AS (
@@ -74,10 +79,14 @@ csv_text AS (
             )
         ] AS fields
     FROM (
-        SELECT NULL AS line_id, file_path, ltrim(header_line, chr(65279)) AS line_text FROM csv_files
-        UNION ALL SELECT line_id, file_path, line_text FROM energy_lines WHERE file_path LIKE 'energy/%'
-        UNION ALL SELECT line_id, file_path, line_text FROM usage_lines WHERE file_path LIKE 'usage/%'
-        UNION ALL SELECT line_id, file_path, line_text FROM score_lines WHERE file_path LIKE 'scores/%'
+        SELECT NULL AS line_id, file_path, ltrim(header_line, chr(65279)) AS line_text
+        FROM csv_files
+        UNION ALL SELECT line_id, file_path, line_text FROM energy_lines
+        WHERE file_path LIKE 'energy/%'
+        UNION ALL SELECT line_id, file_path, line_text FROM usage_lines
+        WHERE file_path LIKE 'usage/%'
+        UNION ALL SELECT line_id, file_path, line_text FROM score_lines
+        WHERE file_path LIKE 'scores/%'
     )
 ),
 files AS (
@@ -87,8 +96,10 @@ files AS (
         regexp_replace(name, '^(\.*[^.].*)\.[^.]*$', '\1') AS stem,
         name LIKE '%.csv' AND name NOT LIKE '.%' AS is_csv,
         CASE WHEN regexp_matches(file_path, '^scores/energy_score_data_(0[1-9]|1[0-2])_\d\d/')
-            THEN make_date(2000 + file_path[29:30]::INT, file_path[26:27]::INT, 1) END AS snapshot_month,
-        snapshot_month IS NOT NULL AND is_csv AND len(string_split(file_path, '/')) = 3 AS is_score_file
+            THEN make_date(2000 + file_path[29:30]::INT, file_path[26:27]::INT, 1) END
+                AS snapshot_month,
+        snapshot_month IS NOT NULL AND is_csv
+            AND len(string_split(file_path, '/')) = 3 AS is_score_file
     FROM csv_files JOIN csv_text USING (file_path)
     WHERE line_id IS NULL
 ),
@@ -135,7 +146,8 @@ file_columns AS (
             WHEN count(doubles[column_name]) = n_values THEN 'double'
             WHEN count(booleans[column_name]) = n_values THEN 'boolean'
             ELSE 'string' END AS inferred_type
-    FROM (SELECT file_path, unnest(header) AS column_name, unnest(range(len(header))) AS position FROM files)
+    FROM (SELECT file_path, unnest(header) AS column_name, unnest(range(len(header))) AS position
+        FROM files)
     LEFT JOIN accepted USING (file_path)
     GROUP BY 1, 2, 3
 ),
@@ -151,7 +163,8 @@ energy_records AS (
 export_records AS (
     SELECT file_path, uploaded_at, line_id, bigints['usage_id'] AS usage_id,
         texts['Date'] AS usage_date,
-        CASE WHEN regexp_full_match(usage_date, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+        CASE WHEN regexp_full_match(usage_date,
+            '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
             AND usage_date >= '0001' THEN try_cast(usage_date AS TIMESTAMP) END AS date,
         texts['Model'] AS model, bigints['user_id'] AS user_id, texts['team'] AS team,
         texts['site'] AS site, bigints['requests'] AS requests, bigints['tokens'] AS tokens,
