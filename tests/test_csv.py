@@ -60,6 +60,11 @@ def test_a_quote_that_is_never_closed_is_an_error(read):
         read('a,b\n1,"open\n' + "2,x\n" * 50)
 
 
+def test_the_header_may_follow_blank_lines_and_hold_a_line_break(read):
+    df = read('\n  \nn,"two\nlines",5"\n1,2,3\n')
+    assert (df.columns, rows(df)) == (["n", "two\nlines", '5"'], [(1, 2, 3)])
+
+
 def test_awkward_header_names_stay_usable(read):
     df = read("Model,model,,a.b,Model\n1,2,3,4,5\n")
     assert df.columns == ["Model", "model_c1", "_c2", "a.b", "Model.1"]

@@ -1,8 +1,10 @@
 """Every query that has a SQL specification returns exactly what it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 from wattledger.operators.joins import BROADCAST_LIMIT_SETTING
 from wattledger.registry import QUERIES
 from wattledger.specs import spec_sql
@@ -11,26 +13,38 @@ SPECIFIED = [name for name, query in QUERIES.items() if spec_sql(query)]
 
 # Makes small data take the paths of large data: shuffled and salted joins, and many slices.
 AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+SCENARIOS = {
+    "sample": ("sf0.01", {}),
+    "empty": ("empty", {}),
+    "awkward": ("awkward", {}),
+    "awkward as if large": ("awkward", AS_IF_LARGE),
+}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
-def test_query_matches_its_specification(spark, warehouse, data, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, warehouse(data)), spec_sql(query), warehouse(data))
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(spark, warehouse, request):
+    """One scenario's comparisons by query name. Small jobs leave cores idle, so they overlap."""
+    data, settings = SCENARIOS[request.param]
+    session, location = spark.newSession(), warehouse(data)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+
+    def compare(query) -> None:
+        assert_matches_sql(query(session, location), spec_sql(query), location)
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = {item.callspec.params["name"] for item in tests}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, QUERIES[name]) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_result_is_the_same_when_nothing_can_be_broadcast(spark, warehouse, name):
-    query = QUERIES[name]
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(
-            query(spark, warehouse("awkward")), spec_sql(query), warehouse("awkward")
-        )
+def test_query_matches_its_specification(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(SPECIFIED)))

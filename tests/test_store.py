@@ -33,6 +33,19 @@ def test_only_the_named_partitions_are_replaced(spark, open_store):
     assert rows(open_store().read("t", [None, FEBRUARY])) == [(None, 4)]
 
 
+def test_compacting_keeps_the_rows_and_the_progress_in_fewer_folders(spark, open_store):
+    store = open_store()
+    for n in range(2):
+        with store.commit() as commit:
+            commit.append("t", table(spark, SCHEMA, [(JANUARY, n), (FEBRUARY, n)]), by="month")
+            commit.progress["batch"] = n
+    before = rows(store.read("t"))
+    for partitions, n_folders in (([JANUARY], 3), (None, 2)):
+        store.compact("t", partitions)
+        assert (rows(store.read("t")), store.progress) == (before, {"batch": 1})
+        assert len(store.folders("t")) == n_folders
+
+
 def test_a_stop_leaves_every_table_and_the_progress_as_they_were(spark, open_store):
     store = open_store()
     store.save("a", table(spark, "n int", [(1,)]))

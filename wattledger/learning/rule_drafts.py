@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.identifiers import identifier_of, model_name_of
-from wattledger.functions.measures import is_positive, or_zero
+from wattledger.functions.measures import is_positive
 from wattledger.functions.text import ascii_lower, shingles, squeeze
+from wattledger.operators.joins import lookup_join
 from wattledger.operators.matching import containment_join, jaccard_join
 from wattledger.operators.ranking import first_per_group
 from wattledger.operators.reshape import union_by_name
@@ -24,7 +25,9 @@ from wattledger.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+_MIN_NAME_LENGTH = 5
 _MIN_SIMILARITY = 0.6
+_EXPLAINED_SHARE = 0.75
 _MIN_FILLER_RULES = 3
 _N_FILLER_WORDS = 200
 _ONE_HELD_OUT_IN = 5
@@ -58,20 +61,17 @@ def draft_rules(
     stand_in = F.coalesce(F.when(F.col("is_scored"), deployed), "ancestor", "peer")
     host = F.nullif(F.regexp_extract("hf_url", r"^\w+://[^/]+/", 0), F.lit(""))
     hub = rules.table.agg(F.mode(host, deterministic=True)).first()[0] or ""
-    return (
-        aliases.join(matches, "model", "left")
-        .join(ancestors, "deployed_model", "left")
-        .join(_peers(snapshot, cards), ["score_type", "size_class"], "left")
-        .join(spellings, "score_type", "left")
-        .select(
-            *aliases.columns,
-            F.coalesce("curated_task", "task").alias("task"),
-            F.concat(F.lit(hub), F.coalesce(stand_in, deployed)).alias("hf_url"),
-            deployed,
-            stand_in.alias("benchmark_model"),
-            basis.alias("basis"),
-            "confidence",
-        )
+    drafts = matches.join(ancestors, "deployed_model", "left")
+    drafts = lookup_join(drafts, _peers(snapshot, cards), ["score_type", "size_class"])
+    drafts = rules.join(drafts, spellings, "score_type")
+    return aliases.join(drafts, "model", "left").select(
+        *aliases.columns,
+        F.coalesce("curated_task", "task").alias("task"),
+        F.concat(F.lit(hub), F.coalesce(stand_in, deployed)).alias("hf_url"),
+        deployed,
+        stand_in.alias("benchmark_model"),
+        basis.alias("basis"),
+        "confidence",
     )
 
 
@@ -86,7 +86,7 @@ def match_aliases(aliases: DataFrame, rules: AliasRules, catalogue: DataFrame) -
     texts = materialize(
         union_by_name([curated, aliases.select("model")]).withColumn("text", _essence(curated))
     )
-    pairs = materialize(_candidate_pairs(texts, catalogue))
+    pairs = materialize(_with_evidence(_candidate_pairs(texts, catalogue)))
 
     is_right = (F.col("deployed_model") == F.col("target")).cast("double")
     is_held_out = F.pmod(F.hash("model"), F.lit(_ONE_HELD_OUT_IN)) == 0
@@ -117,10 +117,10 @@ def _peers(snapshot: DataFrame, cards: DataFrame) -> DataFrame:
     """For each task and size class, the scored model closest to the class's typical score."""
     keys = ["score_type", "size_class"]
     entries = sized_entries(snapshot, cards).withColumn("size_class", _size_class())
-    typical = entries.groupBy(*keys).agg(F.avg(F.log("score")).alias("typical"))
+    typical = materialize(entries.groupBy(*keys).agg(F.avg(F.log("score")).alias("typical")))
     distance = F.round(F.abs(F.log("score") - F.col("typical")), 9)
-    nearest = first_per_group(entries.join(materialize(typical), keys), keys, [distance, "model"])
-    return nearest.select(*keys, F.col("model").alias("peer"))
+    nearest = first_per_group(lookup_join(entries, typical, keys), keys, [distance, "model"])
+    return materialize(nearest.select(*keys, F.col("model").alias("peer")))
 
 
 def _size_class() -> Column:
@@ -144,7 +144,7 @@ def _essence(curated: DataFrame) -> Column:
 
 
 def _candidate_pairs(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Aliases paired with the models whose name they contain or resemble, with ``evidence``."""
+    """Aliases paired with the models whose name they contain or resemble."""
     # A model is spelled with or without its company. A shared spelling stands for one model only.
     forms = F.array(squeeze("deployed_model"), squeeze(model_name_of("deployed_model")))
     spelled = catalogue.withColumn("spelling", F.explode(forms)).where(F.col("spelling") != "")
@@ -152,9 +152,17 @@ def _candidate_pairs(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
     spelled = materialize(first_per_group(spelled, ["spelling"], preference))
     left = texts.select(F.col("model").alias("id"), "text")
     right = spelled.select(F.col("spelling").alias("id"), F.col("spelling").alias("text"))
-    similar = jaccard_join(left, right, _MIN_SIMILARITY).drop("similarity")
-    found = containment_join(left, right, 5).union(similar).distinct().toDF("model", "spelling")
+    contained = materialize(containment_join(left, right, _MIN_NAME_LENGTH))
+    # The costlier search for similar names is kept for aliases that no contained name explains.
+    explains = F.length("right_id") >= _EXPLAINED_SHARE * F.length("text")
+    unexplained = left.join(contained, (F.col("id") == F.col("left_id")) & explains, "left_anti")
+    similar = jaccard_join(unexplained, right, _MIN_SIMILARITY).drop("similarity")
+    found = contained.union(similar).distinct().toDF("model", "spelling")
+    return found.join(texts, "model").join(spelled, "spelling")
 
+
+def _with_evidence(pairs: DataFrame) -> DataFrame:
+    """Add ``evidence``: numbers that say how well a spelling fits an alias, similarity first."""
     text, spelling = F.col("text"), F.col("spelling")
     ours, theirs = shingles(text, 3), shingles(spelling, 3)
     n_shared = F.size(F.array_intersect(ours, theirs))
@@ -166,12 +174,8 @@ def _candidate_pairs(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
         text.contains(spelling),
         F.startswith(*digits),
     )
-    return (
-        found.join(texts, "model")
-        .join(spelled, "spelling")
-        .withColumn("similarity", n_shared / F.size(F.array_union(ours, theirs)))
-        .withColumn("evidence", F.array(*(or_zero(part.cast("double")) for part in evidence)))
-    )
+    pairs = pairs.withColumn("similarity", n_shared / F.size(F.array_union(ours, theirs)))
+    return pairs.withColumn("evidence", F.array(*(part.cast("double") for part in evidence)))
 
 
 def _learn_confidence(training: DataFrame) -> Column:

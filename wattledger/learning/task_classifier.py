@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.identifiers import model_name_of
 from wattledger.functions.text import shingles, squeeze
+from wattledger.operators.joins import lookup_join
 from wattledger.operators.ranking import first_per_group
 from wattledger.scratch import materialize
 
@@ -29,13 +30,9 @@ def classify_aliases(aliases: DataFrame, cards: DataFrame, smoothing: float = 0.
     # tasks share, it adds nothing to a task it never occurs with, so the table stays sparse.
     prior = F.col("n_cards") / F.lit(n_labelled)
     weight = F.log1p(F.col("count") / smoothing / prior)
-    weights = (
-        labelled.select("task", _grams(F.coalesce(model_name_of("model"), "model")))
-        .groupBy("gram", "task")
-        .count()
-        .join(tasks, "task")
-        .select("gram", "task", "n_cards", weight.alias("weight"))
-    )
+    name = F.coalesce(model_name_of("model"), "model")
+    counts = labelled.select("task", _grams(name)).groupBy("gram", "task").count()
+    weights = lookup_join(counts, tasks, "task").withColumn("weight", weight)
     # Rounding keeps the order of a floating-point sum from deciding a tie.
     evidence = (
         aliases.select("model", _grams(F.col("model")))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import shingles
+from wattledger.operators.joins import lookup_join
 from wattledger.operators.reshape import union_by_name
 from wattledger.scratch import materialize
 
@@ -138,12 +139,12 @@ def _rarest_tokens(sets: DataFrame, share: Fraction) -> DataFrame:
     tokens = sets.select("set", "side", F.explode("tokens").alias("token"))
     is_left = F.col("side") == "left"
     n_meetings = F.count_if(is_left) * F.count_if(~is_left).cast("double")
-    rarity = tokens.groupBy("token").agg(n_meetings.alias("n_meetings"))
+    rarity = materialize(tokens.groupBy("token").agg(n_meetings.alias("n_meetings")))
     rarest_first = F.sort_array(F.collect_list(F.struct("n_meetings", "token")))["token"]
     size = F.count("*")
     n_leading = (size - _at_least(size, share) + 1).cast("int")
     return (
-        tokens.join(rarity, "token")
+        lookup_join(tokens, rarity, "token", "inner")
         .groupBy("set", "side")
         .agg(
             size.alias("size"),

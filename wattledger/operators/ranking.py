@@ -4,7 +4,7 @@ A plain window sorts each group in one task. These operators either discard the
 shuffle, or cut the groups into slices that are sorted side by side.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,33 +31,37 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_group(df, keys, order, 1, "_place").drop("_place")
 
 
-def running_sum(
-    df: DataFrame, keys: Sequence[str], order: ColumnOrName, value: str, output: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to this one. Keys must not be null."""
-    return _running(df, keys, order, value, output, F.sum, lambda a, b: a + or_zero(b))
-
-
 def running_min(
     df: DataFrame, keys: Sequence[str], order: ColumnOrName, value: str, output: str
 ) -> DataFrame:
     """Add the least ``value`` among the group's rows up to this one. Keys must not be null."""
-    return _running(df, keys, order, value, output, F.min, F.least)
+    slices = _Slices(df, keys, order)
+    carried = slices.summarise(F.min(value).alias("_least")).select(
+        *slices.keys, F.min("_least").over(slices.earlier).alias("_carried")
+    )
+    least = F.least(F.min(value).over(slices.so_far), "_carried")
+    return slices.attach(carried).select(*df.columns, least.alias(output))
 
 
 def distribution(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, for exact ranks and quantiles.
+    """One row per group and distinct value, for exact ranks and quantiles. Keys must not be null.
 
     ``n_below`` and ``n_through`` count the group's rows with a smaller, and with a smaller or equal
     value. ``n_total`` is the group's size and ``lowest`` its least value.
     """
-    levels = df.groupBy(*keys, value).agg(F.count("*").alias("n"))
-    groups = df.groupBy(*keys).agg(F.count("*").alias("n_total"), F.min(value).alias("lowest"))
+    slices = _Slices(df.groupBy(*keys, value).agg(F.count("*").alias("_n")), keys, value)
+    group = Window.partitionBy(*keys)
+    carried = slices.summarise(F.sum("_n").alias("_n"), F.min(value).alias("lowest")).select(
+        *slices.keys,
+        or_zero(F.sum("_n").over(slices.earlier)).alias("_carried"),
+        F.sum("_n").over(group).alias("n_total"),
+        F.min("lowest").over(group).alias("lowest"),
+    )
     return (
-        running_sum(levels, keys, value, "n", "n_through")
-        .join(groups, list(keys))
-        .withColumn("n_below", F.col("n_through") - F.col("n"))
-        .drop("n")
+        slices.attach(carried)
+        .withColumn("n_through", F.col("_carried") + F.sum("_n").over(slices.so_far))
+        .withColumn("n_below", F.col("n_through") - F.col("_n"))
+        .select(*keys, value, "n_below", "n_through", "n_total", "lowest")
     )
 
 
@@ -69,28 +73,24 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def _running(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: ColumnOrName,
-    value: str,
-    output: str,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    # Range bounds come from a sample, so the checkpoint pins each row to its slice.
-    ranged = df.repartitionByRange(*keys, order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    slice_keys = [*keys, "_slice"]
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*slice_keys)
-        .agg(aggregate(value).alias(value))
-        .select(*slice_keys, aggregate(value).over(earlier).alias("_carried"))
-    )
-    within = aggregate(value).over(Window.partitionBy(*slice_keys).orderBy(order))
-    return (
-        sliced.join(carried, slice_keys)
-        .withColumn(output, combine(within, F.col("_carried")))
-        .drop("_slice", "_carried")
-    )
+class _Slices:
+    """Ordered groups, cut into ranges of about equal size.
+
+    A running aggregate is then the row's own slice ``so_far``, combined with the summaries of the
+    ``earlier`` slices of its group, of which there is at most one per shuffle partition.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> None:
+        # Range bounds come from a sample, so the checkpoint pins each row to its slice.
+        ranged = df.repartitionByRange(*keys, order)
+        self._rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        self.keys = [*keys, "_slice"]
+        self.so_far = Window.partitionBy(*self.keys).orderBy(order)
+        in_group = Window.partitionBy(*keys).orderBy("_slice")
+        self.earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+
+    def summarise(self, *aggregates: Column) -> DataFrame:
+        return self._rows.groupBy(*self.keys).agg(*aggregates)
+
+    def attach(self, per_slice: DataFrame) -> DataFrame:
+        return self._rows.join(per_slice, self.keys)

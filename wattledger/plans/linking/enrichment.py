@@ -47,7 +47,7 @@ def attach_best_score(usage: DataFrame, snapshot: DataFrame, rules: AliasRules)
     same_company = url_points_to("hf_url", "listed").alias("same_company")
     candidate = F.struct(same_company, "score_id", "score_type", "score")
     by_task = materialize(
-        rules.links.join(listed, "aie_name")
+        rules.join(listed, rules.links, "aie_name", "inner")
         .groupBy("model", F.col("score_type").alias("task_key"))
         .agg(F.max(candidate).alias("of_task"), F.sum("n").alias("n"))
     )

@@ -192,6 +192,15 @@ class ResultStore(_Contents):
             commit.replace(name, df, by)
         return self.read(name)
 
+    def compact(self, name: str, partitions: Collection[PartitionValue] | None = None) -> None:
+        """Rewrite a table that many appends have scattered, or only some of its partitions."""
+        table, rows = self._table(name), self.read(name, partitions)
+        with self.commit() as commit:
+            if partitions is None:
+                commit.replace(name, rows, table["by"], table["format"])
+            else:
+                commit.replace_partitions(name, rows, table["by"], partitions)
+
     def superseded(self, name: str) -> list[str]:
         """The writes of a table that were replaced in full or never committed."""
         current = {folder.partition("/")[0] for folder in self._table(name)["folders"]}

@@ -6,10 +6,8 @@ one scan serves any number of files and layouts.
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +29,7 @@ from wattledger.operators.joins import lookup_join
 from wattledger.operators.profile import infer_types
 from wattledger.operators.reshape import empty_table, union_by_name
 from wattledger.scratch import scratch_folder
-from wattledger.sources.lines import read_record_lines
+from wattledger.sources.lines import read_headers, read_record_lines
 from wattledger.sources.records import FILE_PATH, LINE_ID, LINE_TEXT, REASON, UPLOADED_AT, Records
 from wattledger.sources.storage import Entry, Storage
 from wattledger.sources.warehouse import SCHEMAS, Warehouse
@@ -39,8 +37,6 @@ from wattledger.sources.warehouse import SCHEMAS, Warehouse
 # The warehouse table that archives the lines of each top-level folder.
 LINE_TABLES = {"energy": "energy_lines", "usage": "usage_lines", "scores": "score_lines"}
 
-_HEADER_READERS = 32
-
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -62,19 +58,18 @@ class CsvFiles:
         storage, entries = Storage(spark), [entry for entry in entries if entry.size]
         prefix = f"{storage.qualify(relative_to).rstrip('/')}/" if relative_to else ""
         sizes = {_scannable(spark, storage, entry): entry.size for entry in entries}
-        with ThreadPoolExecutor(_HEADER_READERS) as pool:
-            header_lines = list(pool.map(partial(_header_line, storage), sizes))
+        headers = read_headers(spark, sizes)
         listing = pa.table(
             {
                 "file_path": [entry.path.removeprefix(prefix) for entry in entries],
-                "header_line": header_lines,
+                "header_line": [header.text for header in headers.values()],
                 "uploaded_at": [entry.modified_at for entry in entries],
                 "uri": list(sizes),
             }
         )
         schema = f"{SCHEMAS['csv_files']}, uri string"
         files = spark.createDataFrame(listing, schema) if entries else empty_table(spark, schema)
-        return cls(files, read_record_lines(spark, sizes))
+        return cls(files, read_record_lines(spark, sizes, headers))
 
     @classmethod
     def archived(cls, warehouse: Warehouse, folder: str | None = None) -> "CsvFiles":
@@ -216,11 +211,6 @@ def _as_records(located: DataFrame, n_fields: Column, values: dict[str, Column])
     return Records(located.select(*(c.alias(name) for name, c in (values | bookkeeping).items())))
 
 
-def _header_line(storage: Storage, path: str) -> str:
-    with closing(storage.read_lines(path)) as lines:
-        return next(lines, "")
-
-
 def _scannable(spark: SparkSession, storage: Storage, entry: Entry) -> str:
     """Spark's scans skip names that start with ``_`` or ``.``, so those are read from a copy."""
     if not entry.name.startswith(("_", ".")):

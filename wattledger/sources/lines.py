@@ -5,7 +5,12 @@ single task, however large it is. Here only small files are read that way. A lar
 splits like any text, and two windows work out which of its lines belong together.
 """
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import chain, islice, tee
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,17 +18,46 @@ from pyspark.sql import functions as F
 from wattledger.functions.csv_text import ends_in_quotes, split_records
 from wattledger.functions.measures import or_zero
 from wattledger.operators.reshape import empty_table, union_by_name
-from wattledger.sources.storage import literal_path
+from wattledger.sources.storage import Storage, literal_path
 
 SMALL_FILE_SETTING = "spark.wattledger.smallFileBytes"
 DEFAULT_SMALL_FILE = 32 * 2**20
 
+_HEADER_READERS = 16
 
-def read_record_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+
+class Header(NamedTuple):
+    """A file's first record, and the number of blank lines above it."""
+
+    text: str
+    line_id: int
+
+
+def read_headers(spark: SparkSession, paths: Collection[str]) -> dict[str, Header]:
+    """Each file's header. Only the top of a file is read, which a scan could not be told to do."""
+    storage = Storage(spark)
+
+    def read_header(path: str) -> Header:
+        with closing(storage.read_lines(path)) as lines:
+            for line_id, line in enumerate(lines):
+                if line.strip("\ufeff "):
+                    parsed, kept = tee(chain([line], lines))
+                    reader = csv.reader(parsed)
+                    next(reader)
+                    return Header("\n".join(islice(kept, reader.line_num)), line_id)
+        return Header("", 0)
+
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        return dict(zip(paths, pool.map(read_header, paths), strict=True))
+
+
+def read_record_lines(
+    spark: SparkSession, sizes: Mapping[str, int], headers: Mapping[str, Header]
+) -> DataFrame:
     """The ``uri``, ``line_id`` and ``line_text`` of each record or blank line below a header.
 
-    ``sizes`` gives each file's length by its path. ``line_id`` counts from 1 in each file. A file
-    that ends inside a quoted field fails the query, since its records cannot be told apart.
+    ``sizes`` gives each file's length by its path. ``line_id`` counts from 0 at the top of a file.
+    A file that ends inside a quoted field fails the query, since its records cannot be told apart.
     """
     limit = int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE)))
     small = [literal_path(path) for path, size in sizes.items() if size <= limit]
@@ -31,7 +65,11 @@ def read_record_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFram
     parts = [read(spark, paths) for read, paths in ((_by_file, small), (_by_split, large)) if paths]
     if not parts:
         return empty_table(spark, "uri string, line_id bigint, line_text string")
-    return union_by_name(parts).where(F.col("line_id") > 0)
+    lines = union_by_name(parts).where(F.col("line_id") > 0)
+    for line_id in {header.line_id for header in headers.values()} - {0}:
+        paths = [path for path, header in headers.items() if header.line_id == line_id]
+        lines = lines.where((F.col("line_id") != line_id) | ~F.col("uri").isin(paths))
+    return lines
 
 
 def _by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
