@@ -83,7 +83,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     types = [(field.name, field.dataType.simpleString()) for field in schema]
     assert result.dtypes == types, f"{result.dtypes} != {types}"
-    assert_same_rows(rows(result), rows(expected))
+    # Arrow settles the usual case, an exact match, far faster than Python can.
+    order = [(name, "ascending") for name, kind in types if not kind.startswith("array")]
+    actual = result.toArrow().cast(expected.schema)
+    if not actual.sort_by(order).equals(expected.sort_by(order)):
+        assert_same_rows(rows(actual), rows(expected))
 
 
 def final_plan(df: DataFrame) -> str:

@@ -40,6 +40,12 @@ def test_freshness_is_judged_today_by_default_and_stale_data_only_warns(spark, c
     assert "no records were found for the current month" in caplog.text
 
 
+def test_linked_usage_is_fresh_only_in_a_month_that_has_some(spark, warehouse):
+    for as_of, is_stale in ((date(2026, 1, 15), False), (date(2026, 2, 15), True)):
+        verdict = QUERIES["enrichment_freshness"](spark, warehouse("sf0.001"), as_of=as_of)
+        assert rows(verdict, "is_stale") == [(is_stale,)]
+
+
 @both_warehouses
 def test_unmapped_aliases_against_all_pairs(spark, warehouse, data):
     known = [alias for (alias,) in sql_rows("SELECT model FROM rules", warehouse(data))]

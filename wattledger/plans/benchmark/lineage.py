@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.identifiers import identifier_of
-from wattledger.functions.measures import non_negative, total
+from wattledger.functions.measures import is_positive, non_negative, total
 from wattledger.operators.chains import chain_ends, components
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import usable
@@ -59,3 +59,31 @@ def family_usage(
         )
         .drop("component")
     )
+
+
+def quantization_effect(cards: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per task and drop in precision: the typical score of a compressed model over its base's.
+
+    Only a model of the same size as its base counts, and both must be scored for the task.
+    ``energy_ratio`` is a geometric mean, so 0.6 means a saving of 40%.
+    """
+    measured = materialize(
+        usable(snapshot)
+        .groupBy("model", "score_type")
+        .agg(F.avg("score").alias("score"))
+        .join(cards.where(is_positive("params_b") & (F.col("weight_bits") > 0)), "model")
+    )
+    shared = ["score_type", "params_b"]
+    bases = measured.select(
+        *shared,
+        F.col("model").alias("base_model"),
+        F.col("weight_bits").alias("base_bits"),
+        F.col("score").alias("base_score"),
+    )
+    ratio = F.exp(F.avg(F.log("score") - F.log("base_score")))
+    return (
+        measured.join(bases, ["base_model", *shared])
+        .where(F.col("weight_bits") < F.col("base_bits"))
+        .groupBy("score_type", "base_bits", "weight_bits")
+        .agg(F.count("*").alias("n_models"), ratio.alias("energy_ratio"))
+    )

@@ -79,3 +79,12 @@ def model_family_usage(spark: SparkSession, data_dir: str, snapshot: date = SNAP
         warehouse.table("usage_log"),
         AliasRules.load(warehouse),
     )
+
+
+def quantization_savings(
+    spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
+) -> DataFrame:
+    """Measure how much energy a model saves by using fewer bits per weight than its base."""
+    warehouse = Warehouse(spark, data_dir)
+    cards = warehouse.table("model_cards")
+    return lineage.quantization_effect(cards, load_snapshot(warehouse, snapshot))

@@ -1,6 +1,8 @@
 """Beyond the plain estimate: what it misses, why it moves, and how it could fall."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import latest_not_after
@@ -17,6 +19,7 @@ from wattledger.plans.benchmark.snapshot import (
 )
 from wattledger.plans.energy.pricing import energy_totals
 from wattledger.plans.usage.versions import current_versions, dated
+from wattledger.scratch import materialize
 
 
 def fill_gaps(priced: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -40,6 +43,51 @@ def fill_gaps(priced: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def unscored_by_priority(priced: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The deployed models without a rate, each with its energy at its tasks' median scores.
+
+    ``share`` is the model's part of all such energy: the higher, the more a measurement is worth.
+    """
+    medians = exact_median(usable(snapshot), ["score_type"], "score")
+    unscored = materialize(
+        priced.where(F.col("aie_name").isNotNull() & F.col("rate").isNull())
+        .groupBy("aie_name", "task")
+        .agg(*energy_totals())
+        .join(medians, ascii_lower("task") == F.col("score_type"), "left")
+        .groupBy("aie_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("requests").alias("requests"),
+            F.sum(watt_hours("requests", "median")).alias("provisional_wh"),
+        )
+    )
+    all_unscored = unscored.agg(F.sum("provisional_wh")).scalar()
+    return unscored.withColumn("share", F.try_divide("provisional_wh", all_unscored))
+
+
+def restatement_effects(priced_versions: DataFrame) -> DataFrame:
+    """Each month's records and energy as first reported, and as they stand after restatements."""
+
+    def version(pick: Callable[[str, str], Column], is_first: bool) -> Column:
+        fields = (pick(name, "exported_at").alias(name) for name in ("month", "wh"))
+        return F.struct(F.lit(is_first).alias("is_first"), *fields)
+
+    is_first, wh = F.col("is_first"), F.col("wh")
+    return (
+        priced_versions.groupBy("usage_id")
+        .agg(F.array(version(F.min_by, True), version(F.max_by, False)).alias("versions"))
+        .select(F.inline("versions"))
+        .groupBy("month")
+        .agg(
+            F.count_if(is_first).alias("first_records"),
+            F.count_if(~is_first).alias("current_records"),
+            total(F.when(is_first, wh)).alias("first_wh"),
+            total(F.when(~is_first, wh)).alias("current_wh"),
+        )
+        .withColumn("revision_factor", F.try_divide("current_wh", "first_wh"))
+    )
+
+
 def change_factors(usage: DataFrame, scores: DataFrame, rules: AliasRules) -> DataFrame:
     """Split each month's change in energy into volume, model mix and revised scores.
 

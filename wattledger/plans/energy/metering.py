@@ -104,3 +104,24 @@ def carbon_by_team(priced: DataFrame, readings: DataFrame) -> DataFrame:
             total(wh * intensity / 1000).alias("co2_g"),
         )
     )
+
+
+def placement_savings(priced: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each site's monthly emissions, and what running at each day's cleanest site would save.
+
+    Only energy with a known intensity counts. Capacity is ignored, so the saving is an upper bound.
+    """
+    cleanest = F.min("intensity").over(Window.partitionBy("day"))
+    intensities = daily_intensity(readings).withColumn("cleanest", cleanest)
+    wh, intensity = F.col("wh"), F.col("intensity")
+    return (
+        priced.groupBy(*SITE_DAY)
+        .agg(total(wh).alias("wh"))
+        .join(intensities, SITE_DAY)
+        .groupBy(month_of("day").alias("month"), "site")
+        .agg(
+            F.sum(wh).alias("wh"),
+            F.sum(wh * intensity / 1000).alias("co2_g"),
+            F.sum(wh * (intensity - F.col("cleanest")) / 1000).alias("avoidable_co2_g"),
+        )
+    )

@@ -47,6 +47,21 @@ def energy_gap_fill(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHO
     return analysis.fill_gaps(load_priced(warehouse, snapshot), load_snapshot(warehouse, snapshot))
 
 
+def benchmark_priorities(
+    spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
+) -> DataFrame:
+    """Show which deployed models without a score would be most worth benchmarking."""
+    warehouse = Warehouse(spark, data_dir)
+    scores = load_snapshot(warehouse, snapshot)
+    return analysis.unscored_by_priority(load_priced(warehouse, snapshot), scores)
+
+
+def restatement_impact(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+    """Show how far restated records have moved each month's energy from its first figure."""
+    versions = load_priced(Warehouse(spark, data_dir), snapshot, repeats=True)
+    return analysis.restatement_effects(versions)
+
+
 def energy_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each month's change in energy by volume, model mix and revised scores."""
     warehouse = Warehouse(spark, data_dir)
@@ -88,3 +103,12 @@ def team_carbon_footprint(
     warehouse = Warehouse(spark, data_dir)
     readings = warehouse.table("energy_readings")
     return metering.carbon_by_team(load_priced(warehouse, snapshot), readings)
+
+
+def carbon_aware_placement(
+    spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
+) -> DataFrame:
+    """Estimate the emissions saved by running requests where the supply is cleanest that day."""
+    warehouse = Warehouse(spark, data_dir)
+    readings = warehouse.table("energy_readings")
+    return metering.placement_savings(load_priced(warehouse, snapshot), readings)

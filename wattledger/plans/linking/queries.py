@@ -10,6 +10,7 @@ from wattledger.period import SNAPSHOT
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import load_snapshot
 from wattledger.plans.linking import backfill, coverage, enrichment
+from wattledger.plans.usage.freshness import check_freshness
 from wattledger.plans.usage.versions import with_parsed_date
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.warehouse import Warehouse
@@ -61,6 +62,16 @@ def enrichment_backfill(
     ).drop("month")
 
 
+def enrichment_freshness(
+    spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT, as_of: date | None = None
+) -> DataFrame:
+    """Warn unless some usage of the current month, today's by default, is linked to a score."""
+    usage, scores, rules = _inputs(spark, data_dir, snapshot)
+    names = scores.select("model_name").distinct()
+    linked = enrichment.enrich_usage(usage, names, rules, match_nulls=False)
+    return check_freshness(linked.dropna(subset="model_name"), "usage_date", [as_of])
+
+
 def join_fanout_audit(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Show where the link multiplies usage rows, and by how much a sum would over-count."""
     return coverage.fanout(*_inputs(spark, data_dir, snapshot))
