@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.support import final_plan, rows, settings, write_files
+from tests.support import final_plan, rows, write_files
 from wattledger.errors import DataQualityError, InputError
 from wattledger.functions.csv_text import MISSING_TOKENS
+from wattledger.session import settings
 from wattledger.sources.csv import open_file, read_csv, read_csv_folder
 from wattledger.sources.lines import SMALL_FILE_SETTING
 from wattledger.sources.records import LINE_ID

@@ -10,6 +10,7 @@ from wattledger.errors import InputError
 from wattledger.ingest import QUARANTINE, monthly_run
 from wattledger.ingest.scores import SCORE_CATALOGUE
 from wattledger.plans.aliases.rules import AliasRules
+from wattledger.session import settings
 from wattledger.sources.csv import read_csv
 
 USAGE = "usage_2026-01-28 (1).csv"
@@ -115,6 +116,19 @@ def test_a_row_keeps_its_own_task_and_url_where_no_rule_applies(run, open_store)
     assert rows(enriched, "Task", "score") == [("Own", 0.5), ("Reasoning", 80.5)]
 
 
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_required_columns_are_told_from_others_that_differ_in_case(
+    spark, run, open_store, case_sensitive
+):
+    decoys = {
+        USAGE: "model,date,Model,Date\ngptoss20b,2020-01-01,gptoss120b,2026-01-01\n",
+        f"{SCORES}/a.csv": "Model,score\nx/gpt-oss-120b,1\n",
+    }
+    with settings(spark, {"spark.sql.caseSensitive": case_sensitive}):
+        assert not run(FILES | decoys).first().is_stale
+    assert rows(open_store().read(monthly_run.ENRICHED_USAGE), "score") == [(80.5,)]
+
+
 @pytest.mark.parametrize(
     ("files", "complaint"),
     [

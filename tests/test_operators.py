@@ -9,12 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, in_order, rows, settings, table
+from tests.support import final_plan, in_order, rows, table
 from wattledger.errors import DataQualityError, InputError
 from wattledger.operators import profile, ranking
 from wattledger.operators.joins import BROADCAST_LIMIT_SETTING, enrich, lookup_join
 from wattledger.operators.reshape import split_columns, union_by_name
 from wattledger.operators.updates import apply_rules, set_where
+from wattledger.session import settings
 
 KEYS = st.lists(st.sampled_from(["a", "A", "", None]), max_size=12)
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

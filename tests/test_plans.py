@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import final_plan, settings
+from tests.support import final_plan
 from wattledger.plans.usage.freshness import freshness
 from wattledger.registry import QUERIES
+from wattledger.session import settings
 
 # As on large tables, whose size estimates never lead Spark to broadcast on its own.
 LARGE_INPUTS = {

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, rows, stop_at_commit, write_files
 from wattledger.ingest import QUARANTINE
 from wattledger.ingest.scores import SCORE_HISTORY
 from wattledger.registry import queries_of
+from wattledger.session import settings
 from wattledger.sources.warehouse import Warehouse
 from wattledger.specs import spec_sql
 from wattledger.streaming import meters, queries
@@ -45,6 +46,15 @@ def test_shuffled_batches_with_stops_in_between(spark, tmp_path, name):
     assert_matches_sql(catch_up(), spec_sql(query), str(data))
 
 
+def test_a_summary_gets_few_state_partitions_and_the_session_keeps_its_own(
+    spark, warehouse, tmp_path
+):
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        queries.stream_freshness_monitor(spark, warehouse("awkward"), str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 4
+
+
 def test_a_late_reading_joins_two_stretches_of_a_running_stream(spark, open_store, tmp_path):
     start, gap, data = datetime(2025, 3, 8), timedelta(hours=36), tmp_path / "data [1]"
 

@@ -2,3 +2,7 @@
 
 # The table in which every load keeps the records it rejected, with file, position and reason.
 QUARANTINE = "quarantine"
+
+# The header names without which usage and score files cannot be linked.
+USAGE_COLUMNS = ("Date", "Model")
+SCORE_COLUMNS = ("model",)

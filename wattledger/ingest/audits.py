@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from wattledger.functions.csv_text import count_fields, inferred_type, is_blank
 from wattledger.functions.measures import or_zero, total
 from wattledger.functions.text import file_stem, last_segment
+from wattledger.ingest import SCORE_COLUMNS, USAGE_COLUMNS
 from wattledger.sources.csv import CsvFiles
 from wattledger.sources.snapshots import folder_month
 
-# The header names without which the files of a top-level folder cannot be linked.
-REQUIRED_COLUMNS = {"usage": ["Date", "Model"], "scores": ["model"]}
+REQUIRED_COLUMNS = {"usage": USAGE_COLUMNS, "scores": SCORE_COLUMNS}
 
 
 def column_types(source: CsvFiles) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import valid_timestamp
-from wattledger.ingest import QUARANTINE
+from wattledger.ingest import QUARANTINE, SCORE_COLUMNS, USAGE_COLUMNS
 from wattledger.ingest.scores import SCORE_CATALOGUE, catalogue_records
-from wattledger.ingest.usage import EXPORT_SCHEMA
+from wattledger.ingest.usage import EXPORT_SCHEMA, LOG_NAMES
 from wattledger.operators.profile import infer_types, profile
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.linking.enrichment import enrich_usage
 from wattledger.plans.usage.freshness import freshness
+from wattledger.plans.usage.versions import with_parsed_date
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import CsvFiles, open_file, open_folder
 from wattledger.sources.snapshots import snapshot_folder
@@ -40,7 +41,7 @@ def link_files(
     scores = catalogue_records(score_files).parse()
     store.save(QUARANTINE, usage.rejected.unionByName(scores.rejected))
     enriched = enrich_usage(usage.accepted, scores.accepted, rules)
-    return enriched.withColumn("date", valid_timestamp("Date")).withColumnRenamed("Model", "model")
+    return with_parsed_date(enriched.withColumnsRenamed(LOG_NAMES))
 
 
 def run_month(
@@ -65,7 +66,8 @@ def run_month(
     rules = rules or AliasRules.starter(spark)
 
     energy = energy_file.bare_records().parse()
-    usage, bad_usage = usage_file.records().with_columns({"Date": valid_timestamp("Date")}).parse()
+    usage_records = usage_file.records(favoured=USAGE_COLUMNS)
+    usage, bad_usage = usage_records.with_columns({"Date": valid_timestamp("Date")}).parse()
     scores, bad_scores = catalogue_records(score_files, schema=None).parse()
 
     with store.commit() as commit:
@@ -101,8 +103,8 @@ def _open_inputs(
     spark: SparkSession, usage_path: str, scores_root: str, month: date
 ) -> tuple[CsvFiles, CsvFiles]:
     return (
-        open_file(spark, usage_path).require_columns("Model", "Date"),
-        open_folder(spark, snapshot_folder(scores_root, month)).require_columns("model"),
+        open_file(spark, usage_path).require_columns(*USAGE_COLUMNS),
+        open_folder(spark, snapshot_folder(scores_root, month)).require_columns(*SCORE_COLUMNS),
     )
 
 

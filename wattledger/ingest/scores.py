@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.dates import months_apart
 from wattledger.functions.identifiers import company_of, has_several_slashes, model_name_of
 from wattledger.functions.text import file_stem
-from wattledger.ingest import QUARANTINE
+from wattledger.ingest import QUARANTINE, SCORE_COLUMNS
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import CsvFiles, list_csv_files, open_folder
 from wattledger.sources.records import FILE_PATH, Records
@@ -38,7 +38,7 @@ def catalogue_records(source: CsvFiles, schema: str | None = SCORE_SCHEMA) -> Re
         "company": company_of("model"),
         "model_name": model_name_of("model"),
     }
-    records = source.records(schema).with_columns(derived)
+    records = source.records(schema, favoured=SCORE_COLUMNS).with_columns(derived)
     return records.reject(has_several_slashes("model"), "several_slashes")
 
 

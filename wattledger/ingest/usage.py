@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
-from wattledger.functions.dates import month_of, valid_timestamp
+from wattledger.functions.dates import month_of
 from wattledger.ingest import QUARANTINE
-from wattledger.plans.usage.versions import current_versions
+from wattledger.plans.usage.versions import current_versions, with_parsed_date
 from wattledger.sinks.merges import id_block, merge_versions
 from wattledger.sinks.store import ResultStore, partition_values
 from wattledger.sources.csv import CsvFiles, list_csv_files
-from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT
+from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT, Parsed
 
 USAGE_EXPORTS = "usage_exports"
 USAGE_HISTORY = "usage_history"
@@ -22,6 +22,9 @@ EXPORT_SCHEMA = (
     "usage_id bigint, Date string, Model string, user_id bigint, team string, site string,"
     " requests bigint, tokens bigint, note string"
 )
+# What the usage log calls the export's columns, where it differs.
+LOG_NAMES = {"Date": "usage_date", "Model": "model"}
+
 _DETAILS = ("model", "user_id", "team", "site", "requests", "tokens", "note")
 
 
@@ -44,14 +47,12 @@ def load_new_exports(
         if f"{folder}/{entry.name}" not in loaded
         and (uploaded_before is None or entry.modified_at < uploaded_before)
     ]
-    # The first run creates the tables even if it finds nothing to load.
-    nothing = [] if store.has(USAGE_EXPORTS) else [()]
-    for files in list(batched(new_files, files_per_commit)) or nothing:
-        records = CsvFiles.open(store.spark, files, relative_to=root).records(EXPORT_SCHEMA)
-        labels = {"file_path": F.col(FILE_PATH), "date": valid_timestamp("Date")}
-        accepted, rejected = records.with_columns(labels).parse()
-        month = month_of("date").alias("month")
-        rows = accepted.select("file_path", "usage_id", "date", month, *_DETAILS)
+    groups = list(batched(new_files, files_per_commit))
+    if not groups and not store.has(USAGE_EXPORTS):
+        # The first run creates the tables even if it finds nothing to load.
+        groups = [()]
+    for files in groups:
+        rows, rejected = _parse_exports(CsvFiles.open(store.spark, files, relative_to=root))
         loaded.update(f"{folder}/{entry.name}" for entry in files)
         with store.commit() as commit:
             commit.append(USAGE_EXPORTS, rows, by="month")
@@ -60,6 +61,14 @@ def load_new_exports(
     return store.read(USAGE_EXPORTS)
 
 
+def _parse_exports(exports: CsvFiles) -> Parsed:
+    records = exports.records(EXPORT_SCHEMA).with_columns({"file_path": F.col(FILE_PATH)})
+    accepted, rejected = records.parse()
+    rows = with_parsed_date(accepted.withColumnsRenamed(LOG_NAMES))
+    month = month_of("date").alias("month")
+    return Parsed(rows.select("file_path", "usage_id", "date", month, *_DETAILS), rejected)
+
+
 def start_history(store: ResultStore, usage_log: DataFrame) -> None:
     """Unless the store has a history already, start it from the log's current versions."""
     if store.has(USAGE_HISTORY):
@@ -95,7 +104,7 @@ def merge_exports(store: ResultStore, exports: CsvFiles) -> DataFrame:
         "id_block": id_block("usage_id"),
     }
     accepted, rejected = records.with_columns(origin).parse()
-    incoming = accepted.withColumnRenamed("Date", "usage_date")
+    incoming = accepted.withColumnsRenamed(LOG_NAMES)
     newest_first = [F.desc_nulls_last(name) for name in ("version_at", "line_id", "source_path")]
     already_set_aside = store.read_like(QUARANTINE, rejected)
     with store.commit() as commit:

@@ -82,7 +82,8 @@ def infer_types(
 
     One pass looks at all values of all columns. Those named in ``keep_text`` are left alone.
     """
-    names = [name for name, kind in df.drop(*keep_text).dtypes if kind == "string"]
+    kept = {name.lower() for name in keep_text}
+    names = [name for name, kind in df.dtypes if kind == "string" and name.lower() not in kept]
     if not names:
         return df
     cleaned = df.withColumns({name: null_if_missing(name, null_tokens) for name in names})

@@ -17,7 +17,7 @@ def set_where(df: DataFrame, condition: Column, values: Mapping[str, object]) ->
     """
     updates = {}
     for name, value in values.items():
-        present = _spelling_in(df, name)
+        present = spelling_in(df, name)
         update = F.when(condition, value)
         updates[present or name] = update.otherwise(column(present)) if present else update
     return df.withColumns(updates)
@@ -49,11 +49,12 @@ class RuleTable:
         staged = {name: f"_rule_{name}" for name in self.table.columns if name != self.key}
         result = {name: column(name) for name in df.columns}
         for name, value in staged.items():
-            if present := _spelling_in(df, name):
+            if present := spelling_in(df, name):
                 result[present] = F.coalesce(column(value), column(present))
             else:
                 result[name] = column(value)
-        joined = self.join(df, self.table.withColumnsRenamed(staged), self.key)
+        key = spelling_in(df, self.key) or self.key
+        joined = self.join(df, self.table.withColumnsRenamed(staged | {self.key: key}), key)
         return joined.select(*(value.alias(name) for name, value in result.items()))
 
 
@@ -62,6 +63,6 @@ def apply_rules(df: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     return RuleTable(rules, key).apply(df)
 
 
-def _spelling_in(df: DataFrame, name: str) -> str | None:
-    """How ``df`` spells a column name, since Spark resolves names regardless of case."""
+def spelling_in(df: DataFrame, name: str) -> str | None:
+    """The name of the column of ``df`` that is called so but for case, if there is one."""
     return next((present for present in df.columns if present.lower() == name.lower()), None)

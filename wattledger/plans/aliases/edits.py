@@ -89,7 +89,7 @@ def resolve_again(store: ResultStore, rules: AliasRules) -> DataFrame:
     )
     updated = both.select(*stale.columns)
     with store.commit() as commit:
-        commit.replace_partitions(RESOLVED_USAGE, updated, "alias_bucket", buckets)
+        commit.replace_partitions(RESOLVED_USAGE, updated, "alias_bucket", buckets, in_place=True)
         commit.replace(RULES_IN_FORCE, rules.table)
     same_task = F.col("task").eqNullSafe(F.col("old_task"))
     return both.where(~(same_task & F.col("aie_name").eqNullSafe(F.col("old_aie_name"))))

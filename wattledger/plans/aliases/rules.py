@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import last_segment
-from wattledger.operators.updates import RuleTable
+from wattledger.operators.updates import RuleTable, spelling_in
 from wattledger.sources.warehouse import Warehouse
 
 # The rules used when no rule table is given: alias, task and the model's page on the hub.
@@ -68,7 +68,8 @@ class AliasRules(RuleTable):
 
     def resolve(self, usage: DataFrame) -> DataFrame:
         """Add ``task``, ``hf_url`` and ``aie_name``. Values that no rule sets stay."""
-        return self.apply(usage).withColumn("aie_name", last_segment("hf_url"))
+        ruled = self.apply(usage)
+        return ruled.withColumn("aie_name", last_segment(spelling_in(ruled, "hf_url")))
 
     def unmapped(self, usage: DataFrame) -> DataFrame:
         """The rows that name an alias without a rule."""

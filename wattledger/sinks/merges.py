@@ -43,11 +43,11 @@ def merge_versions(
     values = partition_values(incoming, by)
     stored, keys = commit.read(name, values), incoming.select(key)
     contested, untouched = stored, stored.limit(0)
-    if is_small(keys):
+    if few_keys := is_small(keys):
         contested = stored.join(F.broadcast(keys), key, "left_semi")
         untouched = stored.join(F.broadcast(keys), key, "left_anti")
     winners = first_per_group(contested.unionByName(incoming), [key], order)
-    commit.replace_partitions(name, untouched.unionByName(winners), by, values)
+    commit.replace_partitions(name, untouched.unionByName(winners), by, values, in_place=few_keys)
 
 
 def append_unseen(

@@ -125,11 +125,19 @@ class Commit(_Contents):
         return self._write(name, _arranged(df, by, values), by, "parquet", self._kept(name, df, by))
 
     def replace_partitions(
-        self, name: str, df: DataFrame, by: str, values: Collection[PartitionValue]
+        self,
+        name: str,
+        df: DataFrame,
+        by: str,
+        values: Collection[PartitionValue],
+        in_place: bool = False,
     ) -> DataFrame:
-        """Put ``df`` in place of the partitions with these values, even where it has no rows."""
+        """Make ``df`` the partitions with these values, even those for which it has no rows.
+
+        ``in_place`` says that the rows come straight from those partitions and need no shuffle.
+        """
         kept = self._kept(name, df, by, values)
-        return self._write(name, _arranged(df, by, values), by, "parquet", kept)
+        return self._write(name, df if in_place else _arranged(df, by, values), by, "parquet", kept)
 
     def _kept(
         self, name: str, df: DataFrame, by: str | None, replaced: Collection[PartitionValue] = ()
@@ -217,13 +225,13 @@ def _arranged(
 ) -> DataFrame:
     """Bring each partition's rows together, unless every task would write few files anyway.
 
-    A hot partition is shared among a few lanes, by the task that its rows come from, and adaptive
-    execution splits any lane that is still large.
+    A hot partition is salted into a few lanes, and adaptive execution splits any lane that is still
+    large. The salt includes the source task, so that even copies of one row are spread.
     """
     if by is None or (values is not None and len(values) <= _FEW_PARTITIONS):
         return df
-    laned = df.withColumn("_lane", F.spark_partition_id() % _LANES)
-    return laned.hint("rebalance", by, "_lane").drop("_lane")
+    lane = F.pmod(F.hash(column(df.columns[0]), F.spark_partition_id()), F.lit(_LANES))
+    return df.withColumn("_lane", lane).hint("rebalance", by, "_lane").drop("_lane")
 
 
 def _holding(table: dict[str, Any], values: Collection[PartitionValue]) -> list[str]:

@@ -113,11 +113,14 @@ class CsvFiles:
         """Give rows derived from ``lines`` their ``file_path`` and some columns of ``headers``."""
         return lookup_join(lines, self.headers.select("uri", "file_path", *columns), "uri", "inner")
 
-    def records(self, schema: StructType | str | None = None) -> Records:
+    def records(
+        self, schema: StructType | str | None = None, favoured: Sequence[str] = ()
+    ) -> Records:
         """Parse the records, finding the schema's columns in each file by exact name.
 
         A field is null if it is absent, a missing-value token, or not of its declared type. Without
-        a schema, every column is read as text. Over-long records are rejected.
+        a schema, every column is read as text. Over-long records are rejected. Of names that differ
+        only in case, a ``favoured`` one or else the first stays as it is; the others get a suffix.
         """
         if schema is None:
             schema = StructType([StructField(name, StringType()) for name in self.column_names])
@@ -132,7 +135,7 @@ class CsvFiles:
         return _as_records(
             self.with_file(self._split(), "uploaded_at", "width", positions.alias("positions")),
             F.size("fields"),
-            dict(zip(_usable_names(schema.names), values, strict=True)),
+            dict(zip(_usable_names(schema.names, favoured), values, strict=True)),
         )
 
     def bare_records(self) -> Records:
@@ -220,11 +223,12 @@ def _scannable(spark: SparkSession, storage: Storage, entry: Entry) -> str:
     return copy
 
 
-def _usable_names(names: Sequence[str]) -> list[str]:
+def _usable_names(names: Sequence[str], favoured: Sequence[str]) -> list[str]:
     """Column names that Spark can tell apart: none empty, and no two equal but for case."""
-    usable: dict[str, str] = {}
+    taken, usable = {"", *map(str.lower, favoured)}, []
     for position, name in enumerate(names):
-        while not name or name.lower() in usable:
+        while name not in favoured and name.lower() in taken:
             name = f"{name}_c{position}"
-        usable[name.lower()] = name
-    return list(usable.values())
+        taken.add(name.lower())
+        usable.append(name)
+    return usable

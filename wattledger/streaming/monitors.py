@@ -10,7 +10,7 @@ from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.usage.versions import with_calendar
 from wattledger.sinks.merges import upsert
 from wattledger.sinks.store import Commit, ResultStore
-from wattledger.streaming.runner import start_stream
+from wattledger.streaming.runner import start_summary
 
 SITE_VERDICTS = "site_verdicts"
 ALIAS_ALERTS = "alias_alerts"
@@ -30,7 +30,7 @@ def start_freshness_monitor(
     def revise(commit: Commit, state: DataFrame) -> None:
         commit.replace(SITE_VERDICTS, site_verdicts(state))
 
-    return start_stream(deliveries, store, revise, every, "complete")
+    return start_summary(deliveries, store, revise, every)
 
 
 def site_verdicts(deliveries: DataFrame) -> DataFrame:
@@ -66,9 +66,17 @@ def site_verdicts(deliveries: DataFrame) -> DataFrame:
 
 
 def start_alias_alerts(
-    usage: DataFrame, rules: AliasRules, store: ResultStore, every: str | None = None
+    usage: DataFrame,
+    rules: AliasRules,
+    store: ResultStore,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep one row per alias without a rule in ``ALIAS_ALERTS``. Later rows only amend it."""
+    """Keep one row per alias without a rule in ``ALIAS_ALERTS``. Later rows only amend it.
+
+    The state grows with the number of such aliases; by default it gets one partition per core.
+    """
+    state_partitions = state_partitions or usage.sparkSession.sparkContext.defaultParallelism
     first = F.min(F.struct("exported_at", "usage_id"))
     sightings = (
         rules.unmapped(usage.select("model", "exported_at", "usage_id"))
@@ -83,4 +91,4 @@ def start_alias_alerts(
     def alert(commit: Commit, changed: DataFrame) -> None:
         upsert(commit, ALIAS_ALERTS, changed, ["model"])
 
-    return start_stream(sightings, store, alert, every, "update")
+    return start_summary(sightings, store, alert, every, "update", state_partitions)

@@ -1,27 +1,54 @@
 """Applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattledger.session import settings
 from wattledger.sinks.store import Commit, ResultStore
 
+ApplyBatch = Callable[[Commit, DataFrame], object]
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def start_stream(
-    stream: DataFrame,
-    store: ResultStore,
-    apply_batch: Callable[[Commit, DataFrame], object],
-    every: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, store: ResultStore, apply_batch: ApplyBatch, every: str | None = None
 ) -> StreamingQuery:
-    """Run ``apply_batch`` in one commit per micro-batch.
+    """Run ``apply_batch`` on each micro-batch's new rows, in one commit.
 
     With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it takes
     in what has arrived and ends. Either way, starting it again on the same store resumes it: the
     batch's number is part of the commit, so a batch that Spark replays is not applied twice.
     """
+    return _writer(rows, store, apply_batch, every).start()
+
+
+def start_summary(
+    aggregate: DataFrame,
+    store: ResultStore,
+    apply_batch: ApplyBatch,
+    every: str | None = None,
+    output_mode: str = "complete",
+    state_partitions: int = 4,
+) -> StreamingQuery:
+    """Like :func:`start_stream`, for an aggregation whose state is far smaller than its input.
+
+    Spark would give the state as many partitions as the session gives a shuffle of raw rows, and
+    save each of them in every batch. A query copies the settings as it starts, so that number is
+    changed for just that moment.
+    """
+    writer = _writer(aggregate, store, apply_batch, every).outputMode(output_mode)
+    with _starting, settings(aggregate.sparkSession, {_SHUFFLE_PARTITIONS: state_partitions}):
+        return writer.start()
+
 
+def _writer(
+    stream: DataFrame, store: ResultStore, apply_batch: ApplyBatch, every: str | None
+) -> DataStreamWriter:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.progress.get("batch_id", -1):
             # Spark saves a batch's aggregation state only when the batch is evaluated.
@@ -32,5 +59,5 @@ def start_stream(
             commit.progress["batch_id"] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{store.path}/_checkpoint").start()
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{store.path}/_checkpoint")

@@ -26,7 +26,8 @@ def start_score_ingest(
     """Append each new CSV file of a snapshot folder under ``root`` to ``SCORE_HISTORY``, once.
 
     A CSV stream would force one header on all files. This stream carries only the files' names,
-    and each batch reads its files as a batch load would.
+    and each batch reads its files as a batch load would. Unlike that load, it cannot see a file
+    whose name starts with an underscore.
     """
     spark = store.spark
     root = Storage(spark).qualify(root).rstrip("/")

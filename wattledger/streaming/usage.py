@@ -12,7 +12,7 @@ from wattledger.plans.usage.versions import VERSION_KEY, current_versions, with_
 from wattledger.scratch import materialize
 from wattledger.sinks.merges import append_unseen, id_block
 from wattledger.sinks.store import Commit, ResultStore, partition_values
-from wattledger.streaming.runner import start_stream
+from wattledger.streaming.runner import start_stream, start_summary
 
 PRICED_USAGE = "priced_usage"
 ACCEPTED_VERSIONS = "accepted_versions"
@@ -67,7 +67,7 @@ def start_rolling_energy(
         sums = (F.sum(name).alias(name) for name in ("n_rows", "requests", "wh"))
         commit.replace(ROLLING_ENERGY, windows.agg(*sums))
 
-    return start_stream(daily, store, revise, every, "complete")
+    return start_summary(daily, store, revise, every)
 
 
 def start_corrected_totals(
