@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows, write_files
 from wattledger.errors import DataQualityError, InputError
@@ -50,14 +51,14 @@ def test_every_missing_token_is_null_quoted_or_not(read):
 
 
 def test_a_trailing_comma_makes_a_record_over_long(read):
-    with pytest.raises(DataQualityError, match="record 2: over_long"):
+    with pytest.raises(DataQualityError, match="line 3: over_long"):
         read("a,b\n1,2\n3,4,\n")
     rejected = read('a,b\n1,"2,\n"\n3,4,\n', open_file).records().rejected
-    assert rows(rejected, "line_id", "line_text", "reason") == [(2, "3,4,", "over_long")]
+    assert rows(rejected, "line_id", "line_text", "reason") == [(4, "3,4,", "over_long")]
 
 
 def test_a_quote_that_is_never_closed_is_an_error(read):
-    with pytest.raises(Exception, match="never closed"):
+    with pytest.raises(Exception, match="not properly closed"):
         read('a,b\n1,"open\n' + "2,x\n" * 50)
 
 
@@ -84,16 +85,46 @@ def test_whatever_a_csv_writer_wrote_reads_back(read, records):
 @pytest.mark.parametrize("seed", range(3))
 def test_stray_quotes_do_not_move_record_boundaries(read, seed):
     rng = random.Random(seed)
-    fields = ['5" disk', 'a""b', '"x\n5"" y\n"', '"\n"', '","', "plain", '"\n,""\n"', 'end"']
+    fields = [
+        '5" disk',
+        'a""b',
+        '"x\n5"" y\n"',
+        '"\n"',
+        '","',
+        "plain",
+        '"\n,""\n"',
+        'end"',
+        '",x"',
+    ]
     text = "a,b,c\n" + "".join(",".join(rng.choices(fields, k=3)) + "\n" for _ in range(60))
     assert numbered(read(text, open_file)) == list(csv.reader(io.StringIO(text)))[1:]
 
 
-def test_a_large_file_is_scanned_once_and_by_many_tasks(spark, tmp_path):
-    path = write_files(tmp_path, {"big.csv": "a,b\n" + '1,"x\ny"\n2,z\n' * 100}) + "/big.csv"
+def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
+    path = write_files(tmp_path, {"big.csv": "a,b\n" + '1,"x\ny\nz"\n2,z\n' * 100}) + "/big.csv"
     with settings(spark, IN_SPLITS):
-        assert spark.read.text(path).rdd.getNumPartitions() > 10
-        assert final_plan(open_file(spark, path).records().accepted).count("FileScan text") == 1
+        records = open_file(spark, path).records().accepted
+        assert records.select(F.spark_partition_id()).distinct().count() > 10
+        plan = final_plan(records)
+    assert plan.count("FileScan text") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_a_runaway_quote_in_a_large_file_is_an_error_and_swallows_nothing(spark, tmp_path):
+    text = 'a,b\n1,"runaway\n2,"x"\n3,"y\nz"\n'
+    path = write_files(tmp_path, {"big.csv": text}) + "/big.csv"
+    with settings(spark, IN_SPLITS), pytest.raises(Exception, match="not properly closed"):
+        read_csv(spark, path)
+
+
+def test_splits_stay_put_when_parallelism_changes_between_passes(spark, tmp_path):
+    text = "a,b,c\n" + "".join(f'{n},"x\n{n},2,3\nz",c\n{n},b,c\n' for n in range(200))
+    path = write_files(tmp_path, {"big.csv": text}) + "/big.csv"
+    with settings(spark, {SMALL_FILE_SETTING: 0, "spark.sql.files.openCostInBytes": 1}):
+        source, n_splits = open_file(spark, path), spark.read.text(path).rdd.getNumPartitions()
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 3 * n_splits}):
+            assert spark.read.text(path).rdd.getNumPartitions() > n_splits
+            assert numbered(source) == list(csv.reader(io.StringIO(text)))[1:]
+    assert source.lines.sparkSession is spark
 
 
 def test_absent_and_empty_inputs_are_named_in_the_error(spark, tmp_path):

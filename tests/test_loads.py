@@ -54,7 +54,7 @@ def test_loading_the_energy_file_again_replaces_the_table(open_store, tmp_path):
 
 def test_a_strict_catalogue_stops_where_a_lenient_one_quarantines(open_store, tmp_path):
     root = write_files(tmp_path / "in", SCORE_FILES)
-    with pytest.raises(DataQualityError, match="chat.csv, record 2: several_slashes"):
+    with pytest.raises(DataQualityError, match="chat.csv, line 3: several_slashes"):
         scores.load_catalogue(open_store(), root, OCTOBER, strict=True)
     catalogue = scores.load_catalogue(open_store(), root, OCTOBER)
     assert rows(catalogue, "type", "company", "model_name", "score") == [("chat", "a", "x", 1.0)]
@@ -92,7 +92,7 @@ def test_each_export_is_loaded_once_whatever_stops(open_store, tmp_path):
     for _ in range(2):
         loaded = usage.load_new_exports(open_store(), root)
         assert rows(loaded, "requests") == [(5,), (10,), (11,), (20,), (30,), (31,)]
-        assert rows(open_store().read(QUARANTINE), "file_path", "line_id") == [("usage/b.csv", 3)]
+        assert rows(open_store().read(QUARANTINE), "file_path", "line_id") == [("usage/b.csv", 4)]
     assert open_store().version == 3
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 
 from wattledger.functions.columns import ColumnOrName, column
 from wattledger.functions.dates import valid_day, valid_timestamp
+from wattledger.functions.text import occurrences
 
 # The fields that stand for a missing value: the defaults of pandas' CSV reader.
 MISSING_TOKENS = (
@@ -48,20 +49,34 @@ _SHAPES = {
 }
 
 # A quote is special only at the start of a field, so `5" disk` is ordinary text.
-_OPENED = r'"(?:[^"]++|"")*+'
+_AT_FIELD_START = r"(?<![^,\n])"
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPENED = f'"{_QUOTED_TEXT}'
 _FIELD = rf'(?:{_OPENED}"?)?+[^,\n]*+'
 
 
 def split_records(text: ColumnOrName) -> Column:
     """Cut CSV text at the line feeds that stand outside quotes."""
-    record = rf'(?!\z)([^"\n]*+(?=\n)|{_FIELD}(?:,{_FIELD})*+)\n?'
+    record = rf'(?!\z)((?:[^"\n]++|{_AT_FIELD_START}{_OPENED}"?|")*+)\n?'
     return F.regexp_extract_all(column(text), F.lit(record), 1)
 
 
 def ends_in_quotes(text: ColumnOrName) -> Column:
     """Whether text that starts a record stops in the middle of a quoted field."""
     text = column(text)
-    return text.contains('"') & text.rlike(rf"\A(?:{_FIELD},)*+{_OPENED}\z")
+    complete = rf'[^"]++|{_AT_FIELD_START}{_OPENED}"|(?!{_AT_FIELD_START})"'
+    return text.contains('"') & text.rlike(rf'\A(?:{complete})*+"')
+
+
+def stays_in_quotes(line: ColumnOrName) -> Column:
+    """Whether a line that starts inside a quoted field also ends inside one."""
+    return ends_in_quotes(F.concat(F.lit('"'), column(line)))
+
+
+def closes_field(line: ColumnOrName) -> Column:
+    """Whether a line could complete a quoted field that was begun on an earlier one."""
+    line = column(line)
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)')
 
 
 def is_blank(line: ColumnOrName) -> Column:
@@ -72,9 +87,8 @@ def is_blank(line: ColumnOrName) -> Column:
 def count_fields(record: ColumnOrName) -> Column:
     """The number of fields in a record. A trailing comma starts an empty one."""
     record = column(record)
-    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
     with_quotes = F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
-    return F.when(record.contains('"'), with_quotes).otherwise(n_commas + 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(occurrences(record, ",") + 1)
 
 
 def split_fields(record: ColumnOrName) -> Column:

@@ -18,6 +18,12 @@ def file_stem(path: ColumnOrName) -> Column:
     return F.regexp_replace(last_segment(path), r"(?s)\A(\.*+.+)\.[^.]*\z", "$1")
 
 
+def occurrences(text: ColumnOrName, character: str) -> Column:
+    """How often an ASCII character occurs, counted without a pattern."""
+    text = column(text)
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z and nothing else, so that length and locale play no part."""
     return F.translate(column(text), ascii_uppercase, ascii_lowercase)

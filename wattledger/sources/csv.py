@@ -54,7 +54,7 @@ class CsvFiles:
     def open(
         cls, spark: SparkSession, entries: Sequence[Entry], relative_to: str | None = None
     ) -> "CsvFiles":
-        """Files in storage. Only their first lines are read here; the rest is a lazy scan."""
+        """Files in storage, named by their URI or by their path ``relative_to`` a folder."""
         storage, entries = Storage(spark), [entry for entry in entries if entry.size]
         prefix = f"{storage.qualify(relative_to).rstrip('/')}/" if relative_to else ""
         sizes = {_scannable(spark, storage, entry): entry.size for entry in entries}

@@ -1,8 +1,9 @@
 """Reading CSV files as one row per record, in parallel even within a file.
 
 A quoted field may hold line breaks. Spark's ``multiLine`` option copes by giving each file to a
-single task, however large it is. Here only small files are read that way. A large one is read in
-splits like any text, and two windows work out which of its lines belong together.
+single task, however large it is. Here only small files are read that way. A large one is scanned in
+splits like any text. A first look at just its quotes finds the few lines that belong together;
+those are joined up, and all others pass straight through without a shuffle.
 """
 
 import csv
@@ -15,19 +16,31 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.functions.csv_text import ends_in_quotes, split_records
+from wattledger.functions.csv_text import (
+    closes_field,
+    ends_in_quotes,
+    split_records,
+    stays_in_quotes,
+)
 from wattledger.functions.measures import or_zero
+from wattledger.functions.text import occurrences
+from wattledger.operators.joins import is_small, lookup_join
+from wattledger.operators.ranking import running_min
 from wattledger.operators.reshape import empty_table, union_by_name
+from wattledger.scratch import materialize
 from wattledger.sources.storage import Storage, literal_path
 
 SMALL_FILE_SETTING = "spark.wattledger.smallFileBytes"
 DEFAULT_SMALL_FILE = 32 * 2**20
 
 _HEADER_READERS = 16
+_LINE_KEY = ["uri", "line_id"]
+# A longer record is taken for a runaway quote, and reported as an error.
+_MAX_RECORD_LINES = 1_000_000
 
 
 class Header(NamedTuple):
-    """A file's first record, and the number of blank lines above it."""
+    """A file's first record that is not blank."""
 
     text: str
     line_id: int
@@ -39,13 +52,13 @@ def read_headers(spark: SparkSession, paths: Collection[str]) -> dict[str, Heade
 
     def read_header(path: str) -> Header:
         with closing(storage.read_lines(path)) as lines:
-            for line_id, line in enumerate(lines):
+            for line_id, line in enumerate(lines, 1):
                 if line.strip("\ufeff "):
                     parsed, kept = tee(chain([line], lines))
                     reader = csv.reader(parsed)
                     next(reader)
                     return Header("\n".join(islice(kept, reader.line_num)), line_id)
-        return Header("", 0)
+        return Header("", 1)
 
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         return dict(zip(paths, pool.map(read_header, paths), strict=True))
@@ -56,8 +69,8 @@ def read_record_lines(
 ) -> DataFrame:
     """The ``uri``, ``line_id`` and ``line_text`` of each record or blank line below a header.
 
-    ``sizes`` gives each file's length by its path. ``line_id`` counts from 0 at the top of a file.
-    A file that ends inside a quoted field fails the query, since its records cannot be told apart.
+    ``sizes`` gives each file's length by its path. ``line_id`` is the line, from 1, on which a
+    record starts. A file that ends inside quotes is an error: its records cannot be told apart.
     """
     limit = int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE)))
     small = [literal_path(path) for path, size in sizes.items() if size <= limit]
@@ -65,91 +78,123 @@ def read_record_lines(
     parts = [read(spark, paths) for read, paths in ((_by_file, small), (_by_split, large)) if paths]
     if not parts:
         return empty_table(spark, "uri string, line_id bigint, line_text string")
-    lines = union_by_name(parts).where(F.col("line_id") > 0)
-    for line_id in {header.line_id for header in headers.values()} - {0}:
+    lines = union_by_name(parts).where(F.col("line_id") > 1)
+    for line_id in {header.line_id for header in headers.values()} - {1}:
         paths = [path for path, header in headers.items() if header.line_id == line_id]
         lines = lines.where((F.col("line_id") != line_id) | ~F.col("uri").isin(paths))
     return lines
 
 
 def _by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
-    files = spark.read.text(paths, wholetext=True)
-    records = files.select(_decoded(F.col("_metadata.file_path")).alias("uri"), "value").select(
-        "uri", F.posexplode(split_records("value")).alias("line_id", "value")
-    )
-    text = _unless_unclosed(ends_in_quotes("value"), F.col("value"))
-    return records.select("uri", F.col("line_id").cast("long"), text.alias("line_text"))
+    def padded(record: Column) -> Column:
+        further_lines = F.array_repeat(F.lit(None).cast("string"), occurrences(record, "\n"))
+        return F.concat(F.array(record), further_lines)
 
-
-def _by_split(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Every later step reads this one shuffle, so all agree on where the splits were cut.
-    lines = (
-        spark.read.text(paths, lineSep="\n")
+    # A record is followed by a null for each further line, so that positions are line numbers.
+    by_line = F.flatten(F.transform(split_records("value"), padded))
+    text = _unless_unclosed(ends_in_quotes("value"), F.col("value"))
+    return (
+        spark.read.text(paths, wholetext=True)
+        .select(_decoded(F.col("_metadata.file_path")).alias("uri"), "value")
+        .select("uri", F.posexplode(by_line).alias("position", "value"))
+        .where(F.col("value").isNotNull())
         .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            "value",
+            "uri", (F.col("position") + 1).cast("long").alias("line_id"), text.alias("line_text")
         )
-        .withColumn("seq", F.monotonically_increasing_id())
-        .repartition("file", "split")
-    )
-    # A split may start inside or outside quotes. Both cases are followed until that is known.
-    in_split = Window.partitionBy("file", "split").orderBy("seq")
-    has_quote = F.col("value").contains('"')
-    lines = lines.withColumns(
-        {
-            "opens": ends_in_quotes("value"),
-            "stays_open": ~has_quote | ends_in_quotes(F.concat(F.lit('"'), "value")),
-        }
-    ).withColumns(
-        {
-            "open_from_outside": _open_after(in_split, starts_open=False),
-            "open_from_inside": _open_after(in_split, starts_open=True),
-        }
     )
-    ends_record = ~_by_start(F.col("open_from_inside"), F.col("open_from_outside"))
-    starts_record = F.coalesce(F.lag("ends_record").over(in_split), ~F.col("starts_open"))
-    n_ended = F.count_if("ends_record").over(in_split.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = (
-        lines.join(_split_starts(lines), ["file", "split"])
-        .withColumn("ends_record", ends_record)
-        .withColumns(
-            {
-                "line_id": F.col("records_before") + n_ended,
-                "is_whole": starts_record & F.col("ends_record"),
-            }
-        )
+
+
+def _by_split(spark: SparkSession, paths: list[str]) -> DataFrame:
+    lines, text = _numbered_lines(spark, paths), F.col("line_text")
+    may_be_partial = ends_in_quotes(text) | closes_field(text)
+    doubtful, plain = materialize(lines.where(may_be_partial)), lines.where(~may_be_partial)
+
+    # A line in the middle of a long quoted field looks like any other, and must be looked up.
+    members = materialize(_lines_of_long_records(doubtful))
+    inner = materialize(members.join(doubtful, _LINE_KEY, "left_anti"))
+    small = is_small(inner)
+    middles = lookup_join(plain, inner, _LINE_KEY, "inner", small).withColumn(
+        "line_text", _unless_unclosed(~stays_in_quotes(text), text)
     )
-    pieces = F.array_sort(F.collect_list(F.struct("split", "seq", "value")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", text)))["line_text"]
     stitched = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("uri", "line_id")
-        .agg(F.array_join(pieces["value"], "\n").alias("line_text"))
+        doubtful.join(members, _LINE_KEY, "left")
+        .unionByName(middles)
+        .groupBy("uri", F.coalesce("first_line", "line_id").alias("line_id"))
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
     )
-    whole = numbered.where("is_whole").select("uri", "line_id", F.col("value").alias("line_text"))
-    return whole.unionByName(stitched)
+    single = lookup_join(plain, inner, _LINE_KEY, "left_anti", small).drop("split")
+    return single.unionByName(materialize(stitched))
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split: whether it starts inside quotes, and how many records end before it."""
-    in_file = Window.partitionBy("file").orderBy("split")
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``uri``, ``split``, ``line_id`` and ``line_text`` of every physical line."""
+    lines = _repeatable_scan(spark, paths)
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offset = or_zero(F.sum("n_lines").over(earlier)) + 1 - F.col("first_row")
     splits = (
         lines.groupBy("file", "split")
-        .agg(
-            F.max_by("open_from_outside", "seq").alias("opens"),
-            F.max_by("open_from_inside", "seq").alias("stays_open"),
-            F.count_if(~F.col("open_from_outside")).alias("records_from_outside"),
-            F.count_if(~F.col("open_from_inside")).alias("records_from_inside"),
-        )
-        .withColumn("uri", _decoded(F.col("file")))
-        .withColumn("ends_open", _open_after(in_file, starts_open=False))
-        .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
+        .agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
+        .select("file", "split", _decoded(F.col("file")).alias("uri"), offset.alias("offset"))
     )
-    n_records = _by_start(F.col("records_from_inside"), F.col("records_from_outside"))
-    before = or_zero(F.sum(n_records).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+    line_id = (F.col("row") + F.col("offset")).alias("line_id")
+    located = lookup_join(lines, materialize(splits), ["file", "split"], "inner")
+    return located.select("uri", "split", line_id, "line_text")
+
+
+def _repeatable_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A text scan that cuts the same splits, and so numbers rows alike, every time it runs.
+
+    Spark sizes splits by the cores it has at that moment, which changes when executors come and go.
+    The scan is therefore defined in a copy of the session in which that number is fixed.
+    """
+    pinned = spark.newSession()
+    pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for key, value in spark.conf.getAll.items() - pinned.conf.getAll.items():
+        pinned.conf.set(key, value)
+    scan = pinned.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line_text"),
+    )
+    # A union belongs to the session of its first table.
+    return empty_table(spark, scan.schema).union(scan)
+
+
+def _lines_of_long_records(doubtful: DataFrame) -> DataFrame:
+    """Each line of each record that has several, with the record's ``first_line``."""
+    quoted = doubtful.withColumns(
+        {"opens": ends_in_quotes("line_text"), "stays_open": stays_in_quotes("line_text")}
+    )
+    in_split = Window.partitionBy("uri", "split").orderBy("line_id")
+    from_inside, from_outside = _open_after(in_split, True), _open_after(in_split, False)
+    is_open, was_open = F.col("is_open"), F.lag("is_open").over(in_split)
+    edges = (
+        quoted.join(_split_starts(quoted, from_inside, from_outside), ["uri", "split"])
+        .withColumn("is_open", F.when(F.col("starts_open"), from_inside).otherwise(from_outside))
+        .withColumn("is_edge", is_open != F.coalesce(was_open, "starts_open"))
+        .where("is_edge")
+        .select(*_LINE_KEY, is_open, F.when(~is_open, F.col("line_id")).alias("closing"))
+    )
+    spans = running_min(edges, ["uri"], F.desc("line_id"), "closing", "last_line").where(is_open)
+    first, last = F.col("line_id"), F.col("last_line")
+    each_line = F.sequence(first, _unless_unclosed(last - first > _MAX_RECORD_LINES, last))
+    return spans.select("uri", F.explode(each_line).alias("line_id"), first.alias("first_line"))
+
+
+def _split_starts(quoted: DataFrame, from_inside: Column, from_outside: Column) -> DataFrame:
+    """Whether each split starts inside quotes, found by following both cases through all splits."""
+    in_file = Window.partitionBy("uri").orderBy("split")
     unclosed = F.col("ends_open") & F.lead("split").over(in_file).isNull()
-    records_before = _unless_unclosed(unclosed, before).alias("records_before")
-    return splits.select("file", "split", "uri", "starts_open", records_before)
+    starts_open = _unless_unclosed(unclosed, F.lag("ends_open", 1, False).over(in_file))
+    return (
+        quoted.withColumns({"opens": from_outside, "stays_open": from_inside})
+        .groupBy("uri", "split")
+        .agg(*(F.max_by(name, "line_id").alias(name) for name in ("opens", "stays_open")))
+        .withColumn("ends_open", _open_after(in_file, False))
+        .select("uri", "split", starts_open.alias("starts_open"))
+    )
 
 
 def _open_after(order: WindowSpec, starts_open: bool) -> Column:
@@ -166,12 +211,8 @@ def _open_after(order: WindowSpec, starts_open: bool) -> Column:
     return (anchor + n_flips) % 2 == 1
 
 
-def _by_start(from_inside: Column, from_outside: Column) -> Column:
-    return F.when(F.col("starts_open"), from_inside).otherwise(from_outside)
-
-
 def _unless_unclosed(unclosed: Column, value: Column) -> Column:
-    complaint = F.concat(F.lit("a quoted field is never closed in "), "uri")
+    complaint = F.concat(F.lit("a quoted field is not properly closed in "), "uri")
     return F.when(unclosed, F.raise_error(complaint)).otherwise(value)
 
 

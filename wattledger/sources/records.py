@@ -56,5 +56,5 @@ class Records:
         text_if_rejected = F.when(F.col(REASON).isNotNull(), F.col(LINE_TEXT))
         records = Records(materialize(self.table.withColumn(LINE_TEXT, text_if_rejected)))
         if strict and (bad := records.rejected.first()):
-            raise DataQualityError(f"{bad.file_path}, record {bad.line_id}: {bad.reason}")
+            raise DataQualityError(f"{bad.file_path}, line {bad.line_id}: {bad.reason}")
         return Parsed(records.accepted, records.rejected)
