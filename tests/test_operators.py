@@ -122,7 +122,7 @@ def test_shape_columns_and_profile(spark):
 
 def test_any_row_is_false_for_no_rows_and_for_nulls(spark):
     for values, expected in (([], False), ([(None,)], False), ([(None,), (1,)], True)):
-        found = profile.any_row(table(spark, "n int", values), F.col("n") > 0)
+        found = profile.any_row(table(spark, "n int", values), positive=F.col("n") > 0)
         assert rows(found) == [(expected,)]
 
 

@@ -10,6 +10,7 @@ import pytest
 from tests.support import rows, stop_at_commit, table
 from wattledger.errors import InputError
 from wattledger.scratch import shared_folder
+from wattledger.session import settings
 
 SCHEMA = "month date, n int"
 JANUARY, FEBRUARY, ANCIENT = date(2026, 1, 1), date(2026, 2, 1), date(1, 2, 1)
@@ -46,6 +47,13 @@ def test_compacting_keeps_the_rows_and_the_progress_in_fewer_folders(spark, open
         assert len(store.folders("t")) == n_folders
 
 
+def test_a_hot_partition_is_written_by_several_tasks_even_if_its_rows_are_copies(spark, open_store):
+    copies = spark.range(1000, numPartitions=16).selectExpr("DATE '2026-01-01' AS month", "1 AS n")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = open_store().save("t", copies, by="month")
+    assert stored.count() == 1000 and 1 < len(stored.inputFiles()) <= 4
+
+
 def test_a_stop_leaves_every_table_and_the_progress_as_they_were(spark, open_store):
     store = open_store()
     store.save("a", table(spark, "n int", [(1,)]))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.measures import non_negative, or_zero, total
 from wattledger.plans.energy.metering import SITE_DAY, unique_readings
-from wattledger.plans.usage.versions import current_versions, with_calendar
+from wattledger.plans.usage.versions import current_with_calendar
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_IN_SIGMAS = 0.6745
@@ -25,7 +25,7 @@ def meter_anomalies(
     an excess above ``threshold`` on a meter with at least ``min_days`` of history.
     """
     load = (
-        with_calendar(current_versions(usage))
+        current_with_calendar(usage)
         .groupBy(*SITE_DAY)
         .agg(total(non_negative("requests")).alias("site_requests"))
     )

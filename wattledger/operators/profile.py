@@ -1,6 +1,8 @@
 """Describing a table: its shape, its columns and the types hidden in its text."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +28,14 @@ def profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     return shape(df).select(_numbered(names), "n_rows", F.lit(len(names)).alias("n_columns"))
 
 
-def any_row(df: DataFrame, condition: Column) -> DataFrame:
-    """One row: ``found``, which is false, never null, if no row meets the condition.
+def any_row(df: DataFrame, **conditions: Column) -> DataFrame:
+    """One row that says, for each named condition, whether any row meets it. It is never null.
 
-    The condition reaches the scan, and since repeats cannot matter, Spark drops any left join that
-    the condition does not need.
+    The conditions share one scan and reach it as a filter. Since repeats cannot matter, Spark also
+    drops any left join that they do not need.
     """
-    return df.where(condition).agg(F.max(F.lit(True)).isNotNull().alias("found"))
+    verdicts = (F.bool_or(met).eqNullSafe(True).alias(name) for name, met in conditions.items())
+    return df.where(reduce(or_, conditions.values())).agg(*verdicts)
 
 
 def column_profile(df: DataFrame) -> DataFrame:

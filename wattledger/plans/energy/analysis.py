@@ -18,7 +18,7 @@ from wattledger.plans.benchmark.snapshot import (
     usable,
 )
 from wattledger.plans.energy.pricing import energy_totals
-from wattledger.plans.usage.versions import current_versions, dated
+from wattledger.plans.usage.versions import current_versions, current_with_calendar
 from wattledger.scratch import materialize
 
 
@@ -95,7 +95,7 @@ def change_factors(usage: DataFrame, scores: DataFrame, rules: AliasRules) -> Da
     a rate in both months count, so that a model entering the benchmark does not look like growth.
     """
     monthly = (
-        rules.resolve(dated(current_versions(usage)).select("month", "model", "requests"))
+        rules.resolve(current_with_calendar(usage).select("month", "model", "requests"))
         .groupBy("month", "aie_name")
         .agg(total(non_negative("requests")).alias("n"))
     )

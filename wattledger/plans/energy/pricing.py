@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from wattledger.functions.measures import non_negative, total, watt_hours
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import load_snapshot, name_rates
-from wattledger.plans.usage.versions import current_versions, with_calendar
+from wattledger.plans.usage.versions import current_with_calendar, with_calendar
 from wattledger.sources.warehouse import Warehouse
 
 
 def price(usage: DataFrame, rules: AliasRules, rates: DataFrame) -> DataFrame:
-    """Resolve and date usage rows, batch or streaming, and add their ``rate`` and ``wh``.
+    """Resolve usage rows, batch or streaming, and add their ``rate`` and ``wh``.
 
     ``rates`` has one row per name (see ``name_rates``), so no usage row is multiplied. ``wh`` is
     null without a rate, or if the requests are null or negative.
     """
-    rated = rules.join(rules.resolve(with_calendar(usage)), rates, "aie_name")
+    rated = rules.join(rules.resolve(usage), rates, "aie_name")
     return rated.withColumn("wh", watt_hours(non_negative("requests"), "rate"))
 
 
 def load_priced(warehouse: Warehouse, snapshot: date, repeats: bool = False) -> DataFrame:
-    """The logged usage, priced with one snapshot: current versions only, unless ``repeats``."""
+    """The log, dated and priced with one snapshot: current versions only, unless ``repeats``."""
     rules, usage = AliasRules.load(warehouse), warehouse.table("usage_log")
     rates = name_rates(load_snapshot(warehouse, snapshot), rules)
-    return price(usage if repeats else current_versions(usage), rules, rates)
+    return price(with_calendar(usage) if repeats else current_with_calendar(usage), rules, rates)
 
 
 def energy_totals() -> tuple[Column, Column, Column]:

@@ -56,7 +56,7 @@ def team_statements(priced: DataFrame) -> DataFrame:
     is_other = task.isNull() | ~task.isin(*STATEMENT_TASKS.values())
     unscored = F.when(F.col("rate").isNull(), non_negative("requests"))
     return (
-        priced.where(F.col("day").isNotNull())
+        priced.where(F.col("month").isNotNull())
         .groupBy("month", "team")
         .agg(
             *(

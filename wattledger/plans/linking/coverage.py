@@ -8,7 +8,7 @@ from wattledger.functions.measures import non_negative, total
 from wattledger.operators.joins import join_with_nulls
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import name_rates
-from wattledger.plans.usage.versions import current_versions, with_calendar
+from wattledger.plans.usage.versions import current_with_calendar
 
 
 def fanout(usage: DataFrame, snapshot: DataFrame, rules: AliasRules) -> DataFrame:
@@ -42,7 +42,7 @@ def fanout(usage: DataFrame, snapshot: DataFrame, rules: AliasRules) -> DataFram
 def monthly_coverage(usage: DataFrame, snapshot: DataFrame, rules: AliasRules) -> DataFrame:
     """Split each month's requests by the first step of the link that fails, or ``scored``."""
     by_alias = (
-        with_calendar(current_versions(usage))
+        current_with_calendar(usage)
         .groupBy("month", "model")
         .agg(F.count("*").alias("n_rows"), total(non_negative("requests")).alias("requests"))
     )

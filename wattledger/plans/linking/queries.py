@@ -69,7 +69,7 @@ def enrichment_freshness(
     usage, scores, rules = _inputs(spark, data_dir, snapshot)
     names = scores.select("model_name").distinct()
     linked = enrichment.enrich_usage(usage, names, rules, match_nulls=False)
-    return check_freshness(linked.dropna(subset="model_name"), "usage_date", [as_of])
+    return check_freshness(linked.dropna(subset="model_name"), "usage_date", as_of)
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:

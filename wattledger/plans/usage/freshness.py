@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wattledger.functions.dates import in_month, text_in_month
+from wattledger.functions.columns import column
+from wattledger.functions.dates import in_month, month_of, text_in_month
 from wattledger.operators.profile import any_row
-from wattledger.operators.reshape import union_by_name
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.usage.versions import dated, with_calendar
 from wattledger.scratch import materialize
@@ -24,28 +24,40 @@ STALE_MESSAGE = (
 )
 
 
-def freshness(df: DataFrame, date_col: str, as_of: date | None = None) -> DataFrame:
-    """One row that says whether any row is dated in the month of ``as_of`` (by default, today).
+def freshness(
+    df: DataFrame, date_col: str, as_of: date | Sequence[date] | None = None
+) -> DataFrame:
+    """Whether any row is dated in the month of ``as_of``: one verdict per day, by default today.
 
     The column may hold dates, timestamps or text.
     """
-    as_of = as_of or date.today()
-    is_text = isinstance(df.select(date_col).schema[0].dataType, StringType)
+    days = as_of if isinstance(as_of, Sequence) else [as_of or date.today()]
+    is_text = isinstance(df.select(column(date_col)).schema[0].dataType, StringType)
     is_current = text_in_month if is_text else in_month
-    return any_row(df, is_current(F.col(date_col), as_of)).select(
-        F.lit(as_of).alias("as_of"),
-        F.lit(as_of.replace(day=1)).alias("as_of_month"),
-        F.col("found").alias("has_current_month_data"),
-        (~F.col("found")).alias("is_stale"),
-        F.when(~F.col("found"), STALE_MESSAGE).alias("message"),
+    conditions = {f"month_{i}": is_current(date_col, day) for i, day in enumerate(days)}
+    verdicts = (
+        F.struct(F.lit(day).alias("as_of"), F.col(name).alias("found"))
+        for day, name in zip(days, conditions, strict=True)
+    )
+    found = F.col("found")
+    return (
+        any_row(df, **conditions)
+        .select(F.inline(F.array(*verdicts)))
+        .select(
+            "as_of",
+            month_of("as_of").alias("as_of_month"),
+            found.alias("has_current_month_data"),
+            (~found).alias("is_stale"),
+            F.when(~found, STALE_MESSAGE).alias("message"),
+        )
     )
 
 
 def check_freshness(
-    df: DataFrame, date_col: str, days: Sequence[date | None] = (None,)
+    df: DataFrame, date_col: str, as_of: date | Sequence[date] | None = None
 ) -> DataFrame:
-    """Work out :func:`freshness` now for each day, and log a warning for each stale verdict."""
-    report = materialize(union_by_name(freshness(df, date_col, as_of) for as_of in days))
+    """Work out :func:`freshness` now, and log a warning for each stale verdict."""
+    report = materialize(freshness(df, date_col, as_of))
     for verdict in report.where("is_stale").collect():
         logger.warning("As of %s: %s", verdict.as_of, verdict.message)
     return report

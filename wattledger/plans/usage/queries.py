@@ -21,8 +21,7 @@ def freshness_report(
     spark: SparkSession, data_dir: str, as_of: Sequence[date] | date | None = FRESHNESS_CHECKS
 ) -> DataFrame:
     """Warn when no usage row is dated in the current calendar month."""
-    days = as_of if isinstance(as_of, Sequence) else [as_of]
-    return freshness.check_freshness(_usage(spark, data_dir), "usage_date", days)
+    return freshness.check_freshness(_usage(spark, data_dir), "usage_date", as_of)
 
 
 def deployment_freshness(

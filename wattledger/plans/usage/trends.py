@@ -7,7 +7,7 @@ from wattledger.functions.measures import non_negative, or_zero, total
 from wattledger.operators.ranking import first_per_group
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import name_rates
-from wattledger.plans.usage.versions import current_versions, dated
+from wattledger.plans.usage.versions import current_with_calendar, dated
 
 
 def daily_trend(
@@ -19,8 +19,8 @@ def daily_trend(
     ``lookback_days`` before it, provided that there are at least ``min_active_days`` of them.
     """
     daily = (
-        dated(current_versions(usage))
-        .where(F.col("model").isNotNull())
+        current_with_calendar(usage)
+        .dropna(subset=["model", "day"])
         .groupBy("model", "day")
         .agg(total(non_negative("requests")).alias("requests"))
     )

@@ -30,6 +30,11 @@ def current_versions(usage: DataFrame) -> DataFrame:
     return first_per_group(usage, ["usage_id"], [F.desc("exported_at")])
 
 
+def current_with_calendar(usage: DataFrame) -> DataFrame:
+    """Current versions with ``day`` and ``month``, parsed first to keep the shuffle narrow."""
+    return current_versions(with_calendar(usage))
+
+
 def version_summary(usage: DataFrame) -> DataFrame:
     """The current versions, with how often each record came and what it first claimed."""
     # Counting runs on three narrow columns, so that whole rows are shuffled only once.
@@ -51,7 +56,8 @@ def lateness(usage: DataFrame) -> DataFrame:
     lag = F.col("lag")
     # Lags are whole days, so exact percentiles come from a short histogram and not from a sort.
     histogram = (
-        dated(first_per_group(usage, ["usage_id"], ["exported_at"]))
+        first_per_group(with_calendar(usage), ["usage_id"], ["exported_at"])
+        .where(F.col("day").isNotNull())
         .groupBy("month", "site", F.datediff(F.col("exported_at").cast("date"), "day").alias("lag"))
         .count()
     )

@@ -98,9 +98,8 @@ def _by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
         .select(_decoded(F.col("_metadata.file_path")).alias("uri"), "value")
         .select("uri", F.posexplode(by_line).alias("position", "value"))
         .where(F.col("value").isNotNull())
-        .select(
-            "uri", (F.col("position") + 1).cast("long").alias("line_id"), text.alias("line_text")
-        )
+        .withColumns({"line_id": F.col("position").cast("long") + 1, "line_text": text})
+        .select(*_LINE_KEY, "line_text")
     )
 
 
@@ -137,9 +136,14 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
         .select("file", "split", _decoded(F.col("file")).alias("uri"), offset.alias("offset"))
     )
-    line_id = (F.col("row") + F.col("offset")).alias("line_id")
-    located = lookup_join(lines, materialize(splits), ["file", "split"], "inner")
-    return located.select("uri", "split", line_id, "line_text")
+    # Should a scan ever meet a split that was not counted, it fails instead of losing its lines.
+    unknown = F.raise_error("the files were split differently from one pass to the next")
+    return lookup_join(lines, materialize(splits), ["file", "split"]).select(
+        F.coalesce("uri", unknown).alias("uri"),
+        "split",
+        (F.col("row") + F.coalesce("offset", unknown)).alias("line_id"),
+        "line_text",
+    )
 
 
 def _repeatable_scan(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -8,7 +8,12 @@ from wattledger.functions.measures import non_negative, or_zero
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import name_rates
 from wattledger.plans.energy.pricing import energy_totals, price
-from wattledger.plans.usage.versions import VERSION_KEY, current_versions, with_calendar
+from wattledger.plans.usage.versions import (
+    VERSION_KEY,
+    current_versions,
+    current_with_calendar,
+    with_calendar,
+)
 from wattledger.scratch import materialize
 from wattledger.sinks.merges import append_unseen, id_block
 from wattledger.sinks.store import Commit, ResultStore, partition_values
@@ -31,7 +36,7 @@ def start_enrichment(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each version of each record to ``PRICED_USAGE``, priced. Resent copies are dropped."""
-    priced = price(usage, rules, materialize(name_rates(snapshot, rules))).select(
+    priced = _priced(usage, rules, snapshot).select(
         *VERSION_KEY, "day", "model", "task", "aie_name", "requests", "rate", "wh"
     )
 
@@ -56,7 +61,7 @@ def start_rolling_energy(
     copy every row.
     """
     daily = (
-        price(usage, rules, materialize(name_rates(snapshot, rules)))
+        _priced(usage, rules, snapshot)
         .groupBy("day", "site")
         .agg(*energy_totals())
     )
@@ -77,6 +82,11 @@ def start_corrected_totals(
     return start_stream(usage, store, _correct_totals, every)
 
 
+def _priced(usage: DataFrame, rules: AliasRules, snapshot: DataFrame) -> DataFrame:
+    """The stream, priced at rates that are worked out once and not again for every batch."""
+    return price(with_calendar(usage), rules, materialize(name_rates(snapshot, rules)))
+
+
 def _correct_totals(commit: Commit, batch: DataFrame) -> None:
     accepted = _accept_newer_versions(commit, batch)
     taken_back = accepted.where(F.col("replaced").isNotNull()).select(
@@ -102,7 +112,7 @@ def _accept_newer_versions(commit: Commit, batch: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("n_records"),
         *(or_zero(non_negative(name)).alias(name) for name in ("requests", "tokens")),
     )
-    incoming = with_calendar(current_versions(batch)).select(
+    incoming = current_with_calendar(batch).select(
         *VERSION_KEY, figures.alias("figures"), id_block("usage_id").alias("id_block")
     )
     blocks = partition_values(batch, id_block("usage_id"))
