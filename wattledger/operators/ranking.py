@@ -50,12 +50,11 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     value. ``n_total`` is the group's size and ``lowest`` its least value.
     """
     slices = _Slices(df.groupBy(*keys, value).agg(F.count("*").alias("_n")), keys, value)
-    group = Window.partitionBy(*keys)
     carried = slices.summarise(F.sum("_n").alias("_n"), F.min(value).alias("lowest")).select(
         *slices.keys,
         or_zero(F.sum("_n").over(slices.earlier)).alias("_carried"),
-        F.sum("_n").over(group).alias("n_total"),
-        F.min("lowest").over(group).alias("lowest"),
+        F.sum("_n").over(slices.whole_group).alias("n_total"),
+        F.min("lowest").over(slices.whole_group).alias("lowest"),
     )
     return (
         slices.attach(carried)
@@ -88,6 +87,9 @@ class _Slices:
         self.so_far = Window.partitionBy(*self.keys).orderBy(order)
         in_group = Window.partitionBy(*keys).orderBy("_slice")
         self.earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+        self.whole_group = in_group.rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
 
     def summarise(self, *aggregates: Column) -> DataFrame:
         return self._rows.groupBy(*self.keys).agg(*aggregates)
