@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward import awkward_tables, write_table
 from tests.support import assert_matches_sql, rows, stop_at_commit, write_files
+from wattledger.errors import InputError
 from wattledger.ingest import QUARANTINE
 from wattledger.ingest.scores import SCORE_HISTORY
 from wattledger.registry import queries_of
@@ -55,6 +56,13 @@ def test_a_summary_gets_few_state_partitions_and_the_session_keeps_its_own(
     assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 4
 
 
+def test_a_stream_does_not_resume_without_its_checkpoint(spark, warehouse, open_store):
+    with open_store().commit() as commit:
+        commit.progress["batch_id"] = 7
+    with pytest.raises(InputError, match="_checkpoint is gone"):
+        queries.stream_meter_uptime(spark, warehouse("awkward"), open_store().path)
+
+
 def test_a_late_reading_joins_two_stretches_of_a_running_stream(spark, open_store, tmp_path):
     start, gap, data = datetime(2025, 3, 8), timedelta(hours=36), tmp_path / "data [1]"
 

@@ -23,7 +23,7 @@ ENERGY_SCHEMA = (
 def profile_file(store: ResultStore, path: str) -> DataFrame:
     """Any CSV file's column names and shape. Over-long records are quarantined, not counted."""
     source = open_file(store.spark, path)
-    records = source.bare_records().parse()
+    records = source.bare_records()
     if n_rejected := store.save(QUARANTINE, records.rejected).count():
         logger.warning("%s has %d over-long records; see %s", path, n_rejected, store.path)
     return profile(records.accepted, source.column_names)
@@ -31,10 +31,10 @@ def profile_file(store: ResultStore, path: str) -> DataFrame:
 
 def load_energy_file(store: ResultStore, path: str) -> DataFrame:
     """Replace the stored energy table with the file's records, typed as declared, and return it."""
-    records = open_file(store.spark, path).records(ENERGY_SCHEMA).parse()
+    source = open_file(store.spark, path)
     with store.commit() as commit:
-        commit.replace(QUARANTINE, records.rejected)
-        return commit.replace(ENERGY, records.accepted)
+        commit.replace(QUARANTINE, source.bare_records().rejected)
+        return commit.replace(ENERGY, source.records(ENERGY_SCHEMA).accepted)
 
 
 def stack_energy_sources(readings: DataFrame, energy_file: CsvFiles) -> DataFrame:

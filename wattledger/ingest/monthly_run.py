@@ -65,7 +65,7 @@ def run_month(
     usage_file, score_files = _open_inputs(spark, usage_path, scores_root, month)
     rules = rules or AliasRules.starter(spark)
 
-    energy = energy_file.bare_records().parse()
+    energy = energy_file.bare_records()
     usage_records = usage_file.records(favoured=USAGE_COLUMNS)
     usage, bad_usage = usage_records.with_columns({"Date": valid_timestamp("Date")}).parse()
     scores, bad_scores = catalogue_records(score_files, schema=None).parse()

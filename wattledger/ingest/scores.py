@@ -44,8 +44,10 @@ def catalogue_records(source: CsvFiles, schema: str | None = SCORE_SCHEMA) -> Re
 
 def load_catalogue(store: ResultStore, root: str, month: date, strict: bool = False) -> DataFrame:
     """Store and return one month's catalogue. ``strict`` stops where records would be rejected."""
-    files = open_folder(store.spark, snapshot_folder(root, month))
-    accepted, rejected = catalogue_records(files).parse(strict)
+    records = catalogue_records(open_folder(store.spark, snapshot_folder(root, month)))
+    if strict:
+        records.require_clean()
+    accepted, rejected = records.parse()
     with store.commit() as commit:
         commit.replace(QUARANTINE, rejected)
         return commit.replace(SCORE_CATALOGUE, _leading(accepted, *_IDENTITY))

@@ -13,7 +13,7 @@ from wattledger.plans.usage.versions import current_versions, with_parsed_date
 from wattledger.sinks.merges import id_block, merge_versions
 from wattledger.sinks.store import ResultStore, partition_values
 from wattledger.sources.csv import CsvFiles, list_csv_files
-from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT, Parsed
+from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT
 
 USAGE_EXPORTS = "usage_exports"
 USAGE_HISTORY = "usage_history"
@@ -52,21 +52,19 @@ def load_new_exports(
         # The first run creates the tables even if it finds nothing to load.
         groups = [()]
     for files in groups:
-        rows, rejected = _parse_exports(CsvFiles.open(store.spark, files, relative_to=root))
+        exports = CsvFiles.open(store.spark, files, relative_to=root)
         loaded.update(f"{folder}/{entry.name}" for entry in files)
         with store.commit() as commit:
-            commit.append(USAGE_EXPORTS, rows, by="month")
-            commit.append(QUARANTINE, rejected)
+            commit.append(USAGE_EXPORTS, _export_rows(exports), by="month")
+            commit.append(QUARANTINE, exports.bare_records().rejected)
             commit.progress["loaded_files"] = sorted(loaded)
     return store.read(USAGE_EXPORTS)
 
 
-def _parse_exports(exports: CsvFiles) -> Parsed:
+def _export_rows(exports: CsvFiles) -> DataFrame:
     records = exports.records(EXPORT_SCHEMA).with_columns({"file_path": F.col(FILE_PATH)})
-    accepted, rejected = records.parse()
-    rows = with_parsed_date(accepted.withColumnsRenamed(LOG_NAMES))
-    month = month_of("date").alias("month")
-    return Parsed(rows.select("file_path", "usage_id", "date", month, *_DETAILS), rejected)
+    rows = with_parsed_date(records.accepted.withColumnsRenamed(LOG_NAMES))
+    return rows.select("file_path", "usage_id", "date", month_of("date").alias("month"), *_DETAILS)
 
 
 def start_history(store: ResultStore, usage_log: DataFrame) -> None:

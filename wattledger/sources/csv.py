@@ -25,7 +25,7 @@ from wattledger.functions.csv_text import (
     split_fields,
 )
 from wattledger.functions.text import file_stem
-from wattledger.operators.joins import lookup_join
+from wattledger.operators.joins import is_small, lookup_join
 from wattledger.operators.profile import infer_types
 from wattledger.operators.reshape import empty_table, union_by_name
 from wattledger.scratch import scratch_folder
@@ -111,7 +111,8 @@ class CsvFiles:
 
     def with_file(self, lines: DataFrame, *columns: Column | str) -> DataFrame:
         """Give rows derived from ``lines`` their ``file_path`` and some columns of ``headers``."""
-        return lookup_join(lines, self.headers.select("uri", "file_path", *columns), "uri", "inner")
+        details = self.headers.select("uri", "file_path", *columns)
+        return lookup_join(lines, details, "uri", "inner", small=self._has_few_files)
 
     def records(
         self, schema: StructType | str | None = None, favoured: Sequence[str] = ()
@@ -139,7 +140,7 @@ class CsvFiles:
         )
 
     def bare_records(self) -> Records:
-        """The records without any of their fields, for counting and for finding over-long ones."""
+        """The records without their fields: a cheap pass to count them or find over-long ones."""
         located = self.with_file(self._non_blank(), "uploaded_at", "width")
         return _as_records(located, count_fields("line_text"), {})
 
@@ -152,6 +153,10 @@ class CsvFiles:
             .withColumn("value", null_if_missing("value"))
         )
 
+    @cached_property
+    def _has_few_files(self) -> bool:
+        return is_small(self.headers)
+
     def _non_blank(self) -> DataFrame:
         return self.lines.where(~is_blank("line_text"))
 
@@ -190,7 +195,9 @@ def open_folder(spark: SparkSession, folder: str) -> CsvFiles:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """One file as a table, with inferred types unless declared. An over-long record is an error."""
-    table = open_file(spark, path).records(schema).parse(strict=True).accepted
+    source = open_file(spark, path)
+    source.bare_records().require_clean()
+    table = source.records(schema).accepted
     return table if schema else infer_types(table)
 
 
@@ -198,8 +205,9 @@ def read_csv_folder(
     spark: SparkSession, folder: str, schema: StructType | str | None = None, tag: str = "type"
 ) -> DataFrame:
     """A folder's CSV files stacked by column name, with each row's file stem in column ``tag``."""
-    records = open_folder(spark, folder).records(schema).with_columns({tag: file_stem(FILE_PATH)})
-    table = records.parse(strict=True).accepted
+    source = open_folder(spark, folder)
+    source.bare_records().require_clean()
+    table = source.records(schema).with_columns({tag: file_stem(FILE_PATH)}).accepted
     return table if schema else infer_types(table, keep_text=[tag])
 
 

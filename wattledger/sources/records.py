@@ -51,10 +51,13 @@ class Records:
         """Set aside the records that meet a condition. A record keeps its first reason."""
         return self.with_columns({REASON: F.coalesce(REASON, F.when(condition, reason))})
 
-    def parse(self, strict: bool = False) -> Parsed:
-        """Read the files now, once for both outcomes. If ``strict``, any rejection is an error."""
+    def require_clean(self) -> None:
+        """Stop with an error if any record is rejected."""
+        if bad := self.rejected.first():
+            raise DataQualityError(f"{bad.file_path}, line {bad.line_id}: {bad.reason}")
+
+    def parse(self) -> Parsed:
+        """Read the files now and keep the outcome, for a job that needs it several times."""
         text_if_rejected = F.when(F.col(REASON).isNotNull(), F.col(LINE_TEXT))
         records = Records(materialize(self.table.withColumn(LINE_TEXT, text_if_rejected)))
-        if strict and (bad := records.rejected.first()):
-            raise DataQualityError(f"{bad.file_path}, line {bad.line_id}: {bad.reason}")
         return Parsed(records.accepted, records.rejected)

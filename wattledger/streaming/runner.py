@@ -6,8 +6,10 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattledger.errors import InputError
 from wattledger.session import settings
 from wattledger.sinks.store import Commit, ResultStore
+from wattledger.sources.storage import Storage
 
 ApplyBatch = Callable[[Commit, DataFrame], object]
 
@@ -49,6 +51,11 @@ def start_summary(
 def _writer(
     stream: DataFrame, store: ResultStore, apply_batch: ApplyBatch, every: str | None
 ) -> DataStreamWriter:
+    checkpoint = f"{store.path}/_checkpoint"
+    if "batch_id" in store.progress and Storage(store.spark).status(checkpoint) is None:
+        # Spark would number batches from 0 again, and new rows would pass for replays.
+        raise InputError(f"{checkpoint} is gone; start the stream on a new output folder")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.progress.get("batch_id", -1):
             # Spark saves a batch's aggregation state only when the batch is evaluated.
@@ -60,4 +67,4 @@ def _writer(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.trigger(**trigger).foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{store.path}/_checkpoint")
+    return writer.option("checkpointLocation", checkpoint)

@@ -60,11 +60,7 @@ def start_rolling_energy(
     per site and day. Days are spread over their windows afterwards, where a sliding window would
     copy every row.
     """
-    daily = (
-        _priced(usage, rules, snapshot)
-        .groupBy("day", "site")
-        .agg(*energy_totals())
-    )
+    daily = _priced(usage, rules, snapshot).groupBy("day", "site").agg(*energy_totals())
     window_start = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day"))
 
     def revise(commit: Commit, state: DataFrame) -> None:
