@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from wattledger.functions.columns import column
+from wattledger.functions.columns import ColumnOrName, column
 from wattledger.functions.measures import or_zero, total
+from wattledger.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.wattledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -31,18 +32,30 @@ def is_small(df: DataFrame) -> bool:
     return df.agg(fits_broadcast(df)).first()[0]
 
 
+def materialize_measured(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a table, and learn in the same pass whether it may be broadcast."""
+    size = Observation()
+    result = materialize(df.observe(size, fits_broadcast(df).alias("is_small")))
+    return result, size.get["is_small"]
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "left",
     small: bool | None = None,
+    salt: ColumnOrName | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many facts to a smaller lookup table.
 
     The lookup is broadcast if it is small. It is measured to find out, unless the caller has
     already proven a bound and passes ``small``. A large lookup is shuffled instead, with the facts
     of every key spread over several salts; adaptive execution splits whatever is still too big.
+
+    ``salt`` names a narrow column that varies among the facts of one key, such as their id. Without
+    it, facts are spread by the partition they lie in, which separates even equal rows and reads no
+    column, but keeps later filters from reaching the scan.
     """
     if small is None:
         small = is_small(lookup)
@@ -51,8 +64,9 @@ def lookup_join(
     if small:
         return facts.join(F.broadcast(lookup), on, how)
 
-    # The salt is a function of the row, so a task that is run again sends it to the same place.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*map(column, facts.columns)), F.lit(SALTS)))
+    # Neither salt is random, so a task that is run again sends its rows to the same places.
+    spread = F.spark_partition_id() if salt is None else F.hash(column(salt))
+    salted = facts.withColumn("_salt", F.pmod(spread, F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     on = on & (salted["_salt"] == copies["_salt"]) if isinstance(on, Column) else [*on, "_salt"]
     return salted.join(copies, on, how).drop("_salt")

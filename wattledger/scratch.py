@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.errors import InputError
+from wattledger.sources.storage import literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,3 +37,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once, now, and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once, now, as Parquet: smaller than a checkpoint, and scans can be pruned."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(folder))
