@@ -15,6 +15,7 @@ from wattledger.operators import profile, ranking
 from wattledger.operators.joins import BROADCAST_LIMIT_SETTING, enrich, lookup_join
 from wattledger.operators.reshape import split_columns, union_by_name
 from wattledger.operators.updates import apply_rules, set_where
+from wattledger.scratch import materialize
 from wattledger.session import settings
 
 KEYS = st.lists(st.sampled_from(["a", "A", "", None]), max_size=12)
@@ -54,11 +55,21 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark):
     with settings(spark, NO_BROADCAST | {BROADCAST_LIMIT_SETTING: 20_000}):
         assert "BroadcastHashJoin" in final_plan(lookup_join(facts, lookup, "key"))
     with settings(spark, NO_BROADCAST | MANY_SLICES | {BROADCAST_LIMIT_SETTING: 5_000}):
-        joined = lookup_join(facts, lookup, "key").withColumn("task", F.spark_partition_id())
+        joined = lookup_join(facts, lookup, "key", salt="id")
+        joined = joined.withColumn("task", F.spark_partition_id())
         assert "Broadcast" not in final_plan(joined)
         assert max(Counter(rows(joined, "task")).values()) < 4000 / 3
 
 
+@pytest.mark.parametrize("salt", [None, "id"])
+def test_a_hot_alias_is_spread_even_if_its_rows_are_equal(spark, salt):
+    hot = F.lit("hot").alias("model")
+    facts = spark.range(4000, numPartitions=16).select(hot, *([salt] if salt else []))
+    with settings(spark, NO_BROADCAST | MANY_SLICES | {BROADCAST_LIMIT_SETTING: 0}):
+        joined = lookup_join(materialize(facts), spark.range(1).select(hot), "model", salt=salt)
+        assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) < 4000 / 2
+
+
 def test_set_where_keeps_other_rows_and_starts_new_columns_as_null(spark):
     df = table(spark, "model string, Task string", [("a", "old"), ("A", "old"), (None, "old")])
     updated = set_where(df, F.col("model") == "a", {"task": "new", "url": F.upper("model")})

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tests.support import final_plan
+from wattledger.operators.joins import BROADCAST_LIMIT_SETTING
 from wattledger.plans.usage.freshness import freshness
 from wattledger.registry import QUERIES
 from wattledger.session import settings
@@ -36,8 +37,10 @@ def test_enrichment_scans_the_usage_once_and_never_shuffles_it(run, name):
     assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop|Cartesian|Python", plan)
 
 
-def test_an_energy_report_reads_only_its_columns_and_one_snapshot(run):
-    plan = final_plan(run("daily_model_energy"))
+@pytest.mark.parametrize("limit", [2**25, 0], ids=["broadcast", "salted"])
+def test_an_energy_report_reads_only_its_columns_and_one_snapshot(spark, run, limit):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        plan = final_plan(run("daily_model_energy"))
     (scan,) = usage_scans(plan)
     assert not re.search("note|team|tokens|user_id", scan.partition("ReadSchema")[2])
     assert "EqualTo(snapshot_month,2026-02-01)" in plan

@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import write_warehouse
 from tests.brute_force import ascii_lower, edit_distance
 from tests.support import in_order, rows, sql_rows, table
 from wattledger.plans.aliases.rules import AliasRules
@@ -40,6 +41,19 @@ def test_freshness_is_judged_today_by_default_and_stale_data_only_warns(spark, c
     assert "no records were found for the current month" in caplog.text
 
 
+def test_a_month_whose_only_usage_has_no_score_is_stale(spark, tmp_path):
+    used = {"scored": "2025-12-05", "unscored": "2026-01-05"}
+    tables = {
+        "usage_log": [(1, day, m, *[None] * 7, datetime(2026, 1, 6)) for m, day in used.items()],
+        "alias_rules": [(alias, None, f"hub/acme/{alias}") for alias in used],
+        "model_scores": [(1, date(2026, 2, 1), "chat", "acme/scored", 1.0, None, None)],
+    }
+    data = write_warehouse(tmp_path, tables)
+    for as_of, is_stale in ((date(2025, 12, 15), False), (date(2026, 1, 15), True)):
+        verdict = QUERIES["enrichment_freshness"](spark, data, as_of=as_of)
+        assert rows(verdict, "is_stale") == [(is_stale,)]
+
+
 def test_linked_usage_is_fresh_only_in_a_month_that_has_some(spark, warehouse):
     for as_of, is_stale in ((date(2026, 1, 15), False), (date(2026, 2, 15), True)):
         verdict = QUERIES["enrichment_freshness"](spark, warehouse("sf0.001"), as_of=as_of)

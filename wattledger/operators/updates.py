@@ -26,10 +26,11 @@ def set_where(df: DataFrame, condition: Column, values: Mapping[str, object]) ->
 class RuleTable:
     """Rules that set columns by key: one lookup in place of one conditional update per rule.
 
-    Creating it runs one small job, which rejects repeated keys and measures the table.
+    Creating it runs one small job, which rejects repeated keys and measures the table. If that
+    is too large to broadcast, rows that have the column ``salt`` are spread by it.
     """
 
-    def __init__(self, table: DataFrame, key: str) -> None:
+    def __init__(self, table: DataFrame, key: str, salt: str | None = None) -> None:
         repeats = F.count(column(key)) - F.count_distinct(column(key))
         n_repeats, self._is_small = table.agg(repeats, fits_broadcast(table)).first()
         if n_repeats:
@@ -37,24 +38,30 @@ class RuleTable:
             raise DataQualityError(f"more than one rule has {key} {example!r}")
         self.table = table
         self.key = key
+        self._salt = salt
 
     def join(
         self, df: DataFrame, per_rule: DataFrame, on: str | Column, how: str = "left"
     ) -> DataFrame:
         """Join a table with at most one short row per rule, so that the rules' size bounds it."""
-        return lookup_join(df, per_rule, on, how, small=self._is_small)
+        salt = self._salt if self._salt in df.columns else None
+        return lookup_join(df, per_rule, on, how, self._is_small, salt)
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Give each row its rule's values. No row is added, and a null value sets nothing."""
-        staged = {name: f"_rule_{name}" for name in self.table.columns if name != self.key}
-        result = {name: column(name) for name in df.columns}
+    def apply(self, df: DataFrame, **derived: Column) -> DataFrame:
+        """Give each row its rule's values. No row is added, and a null value sets nothing.
+
+        ``derived`` columns are computed from the rule alone, and are null without one.
+        """
+        rules = self.table.withColumns(derived)
+        staged = {name: f"_rule_{name}" for name in rules.columns if name != self.key}
+        result = {name: column(name) for name in df.columns if name.lower() not in derived}
         for name, value in staged.items():
-            if present := spelling_in(df, name):
+            if (present := spelling_in(df, name)) in result:
                 result[present] = F.coalesce(column(value), column(present))
             else:
                 result[name] = column(value)
         key = spelling_in(df, self.key) or self.key
-        joined = self.join(df, self.table.withColumnsRenamed(staged | {self.key: key}), key)
+        joined = self.join(df, rules.withColumnsRenamed(staged | {self.key: key}), key)
         return joined.select(*(value.alias(name) for name, value in result.items()))
 
 

@@ -49,7 +49,7 @@ class AliasRules(RuleTable):
     """
 
     def __init__(self, table: DataFrame) -> None:
-        super().__init__(table.select(*RULE_COLUMNS), "model")
+        super().__init__(table.select(*RULE_COLUMNS), "model", salt="usage_id")
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "AliasRules":
@@ -66,8 +66,13 @@ class AliasRules(RuleTable):
         """The rules with their ``aie_name``."""
         return self.table.withColumn("aie_name", last_segment("hf_url"))
 
-    def resolve(self, usage: DataFrame) -> DataFrame:
-        """Add ``task``, ``hf_url`` and ``aie_name``. Values that no rule sets stay."""
+    def resolve(self, usage: DataFrame, own_urls: bool = False) -> DataFrame:
+        """Add ``task``, ``hf_url`` and ``aie_name``. A task or URL that no rule sets stays.
+
+        The name comes from the rule only, unless ``own_urls`` lets a row's own URL give it too.
+        """
+        if not own_urls:
+            return self.apply(usage, aie_name=last_segment("hf_url"))
         ruled = self.apply(usage)
         return ruled.withColumn("aie_name", last_segment(spelling_in(ruled, "hf_url")))
 

@@ -17,15 +17,20 @@ from wattledger.scratch import materialize
 
 
 def enrich_usage(
-    usage: DataFrame, scores: DataFrame, rules: AliasRules, match_nulls: bool = True
+    usage: DataFrame,
+    scores: DataFrame,
+    rules: AliasRules,
+    match_nulls: bool = True,
+    own_urls: bool = False,
 ) -> DataFrame:
     """Resolve each usage row's alias and pair it with every score row of that ``model_name``.
 
     Task and company are ignored, so a model listed twice doubles its usage rows. With
-    ``match_nulls``, aliases without a URL also pair with every score row that has no name.
+    ``match_nulls``, aliases without a URL also pair with every score row that has no name. With
+    ``own_urls``, a row may bring its own ``hf_url``, so any score can match and none is left out.
     """
-    reachable = rules.deployed(scores, nameless=match_nulls)
-    return enrich(rules.resolve(usage), reachable, "aie_name", "model_name", match_nulls)
+    reachable = scores if own_urls else rules.deployed(scores, nameless=match_nulls)
+    return enrich(rules.resolve(usage, own_urls), reachable, "aie_name", "model_name", match_nulls)
 
 
 def attach_best_score(usage: DataFrame, snapshot: DataFrame, rules: AliasRules) -> DataFrame:
