@@ -225,3 +225,35 @@ def test_an_unscored_model_gets_a_stand_in(spark):
         table(spark, SCHEMAS["model_cards"], cards),
     )
     assert rows(drafts, "model", "task", "hf_url", "basis") == expected
+
+
+def test_every_model_of_a_shared_or_similar_name_is_a_candidate(spark):
+    models = ["acme/Falcon-Chat", "other/falcon_chat", "third/Falcon-Chats", "acme/Heron"]
+    pairs = rule_drafts.candidate_pairs(
+        table(spark, "model string, text string", [("falcon-chat", "falconchat")]),
+        table(spark, "deployed_model string", ((model,) for model in models)),
+    )
+    assert {model for (model,) in rows(pairs, "deployed_model")} == set(models[:3])
+
+
+def test_all_filler_words_are_learned_however_many(spark):
+    curated = [(f"{name}-pool{n}", f"x/{name}") for n in range(300) for name in ("a", "b", "c")]
+    fillers = rule_drafts.filler_words(table(spark, "model string, target string", curated))
+    assert fillers.count() == 300
+
+
+def test_every_unmapped_alias_gets_a_draft_and_every_held_out_rule_counts(spark, data, caplog):
+    with caplog.at_level("INFO", "wattledger"):
+        drafts = rows(QUERIES["alias_link_learning"](spark, data.location), "model", "basis")
+    unmapped = "SELECT DISTINCT model FROM usage WHERE NOT has_rule AND model IS NOT NULL"
+    assert [row[:1] for row in drafts] == sql_rows(unmapped, data.location)
+    assert {"benchmarked", "no_match"} <= {basis for _, basis in drafts}
+    ((n_right, n_tested),) = (record.args for record in caplog.records if "held-out" in record.msg)
+    held_out = data.table("alias_rules").where("pmod(hash(model), 5) = 0 AND hf_url IS NOT NULL")
+    assert n_tested == held_out.count() and n_right > 0.8 * n_tested
+
+
+def test_few_days_of_the_sample_are_anomalies_and_they_stand_out(spark, data):
+    days = rows(QUERIES["meter_anomaly_detection"](spark, data.location), "is_anomaly", "excess_kwh")
+    excesses = [excess for is_anomaly, excess in days if is_anomaly]
+    assert 0 < len(excesses) < 0.03 * len(days) and min(excesses) > 0

@@ -1,13 +1,17 @@
-"""The fuzzy joins find exactly the pairs that comparing everything with everything finds."""
+"""The fuzzy joins, against comparing everything with everything."""
 
 import random
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 
 from tests.brute_force import edit_distance, trigram_similarity
-from tests.support import assert_same_rows, final_plan, rows, table
+from tests.support import assert_same_rows, final_plan, rows, run_sql, table
+from wattledger.operators import matching
 from wattledger.operators.matching import containment_join, edit_distance_join, jaccard_join
+from wattledger.registry import QUERIES
+from wattledger.specs import spec_sql
 
 ALPHABET = "abcdé😀"
 
@@ -58,3 +62,14 @@ def test_no_fuzzy_join_compares_all_pairs(sides):
     for join, limit in ((edit_distance_join, 2), (containment_join, 3), (jaccard_join, 0.6)):
         plan = final_plan(join(left, right, limit))
         assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_similar_names_are_nearly_all_found_from_candidates_that_grow_linearly(spark, warehouse):
+    query, n_candidates = QUERIES["approx_similar_names"], []
+    for data in map(warehouse, ("sf0.01", "sf0.1")):
+        with patch.object(matching, "_verified", wraps=matching._verified) as verify:
+            found = set(rows(query(spark, data)))
+        true_pairs = set(rows(run_sql(spec_sql(query), data)))
+        assert found <= true_pairs and len(found) >= 0.98 * len(true_pairs)
+        n_candidates.append(verify.call_args.args[0].count())
+    assert n_candidates[1] < 20 * n_candidates[0]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from wattledger.functions.identifiers import identifier_of, model_name_of
 from wattledger.functions.measures import is_positive
 from wattledger.functions.text import ascii_lower, shingles, squeeze
-from wattledger.operators.joins import lookup_join
-from wattledger.operators.matching import containment_join, jaccard_join
+from wattledger.operators.joins import lookup_join, materialize_measured
+from wattledger.operators.matching import containment_join, minhash_join
 from wattledger.operators.ranking import first_per_group
 from wattledger.operators.reshape import union_by_name
 from wattledger.plans.aliases.rules import AliasRules
@@ -27,9 +27,7 @@ logger = logging.getLogger(__name__)
 
 _MIN_NAME_LENGTH = 5
 _MIN_SIMILARITY = 0.6
-_EXPLAINED_SHARE = 0.75
 _MIN_FILLER_RULES = 3
-_N_FILLER_WORDS = 200
 _ONE_HELD_OUT_IN = 5
 
 
@@ -79,27 +77,54 @@ def match_aliases(aliases: DataFrame, rules: AliasRules, catalogue: DataFrame) -
     """The likeliest catalogue row for each alias that resembles one, with its ``confidence``.
 
     Candidates are ranked by a logistic regression trained on the curated aliases. A fifth of those
-    are held out, and the share of them that it gets right is logged.
+    are held out from all learning, and the share of them that it gets right is logged; one without
+    any candidate counts as wrong.
     """
     target = identifier_of(F.regexp_replace("hf_url", r"/*([?#].*)?$", ""))
     curated = rules.table.select("model", target.alias("target")).dropna()
-    texts = materialize(
-        union_by_name([curated, aliases.select("model")]).withColumn("text", _essence(curated))
-    )
-    pairs = materialize(_with_evidence(_candidate_pairs(texts, catalogue)))
-
-    is_right = (F.col("deployed_model") == F.col("target")).cast("double")
     is_held_out = F.pmod(F.hash("model"), F.lit(_ONE_HELD_OUT_IN)) == 0
+    everyone = union_by_name([curated, aliases.select("model")])
+    texts = materialize(_without_fillers(everyone, filler_words(curated.where(~is_held_out))))
+    pairs = materialize(_with_evidence(candidate_pairs(texts, catalogue)))
+
+    is_right = F.col("deployed_model") == F.col("target")
     training = pairs.where(F.col("target").isNotNull() & ~is_held_out)
-    confidence = _learn_confidence(training.select("evidence", is_right.alias("label")))
+    confidence = _learn_confidence(training.withColumn("label", is_right.cast("double")))
     ranked = pairs.withColumn("confidence", F.round(confidence, 6))
-    best = first_per_group(ranked, ["model"], [F.desc("confidence"), "deployed_model"])
+    preference = [F.desc("confidence"), F.desc("is_scored"), "deployed_model"]
+    best = first_per_group(ranked, ["model"], preference)
 
-    n_tested, accuracy = best.where(is_held_out).agg(F.count(is_right), F.avg(is_right)).first()
-    logger.info("Share of %d matched held-out rules reproduced: %s", n_tested, accuracy)
+    n_right = best.where(is_held_out & is_right).count()
+    logger.info("Reproduced %d of %d held-out rules", n_right, curated.where(is_held_out).count())
     return best.where(F.col("target").isNull()).select("model", *catalogue.columns, "confidence")
 
 
+def filler_words(curated: DataFrame) -> DataFrame:
+    """Each ``word`` that curated aliases often add to their ``target``'s name, and seldom share."""
+    is_extra = ~squeeze("target").contains(F.col("word"))
+    return (
+        curated.withColumn("word", F.explode(F.array_distinct(_alias_words())))
+        .groupBy("word")
+        .agg(F.count_if(is_extra).alias("n_extra"), F.count_if(~is_extra).alias("n_in_name"))
+        .where(F.col("n_extra") >= _MIN_FILLER_RULES * (1 + F.col("n_in_name")))
+        .select("word")
+    )
+
+
+def candidate_pairs(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Pair each alias's squeezed ``text`` with every model whose name it contains or resembles."""
+    # A model is spelled with or without its company. Each spelling is searched for only once.
+    forms = F.array(squeeze("deployed_model"), squeeze(model_name_of("deployed_model")))
+    spelled = catalogue.withColumn("spelling", F.explode(F.array_distinct(forms)))
+    spelled = materialize(spelled.where(F.col("spelling") != ""))
+    left = texts.select(F.col("model").alias("id"), "text")
+    right = spelled.select(F.col("spelling").alias("id")).distinct().withColumn("text", F.col("id"))
+    contained = containment_join(left, right, _MIN_NAME_LENGTH)
+    similar = minhash_join(left, right, _MIN_SIMILARITY).drop("similarity")
+    found = contained.union(similar).distinct().toDF("model", "spelling")
+    return found.join(texts, "model").join(spelled, "spelling")
+
+
 def _catalogue(snapshot: DataFrame, cards: DataFrame) -> DataFrame:
     """Every model that has a card or a usable score."""
     scored = usable(snapshot).groupBy("model").agg(F.min("score_type").alias("scored_as"))
@@ -127,38 +152,17 @@ def _size_class() -> Column:
     return F.when(is_positive("params_b"), F.round(F.log2("params_b")))
 
 
-def _essence(curated: DataFrame) -> Column:
-    """An alias squeezed, without the words that curated aliases most often add to a name."""
-    words = F.array_distinct(F.regexp_extract_all(ascii_lower("model"), F.lit("[a-z0-9]+"), 0))
-    is_extra = ~squeeze("target").contains(F.col("word"))
-    fillers = (
-        curated.withColumn("word", F.explode(words))
-        .groupBy("word")
-        .agg(F.count_if(is_extra).alias("n_extra"), F.count_if(~is_extra).alias("n_in_name"))
-        .where(F.col("n_extra") >= _MIN_FILLER_RULES * (1 + F.col("n_in_name")))
-        .orderBy(F.desc("n_extra"), "word")
-        .take(_N_FILLER_WORDS)
-    )
-    filler = "(?<![a-z0-9])(?:{})(?![a-z0-9])".format("|".join(row.word for row in fillers))
-    return squeeze(F.regexp_replace(ascii_lower("model"), filler, ""))
+def _alias_words() -> Column:
+    return F.regexp_extract_all(ascii_lower("model"), F.lit("[a-z0-9]+"), 0)
 
 
-def _candidate_pairs(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Aliases paired with the models whose name they contain or resemble."""
-    # A model is spelled with or without its company. A shared spelling stands for one model only.
-    forms = F.array(squeeze("deployed_model"), squeeze(model_name_of("deployed_model")))
-    spelled = catalogue.withColumn("spelling", F.explode(forms)).where(F.col("spelling") != "")
-    preference = [F.desc("is_scored"), "deployed_model"]
-    spelled = materialize(first_per_group(spelled, ["spelling"], preference))
-    left = texts.select(F.col("model").alias("id"), "text")
-    right = spelled.select(F.col("spelling").alias("id"), F.col("spelling").alias("text"))
-    contained = materialize(containment_join(left, right, _MIN_NAME_LENGTH))
-    # The costlier search for similar names is kept for aliases that no contained name explains.
-    explains = F.length("right_id") >= _EXPLAINED_SHARE * F.length("text")
-    unexplained = left.join(contained, (F.col("id") == F.col("left_id")) & explains, "left_anti")
-    similar = jaccard_join(unexplained, right, _MIN_SIMILARITY).drop("similarity")
-    found = contained.union(similar).distinct().toDF("model", "spelling")
-    return found.join(texts, "model").join(spelled, "spelling")
+def _without_fillers(aliases: DataFrame, fillers: DataFrame) -> DataFrame:
+    """The aliases that have other words than fillers, with those words squeezed into ``text``."""
+    fillers, small = materialize_measured(fillers)
+    words = aliases.select("*", F.posexplode(_alias_words()).alias("position", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    telling = lookup_join(words, fillers, "word", "left_anti", small, salt="model")
+    return telling.groupBy(*aliases.columns).agg(F.array_join(in_order, "").alias("text"))
 
 
 def _with_evidence(pairs: DataFrame) -> DataFrame:

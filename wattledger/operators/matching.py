@@ -1,9 +1,10 @@
 """Fuzzy joins between two sets of texts.
 
-Each one is exact, yet compares only pairs that an equi-join on fragments brings together. Both
+Each one compares only pairs that an equi-join on fragments or hashes brings together. Both
 inputs have an ``id`` and a ``text``; results name the sides ``left_id`` and ``right_id``.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -93,21 +94,10 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float, width: int
     Joins for Near Duplicate Detection", WWW 2008). Equal texts are compared only once.
     """
     share = Fraction(threshold).limit_denominator(1000)
-    sides = {"left": left, "right": right}
-    texts = union_by_name(
-        df.select("text", F.lit(side).alias("side")) for side, df in sides.items()
-    )
-    sets = materialize(
-        texts.distinct().withColumns(
-            {"set": F.monotonically_increasing_id(), "tokens": shingles("text", width)}
-        )
-    )
+    sides, sets = ("left", "right"), _shingle_sets(left, right, width)
     prefixes = materialize(_rarest_tokens(sets, share))
     leading = prefixes.select("*", F.posexplode("prefix").alias("rank", "token")).drop("prefix")
 
-    def of(side: str, df: DataFrame) -> DataFrame:
-        return df.where(F.col("side") == side).toDF(*(f"{side}_{name}" for name in df.columns))
-
     # Two cheap bounds discard nearly all chance meetings within the join itself. Sets can share no
     # more shingles than remain after the one they meet in, and every bit in which their
     # fingerprints differ stands for a shingle that only one of them has.
@@ -116,17 +106,75 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float, width: int
     remaining = F.least(*(F.col(f"{side}_size") - F.col(f"{side}_rank") for side in sides))
     n_unshared = F.bit_count(F.col("left_fingerprint").bitwiseXOR(F.col("right_fingerprint")))
     candidates = (
-        of("left", leading)
-        .join(of("right", leading), F.col("left_token") == F.col("right_token"))
+        _side("left", leading)
+        .join(_side("right", leading), F.col("left_token") == F.col("right_token"))
         .where((remaining >= needed) & (both_sizes - n_unshared >= 2 * needed))
-        .select("left_set", "right_set", "left_size", "right_size")
-        .distinct()
     )
+    return _verified(candidates, sets, left, right, share)
+
+
+def minhash_join(
+    left: DataFrame,
+    right: DataFrame,
+    threshold: float,
+    width: int = 3,
+    hashes_per_band: int = 5,
+    miss_rate: float = 0.02,
+) -> DataFrame:
+    """Nearly all the pairs of :func:`jaccard_join`, each with its exact ``similarity``.
+
+    There are only so many shingles, so on large inputs even the rarest are shared by many texts.
+    Here texts meet only if a whole band of their MinHashes agrees, which unrelated ones hardly ever
+    do. There are enough bands that a pair right at the threshold is missed with a probability of at
+    most ``miss_rate``. No bucket is dropped; adaptive execution splits a large one.
+    """
+    sets = _shingle_sets(left, right, width)
+    disagreement = 1 - threshold**hashes_per_band
+    n_bands = math.ceil(math.log(miss_rate, disagreement)) if disagreement else 1
+
+    def minhash(number: int) -> Column:
+        return F.array_min(F.transform("tokens", lambda t: F.xxhash64("band", F.lit(number), t)))
+
+    buckets = (
+        sets.where(F.size("tokens") > 0)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .select("side", "set", F.xxhash64(*map(minhash, range(hashes_per_band))).alias("bucket"))
+    )
+    # Spark's size estimate overlooks that each set has many bands, and might broadcast them.
+    ours, theirs = _side("left", buckets).hint("merge"), _side("right", buckets)
+    candidates = ours.join(theirs, F.col("left_bucket") == F.col("right_bucket"))
+    return _verified(candidates, sets, left, right, Fraction(threshold).limit_denominator(1000))
+
+
+def _shingle_sets(left: DataFrame, right: DataFrame, width: int) -> DataFrame:
+    """Each ``side``'s distinct texts, with a ``set`` number and their shingles as ``tokens``."""
+    sides = {"left": left, "right": right}
+    texts = union_by_name(
+        df.select("text", F.lit(side).alias("side")) for side, df in sides.items()
+    )
+    return materialize(
+        texts.distinct().withColumns(
+            {"set": F.monotonically_increasing_id(), "tokens": shingles("text", width)}
+        )
+    )
+
+
+def _side(side: str, df: DataFrame) -> DataFrame:
+    return df.where(F.col("side") == side).toDF(*(f"{side}_{name}" for name in df.columns))
+
+
+def _verified(
+    candidates: DataFrame, sets: DataFrame, left: DataFrame, right: DataFrame, share: Fraction
+) -> DataFrame:
+    """The ids and similarity of the candidate pairs of sets that are similar enough."""
     n_shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
+    both_sizes = F.size("left_tokens") + F.size("right_tokens")
     return (
-        candidates.join(of("left", sets), "left_set")
-        .join(of("right", sets), "right_set")
-        .where(n_shared >= needed)
+        candidates.select("left_set", "right_set")
+        .distinct()
+        .join(_side("left", sets), "left_set")
+        .join(_side("right", sets), "right_set")
+        .where(n_shared >= _at_least(both_sizes, share / (1 + share)))
         .select("left_text", "right_text", (n_shared / (both_sizes - n_shared)).alias("similarity"))
         .join(left.select("id", "text").toDF("left_id", "left_text"), "left_text")
         .join(right.select("id", "text").toDF("right_id", "right_text"), "right_text")

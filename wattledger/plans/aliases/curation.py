@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from wattledger.functions.identifiers import identifier_of, url_points_to
 from wattledger.functions.measures import non_negative, or_zero, total
 from wattledger.functions.text import ascii_lower, squeeze
-from wattledger.operators.matching import containment_join, edit_distance_join, jaccard_join
+from wattledger.operators.matching import (
+    containment_join,
+    edit_distance_join,
+    jaccard_join,
+    minhash_join,
+)
 from wattledger.operators.ranking import first_per_group
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.usage.versions import with_calendar
@@ -18,7 +23,7 @@ from wattledger.scratch import materialize
 
 def aliases_without_rule(usage: DataFrame, rules: AliasRules) -> DataFrame:
     """The distinct unmapped aliases, computed once so that the usage is not scanned again."""
-    return materialize(rules.unmapped(usage.select("model")).distinct())
+    return materialize(rules.unmapped(usage.select("model").distinct()))
 
 
 def unmapped_traffic(usage: DataFrame, rules: AliasRules, max_distance: int = 2) -> DataFrame:
@@ -69,10 +74,17 @@ def suggest_models(aliases: DataFrame, snapshot: DataFrame, min_length: int = 5)
     return aliases.join(suggestions, "model", "left").fillna({"n_candidates": 0})
 
 
-def similar_names(aliases: DataFrame, snapshot: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """Every benchmark name whose trigrams resemble an alias's, ignoring case and punctuation."""
+def similar_names(
+    aliases: DataFrame, snapshot: DataFrame, threshold: float = 0.6, exhaustive: bool = False
+) -> DataFrame:
+    """The benchmark names whose trigrams resemble an alias's, ignoring case and punctuation.
+
+    Up to 2% of the pairs near the threshold are missed. An ``exhaustive`` search misses none, but
+    its cost grows with the product of the two sides.
+    """
     names = snapshot.select("model_name").dropna().distinct()
-    return jaccard_join(
+    join = jaccard_join if exhaustive else minhash_join
+    return join(
         aliases.select(F.col("model").alias("id"), squeeze("model").alias("text")),
         names.select(F.col("model_name").alias("id"), squeeze("model_name").alias("text")),
         threshold,
