@@ -28,6 +28,48 @@ def unique_readings(readings: DataFrame, *columns: str) -> DataFrame:
     return cleaned.select("reading_id", *columns).distinct()
 
 
+def repaired_series(readings: DataFrame) -> DataFrame:
+    """Each meter's ``kwh`` on every day from its first to its last day with a usable reading.
+
+    A day without one lies on the line between the measured days around it, and ``gap_days`` is the
+    length of that gap. ``site`` is the last one that the meter named. Readings are summed per day
+    first, so the calendar bounds what one task sees of a meter.
+    """
+    daily = (
+        unique_readings(readings, "meter_id", *SITE_DAY, "kwh")
+        .where(F.isnotnull("day"))
+        .groupBy("meter_id", "day")
+        .agg(F.min("site").alias("site"), F.sum("kwh").alias("kwh"))
+    )
+    forwards = Window.partitionBy("meter_id").orderBy("day")
+    backwards = Window.partitionBy("meter_id").orderBy(F.desc("day"))
+    measured = F.when(F.isnotnull("kwh"), F.struct("day", "kwh"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = daily.select(
+        "meter_id",
+        F.col("day").alias("first_day"),
+        F.date_sub(F.lead("day").over(forwards), 1).alias("last_day"),
+        F.last("site", ignorenulls=True).over(forwards).alias("site"),
+        F.last(measured, ignorenulls=True).over(forwards).alias("before"),
+        F.last(measured, ignorenulls=True).over(later).alias("after"),
+    )
+    before, after = F.col("before"), F.col("after")
+    last_day = F.when(after.isNotNull(), F.col("last_day")).otherwise(F.col("first_day"))
+    elapsed, span = F.datediff("day", before["day"]), F.datediff(after["day"], before["day"])
+    estimate = before["kwh"] + (after["kwh"] - before["kwh"]) * (elapsed / span)
+    return (
+        stretches.withColumn("day", F.explode(F.sequence("first_day", last_day)))
+        .where((elapsed == 0) | span.isNotNull())
+        .select(
+            "meter_id",
+            "day",
+            "site",
+            F.when(elapsed == 0, before["kwh"]).otherwise(estimate).alias("kwh"),
+            F.when(elapsed == 0, 0).otherwise(span - 1).alias("gap_days"),
+        )
+    )
+
+
 def site_months(readings: DataFrame) -> DataFrame:
     """Metered energy, its renewable share and its emissions per site and month."""
     kwh, renewable = F.col("kwh"), F.col("renewable")

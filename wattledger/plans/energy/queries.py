@@ -88,6 +88,11 @@ def site_energy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return metering.site_months(Warehouse(spark, data_dir).table("energy_readings"))
 
 
+def meter_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every meter an unbroken daily series, estimating the days lost to outages."""
+    return metering.repaired_series(Warehouse(spark, data_dir).table("energy_readings"))
+
+
 def metered_vs_estimated(
     spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
 ) -> DataFrame:
