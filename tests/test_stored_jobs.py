@@ -7,7 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, rows, stop_at_commit, table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows,
+    sql_rows,
+    stop_at_commit,
+    table,
+)
 from wattledger.plans.aliases import edits, export
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark import history
@@ -26,18 +33,18 @@ def data(spark, warehouse):
 
 
 def test_a_stopped_backfill_redoes_only_unfinished_months(data, open_store):
-    inputs = data.table("usage_log"), data.table("model_scores"), AliasRules.load(data)
-    with stop_at_commit(3):
-        backfill.backfill(open_store(), *inputs, rows_per_commit=600)
+    query = QUERIES["enrichment_backfill"]
+    inputs = data.spark, data.location, open_store().path
+    with stop_at_commit(4):
+        query(*inputs)
     finished = open_store().folders(backfill.ENRICHED_HISTORY)
-    result = backfill.backfill(open_store(), *inputs, rows_per_commit=600)
-    assert_matches_sql(
-        result.drop("month"), spec_sql(QUERIES["enrichment_backfill"]), data.location
-    )
+    assert len(finished) == len(open_store().progress["finished_months"]) == 2
+    result = query(*inputs)
+    assert_matches_sql(result, spec_sql(query), data.location)
     complete = set(open_store().folders(backfill.ENRICHED_HISTORY))
-    assert set() < set(finished) < complete
+    assert set(finished) < complete
 
-    redone = backfill.backfill(open_store(), *inputs, redo=[date(2026, 1, 1)])
+    redone = query(*inputs, redo=[date(2026, 1, 1)])
     replaced = complete - set(open_store().folders(backfill.ENRICHED_HISTORY))
     assert [Path(folder).name for folder in replaced] == ["month=2026-01-01"]
     assert_same_rows(rows(redone), rows(result))
@@ -100,3 +107,11 @@ def test_another_csv_reader_finds_each_exported_row_once(data, open_store):
             with path.open(encoding="utf-8", newline="") as file:
                 found += [(int(row["usage_id"]), row["note"]) for row in csv.DictReader(file)]
     assert sorted(found) == rows(usage.fillna({"note": ""}), "usage_id", "note")
+
+
+def test_scores_that_cannot_be_split_are_quarantined_where_the_log_says(spark, data, caplog):
+    with caplog.at_level("INFO", "wattledger"):
+        QUERIES["usage_enrichment"](spark, data.location)
+    quarantine = ResultStore(spark, caplog.messages[-1].split()[-1]).read("score_quarantine")
+    expected = sql_rows("SELECT score_id FROM snapshot WHERE several_slashes", data.location)
+    assert expected and rows(quarantine, "score_id") == expected

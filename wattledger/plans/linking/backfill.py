@@ -1,45 +1,26 @@
 """Enriching the whole history with the benchmark that was in force on each day."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import is_among, latest_not_after
-from wattledger.operators.joins import lookup_join
+from wattledger.functions.dates import latest_not_after
+from wattledger.operators.joins import lookup_join, materialize_measured
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark.snapshot import snapshot_months, split_models
 from wattledger.plans.usage.versions import with_calendar
-from wattledger.sinks.store import ResultStore
+from wattledger.scratch import scratch_folder
+from wattledger.sinks.store import ResultStore, partition_values
 
 ENRICHED_HISTORY = "enriched_history"
-ROWS_PER_COMMIT = 20_000_000_000
 
 # ``None`` stands for the undated rows, which are backfilled like one more month.
 Month = date | None
 
-
-def enrich_as_of(usage: DataFrame, scores: DataFrame, rules: AliasRules) -> DataFrame:
-    """Pair each usage row with its name's rows in the latest snapshot that is not after its day.
-
-    Choosing the snapshot is an expression over the list of snapshots, so the join is on equal keys.
-    """
-    keys = ["snapshot_month", "aie_name"]
-    matches = rules.deployed(split_models(scores)).withColumnRenamed("model_name", "aie_name")
-    rows = rules.resolve(with_calendar(usage)).select(
-        "usage_id",
-        "day",
-        "month",
-        "model",
-        "requests",
-        "task",
-        "aie_name",
-        latest_not_after("day", snapshot_months(scores)).alias("snapshot_month"),
-    )
-    score_columns = ("score_id", "score_type", "score")
-    enriched = lookup_join(rows, matches.select(*keys, *score_columns), keys)
-    return enriched.select(*rows.columns, *score_columns)
+_MATCH_KEY = ["snapshot_month", "aie_name"]
+_SCORE_COLUMNS = ("score_id", "score_type", "score")
 
 
 def backfill(
@@ -48,45 +29,45 @@ def backfill(
     scores: DataFrame,
     rules: AliasRules,
     redo: Collection[Month] = (),
-    rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> DataFrame:
-    """Store :func:`enrich_as_of` for every month not yet finished, and again for those in ``redo``.
+    """Pair each usage row with its name's rows in the latest snapshot that is not after its day.
 
-    Small months share one pass over the usage. A stop loses only the pass that was running.
+    This is done for every month not yet finished, and again for those in ``redo``. One scan divides
+    their usage by month. Each month is then enriched from its own files and recorded as finished
+    in the commit that stores it, so a stop loses only the month that was running.
     """
     finished = set(store.progress.get("finished_months", ()))
-    sizes = dict(with_calendar(usage).groupBy("month").count().collect())
-    pending = {month: n for month, n in sizes.items() if str(month) not in finished}
-    pending |= {month: sizes.get(month, 0) for month in redo}
-    if not pending and not store.has(ENRICHED_HISTORY):
-        return enrich_as_of(usage, scores, rules)
+    redo = {month and month.replace(day=1) for month in redo}
+    label = F.coalesce(F.col("month").cast("string"), F.lit(str(None)))
+    is_done = label.isin(sorted(finished - set(map(str, redo))))
+    divided = ResultStore(store.spark, scratch_folder(store.spark, "backfill"))
+    pending = divided.save("usage", _with_snapshot(usage, scores, rules).where(~is_done), "month")
 
-    for months in _passes(pending, rows_per_commit):
-        enriched = enrich_as_of(_of_months(usage, months), scores, rules)
-        finished.update(map(str, months))
-        with store.commit() as commit:
-            commit.replace_partitions(ENRICHED_HISTORY, enriched, "month", months)
-            commit.progress["finished_months"] = sorted(finished)
-    return store.read(ENRICHED_HISTORY)
+    deployed = rules.deployed(split_models(scores)).withColumnRenamed("model_name", "aie_name")
+    matches, small = materialize_measured(deployed.select(*_MATCH_KEY, *_SCORE_COLUMNS))
 
+    def enriched(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, matches, _MATCH_KEY, small=small, salt="usage_id")
+        return joined.select(*rows.columns, *_SCORE_COLUMNS)
 
-def _passes(sizes: Mapping[Month, int], max_rows: int) -> Iterator[list[Month]]:
-    """Successive months, in groups of at most ``max_rows`` rows unless one month has more."""
-    group, n_rows = [], 0
-    for month in sorted(sizes, key=str):
-        if group and n_rows + sizes[month] > max_rows:
-            yield group
-            group, n_rows = [], 0
-        group.append(month)
-        n_rows += sizes[month]
-    if group:
-        yield group
+    for month in sorted(redo.union(partition_values(pending, "month")), key=str):
+        finished.add(str(month))
+        with store.commit() as commit:
+            rows = enriched(divided.read("usage", [month]))
+            commit.replace_partitions(ENRICHED_HISTORY, rows, "month", [month])
+            commit.progress["finished_months"] = sorted(finished)
+    return store.read_like(ENRICHED_HISTORY, enriched(pending))
 
 
-def _of_months(usage: DataFrame, months: Collection[Month]) -> DataFrame:
-    real = sorted(filter(None, months))
-    if None in months:
-        return with_calendar(usage).where(F.col("month").isNull() | is_among("month", real))
-    # Valid dates sort as text, and a range on the raw column lets the scan skip row groups.
-    span = F.col("usage_date").between(str(real[0]), f"{str(real[-1])[:7]}-32")
-    return with_calendar(usage.where(span)).where(is_among("month", real))
+def _with_snapshot(usage: DataFrame, scores: DataFrame, rules: AliasRules) -> DataFrame:
+    """Choosing the snapshot by an expression over their list leaves a join on equal keys."""
+    return rules.resolve(with_calendar(usage)).select(
+        "usage_id",
+        "day",
+        "month",
+        "model",
+        "requests",
+        "task",
+        "aie_name",
+        latest_not_after("day", snapshot_months(scores)).alias("snapshot_month"),
+    )

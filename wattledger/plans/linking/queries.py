@@ -1,5 +1,6 @@
 """The linking jobs, run on the warehouse at ``data_dir``."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,15 +51,22 @@ def usage_best_score(spark: SparkSession, data_dir: str, snapshot: date = SNAPSH
 
 
 def enrichment_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    redo: Collection[backfill.Month] = (),
 ) -> DataFrame:
-    """Enrich all usage with the benchmark in force on its day, resuming where a run stopped."""
+    """Enrich all usage with the benchmark in force on its day, resuming where a run stopped.
+
+    The months in ``redo`` are replaced even if they were finished.
+    """
     warehouse = Warehouse(spark, data_dir)
     return backfill.backfill(
         ResultStore(spark, output_dir),
         warehouse.table("usage_log"),
         warehouse.table("model_scores"),
         AliasRules.load(warehouse),
+        redo,
     ).drop("month")
 
 

@@ -15,6 +15,7 @@ progress cannot disagree. One job writes to a store at a time. Nothing is ever d
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -31,6 +32,8 @@ from wattledger.operators.reshape import empty_table
 from wattledger.scratch import scratch_folder
 from wattledger.sources.storage import Storage, literal_path
 
+logger = logging.getLogger(__name__)
+
 PartitionValue = date | int | None
 
 _FEW_PARTITIONS = 4
@@ -176,7 +179,10 @@ class ResultStore(_Contents):
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self._storage = Storage(spark)
-        path = self._storage.qualify(str(path or scratch_folder(spark, "results")))
+        if not path:
+            path = scratch_folder(spark, "results")
+            logger.info("No output folder was given; the job's tables go to %s", path)
+        path = self._storage.qualify(str(path))
         names = self._storage.names(f"{path}/_commits")
         self.version = max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=0)
         manifest = {"tables": {}, "progress": {}}
