@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, rows, write_files
 from wattledger.errors import DataQualityError, InputError
 from wattledger.functions.csv_text import MISSING_TOKENS
+from wattledger.ingest.energy import load_energy_file
 from wattledger.session import settings
 from wattledger.sources.csv import open_file, read_csv, read_csv_folder
-from wattledger.sources.lines import SMALL_FILE_SETTING
 from wattledger.sources.records import LINE_ID
 from wattledger.sources.snapshots import latest_snapshot, list_snapshots, read_snapshot
 
-IN_SPLITS = {SMALL_FILE_SETTING: 0, "spark.sql.files.maxPartitionBytes": 64}
+IN_SPLITS = {"spark.sql.files.maxPartitionBytes": 64}
 
 
 @pytest.fixture(params=[{}, IN_SPLITS], ids=["whole", "in splits"])
 def read(spark, tmp_path_factory, request):
-    """Reads CSV text from a file: as a small one, and as a large one cut into many splits."""
+    """Reads CSV text from a file: in one split, and cut into many."""
 
     def read_text(text: str, reader=read_csv):
         root = write_files(tmp_path_factory.mktemp("csv"), {"a [1]+b.csv": text})
@@ -109,17 +109,39 @@ def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
     assert plan.count("FileScan text") == 1 and "Exchange hashpartitioning" not in plan
 
 
-def test_a_runaway_quote_in_a_large_file_is_an_error_and_swallows_nothing(spark, tmp_path):
-    text = 'a,b\n1,"runaway\n2,"x"\n3,"y\nz"\n'
-    path = write_files(tmp_path, {"big.csv": text}) + "/big.csv"
-    with settings(spark, IN_SPLITS), pytest.raises(Exception, match="not properly closed"):
+@pytest.mark.parametrize("split_bytes", [7, 2**20])
+@pytest.mark.parametrize(
+    "text", ['1,"runaway\n2,"x"\n3,"y\nz"\n', '1,"runaway\n3,"y\nz"\n', '1,"x\ny" z\n2,w\n']
+)
+def test_a_runaway_quote_is_an_error_at_any_split_size(spark, tmp_path, text, split_bytes):
+    path = write_files(tmp_path, {"bad.csv": f"a,b\n{text}"}) + "/bad.csv"
+    splits = {"spark.sql.files.maxPartitionBytes": split_bytes}
+    with settings(spark, splits), pytest.raises(Exception, match="not properly closed"):
         read_csv(spark, path)
 
 
+def test_lines_that_end_in_a_bare_return_are_refused(read):
+    with pytest.raises(InputError, match="end in CR"):
+        read("a,b\r1,2\r3,4\r")
+
+
+@pytest.mark.parametrize(("field", "n_scans"), [('"x"', 2), ('"x\ny"', 2), ('"x\ny\nz"', 3)])
+def test_a_load_scans_the_text_twice_and_once_more_for_middle_lines(
+    spark, open_store, tmp_path, field, n_scans
+):
+    text = f"site,unused\n1,{field}\n1,2,3\n" + f"2,{'x' * 2000}\n" * 1500
+    path = write_files(tmp_path, {"energy.csv": text}) + "/energy.csv"
+    statistics = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+    before = sum(system.getBytesRead() for system in statistics())
+    load_energy_file(open_store(), path)
+    n_bytes = sum(system.getBytesRead() for system in statistics()) - before
+    assert round(n_bytes / len(text)) == n_scans
+
+
 def test_splits_stay_put_when_parallelism_changes_between_passes(spark, tmp_path):
     text = "a,b,c\n" + "".join(f'{n},"x\n{n},2,3\nz",c\n{n},b,c\n' for n in range(200))
     path = write_files(tmp_path, {"big.csv": text}) + "/big.csv"
-    with settings(spark, {SMALL_FILE_SETTING: 0, "spark.sql.files.openCostInBytes": 1}):
+    with settings(spark, {"spark.sql.files.openCostInBytes": 1}):
         source, n_splits = open_file(spark, path), spark.read.text(path).rdd.getNumPartitions()
         with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 3 * n_splits}):
             assert spark.read.text(path).rdd.getNumPartitions() > n_splits

@@ -9,9 +9,10 @@ import pytest
 from tests.support import rows, stop_at_commit, table, write_files
 from wattledger.errors import DataQualityError
 from wattledger.ingest import QUARANTINE, energy, scores, usage
+from wattledger.ingest.arrivals import LOADED_FILES
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import open_file
-from wattledger.sources.warehouse import SCHEMAS
+from wattledger.sources.warehouse import SCHEMAS, Warehouse
 
 OCTOBER, DECEMBER = date(2025, 10, 1), date(2025, 12, 1)
 SCORE_FILES = {
@@ -88,7 +89,7 @@ def test_each_export_is_loaded_once_whatever_stops(open_store, tmp_path):
     ]
     with stop_at_commit(2):
         usage.load_new_exports(open_store(), root, files_per_commit=1)
-    assert open_store().progress["loaded_files"] == ["usage/a.csv", "usage/b.csv"]
+    assert rows(open_store().read(LOADED_FILES)) == [("usage/a.csv",), ("usage/b.csv",)]
     for _ in range(2):
         loaded = usage.load_new_exports(open_store(), root)
         assert rows(loaded, "requests") == [(5,), (10,), (11,), (20,), (30,), (31,)]
@@ -118,3 +119,43 @@ def test_merging_exports_is_repeatable_and_ignores_their_order(spark, tmp_path,
     assert rows(merged, "usage_id", "requests") == [(1, 11), (2, 20), (3, 31), (2**40, 0)]
     assert rows(store.read(QUARANTINE), "reason") == [("no_usage_id",), ("over_long",)]
     assert untouched.count() == 1
+
+
+def test_merging_recent_ids_leaves_most_of_the_history_alone(spark, warehouse, tmp_path):
+    store, log = ResultStore(spark), Warehouse(spark, warehouse("sf0.01")).table("usage_log")
+    usage.start_history(store, log)
+    newest = log.groupBy().max("usage_id").first()[0]
+    before = set(store.folders(usage.USAGE_HISTORY))
+    root = write_files(tmp_path, {"late.csv": f"usage_id,requests\n{newest},1\n{newest + 1},2\n"})
+    merged = usage.merge_exports(store, open_file(spark, f"{root}/late.csv"))
+    assert rows(merged.where(f"usage_id >= {newest}"), "requests") == [(1,), (2,)]
+    assert len(before) >= 16 and len(before - set(store.folders(usage.USAGE_HISTORY))) == 1
+
+
+def test_every_published_score_column_can_be_kept(open_store, tmp_path):
+    published = {"energy_score_data_12_25/asr.csv": "model,gpu.wh,open,company\na/z,2,TRUE,Acme\n"}
+    root = write_files(tmp_path / "in", SCORE_FILES | published)
+    catalogue = scores.load_catalogue(open_store(), root, DECEMBER, all_columns=True)
+    assert rows(catalogue, "company", "gpu.wh", "open") == [("a", None, None), ("a", 2, True)]
+    assert rows(scores.archive_scores(open_store(), root)) == [
+        (OCTOBER, "chat", "a/x", "score", "bigint", 1.0, None),
+        (DECEMBER, "asr", "a/z", "company", "string", None, "Acme"),
+        (DECEMBER, "asr", "a/z", "gpu.wh", "bigint", 2.0, None),
+        (DECEMBER, "asr", "a/z", "open", "boolean", None, "true"),
+        (DECEMBER, "chat", "a/x", "score", "bigint", 3.0, None),
+    ]
+    assert rows(open_store().read(QUARANTINE), "reason") == [("over_long",), ("several_slashes",)]
+    scores.archive_scores(open_store(), root, [OCTOBER])
+    assert rows(open_store().read(scores.SCORE_ARCHIVE), "model_name", "score") == [("x", 1)]
+
+
+def test_dates_are_readable_only_in_exactly_the_given_formats(spark, tmp_path, caplog):
+    readable = ["2026-03-01", "09/03/2026", "2026-03-08 02:30", "2026-03-31T23:59:59.999Z"]
+    unreadable = ["2026-03-05t10:00", "2026-03-05 10:00:00.5", "2026-03-05 24:00", "31/02/2026"]
+    files = {"usage/a.csv": "\n".join(["Date", *readable, *unreadable]), "usage/b.csv": "Model\n"}
+    verdicts = usage.check_export_dates(spark, write_files(tmp_path, files), as_of=date(2026, 3, 15))
+    assert rows(verdicts) == [
+        ("usage/a.csv", 8, 4, 3, 4, False, date(2026, 3, 9)),
+        ("usage/b.csv", 0, 0, 0, 0, True, None),
+    ]
+    assert "usage/b.csv" in caplog.text

@@ -70,10 +70,10 @@ MONTH = date(2026, 2, 1)
 
 @pytest.fixture
 def run(open_store, tmp_path):
-    def run_on(files=FILES, as_of=date(2026, 1, 15)):
+    def run_on(files=FILES, as_of=date(2026, 1, 15), **options):
         root = write_files(tmp_path / "in", files)
         inputs = f"{root}/energy.csv", f"{root}/{USAGE}", root
-        return monthly_run.run_month(open_store(), *inputs, MONTH, as_of=as_of)
+        return monthly_run.run_month(open_store(), *inputs, MONTH, as_of=as_of, **options)
 
     return run_on
 
@@ -109,11 +109,43 @@ def test_stale_data_is_a_warning_and_a_rerun_after_a_stop_repeats_nothing(run, o
     assert open_store().read(monthly_run.ENRICHED_USAGE).count() == len(LINKS)
 
 
-def test_a_row_keeps_its_own_task_and_url_where_no_rule_applies(run, open_store):
-    usage = "Date,Model,Task,HF_URL\n2026-01-01,own,Own,https://hub.example.org/x/e5-large\n"
-    run(FILES | {USAGE: usage + "2026-01-01,gptoss120b,Own,x/e5-large\n"})
+@pytest.mark.parametrize(("own_urls", "link"), [(False, (None, 0.25)), (True, ("own-model", 9.0))])
+def test_a_row_keeps_its_own_task_and_url_but_links_by_them_only_on_request(
+    run, open_store, own_urls, link
+):
+    usage = "Date,Model,Task,HF_URL\n,own,Own,x/own-model\n,gptoss120b,Own,x/own-model\n"
+    files = {USAGE: usage, f"{SCORES}/own.csv": "model,score\nx/own-model,9\n"}
+    assert run(FILES | files, own_urls=own_urls).first().unmatched_rows == 0
+    enriched = open_store().read(monthly_run.ENRICHED_USAGE)
+    assert rows(enriched, "Task", "HF_URL", "aie_name", "score") == [
+        ("Own", "x/own-model", *link),
+        ("Reasoning", "https://huggingface.co/openai/gpt-oss-120b", "gpt-oss-120b", 80.5),
+    ]
+
+
+def test_other_date_formats_and_a_column_named_like_the_marker(run, open_store):
+    files = FILES | {USAGE: "Date,Model,has_score\n2026/01/05,gptoss120b,maybe\n"}
+    assert run(files).first().is_stale
+    assert not run(files, date_formats=["yyyy/MM/dd"]).first().is_stale
     enriched = open_store().read(monthly_run.ENRICHED_USAGE)
-    assert rows(enriched, "Task", "score") == [("Own", 0.5), ("Reasoning", 80.5)]
+    assert rows(enriched, "has_score", "has_score_") == [("maybe", True)]
+
+
+def test_the_statement_counts_a_repeated_record_once(spark, open_store, tmp_path):
+    readings = ["n,2026-01-02,1,100,", "n,2026-01-02,1,100,NA", "n,2026-01-03,3,200,", ",,,,,"]
+    usage = ["1,n,2026-01-05,gptoss120b,2000"] * 2 + ["2,n,2026-01-05,other,5"]
+    files = {
+        "energy.csv": "\n".join(["site,read_on,kwh,co2_g_per_kwh,note", *readings]),
+        USAGE: "\n".join(["usage_id,site,Date,Model,requests", *usage]),
+    }
+    root = write_files(tmp_path / "in", FILES | files)
+    inputs = ["--energy", f"{root}/energy.csv", "--usage", f"{root}/{USAGE}", "--scores", root]
+    command = ["statement", *inputs, "--month", "2026-02", "--output", open_store().path]
+    assert main(command, spark) == 0
+    (statement,) = rows(open_store().read("footprint_statement"))
+    assert statement[:2] == ("n", date(2026, 1, 1))
+    assert statement[2:] == pytest.approx((2005, 2000, 0.161, 4, 175, 0.161 * 175, 700))
+    assert rows(open_store().read(QUARANTINE), "reason") == [("over_long",), ("several_slashes",)]
 
 
 @pytest.mark.parametrize("case_sensitive", ["false", "true"])

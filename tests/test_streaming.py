@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -9,13 +10,15 @@ from tests.awkward import awkward_tables, write_table
 from tests.support import assert_matches_sql, rows, stop_at_commit, write_files
 from wattledger.errors import InputError
 from wattledger.ingest import QUARANTINE
-from wattledger.ingest.scores import SCORE_HISTORY
+from wattledger.ingest.scores import SCORE_HISTORY, load_history
 from wattledger.registry import queries_of
 from wattledger.session import settings
+from wattledger.sinks.store import Commit, ResultStore
 from wattledger.sources.warehouse import Warehouse
 from wattledger.specs import spec_sql
 from wattledger.streaming import meters, queries
 from wattledger.streaming.score_files import ingest_uploaded
+from wattledger.streaming.usage import ACCEPTED_VERSIONS
 
 STREAMS = queries_of(queries)
 ARRIVING = ("usage_log", "energy_readings")
@@ -123,3 +126,26 @@ def test_score_files_are_taken_in_once_and_a_late_old_month_is_not_current(open_
     ]
     assert open_store().read(SCORE_HISTORY).count() == 4
     assert rows(open_store().read(QUARANTINE), "line_text") == [("1,a/y,extra",)]
+
+
+def test_a_file_named_with_an_underscore_is_taken_in_as_a_batch_load_would(
+    spark, open_store, tmp_path
+):
+    root = write_files(tmp_path / "in", {"energy_score_data_02_26/chat.csv": "model\na/x\n"})
+    ingest_uploaded(open_store(), root)
+    write_files(tmp_path / "in", {"energy_score_data_02_26/_NA.csv": "model\na/y\n"})
+    assert rows(ingest_uploaded(open_store(), root), "type") == [("_NA",), ("chat",)]
+    streamed, loaded = open_store().read(SCORE_HISTORY), load_history(ResultStore(spark), root)
+    assert rows(streamed, "type", "model") == rows(loaded, "type", "model")
+
+
+def test_a_batch_of_recent_ids_reads_one_block_of_the_ledger(spark, warehouse, open_store, tmp_path):
+    log = Warehouse(spark, warehouse("sf0.01")).table("usage_log")
+    folder = f"{tmp_path}/usage_log.parquet"
+    log.write.parquet(folder)
+    totals = rows(queries.stream_corrected_totals(spark, str(tmp_path), open_store().path))
+    log.orderBy(log.usage_id.desc()).limit(1).write.parquet(folder, mode="append")
+    with patch.object(Commit, "read", autospec=True, side_effect=Commit.read) as read:
+        assert rows(queries.stream_corrected_totals(spark, str(tmp_path), open_store().path)) == totals
+    (blocks,) = (call.args[2] for call in read.call_args_list if call.args[1] == ACCEPTED_VERSIONS)
+    assert len(blocks) == 1 and len(open_store().folders(ACCEPTED_VERSIONS)) >= 16

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.errors import DataQualityError, InputError
-from wattledger.ingest import energy, monthly_run, scores, usage
+from wattledger.ingest import energy, monthly_run, scores, statement, usage
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.registry import QUERIES
 from wattledger.session import build_session
@@ -45,10 +45,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(store: ResultStore, args: Arguments) -> DataFrame:
     """Run the whole monthly job, from CSV files to linked usage."""
-    rules = args.rules and AliasRules(read_csv(store.spark, args.rules, SCHEMAS["alias_rules"]))
-    return monthly_run.run_month(
-        store, args.energy, args.usage, args.scores, args.month, rules, args.as_of
-    )
+    inputs = args.energy, args.usage, args.scores, args.month, _rules(store.spark, args)
+    return monthly_run.run_month(store, *inputs, args.as_of, args.date_format or (), args.own_urls)
+
+
+def _statement(store: ResultStore, args: Arguments) -> DataFrame:
+    """State each site's monthly model energy and emissions beside its metered ones."""
+    inputs = args.energy, args.usage, args.scores, args.month, _rules(store.spark, args)
+    return statement.write_statement(store, *inputs)
+
+
+def _check_dates(store: ResultStore, args: Arguments) -> DataFrame:
+    """Report each usage export's unreadable dates, and whether it is stale."""
+    formats = args.date_format or usage.EXPORT_DATE_FORMATS
+    verdicts = usage.check_export_dates(store.spark, args.root, formats=formats, as_of=args.as_of)
+    return store.save("export_dates", verdicts)
 
 
 def _profile(store: ResultStore, args: Arguments) -> DataFrame:
@@ -68,7 +79,12 @@ def _load_usage(store: ResultStore, args: Arguments) -> DataFrame:
 
 def _load_catalogue(store: ResultStore, args: Arguments) -> DataFrame:
     """Stack one month's benchmark files into a catalogue."""
-    return scores.load_catalogue(store, args.scores, args.month, args.strict)
+    return scores.load_catalogue(store, args.scores, args.month, args.strict, args.all_columns)
+
+
+def _archive_scores(store: ResultStore, args: Arguments) -> DataFrame:
+    """Keep every column that the benchmark files publish, in one typed table."""
+    return scores.archive_scores(store, args.scores, args.month)
 
 
 def _load_scores(store: ResultStore, args: Arguments) -> DataFrame:
@@ -85,7 +101,7 @@ def _query(store: ResultStore, args: Arguments) -> DataFrame:
     """Run a named query on a warehouse and store its result."""
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
-    given = {"snapshot": args.snapshot, "as_of": args.as_of}
+    given = {"snapshot": args.snapshot, "as_of": args.as_of, "redo": args.redo}
     options = {name: value for name, value in given.items() if value}
     if unknown := sorted(options.keys() - accepted.keys()):
         raise InputError(f"{args.name} takes no {' or '.join(unknown)}")
@@ -96,6 +112,14 @@ def _query(store: ResultStore, args: Arguments) -> DataFrame:
     return store.save(args.name, query(store.spark, args.warehouse, **options))
 
 
+def _rules(spark: SparkSession, args: Arguments) -> AliasRules | None:
+    return args.rules and AliasRules(read_csv(spark, args.rules, SCHEMAS["alias_rules"]))
+
+
+def _month_or_undated(text: str) -> date | None:
+    return None if text == "undated" else _month(text)
+
+
 def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
@@ -113,13 +137,28 @@ def _parser() -> argparse.ArgumentParser:
     as_of = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: today"}
     month = {"type": _month, "metavar": "YYYY-MM"}
     scores_root = {"required": True, "help": "the folder that holds the snapshot folders"}
+    usage_root = {"required": True, "help": "the folder that holds the folder 'usage'"}
+    date_format = {"action": "append", "help": "such as dd/MM/yyyy, beside ISO; may be repeated"}
+
+    def command_on_raw_files(name: str, job: Job) -> argparse.ArgumentParser:
+        sub = command(name, job)
+        sub.add_argument("--energy", required=True, help="the energy CSV file")
+        sub.add_argument("--usage", required=True, help="the usage CSV file")
+        sub.add_argument("--scores", **scores_root)
+        sub.add_argument("--month", required=True, help="the snapshot to link to", **month)
+        sub.add_argument("--rules", help="a CSV file of model,task,hf_url; default: built-in rules")
+        return sub
 
-    sub = command("run", _run)
-    sub.add_argument("--energy", required=True, help="the energy CSV file")
-    sub.add_argument("--usage", required=True, help="the usage CSV file")
-    sub.add_argument("--scores", **scores_root)
-    sub.add_argument("--month", required=True, help="the snapshot to link to", **month)
-    sub.add_argument("--rules", help="a CSV file of model,task,hf_url; default: the built-in rules")
+    sub = command_on_raw_files("run", _run)
+    sub.add_argument("--as-of", **as_of)
+    sub.add_argument("--date-format", **date_format)
+    sub.add_argument("--own-urls", action="store_true", help="link rows by their own HF_URL too")
+
+    command_on_raw_files("statement", _statement)
+
+    sub = command("check-dates", _check_dates)
+    sub.add_argument("--root", **usage_root)
+    sub.add_argument("--date-format", **date_format)
     sub.add_argument("--as-of", **as_of)
 
     sub = command("profile", _profile)
@@ -129,12 +168,17 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("file")
 
     sub = command("load-usage", _load_usage)
-    sub.add_argument("--root", required=True, help="the folder that holds the folder 'usage'")
+    sub.add_argument("--root", **usage_root)
 
     sub = command("load-catalogue", _load_catalogue)
     sub.add_argument("--scores", **scores_root)
     sub.add_argument("--month", required=True, **month)
     sub.add_argument("--strict", action="store_true", help="stop instead of quarantining")
+    sub.add_argument("--all-columns", action="store_true", help="keep undeclared columns too")
+
+    sub = command("archive-scores", _archive_scores)
+    sub.add_argument("--scores", **scores_root)
+    sub.add_argument("--month", action="append", help="may be repeated; default: all", **month)
 
     sub = command("load-scores", _load_scores)
     sub.add_argument("--scores", **scores_root)
@@ -147,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command 'list'")
     sub.add_argument("--warehouse", required=True, help="the folder of Parquet tables")
     sub.add_argument("--snapshot", help="the benchmark edition to use", **month)
+    sub.add_argument(
+        "--redo", action="append", type=_month_or_undated, help="backfill YYYY-MM or 'undated' anew"
+    )
     sub.add_argument("--as-of", **as_of)
 
     commands.add_parser("list", help="List the named queries.")

@@ -55,12 +55,6 @@ _OPENED = f'"{_QUOTED_TEXT}'
 _FIELD = rf'(?:{_OPENED}"?)?+[^,\n]*+'
 
 
-def split_records(text: ColumnOrName) -> Column:
-    """Cut CSV text at the line feeds that stand outside quotes."""
-    record = rf'(?!\z)((?:[^"\n]++|{_AT_FIELD_START}{_OPENED}"?|")*+)\n?'
-    return F.regexp_extract_all(column(text), F.lit(record), 1)
-
-
 def ends_in_quotes(text: ColumnOrName) -> Column:
     """Whether text that starts a record stops in the middle of a quoted field."""
     text = column(text)

@@ -1,5 +1,6 @@
 """Dates and calendar months. No result depends on the session's time zone."""
 
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -25,8 +26,13 @@ def valid_day(text: ColumnOrName) -> Column:
 
 
 def parse_timestamp(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
-    """Parse ISO text, else the first of Spark's datetime ``formats`` that fits, else give null."""
-    return F.coalesce(valid_timestamp(text), *(formatted_timestamp(text, f) for f in formats))
+    """Parse ISO text, else the first of Spark's datetime ``formats`` that fits, else give null.
+
+    A format fits only exactly: ``SSS`` means three digits, and ``'T'`` a capital letter.
+    """
+    text = column(text)
+    attempts = (F.when(text.rlike(_shape_of(f)), formatted_timestamp(text, f)) for f in formats)
+    return F.coalesce(valid_timestamp(text), *attempts)
 
 
 def formatted_timestamp(text: ColumnOrName, pattern: str) -> Column:
@@ -84,3 +90,17 @@ def latest_not_after(day: ColumnOrName, candidates: Iterable[date]) -> Column:
     for candidate in map(date_literal, sorted(candidates, reverse=True)):
         choice = choice.when(day >= candidate, candidate)
     return choice
+
+
+def _shape_of(pattern: str) -> str:
+    """A regular expression for the texts that a datetime pattern describes."""
+
+    def translate(token: re.Match) -> str:
+        literal, field, letter = token.groups()
+        if field is None:
+            return {"[": "(?:", "]": ")?", "''": "'"}.get(token[0], re.escape(literal or token[0]))
+        if letter == "S" or field in ("yyyy", "yy", "MM", "dd", "HH", "hh", "mm", "ss"):
+            return rf"\d{{{len(field)}}}"
+        return r"[\p{L}\d]+"
+
+    return r"\A" + re.sub(r"'([^']*)'|(([A-Za-z])\3*)|.", translate, pattern) + r"\z"

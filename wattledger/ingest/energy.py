@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.ingest import QUARANTINE
-from wattledger.operators.profile import profile
+from wattledger.operators.profile import counted_profile
 from wattledger.operators.reshape import union_by_name
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import CsvFiles, open_file
@@ -23,18 +23,18 @@ ENERGY_SCHEMA = (
 def profile_file(store: ResultStore, path: str) -> DataFrame:
     """Any CSV file's column names and shape. Over-long records are quarantined, not counted."""
     source = open_file(store.spark, path)
-    records = source.bare_records()
-    if n_rejected := store.save(QUARANTINE, records.rejected).count():
+    n_rows, rejected = source.bare_records().tally()
+    if n_rejected := store.save(QUARANTINE, rejected).count():
         logger.warning("%s has %d over-long records; see %s", path, n_rejected, store.path)
-    return profile(records.accepted, source.column_names)
+    return counted_profile(store.spark, source.column_names, n_rows)
 
 
 def load_energy_file(store: ResultStore, path: str) -> DataFrame:
     """Replace the stored energy table with the file's records, typed as declared, and return it."""
-    source = open_file(store.spark, path)
+    accepted, rejected = open_file(store.spark, path).records(ENERGY_SCHEMA).parse()
     with store.commit() as commit:
-        commit.replace(QUARANTINE, source.bare_records().rejected)
-        return commit.replace(ENERGY, source.records(ENERGY_SCHEMA).accepted)
+        commit.replace(QUARANTINE, rejected)
+        return commit.replace(ENERGY, accepted)
 
 
 def stack_energy_sources(readings: DataFrame, energy_file: CsvFiles) -> DataFrame:

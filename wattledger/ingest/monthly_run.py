@@ -1,16 +1,17 @@
 """From the month's raw files to linked usage, in one job."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import valid_timestamp
+from wattledger.functions.dates import parse_timestamp
 from wattledger.ingest import QUARANTINE, SCORE_COLUMNS, USAGE_COLUMNS
 from wattledger.ingest.scores import SCORE_CATALOGUE, catalogue_records
 from wattledger.ingest.usage import EXPORT_SCHEMA, LOG_NAMES
-from wattledger.operators.profile import infer_types, profile
+from wattledger.operators.profile import counted_profile, infer_types
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.linking.enrichment import enrich_usage
 from wattledger.plans.usage.freshness import freshness
@@ -52,6 +53,8 @@ def run_month(
     month: date,
     rules: AliasRules | None = None,
     as_of: date | None = None,
+    date_formats: Sequence[str] = (),
+    own_urls: bool = False,
 ) -> DataFrame:
     """Profile the energy file, stack the scores, link the usage to them and check its freshness.
 
@@ -59,34 +62,39 @@ def run_month(
     other columns pass through with inferred types. Stale data is a warning, not an error. All
     outputs are published in one commit, and the one-row summary among them is returned. By default
     the built-in rules apply, and ``as_of`` is today.
+
+    Dates are ISO text or in one of the ``date_formats``. Only a rule links a row to the benchmark,
+    unless ``own_urls`` lets the row's own ``HF_URL`` do so. Column ``has_score`` tells if a row
+    found a score; underscores are appended to that name if an input uses it.
     """
     spark = store.spark
     energy_file = open_file(spark, energy_path)
     usage_file, score_files = _open_inputs(spark, usage_path, scores_root, month)
     rules = rules or AliasRules.starter(spark)
 
-    energy = energy_file.bare_records()
-    usage_records = usage_file.records(favoured=USAGE_COLUMNS)
-    usage, bad_usage = usage_records.with_columns({"Date": valid_timestamp("Date")}).parse()
+    n_readings, bad_readings = energy_file.bare_records().tally()
+    dates = {"Date": parse_timestamp("Date", date_formats)}
+    usage, bad_usage = usage_file.records(favoured=USAGE_COLUMNS).with_columns(dates).parse()
     scores, bad_scores = catalogue_records(score_files, schema=None).parse()
+    marker = "has_score"
+    while marker in map(str.lower, usage.columns + scores.columns):
+        marker += "_"
 
     with store.commit() as commit:
-        shape = commit.replace(ENERGY_PROFILE, profile(energy.accepted, energy_file.column_names))
+        commit.replace(ENERGY_PROFILE, counted_profile(spark, energy_file.column_names, n_readings))
         catalogue = commit.replace(SCORE_CATALOGUE, infer_types(scores, _TEXT_COLUMNS))
-        marked = catalogue.withColumn("has_score", F.lit(True))
-        matches = enrich_usage(infer_types(usage, _TEXT_COLUMNS), marked, rules)
-        enriched = commit.replace(
-            ENRICHED_USAGE, matches.withColumn("has_score", F.col("has_score").isNotNull())
-        )
-        rejected = commit.replace(QUARANTINE, energy.rejected.union(bad_usage).union(bad_scores))
+        marked = catalogue.withColumn(marker, F.lit(True))
+        matches = enrich_usage(infer_types(usage, _TEXT_COLUMNS), marked, rules, own_urls=own_urls)
+        enriched = commit.replace(ENRICHED_USAGE, matches.withColumn(marker, F.isnotnull(marker)))
+        rejected = commit.replace(QUARANTINE, bad_readings.union(bad_usage).union(bad_scores))
         figures = freshness(usage, "Date", as_of).select(
-            shape.agg(F.max("n_rows")).scalar().alias("energy_rows"),
+            F.lit(n_readings).cast("long").alias("energy_rows"),
             F.lit(len(energy_file.column_names)).alias("energy_columns"),
             _row_count(usage).alias("usage_rows"),
             _row_count(catalogue).alias("score_rows"),
             _row_count(rejected).alias("rejected_records"),
             _row_count(enriched).alias("enriched_rows"),
-            _row_count(enriched.where(~F.col("has_score"))).alias("unmatched_rows"),
+            _row_count(enriched.where(~F.col(marker))).alias("unmatched_rows"),
             "is_stale",
             "message",
         )

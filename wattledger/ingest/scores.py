@@ -3,13 +3,15 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import column
 from wattledger.functions.dates import months_apart
 from wattledger.functions.identifiers import company_of, has_several_slashes, model_name_of
 from wattledger.functions.text import file_stem
 from wattledger.ingest import QUARANTINE, SCORE_COLUMNS
+from wattledger.operators.profile import infer_types
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import CsvFiles, list_csv_files, open_folder
 from wattledger.sources.records import FILE_PATH, Records
@@ -22,35 +24,72 @@ from wattledger.sources.snapshots import (
 
 SCORE_CATALOGUE = "score_catalogue"
 SCORE_HISTORY = "score_history"
+SCORE_ARCHIVE = "score_archive"
 
 CORE_SCHEMA = "model string, score double, stars bigint"
 SCORE_SCHEMA = f"{CORE_SCHEMA}, hardware string, test_date string, note string"
 _IDENTITY = ("type", "model", "company", "model_name")
+_DERIVED = ("snapshot_month", "company", "model_name")
 
 
 def catalogue_records(source: CsvFiles, schema: str | None = SCORE_SCHEMA) -> Records:
     """Stack score files, tag each record with its file's stem as ``type``, and split ``model``.
 
-    A model with several slashes cannot be split and is rejected.
+    A model with several slashes cannot be split and is rejected. A published column that has the
+    name of a derived one, other than ``type``, is kept under a suffix.
     """
     derived = {
         "type": file_stem(FILE_PATH),
         "company": company_of("model"),
         "model_name": model_name_of("model"),
     }
-    records = source.records(schema, favoured=SCORE_COLUMNS).with_columns(derived)
+    records = source.records(schema, (*SCORE_COLUMNS, "type"), _DERIVED).with_columns(derived)
     return records.reject(has_several_slashes("model"), "several_slashes")
 
 
-def load_catalogue(store: ResultStore, root: str, month: date, strict: bool = False) -> DataFrame:
-    """Store and return one month's catalogue. ``strict`` stops where records would be rejected."""
-    records = catalogue_records(open_folder(store.spark, snapshot_folder(root, month)))
+def load_catalogue(
+    store: ResultStore, root: str, month: date, strict: bool = False, all_columns: bool = False
+) -> DataFrame:
+    """Store and return one month's catalogue. ``strict`` stops where records would be rejected.
+
+    It has the declared columns, or with ``all_columns`` every published one in its inferred type.
+    """
+    source = open_folder(store.spark, snapshot_folder(root, month))
+    records = catalogue_records(source, None if all_columns else SCORE_SCHEMA)
     if strict:
         records.require_clean()
     accepted, rejected = records.parse()
+    catalogue = infer_types(accepted, _IDENTITY) if all_columns else accepted
     with store.commit() as commit:
         commit.replace(QUARANTINE, rejected)
-        return commit.replace(SCORE_CATALOGUE, _leading(accepted, *_IDENTITY))
+        return commit.replace(SCORE_CATALOGUE, _leading(catalogue, *_IDENTITY))
+
+
+def archive_scores(
+    store: ResultStore, root: str, months: Collection[date] | None = None
+) -> DataFrame:
+    """Store every column that the snapshots publish, typed, and list the values that they hold.
+
+    ``SCORE_ARCHIVE`` is replaced by one row per record of all folders, or of the given months. The
+    list has a row per record and filled field: its ``column_name`` and ``column_type``, and either
+    a ``number_value`` or a ``text_value``.
+    """
+    source = _open_snapshots(store.spark, root, _chosen_months(store.spark, root, months))
+    records = catalogue_records(source, schema=None)
+    accepted, rejected = records.with_columns({"snapshot_month": file_month(FILE_PATH)}).parse()
+    typed = infer_types(accepted, _IDENTITY)
+    with store.commit() as commit:
+        commit.replace(QUARANTINE, rejected)
+        archive = commit.replace(SCORE_ARCHIVE, _leading(typed, *_IDENTITY), by="snapshot_month")
+
+    # The published columns come first, though perhaps renamed so that Spark can tell them apart.
+    published = zip(source.column_names, typed.dtypes, strict=False)
+    cells = [_cell(header, *field) for header, field in published if header not in ("model", "type")]
+    kinds = "column_name string, column_type string, number_value double, text_value string"
+    listed = F.inline(F.array(*cells).cast(f"array<struct<{kinds}>>"))
+    return archive.select("snapshot_month", "type", "model", listed).where(
+        F.isnotnull("number_value") | F.isnotnull("text_value")
+    )
 
 
 def load_history(
@@ -60,10 +99,8 @@ def load_history(
 
     The loaded months are replaced, in the quarantine too; all others stay as they are.
     """
-    spark = store.spark
-    months = list_snapshots(spark, root) if months is None else {m.replace(day=1) for m in months}
-    files = [file for m in months for file in list_csv_files(spark, snapshot_folder(root, m))]
-    records = catalogue_records(CsvFiles.open(spark, files), CORE_SCHEMA)
+    months = _chosen_months(store.spark, root, months)
+    records = catalogue_records(_open_snapshots(store.spark, root, months), CORE_SCHEMA)
     accepted, rejected = records.with_columns({"snapshot_month": file_month(FILE_PATH)}).parse()
     tables = {
         SCORE_HISTORY: _leading(accepted, "snapshot_month", *_IDENTITY),
@@ -90,5 +127,26 @@ def read_latest(spark: SparkSession, root: str, as_of: date | None = None) -> Da
     return _leading(records.with_columns(labels).accepted, *labels)
 
 
+def _chosen_months(spark: SparkSession, root: str, months: Collection[date] | None) -> list[date]:
+    if months is None:
+        return list_snapshots(spark, root)
+    return sorted({month.replace(day=1) for month in months})
+
+
+def _open_snapshots(spark: SparkSession, root: str, months: Collection[date]) -> CsvFiles:
+    files = [file for m in months for file in list_csv_files(spark, snapshot_folder(root, m))]
+    return CsvFiles.open(spark, files)
+
+
+def _cell(header: str, name: str, kind: str) -> Column:
+    value, is_number = column(name), F.lit(kind in ("bigint", "double"))
+    return F.struct(
+        F.lit(header),
+        F.lit(kind),
+        F.when(is_number, value).cast("double"),
+        F.when(~is_number, value).cast("string"),
+    )
+
+
 def _leading(df: DataFrame, *first: str) -> DataFrame:
-    return df.select(*first, *(name for name in df.columns if name not in first))
+    return df.select(*first, *(column(name) for name in df.columns if name not in first))

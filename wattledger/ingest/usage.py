@@ -1,20 +1,26 @@
 """Usage exports: files that overlap, restate each other and change their columns over time."""
 
-from datetime import datetime
+import logging
+from collections.abc import Sequence
+from datetime import date, datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
-from wattledger.functions.dates import month_of
+from wattledger.functions.dates import in_month, month_of, parse_timestamp, valid_day
 from wattledger.ingest import QUARANTINE
+from wattledger.ingest.arrivals import not_yet_loaded, note_loaded
 from wattledger.plans.usage.versions import current_versions, with_parsed_date
+from wattledger.scratch import materialize
 from wattledger.sinks.merges import id_block, merge_versions
-from wattledger.sinks.store import ResultStore, partition_values
+from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import CsvFiles, list_csv_files
 from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT
 
+logger = logging.getLogger(__name__)
+
 USAGE_EXPORTS = "usage_exports"
 USAGE_HISTORY = "usage_history"
 
@@ -24,6 +30,13 @@ EXPORT_SCHEMA = (
 )
 # What the usage log calls the export's columns, where it differs.
 LOG_NAMES = {"Date": "usage_date", "Model": "model"}
+# The ways of writing a date, beside plain ISO text, that exports are known to use.
+EXPORT_DATE_FORMATS = (
+    "yyyy/MM/dd",
+    "dd/MM/yyyy",
+    "yyyy-MM-dd HH:mm[:ss[.SSS]]['Z']",
+    "yyyy-MM-dd'T'HH:mm[:ss[.SSS]]['Z']",
+)
 
 _DETAILS = ("model", "user_id", "team", "site", "requests", "tokens", "note")
 
@@ -40,33 +53,74 @@ def load_new_exports(
     The names of the loaded files are committed together with their rows, so no stop can skip a
     file or load one twice. ``file_path`` is relative to ``root``; ``uploaded_before`` is in UTC.
     """
-    loaded = set(store.progress.get("loaded_files", ()))
-    new_files = [
-        entry
+    listing = {
+        f"{folder}/{entry.name}": entry
         for entry in list_csv_files(store.spark, f"{root}/{folder}")
-        if f"{folder}/{entry.name}" not in loaded
-        and (uploaded_before is None or entry.modified_at < uploaded_before)
-    ]
-    groups = list(batched(new_files, files_per_commit))
+        if uploaded_before is None or entry.modified_at < uploaded_before
+    }
+    groups = list(batched(not_yet_loaded(store, listing), files_per_commit))
     if not groups and not store.has(USAGE_EXPORTS):
         # The first run creates the tables even if it finds nothing to load.
         groups = [()]
-    for files in groups:
-        exports = CsvFiles.open(store.spark, files, relative_to=root)
-        loaded.update(f"{folder}/{entry.name}" for entry in files)
+    for paths in groups:
+        exports = CsvFiles.open(store.spark, [listing[path] for path in paths], relative_to=root)
+        records = exports.records(EXPORT_SCHEMA).with_columns({"file_path": F.col(FILE_PATH)})
+        accepted, rejected = records.parse()
         with store.commit() as commit:
-            commit.append(USAGE_EXPORTS, _export_rows(exports), by="month")
-            commit.append(QUARANTINE, exports.bare_records().rejected)
-            commit.progress["loaded_files"] = sorted(loaded)
+            commit.append(USAGE_EXPORTS, _export_rows(accepted), by="month")
+            commit.append(QUARANTINE, rejected)
+            note_loaded(commit, paths)
     return store.read(USAGE_EXPORTS)
 
 
-def _export_rows(exports: CsvFiles) -> DataFrame:
-    records = exports.records(EXPORT_SCHEMA).with_columns({"file_path": F.col(FILE_PATH)})
-    rows = with_parsed_date(records.accepted.withColumnsRenamed(LOG_NAMES))
+def _export_rows(accepted: DataFrame) -> DataFrame:
+    rows = with_parsed_date(accepted.withColumnsRenamed(LOG_NAMES))
     return rows.select("file_path", "usage_id", "date", month_of("date").alias("month"), *_DETAILS)
 
 
+def check_export_dates(
+    spark: SparkSession,
+    root: str,
+    folder: str = "usage",
+    formats: Sequence[str] = EXPORT_DATE_FORMATS,
+    as_of: date | None = None,
+) -> DataFrame:
+    """For each export: how many of its dates can be read, and whether it is stale. That is logged.
+
+    A date is readable as ISO text or in one of the ``formats``, which ``n_recovered`` needed. An
+    export is stale if no record is dated in the month of ``as_of``, by default today.
+    ``last_day`` is its latest day that is not after ``as_of``.
+    """
+    as_of = as_of or date.today()
+    exports = CsvFiles.open(spark, list_csv_files(spark, f"{root}/{folder}"), relative_to=root)
+    records = exports.records("Date string").with_columns({"file_path": F.col(FILE_PATH)})
+    day = F.col("day")
+
+    def n_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
+    counts = (
+        records.accepted.groupBy("file_path", "Date")
+        .count()
+        .withColumn("day", parse_timestamp("Date", formats).cast("date"))
+        .groupBy("file_path")
+        .agg(
+            F.sum("count").alias("n_records"),
+            n_where(day.isNull()).alias("n_unreadable"),
+            n_where(day.isNotNull() & valid_day("Date").isNull()).alias("n_recovered"),
+            n_where(in_month(day, as_of)).alias("n_current"),
+            n_where(in_month(day, as_of)).isNull().alias("is_stale"),
+            F.max(F.when(day <= F.lit(as_of), day)).alias("last_day"),
+        )
+    )
+    listed = exports.files.select("file_path").join(counts, "file_path", "left")
+    verdicts = materialize(listed.fillna(0).fillna({"is_stale": True}))
+    n_stale, example = verdicts.where("is_stale").agg(F.count("*"), F.min("file_path")).first()
+    if n_stale:
+        logger.warning("%d exports are stale on %s, such as %s", n_stale, as_of, example)
+    return verdicts
+
+
 def start_history(store: ResultStore, usage_log: DataFrame) -> None:
     """Unless the store has a history already, start it from the log's current versions."""
     if store.has(USAGE_HISTORY):
@@ -78,11 +132,10 @@ def start_history(store: ResultStore, usage_log: DataFrame) -> None:
         F.col("exported_at").alias("version_at"),
         F.lit(None).cast("string").alias("source_path"),
         F.lit(None).cast("long").alias("line_id"),
-        id_block("usage_id").alias("id_block"),
     )
-    blocks = partition_values(usage_log, id_block("usage_id"))
     with store.commit() as commit:
-        commit.append(USAGE_HISTORY, versions, "id_block", blocks)
+        block = id_block(commit, USAGE_HISTORY, usage_log, "usage_id")
+        commit.append(USAGE_HISTORY, versions.withColumn("id_block", block), "id_block")
 
 
 def merge_exports(store: ResultStore, exports: CsvFiles) -> DataFrame:
@@ -99,13 +152,13 @@ def merge_exports(store: ResultStore, exports: CsvFiles) -> DataFrame:
         "version_at": F.col(UPLOADED_AT),
         "source_path": F.col(FILE_PATH),
         "line_id": F.col(LINE_ID),
-        "id_block": id_block("usage_id"),
     }
     accepted, rejected = records.with_columns(origin).parse()
-    incoming = accepted.withColumnsRenamed(LOG_NAMES)
     newest_first = [F.desc_nulls_last(name) for name in ("version_at", "line_id", "source_path")]
     already_set_aside = store.read_like(QUARANTINE, rejected)
     with store.commit() as commit:
+        block = id_block(commit, USAGE_HISTORY, accepted, "usage_id")
+        incoming = accepted.withColumnsRenamed(LOG_NAMES).withColumn("id_block", block)
         merge_versions(commit, USAGE_HISTORY, incoming, "usage_id", newest_first, "id_block")
         commit.append(QUARANTINE, rejected.join(already_set_aside, rejected.columns, "left_anti"))
     return store.read(USAGE_HISTORY).drop("line_id", "id_block")

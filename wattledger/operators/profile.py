@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import column
@@ -22,10 +22,18 @@ def list_columns(df: DataFrame) -> DataFrame:
     return df.sparkSession.range(1, numPartitions=1).select(_numbered(df.columns))
 
 
-def profile(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """The column list with the shape on every row. ``names`` stands in for the table's columns."""
-    names = df.columns if names is None else names
-    return shape(df).select(_numbered(names), "n_rows", F.lit(len(names)).alias("n_columns"))
+def profile(df: DataFrame) -> DataFrame:
+    """The column list with the shape on every row."""
+    return shape(df).select(_numbered(df.columns), "n_rows", "n_columns")
+
+
+def counted_profile(spark: SparkSession, names: Sequence[str], n_rows: int) -> DataFrame:
+    """The :func:`profile` of a table whose rows have been counted already."""
+    return spark.range(1, numPartitions=1).select(
+        _numbered(names),
+        F.lit(n_rows).cast("long").alias("n_rows"),
+        F.lit(len(names)).alias("n_columns"),
+    )
 
 
 def any_row(df: DataFrame, **conditions: Column) -> DataFrame:

@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.measures import or_zero
+from wattledger.functions.measures import or_zero, total
+from wattledger.operators.joins import lookup_join, materialize_measured
 from wattledger.plans.aliases.rules import AliasRules
+from wattledger.scratch import materialize
+from wattledger.sinks.merges import MAX_PARTITIONS, ROWS_PER_PARTITION
 from wattledger.sinks.store import ResultStore, partition_values
 
 RESOLVED_USAGE = "resolved_usage"
 RULES_IN_FORCE = "rules_in_force"
 
 _FIELDS = ("task", "hf_url")
+_MIN_BUCKETS = 48
 
 
 def merge_edits(rules: DataFrame, edits: DataFrame) -> DataFrame:
@@ -58,41 +62,47 @@ def merge_edits(rules: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def store_resolved(
-    store: ResultStore, usage: DataFrame, rules: AliasRules, n_buckets: int = 16
-) -> None:
+def store_resolved(store: ResultStore, usage: DataFrame, rules: AliasRules) -> None:
     """Store resolved usage beside the rules that resolved it.
 
-    It is divided by a hash of the alias, so that a change of rules rewrites only some buckets. Each
-    row keeps the task that its sender gave, as ``own_task``, in case its rule is deleted.
+    It is divided by alias, so that a change of rules rewrites only some buckets. An alias with a
+    bucket's worth of rows gets its own, and the others share by a hash; a larger log has more
+    buckets. Each row keeps its sender's task, as ``own_task``, in case its rule is deleted.
     """
-    prepared = usage.withColumns({"own_task": F.col("task"), "alias_bucket": _bucket(n_buckets)})
+    sizes = materialize(usage.groupBy(F.xxhash64("model").alias("alias_hash")).count())
+    n_rows = sizes.agg(total("count")).first()[0]
+    n_shared = min(max(n_rows // ROWS_PER_PARTITION, _MIN_BUCKETS), MAX_PARTITIONS)
+    heavy = sizes.where(F.col("count") > n_rows // n_shared).collect()
+    layout = {"n_shared": n_shared, "heavy": sorted(row.alias_hash for row in heavy)}
+    prepared = usage.withColumns({"own_task": F.col("task"), "alias_bucket": _bucket(**layout)})
     with store.commit() as commit:
         commit.replace(RESOLVED_USAGE, rules.resolve(prepared), by="alias_bucket")
         commit.replace(RULES_IN_FORCE, rules.table)
-        commit.progress["alias_buckets"] = n_buckets
+        commit.progress["alias_layout"] = layout
 
 
 def resolve_again(store: ResultStore, rules: AliasRules) -> DataFrame:
-    """Bring the stored usage in line with new rules.
+    """Bring the stored usage in line with new rules, reading only the edited aliases' buckets.
 
     Returns the rows whose ``task`` or ``aie_name`` changed, with ``old_task`` and ``old_aie_name``.
     """
     old_and_new = store.read(RULES_IN_FORCE).unionByName(rules.table)
-    edited = old_and_new.groupBy(*old_and_new.columns).count().where("count = 1")
-    buckets = partition_values(edited, _bucket(store.progress["alias_buckets"]))
+    differing = old_and_new.groupBy(*old_and_new.columns).count().where("count = 1")
+    edited, few_edited = materialize_measured(differing.select("model"))
+    buckets = partition_values(edited, _bucket(**store.progress["alias_layout"]))
     stale = store.read(RESOLVED_USAGE, buckets)
-    both = rules.resolve(
-        stale.withColumnsRenamed({"task": "old_task", "aie_name": "old_aie_name"})
-        .withColumn("task", F.col("own_task"))
-        .drop("hf_url")
-    )
-    updated = both.select(*stale.columns)
+
+    def resolved(rows: DataFrame) -> DataFrame:
+        renamed = rows.withColumnsRenamed({"task": "old_task", "aie_name": "old_aie_name"})
+        return rules.resolve(renamed.withColumn("task", F.col("own_task")).drop("hf_url"))
+
+    updated = resolved(stale).select(*stale.columns)
     with store.commit() as commit:
         commit.replace_partitions(RESOLVED_USAGE, updated, "alias_bucket", buckets, in_place=True)
         commit.replace(RULES_IN_FORCE, rules.table)
+    affected = resolved(lookup_join(stale, edited, "model", "left_semi", few_edited, "usage_id"))
     same_task = F.col("task").eqNullSafe(F.col("old_task"))
-    return both.where(~(same_task & F.col("aie_name").eqNullSafe(F.col("old_aie_name"))))
+    return affected.where(~(same_task & F.col("aie_name").eqNullSafe(F.col("old_aie_name"))))
 
 
 def with_match_count(
@@ -104,5 +114,6 @@ def with_match_count(
     return counted.select(*df.columns, or_zero(output).alias(output))
 
 
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.hash("model"), F.lit(n_buckets))
+def _bucket(n_shared: int, heavy: list[int]) -> Column:
+    alias_hash = F.xxhash64("model")
+    return F.when(alias_hash.isin(heavy), alias_hash).otherwise(F.pmod(alias_hash, F.lit(n_shared)))

@@ -1,11 +1,12 @@
 """Ways to fold a batch of rows into a stored table, within a commit."""
 
 from collections.abc import Sequence
+from itertools import pairwise
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import ColumnOrName, column
 from wattledger.functions.dates import is_among, month_of
 from wattledger.operators.joins import is_small, join_with_nulls
 from wattledger.operators.ranking import first_per_group
@@ -14,10 +15,29 @@ from wattledger.sinks.store import Commit, partition_values
 
 LEDGER_COLUMNS = ("ledger_day", "ledger_month")
 
+ROWS_PER_PARTITION = 4_000_000
+MAX_PARTITIONS = 4096
 
-def id_block(identifier: ColumnOrName, block_bits: int = 28, n_blocks: int = 4096) -> Column:
-    """A partition number that neighbouring ids share, so that a batch touches few partitions."""
-    return F.pmod(F.shiftright(column(identifier), block_bits), F.lit(n_blocks))
+_MIN_BLOCKS = 16
+_MIN_BLOCK_BITS = 10
+
+
+def id_block(commit: Commit, name: str, rows: DataFrame, key: str) -> Column:
+    """A partition number that neighbouring ids share, so that a batch touches few partitions.
+
+    The first rows of table ``name`` settle how wide a block is, and the manifest remembers it: they
+    fill at least 16 blocks, and more if they are many. The numbers repeat after twice
+    ``MAX_PARTITIONS`` blocks, which bounds the folders however the table grows.
+    """
+    widths = commit.progress.setdefault("id_block_bits", {})
+    if name not in widths:
+        shares = [step / _MIN_BLOCKS for step in range(_MIN_BLOCKS + 1)]
+        n_rows, bounds = rows.agg(F.count(key), F.percentile_approx(key, shares, 500)).first()
+        # The median is not misled by stray ids, or by a jump between two series of them.
+        typical = median_low(high - low for low, high in pairwise(bounds or (0, 0)))
+        n_blocks = min(max(n_rows // ROWS_PER_PARTITION, _MIN_BLOCKS), MAX_PARTITIONS)
+        widths[name] = max((typical * _MIN_BLOCKS // n_blocks).bit_length() - 1, _MIN_BLOCK_BITS)
+    return F.pmod(F.shiftright(key, widths[name]), F.lit(2 * MAX_PARTITIONS))
 
 
 def upsert(commit: Commit, name: str, changes: DataFrame, keys: Sequence[str]) -> None:

@@ -28,8 +28,8 @@ from wattledger.functions.text import file_stem
 from wattledger.operators.joins import is_small, lookup_join
 from wattledger.operators.profile import infer_types
 from wattledger.operators.reshape import empty_table, union_by_name
-from wattledger.scratch import scratch_folder
-from wattledger.sources.lines import read_headers, read_record_lines
+from wattledger.scratch import materialize
+from wattledger.sources.lines import read_text
 from wattledger.sources.records import FILE_PATH, LINE_ID, LINE_TEXT, REASON, UPLOADED_AT, Records
 from wattledger.sources.storage import Entry, Storage
 from wattledger.sources.warehouse import SCHEMAS, Warehouse
@@ -57,19 +57,19 @@ class CsvFiles:
         """Files in storage, named by their URI or by their path ``relative_to`` a folder."""
         storage, entries = Storage(spark), [entry for entry in entries if entry.size]
         prefix = f"{storage.qualify(relative_to).rstrip('/')}/" if relative_to else ""
-        sizes = {_scannable(spark, storage, entry): entry.size for entry in entries}
-        headers = read_headers(spark, sizes)
-        listing = pa.table(
-            {
-                "file_path": [entry.path.removeprefix(prefix) for entry in entries],
-                "header_line": [header.text for header in headers.values()],
-                "uploaded_at": [entry.modified_at for entry in entries],
-                "uri": list(sizes),
-            }
-        )
-        schema = f"{SCHEMAS['csv_files']}, uri string"
-        files = spark.createDataFrame(listing, schema) if entries else empty_table(spark, schema)
-        return cls(files, read_record_lines(spark, sizes, headers))
+        if not entries:
+            files = empty_table(spark, f"{SCHEMAS['csv_files']}, uri string")
+            return cls(files, empty_table(spark, "uri string, line_id bigint, line_text string"))
+        uris, options = storage.make_visible(entry.path for entry in entries)
+        text = read_text(spark, uris, options)
+        details = {
+            "uri": uris,
+            "file_path": [entry.path.removeprefix(prefix) for entry in entries],
+            "uploaded_at": [entry.modified_at for entry in entries],
+        }
+        schema = "uri string, file_path string, uploaded_at timestamp_ntz"
+        listing = spark.createDataFrame(pa.table(details), schema)
+        return cls(materialize(text.headers.join(listing, "uri")), text.lines)
 
     @classmethod
     def archived(cls, warehouse: Warehouse, folder: str | None = None) -> "CsvFiles":
@@ -115,16 +115,21 @@ class CsvFiles:
         return lookup_join(lines, details, "uri", "inner", small=self._has_few_files)
 
     def records(
-        self, schema: StructType | str | None = None, favoured: Sequence[str] = ()
+        self,
+        schema: StructType | str | None = None,
+        favoured: Sequence[str] = (),
+        reserved: Sequence[str] = (),
     ) -> Records:
         """Parse the records, finding the schema's columns in each file by exact name.
 
         A field is null if it is absent, a missing-value token, or not of its declared type. Without
-        a schema, every column is read as text. Over-long records are rejected. Of names that differ
-        only in case, a ``favoured`` one or else the first stays as it is; the others get a suffix.
+        a schema, all ``column_names`` and then any other ``favoured`` ones are read as text.
+        Over-long records are rejected. Of names that differ only in case, a favoured one or else
+        the first stays as it is. The others get a suffix, as do those ``reserved`` by the caller.
         """
         if schema is None:
-            schema = StructType([StructField(name, StringType()) for name in self.column_names])
+            names = dict.fromkeys([*self.column_names, *favoured])
+            schema = StructType([StructField(name, StringType()) for name in names])
         elif isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         wanted = F.lit(schema.names).cast("array<string>")
@@ -136,7 +141,7 @@ class CsvFiles:
         return _as_records(
             self.with_file(self._split(), "uploaded_at", "width", positions.alias("positions")),
             F.size("fields"),
-            dict(zip(_usable_names(schema.names, favoured), values, strict=True)),
+            dict(zip(_usable_names(schema.names, favoured, reserved), values, strict=True)),
         )
 
     def bare_records(self) -> Records:
@@ -222,18 +227,11 @@ def _as_records(located: DataFrame, n_fields: Column, values: dict[str, Column])
     return Records(located.select(*(c.alias(name) for name, c in (values | bookkeeping).items())))
 
 
-def _scannable(spark: SparkSession, storage: Storage, entry: Entry) -> str:
-    """Spark's scans skip names that start with ``_`` or ``.``, so those are read from a copy."""
-    if not entry.name.startswith(("_", ".")):
-        return entry.path
-    copy = storage.qualify(scratch_folder(spark, "visible") + ".csv")
-    storage.copy(entry.path, copy)
-    return copy
-
-
-def _usable_names(names: Sequence[str], favoured: Sequence[str]) -> list[str]:
+def _usable_names(
+    names: Sequence[str], favoured: Sequence[str], reserved: Sequence[str]
+) -> list[str]:
     """Column names that Spark can tell apart: none empty, and no two equal but for case."""
-    taken, usable = {"", *map(str.lower, favoured)}, []
+    taken, usable = {"", *map(str.lower, [*favoured, *reserved])}, []
     for position, name in enumerate(names):
         while name not in favoured and name.lower() in taken:
             name = f"{name}_c{position}"

@@ -1,152 +1,90 @@
 """Reading CSV files as one row per record, in parallel even within a file.
 
 A quoted field may hold line breaks. Spark's ``multiLine`` option copes by giving each file to a
-single task, however large it is. Here only small files are read that way. A large one is scanned in
-splits like any text. A first look at just its quotes finds the few lines that belong together;
-those are joined up, and all others pass straight through without a shuffle.
+single task, however large it is. Here every file is scanned in splits like any text. A first pass
+notes each split's number of lines, its first line, and the few lines whose quotes do not close.
+Those are joined up into records, and all other lines pass straight through without a shuffle.
+Only if some record has a line that looks whole in its middle is a further pass made to fetch it.
 """
 
-import csv
-from collections.abc import Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
-from itertools import chain, islice, tee
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.functions.csv_text import (
-    closes_field,
-    ends_in_quotes,
-    split_records,
-    stays_in_quotes,
-)
+from wattledger.errors import InputError
+from wattledger.functions.csv_text import closes_field, ends_in_quotes, is_blank, stays_in_quotes
 from wattledger.functions.measures import or_zero
-from wattledger.functions.text import occurrences
-from wattledger.operators.joins import is_small, lookup_join
-from wattledger.operators.ranking import running_min
-from wattledger.operators.reshape import empty_table, union_by_name
+from wattledger.operators.joins import fits_broadcast, lookup_join, materialize_measured
+from wattledger.operators.reshape import empty_table
 from wattledger.scratch import materialize
-from wattledger.sources.storage import Storage, literal_path
+from wattledger.sources.storage import literal_path
 
-SMALL_FILE_SETTING = "spark.wattledger.smallFileBytes"
-DEFAULT_SMALL_FILE = 32 * 2**20
-
-_HEADER_READERS = 16
 _LINE_KEY = ["uri", "line_id"]
-# A longer record is taken for a runaway quote, and reported as an error.
-_MAX_RECORD_LINES = 1_000_000
-
-
-class Header(NamedTuple):
-    """A file's first record that is not blank."""
+_SPLIT_KEY = ["file", "split"]
+_UNCLOSED = "a quoted field is not properly closed in "
+_BARE_RETURN = r'\A(?:[^"\r]++|"[^"]*+")*+\r++(?!\z)'
 
-    text: str
-    line_id: int
 
+class CsvText(NamedTuple):
+    """Each file's ``uri`` and ``header_line``, and the ``lines`` below the headers.
 
-def read_headers(spark: SparkSession, paths: Collection[str]) -> dict[str, Header]:
-    """Each file's header. Only the top of a file is read, which a scan could not be told to do."""
-    storage = Storage(spark)
-
-    def read_header(path: str) -> Header:
-        with closing(storage.read_lines(path)) as lines:
-            for line_id, line in enumerate(lines, 1):
-                if line.strip("\ufeff "):
-                    parsed, kept = tee(chain([line], lines))
-                    reader = csv.reader(parsed)
-                    next(reader)
-                    return Header("\n".join(islice(kept, reader.line_num)), line_id)
-        return Header("", 1)
+    A line is one whole record, or blank. Its ``line_id`` is the line, from 1, on which it starts.
+    """
 
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        return dict(zip(paths, pool.map(read_header, paths), strict=True))
+    headers: DataFrame
+    lines: DataFrame
 
 
-def read_record_lines(
-    spark: SparkSession, sizes: Mapping[str, int], headers: Mapping[str, Header]
-) -> DataFrame:
-    """The ``uri``, ``line_id`` and ``line_text`` of each record or blank line below a header.
+def read_text(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> CsvText:
+    """Find the headers and records of some files, with the same outcome however they are split.
 
-    ``sizes`` gives each file's length by its path. ``line_id`` is the line, from 1, on which a
-    record starts. A file that ends inside quotes is an error: its records cannot be told apart.
+    The header is the first record that is not blank. A field that spans lines must end with a quote
+    and then a comma or the end of a line; otherwise the records cannot be told apart, and that is
+    an error. So is a file whose lines end in a bare carriage return.
     """
-    limit = int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE)))
-    small = [literal_path(path) for path, size in sizes.items() if size <= limit]
-    large = [literal_path(path) for path, size in sizes.items() if size > limit]
-    parts = [read(spark, paths) for read, paths in ((_by_file, small), (_by_split, large)) if paths]
-    if not parts:
-        return empty_table(spark, "uri string, line_id bigint, line_text string")
-    lines = union_by_name(parts).where(F.col("line_id") > 1)
-    for line_id in {header.line_id for header in headers.values()} - {1}:
-        paths = [path for path, header in headers.items() if header.line_id == line_id]
-        lines = lines.where((F.col("line_id") != line_id) | ~F.col("uri").isin(paths))
-    return lines
-
-
-def _by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
-    def padded(record: Column) -> Column:
-        further_lines = F.array_repeat(F.lit(None).cast("string"), occurrences(record, "\n"))
-        return F.concat(F.array(record), further_lines)
-
-    # A record is followed by a null for each further line, so that positions are line numbers.
-    by_line = F.flatten(F.transform(split_records("value"), padded))
-    text = _unless_unclosed(ends_in_quotes("value"), F.col("value"))
-    return (
-        spark.read.text(paths, wholetext=True)
-        .select(_decoded(F.col("_metadata.file_path")).alias("uri"), "value")
-        .select("uri", F.posexplode(by_line).alias("position", "value"))
-        .where(F.col("value").isNotNull())
-        .withColumns({"line_id": F.col("position").cast("long") + 1, "line_text": text})
-        .select(*_LINE_KEY, "line_text")
-    )
-
-
-def _by_split(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines, text = _numbered_lines(spark, paths), F.col("line_text")
-    may_be_partial = ends_in_quotes(text) | closes_field(text)
-    doubtful, plain = materialize(lines.where(may_be_partial)), lines.where(~may_be_partial)
-
-    # A line in the middle of a long quoted field looks like any other, and must be looked up.
-    members = materialize(_lines_of_long_records(doubtful))
-    inner = materialize(members.join(doubtful, _LINE_KEY, "left_anti"))
-    small = is_small(inner)
-    middles = lookup_join(plain, inner, _LINE_KEY, "inner", small).withColumn(
-        "line_text", _unless_unclosed(~stays_in_quotes(text), text)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", text)))["line_text"]
-    stitched = (
-        doubtful.join(members, _LINE_KEY, "left")
-        .unionByName(middles)
-        .groupBy("uri", F.coalesce("first_line", "line_id").alias("line_id"))
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
-    )
-    single = lookup_join(plain, inner, _LINE_KEY, "left_anti", small).drop("split")
-    return single.unionByName(materialize(stitched))
-
-
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``uri``, ``split``, ``line_id`` and ``line_text`` of every physical line."""
-    lines = _repeatable_scan(spark, paths)
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offset = or_zero(F.sum("n_lines").over(earlier)) + 1 - F.col("first_row")
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
-        .select("file", "split", _decoded(F.col("file")).alias("uri"), offset.alias("offset"))
-    )
-    # Should a scan ever meet a split that was not counted, it fails instead of losing its lines.
-    unknown = F.raise_error("the files were split differently from one pass to the next")
-    return lookup_join(lines, materialize(splits), ["file", "split"]).select(
-        F.coalesce("uri", unknown).alias("uri"),
-        "split",
-        (F.col("row") + F.coalesce("offset", unknown)).alias("line_id"),
-        "line_text",
+    scan = _repeatable_scan(spark, paths, options)
+    survey = materialize(_survey(scan))
+    splits, found = _place_splits(survey)
+    if found["bare_returns"]:
+        raise InputError(f"the lines of {found['bare_returns']} end in CR; use LF or CRLF")
+    if found["unclosed"]:
+        raise InputError(_UNCLOSED + found["unclosed"])
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        # Should a scan ever meet a split that was not surveyed, it fails instead of losing lines.
+        unknown = F.raise_error("the files were split differently from one pass to the next")
+        placed = lookup_join(rows, splits, _SPLIT_KEY, small=found["few_splits"], salt="row")
+        return placed.withColumns(
+            {
+                **{name: F.coalesce(name, unknown) for name in ("uri", "header_id")},
+                "line_id": F.col("row") + F.coalesce("offset", unknown),
+            }
+        )
+
+    columns = [*_LINE_KEY, "header_id", "line_text"]
+    headers = splits.where(F.col("split") == 0)
+    records = numbered(scan).select(*columns)
+    if found["has_doubtful"]:
+        joined, records = _join_up(
+            numbered(survey.select(*_SPLIT_KEY, F.inline("doubtful"))),
+            records.where(~_is_doubtful(F.col("line_text"))),
+        )
+        records = records.unionByName(joined.select(*columns))
+        if found["has_doubtful_header"]:
+            whole = joined.where(F.col("line_id") == F.col("header_id")).select("uri", "line_text")
+            headers = headers.join(whole, "uri", "left")
+            headers = headers.withColumn("header_line", F.coalesce("line_text", "header_line"))
+    return CsvText(
+        headers.select("uri", F.coalesce("header_line", F.lit("")).alias("header_line")),
+        records.where(F.col("line_id") > F.col("header_id")).drop("header_id"),
     )
 
 
-def _repeatable_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _repeatable_scan(
+    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
+) -> DataFrame:
     """A text scan that cuts the same splits, and so numbers rows alike, every time it runs.
 
     Spark sizes splits by the cores it has at that moment, which changes when executors come and go.
@@ -156,7 +94,8 @@ def _repeatable_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     for key, value in spark.conf.getAll.items() - pinned.conf.getAll.items():
         pinned.conf.set(key, value)
-    scan = pinned.read.text(paths, lineSep="\n").select(
+    text = pinned.read.options(**options).text(list(map(literal_path, paths)), lineSep="\n")
+    scan = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
@@ -166,58 +105,136 @@ def _repeatable_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     return empty_table(spark, scan.schema).union(scan)
 
 
-def _lines_of_long_records(doubtful: DataFrame) -> DataFrame:
-    """Each line of each record that has several, with the record's ``first_line``."""
-    quoted = doubtful.withColumns(
-        {"opens": ends_in_quotes("line_text"), "stays_open": stays_in_quotes("line_text")}
-    )
-    in_split = Window.partitionBy("uri", "split").orderBy("line_id")
-    from_inside, from_outside = _open_after(in_split, True), _open_after(in_split, False)
-    is_open, was_open = F.col("is_open"), F.lag("is_open").over(in_split)
-    edges = (
-        quoted.join(_split_starts(quoted, from_inside, from_outside), ["uri", "split"])
-        .withColumn("is_open", F.when(F.col("starts_open"), from_inside).otherwise(from_outside))
-        .withColumn("is_edge", is_open != F.coalesce(was_open, "starts_open"))
-        .where("is_edge")
-        .select(*_LINE_KEY, is_open, F.when(~is_open, F.col("line_id")).alias("closing"))
+def _is_doubtful(line: Column) -> Column:
+    """Whether a line may begin or end a field that spans several."""
+    return ends_in_quotes(line) | closes_field(line)
+
+
+def _survey(scan: DataFrame) -> DataFrame:
+    """One row per split: its extent, its ``top`` line that is not blank, and the ``doubtful`` ones."""
+    text = F.col("line_text")
+    quoting = F.struct(
+        "row", text, ends_in_quotes(text).alias("opens"), stays_in_quotes(text).alias("stays_open")
     )
-    spans = running_min(edges, ["uri"], F.desc("line_id"), "closing", "last_line").where(is_open)
-    first, last = F.col("line_id"), F.col("last_line")
-    each_line = F.sequence(first, _unless_unclosed(last - first > _MAX_RECORD_LINES, last))
-    return spans.select("uri", F.explode(each_line).alias("line_id"), first.alias("first_line"))
-
-
-def _split_starts(quoted: DataFrame, from_inside: Column, from_outside: Column) -> DataFrame:
-    """Whether each split starts inside quotes, found by following both cases through all splits."""
-    in_file = Window.partitionBy("uri").orderBy("split")
-    unclosed = F.col("ends_open") & F.lead("split").over(in_file).isNull()
-    starts_open = _unless_unclosed(unclosed, F.lag("ends_open", 1, False).over(in_file))
-    return (
-        quoted.withColumns({"opens": from_outside, "stays_open": from_inside})
-        .groupBy("uri", "split")
-        .agg(*(F.max_by(name, "line_id").alias(name) for name in ("opens", "stays_open")))
-        .withColumn("ends_open", _open_after(in_file, False))
-        .select("uri", "split", starts_open.alias("starts_open"))
+    filled_row = F.when(~is_blank(text), F.col("row"))
+    return scan.groupBy(*_SPLIT_KEY).agg(
+        F.count("*").alias("n_lines"),
+        F.min("row").alias("first_row"),
+        F.min(filled_row).alias("top_row"),
+        F.min_by(text, filled_row).alias("top"),
+        F.sort_array(F.collect_list(F.when(_is_doubtful(text), quoting))).alias("doubtful"),
     )
 
 
-def _open_after(order: WindowSpec, starts_open: bool) -> Column:
+def _place_splits(survey: DataFrame) -> tuple[DataFrame, dict]:
+    """What each split must know of the rest of its file, and what was found in all files together.
+
+    ``offset`` turns its rows into line numbers. If it ``starts_open``, inside a quoted field, that
+    record has been ``open_since`` an earlier line.
+    """
+    in_file = Window.partitionBy("file").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    passage = F.when(F.col("starts_open"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    header_id = F.min(F.col("top_row") + F.col("offset")).over(whole_file)
+    placed = (
+        survey.withColumns({"from_outside": _passage(False), "from_inside": _passage(True)})
+        .withColumn("has_doubtful", F.size("doubtful") > 0)
+        .withColumn("offset", or_zero(F.sum("n_lines").over(earlier)) + 1 - F.col("first_row"))
+        .withColumn(
+            "ends_open",
+            _open_after(in_file, F.col("from_outside.is_open"), F.col("from_inside.is_open")),
+        )
+        .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
+        .select(
+            *_SPLIT_KEY,
+            _decoded(F.col("file")).alias("uri"),
+            "offset",
+            "starts_open",
+            F.max(passage["began"] + F.col("offset")).over(earlier).alias("open_since"),
+            or_zero(header_id).alias("header_id"),
+            F.first("top", ignorenulls=True).over(whole_file).alias("header_line"),
+            F.last("ends_open").over(whole_file).alias("is_unclosed"),
+            "has_doubtful",
+        )
+    )
+    findings, uri, header = Observation(), F.col("uri"), F.col("header_line")
+    observed = placed.observe(
+        findings,
+        F.min(F.when(header.rlike(_BARE_RETURN), uri)).alias("bare_returns"),
+        F.min(F.when(F.col("is_unclosed"), uri)).alias("unclosed"),
+        F.bool_or("has_doubtful").alias("has_doubtful"),
+        F.bool_or(_is_doubtful(header)).alias("has_doubtful_header"),
+        fits_broadcast(placed).alias("few_splits"),
+    )
+    return materialize(observed), findings.get
+
+
+def _passage(starts_open: bool) -> Column:
+    """After a split entered so: whether a field ``is_open``, and the row where its record ``began``."""
+
+    def read_line(state: Column, line: Column) -> Column:
+        goes_on = F.struct(line["stays_open"].alias("is_open"), state["began"].alias("began"))
+        begins = F.struct(line["opens"].alias("is_open"), line["row"].alias("began"))
+        return F.when(state["is_open"], goes_on).otherwise(begins)
+
+    entry = F.struct(F.lit(starts_open).alias("is_open"), F.lit(None).cast("long").alias("began"))
+    return F.aggregate("doubtful", entry, read_line)
+
+
+def _join_up(doubtful: DataFrame, plain: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that the doubtful lines make up, and the plain lines that are part of none."""
+    in_split = Window.partitionBy(*_SPLIT_KEY).orderBy("line_id")
+    is_open = _open_after(in_split, F.col("opens"), F.col("stays_open"), F.col("starts_open"))
+    was_open, text = F.col("was_open"), F.col("line_text")
+    began = F.coalesce(F.max(F.when(~was_open, F.col("line_id"))).over(in_split), "open_since")
+    record_key, part = ["uri", "header_id", "first_line"], F.struct("line_id", text)
+    records = (
+        doubtful.withColumn("is_open", is_open)
+        .withColumn("was_open", F.coalesce(F.lag("is_open").over(in_split), "starts_open"))
+        .withColumn("first_line", began)
+        .withColumn("line_text", _unless_unclosed(was_open & ~closes_field(text), text))
+        .groupBy(*record_key)
+        .agg(F.collect_list(part).alias("parts"), F.max("line_id").alias("last_line"))
+    )
+    gaps = Observation()
+    missing = F.array_except(F.sequence("first_line", "last_line"), "parts.line_id")
+    records = materialize(records.observe(gaps, F.bool_or(F.size(missing) > 0).alias("exist")))
+
+    if gaps.get["exist"]:
+        # A line in the middle of a long quoted field looks like any other, and must be looked up.
+        inner = records.select("uri", F.explode(missing).alias("line_id"), "first_line")
+        inner, small = materialize_measured(inner)
+        middles = (
+            lookup_join(plain, inner, _LINE_KEY, "inner", small, salt="line_id")
+            .withColumn("line_text", _unless_unclosed(~stays_in_quotes(text), text))
+            .select(*record_key, F.array(part).alias("parts"))
+        )
+        pieces = records.drop("last_line").unionByName(middles).groupBy(*record_key)
+        records = materialize(pieces.agg(F.flatten(F.collect_list("parts")).alias("parts")))
+        plain = lookup_join(plain, inner, _LINE_KEY, "left_anti", small, salt="line_id")
+
+    whole_text = F.array_join(F.sort_array("parts")["line_text"], "\n")
+    return records.withColumns({"line_id": F.col("first_line"), "line_text": whole_text}), plain
+
+
+def _open_after(
+    order: WindowSpec, opens: Column, stays_open: Column, starts_open: Column | bool = False
+) -> Column:
     """Whether a quoted field is open after each piece of text, be it a line or a whole split.
 
-    Columns ``opens`` and ``stays_open`` say so for a piece entered outside and inside quotes. Where
-    they agree, the piece fixes the state; from there on only the number of flips matters.
+    ``opens`` and ``stays_open`` say so for a piece entered outside and inside quotes. Where they
+    agree, the piece fixes the state; from there on only the number of flips matters.
     """
-    opens, stays_open = F.col("opens"), F.col("stays_open")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n_flips = F.count_if(opens & ~stays_open).over(so_far)
     fixed = F.when(opens == stays_open, opens.cast("long") + n_flips)
-    anchor = F.coalesce(F.last(fixed, ignorenulls=True).over(so_far), F.lit(int(starts_open)))
-    return (anchor + n_flips) % 2 == 1
+    initial = F.lit(starts_open).cast("long")
+    return (F.coalesce(F.last(fixed, ignorenulls=True).over(so_far), initial) + n_flips) % 2 == 1
 
 
 def _unless_unclosed(unclosed: Column, value: Column) -> Column:
-    complaint = F.concat(F.lit("a quoted field is not properly closed in "), "uri")
-    return F.when(unclosed, F.raise_error(complaint)).otherwise(value)
+    return F.when(unclosed, F.raise_error(F.concat(F.lit(_UNCLOSED), "uri"))).otherwise(value)
 
 
 def _decoded(uri: Column) -> Column:

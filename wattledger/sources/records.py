@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.errors import DataQualityError
+from wattledger.functions.measures import total
 from wattledger.scratch import materialize
 
 FILE_PATH = "_file_path"
@@ -16,6 +17,8 @@ LINE_ID = "_line_id"
 LINE_TEXT = "_line_text"
 REASON = "_reason"
 
+_BOOKKEEPING = (FILE_PATH, UPLOADED_AT, LINE_ID, LINE_TEXT, REASON)
+
 
 class Parsed(NamedTuple):
     """The fields of the accepted records, and the rejected records fit for a quarantine."""
@@ -33,8 +36,7 @@ class Records:
     @property
     def accepted(self) -> DataFrame:
         """The fields of the records that nothing has rejected."""
-        bookkeeping = (FILE_PATH, UPLOADED_AT, LINE_ID, LINE_TEXT, REASON)
-        return self.table.where(F.col(REASON).isNull()).drop(*bookkeeping)
+        return self.table.where(F.col(REASON).isNull()).drop(*_BOOKKEEPING)
 
     @property
     def rejected(self) -> DataFrame:
@@ -47,6 +49,11 @@ class Records:
         """Add or replace fields. The expressions may use the bookkeeping columns."""
         return Records(self.table.withColumns(dict(columns)))
 
+    def select(self, columns: Mapping[str, Column]) -> "Records":
+        """Make these the only fields."""
+        fields = (value.alias(name) for name, value in columns.items())
+        return Records(self.table.select(*fields, *_BOOKKEEPING))
+
     def reject(self, condition: Column, reason: str) -> "Records":
         """Set aside the records that meet a condition. A record keeps its first reason."""
         return self.with_columns({REASON: F.coalesce(REASON, F.when(condition, reason))})
@@ -61,3 +68,10 @@ class Records:
         text_if_rejected = F.when(F.col(REASON).isNotNull(), F.col(LINE_TEXT))
         records = Records(materialize(self.table.withColumn(LINE_TEXT, text_if_rejected)))
         return Parsed(records.accepted, records.rejected)
+
+    def tally(self) -> tuple[int, DataFrame]:
+        """Read the files now, keeping only the number of accepted records and the rejected ones."""
+        rejection = F.when(F.col(REASON).isNotNull(), F.struct(*_BOOKKEEPING)).alias("rejection")
+        counts = materialize(self.table.groupBy(rejection).count())
+        n_accepted = counts.where(F.isnull("rejection")).agg(total("count")).first()[0]
+        return n_accepted, Records(counts.select("rejection.*")).rejected

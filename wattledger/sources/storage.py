@@ -6,7 +6,7 @@ Endpoints and credentials come from the session's Hadoop settings, such as
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 EPOCH = datetime(1970, 1, 1)
 
+# A view serves one load, so Hadoop should not keep it for the life of the process.
+_UNCACHED = {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
+
 
 @dataclass(frozen=True, order=True)
 class Entry:
@@ -84,10 +87,20 @@ class Storage:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"{path} was written by another job in the meantime")
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy one file to a path that does not exist yet."""
-        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(*self.locate(source), *self.locate(target), False, False, self._settings)
+    def make_visible(self, paths: Iterable[str]) -> tuple[list[str], dict[str, str]]:
+        """Paths at which a scan finds these files, and the reader options that it needs for them.
+
+        Spark's scans skip names that start with ``_`` or ``.``. Such a file is mounted under a plain
+        name in a Hadoop view file system, so executors read it where it lies.
+        """
+        view, visible, options = f"v{uuid.uuid4().hex}", [], {}
+        for number, path in enumerate(paths):
+            if path.rpartition("/")[2].startswith(("_", ".")):
+                target = self._path_class(path).toUri().toString()
+                options |= {f"fs.viewfs.mounttable.{view}.link./{number}.csv": target, **_UNCACHED}
+                path = f"viewfs://{view}/{number}.csv"
+            visible.append(path)
+        return visible, options
 
     def _statuses(self, folder: str):
         system, location = self.locate(folder)

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattledger.errors import InputError
+from wattledger.scratch import scratch_folder
 from wattledger.session import settings
 from wattledger.sinks.store import Commit, ResultStore
 from wattledger.sources.storage import Storage
@@ -48,6 +49,23 @@ def start_summary(
         return writer.start()
 
 
+def start_polling(
+    spark: SparkSession, poll: Callable[[], object], every: str | None = None
+) -> StreamingQuery:
+    """A query that calls ``poll`` on each trigger: ``every`` so often, or else just once.
+
+    It is for sources that Spark cannot watch. ``poll`` must keep its own record of what it has done.
+    """
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    writer = _triggered(clock.load(), every).foreachBatch(lambda tick, number: poll())
+    return writer.option("checkpointLocation", scratch_folder(spark, "clock")).start()
+
+
+def _triggered(stream: DataFrame, every: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger)
+
+
 def _writer(
     stream: DataFrame, store: ResultStore, apply_batch: ApplyBatch, every: str | None
 ) -> DataStreamWriter:
@@ -65,6 +83,4 @@ def _writer(
             apply_batch(commit, batch)
             commit.progress["batch_id"] = batch_id
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.trigger(**trigger).foreachBatch(handle)
-    return writer.option("checkpointLocation", checkpoint)
+    return _triggered(stream, every).foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -1,6 +1,6 @@
 """Taking in benchmark files as they are uploaded."""
 
-from datetime import timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.functions.measures import is_positive
 from wattledger.functions.text import file_stem
 from wattledger.ingest import QUARANTINE
+from wattledger.ingest.arrivals import not_yet_loaded, note_loaded
 from wattledger.ingest.scores import SCORE_HISTORY, SCORE_SCHEMA
-from wattledger.sinks.store import Commit, ResultStore
-from wattledger.sources.csv import CsvFiles
+from wattledger.sinks.store import ResultStore
+from wattledger.sources.csv import CsvFiles, list_csv_files
 from wattledger.sources.records import FILE_PATH, Records
-from wattledger.sources.snapshots import FOLDER_PREFIX, file_month
-from wattledger.sources.storage import EPOCH, Entry, Storage, literal_path
-from wattledger.streaming.runner import start_stream
+from wattledger.sources.snapshots import file_month, list_snapshots, snapshot_folder
+from wattledger.streaming.runner import start_polling
 
 UPLOADS = "uploads"
 
@@ -25,38 +25,28 @@ def start_score_ingest(
 ) -> StreamingQuery:
     """Append each new CSV file of a snapshot folder under ``root`` to ``SCORE_HISTORY``, once.
 
-    A CSV stream would force one header on all files. This stream carries only the files' names,
-    and each batch reads its files as a batch load would. Unlike that load, it cannot see a file
-    whose name starts with an underscore.
+    Spark's file streams would force one header on all files, and never see a name that starts with
+    an underscore. So each trigger lists the folders as a batch load does, and takes in the files
+    that the store does not know yet.
     """
     spark = store.spark
-    root = Storage(spark).qualify(root).rstrip("/")
-    is_nested = F.regexp_count("path", F.lit("/")) > root.count("/") + 2
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark ignores files dated a week before the newest one that it has seen.
-        .option("maxFileAge", "36500d")
-        # Without this, one name with brackets makes Spark list the batch's other files twice.
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .load(f"{literal_path(root)}/{FOLDER_PREFIX}_??_??")
-        .where(file_month("path").isNotNull() & ~is_nested)
-        .select("path", "length", F.unix_millis("modificationTime"))
-    )
 
-    def take_in(commit: Commit, batch: DataFrame) -> None:
-        files = [
-            Entry(path, size, EPOCH + timedelta(milliseconds=modified))
-            for path, size, modified in batch.collect()
-        ]
-        records = _tagged_records(CsvFiles.open(spark, files)).parse()
-        commit.append(QUARANTINE, records.rejected)
-        stored = commit.append(SCORE_HISTORY, records.accepted, by="snapshot_month")
-        commit.append(UPLOADS, _describe_uploads(stored))
-
-    return start_stream(arrivals, store, take_in, every)
+    def take_in_new_files() -> None:
+        listing = {
+            "/".join(entry.path.split("/")[-2:]): entry
+            for month in list_snapshots(spark, root)
+            for entry in list_csv_files(spark, snapshot_folder(root, month))
+        }
+        for paths in batched(not_yet_loaded(store, listing), files_per_batch):
+            records = _tagged_records(CsvFiles.open(spark, [listing[path] for path in paths]))
+            accepted, rejected = records.parse()
+            with store.commit() as commit:
+                commit.append(QUARANTINE, rejected)
+                stored = commit.append(SCORE_HISTORY, accepted, by="snapshot_month")
+                commit.append(UPLOADS, _describe_uploads(stored))
+                note_loaded(commit, paths)
+
+    return start_polling(spark, take_in_new_files, every)
 
 
 def upload_overview(store: ResultStore) -> DataFrame:

@@ -108,11 +108,14 @@ def _accept_newer_versions(commit: Commit, batch: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("n_records"),
         *(or_zero(non_negative(name)).alias(name) for name in ("requests", "tokens")),
     )
+    block = id_block(commit, ACCEPTED_VERSIONS, batch, "usage_id")
     incoming = current_with_calendar(batch).select(
-        *VERSION_KEY, figures.alias("figures"), id_block("usage_id").alias("id_block")
+        *VERSION_KEY, figures.alias("figures"), block.alias("id_block")
     )
-    blocks = partition_values(batch, id_block("usage_id"))
+    usage_id = F.col("usage_id")
+    blocks, low, high = batch.agg(F.collect_set(block), F.min(usage_id), F.max(usage_id)).first()
     logged = commit.read_like(ACCEPTED_VERSIONS, incoming, blocks)
+    logged = logged.where(usage_id.between(low, high))
     mentioned = logged.join(batch.select("usage_id").distinct(), "usage_id", "left_semi")
     known = current_versions(mentioned).select(
         "usage_id", F.col("exported_at").alias("known_at"), F.col("figures").alias("replaced")
