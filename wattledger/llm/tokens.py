@@ -1,10 +1,11 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -13,11 +14,15 @@ from tokenizers import Tokenizer
 from wattledger.llm.documents import or_empty
 from wattledger.llm.tasks import map_batches
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
-_CACHED_WORDS = 1_200_000
+_CACHED_WORDS = 690_000
 _CACHED_WORD_BYTES = 40
-_SPACING_PROBE = "It's  two\twords,\n\n3 4 é\r\n\x0b\x0c. ' s "
+# Capitalised and punctuated forms are cheap to derive, so only the first and commonest are kept.
+_CACHED_WITH_VARIANTS = 150_000
+# Latin-1 letters in UTF-8, which Unicode normalisation leaves alone, and perhaps one mark.
+_PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++)([.,;:!?]?)")
+_PROBE = "It's  TWO\twords,\n\n3 4 é\r\n\x0b\x0c. ' s Déjà. Tokenizers! xqzvk ".encode()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -35,7 +40,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int =
     added = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")
     # A Python worker keeps a broadcast value, and with it the words it has learned, between tasks.
     shared = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
-    ending, piece_bytes = _pack([end_id]), capacity * ID_TYPE.itemsize
+    ending, piece_bytes = _pack([end_id]), capacity * ID_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value.encode
@@ -52,7 +57,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int =
                     "doc_id": batch["doc_id"].take(owners),
                     "piece": pa.array(numbers, pa.int32()),
                     "start": [number * capacity for number in numbers],
-                    "length": [len(piece) // ID_TYPE.itemsize for piece in pieces],
+                    "length": [len(piece) // ID_BYTES for piece in pieces],
                     "ids": pieces,
                 }
             )
@@ -70,41 +75,48 @@ class TextEncoder:
     def encode(self) -> Callable[[bytes], bytes]:
         """The function from UTF-8 text to its packed ids, without added special tokens.
 
-        If the tokenizer drops white space, a text's ids are those of its words in turn, and
-        remembering words is several times quicker than encoding the text.
+        If the tokenizer ignores case and spacing, as a probe shows, a text's ids are those of its
+        words in turn, and remembering words is several times quicker than encoding the text.
         """
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def whole(text: bytes) -> bytes:
-            return _pack(tokenizer.encode(text.decode(errors="replace"), None, False, False).ids)
-
-        known = _WordCache(whole)
-
-        def by_word(text: bytes) -> bytes:
-            return b"".join(map(known.__getitem__, text.split()))
-
-        probe = _SPACING_PROBE.encode()
-        return by_word if by_word(probe) == whole(probe) else whole
+        by_word, whole = _WordCache(tokenizer).encode, partial(_encode, tokenizer)
+        return by_word if by_word(_PROBE) == whole(_PROBE) else whole
 
 
 class _WordCache(dict[bytes, bytes]):
     """The ids of a bounded number of short words."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain and (letters := plain[1].lower()) != word:
+            ids = self[letters] + self[plain[2]]
+            if len(self) >= _CACHED_WITH_VARIANTS:
+                return ids
+        elif plain and word.isascii():
+            # There is nothing to normalise or to split, which is most of the tokenizer's work.
+            ids = _pack([token.id for token in self._model.tokenize(word.decode())])
+        else:
+            ids = _encode(self._tokenizer, word)
         if len(self) >= _CACHED_WORDS:
             # Common words are met early, so the latest arrivals are the ones to forget.
-            for _ in range(_CACHED_WORDS // 4):
+            for _ in range(_CACHED_WORDS // 8):
                 self.popitem()
         if len(word) <= _CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
 
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _pack(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
 def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
