@@ -19,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.sampling import sample_per_label
+from wattledger.llm.sampling import sample_per_label, training_texts
 from wattledger.llm.tasks import map_batches, map_texts
-from wattledger.scratch import materialize
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 1000
@@ -101,7 +100,7 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     texts = sample_per_label(labelled, texts_per_language).where(F.col("text").rlike(r"\p{L}"))
-    sample = materialize(texts.select("label", "text").distinct())
+    sample = training_texts(texts)
 
     partial_counts = map_batches(sample, _count_ngrams, "label string, bucket int, n bigint")
     counts = partial_counts.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()

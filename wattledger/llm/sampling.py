@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
 from wattledger.llm.documents import or_empty
+from wattledger.scratch import materialize
 
 FOLDS = 5
 MAX_LABELS = 1000
+TRAINING_TASKS = 6
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -30,3 +32,8 @@ def sample_per_label(labelled: DataFrame, rows_per_label: int) -> DataFrame:
     shares = F.create_map(*(F.lit(v) for label, n in counts for v in (label, rows_per_label / n)))
     draw = F.pmod(F.xxhash64(or_empty("doc_id")), F.lit(2**52)) / 2**52
     return rows.where(draw < shares[F.col("label")])
+
+
+def training_texts(sample: DataFrame) -> DataFrame:
+    """Checkpoint a sample's distinct ``label`` and ``text`` in the few partitions that it needs."""
+    return materialize(sample.select("label", "text").distinct().repartition(TRAINING_TASKS))

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.documents import or_empty
 from wattledger.llm.joins import join_side
-from wattledger.llm.sampling import sample_per_label
+from wattledger.llm.sampling import sample_per_label, training_texts
 from wattledger.llm.sentences import Sentences
 from wattledger.llm.string_kernel import LandmarkKernel
 from wattledger.llm.tasks import map_batches, map_texts
-from wattledger.scratch import materialize
 
 TEXTS_PER_LABEL = 1200
 LANDMARKS = 512
@@ -98,7 +97,7 @@ def fit_toxicity(
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
     chosen = join_side(sample_per_label(marked, texts_per_label).distinct())
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").where(or_empty("text") != "")
-    sample = materialize(texts.select("label", "text").distinct())
+    sample = training_texts(texts)
 
     suspects = _suspect_words(sample, n_landmarks * 2 // 3)
     evidence = np.array(list(suspects.values()))
