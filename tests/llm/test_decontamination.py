@@ -34,7 +34,7 @@ BENCHMARK = [
 
 
 def corpus() -> list[tuple]:
-    draw = random.Random(0)
+    draw, few_words = random.Random(0), ["tick", "tock", "tack"]
     return [
         (1, f"{prose(2, 30)} {'_'.join(QUESTION).upper()}", "a"),
         (2, " ".join(QUESTION[3:13] + ["break"] + QUESTION[3:14]), "a"),
@@ -44,7 +44,7 @@ def corpus() -> list[tuple]:
         (6, "ÉCOLE Straße; école straße; no name", "a"),
         (6, "a second text under one id", "a"),
         (None, "one word", "a"),
-        *((i, " ".join(draw.choices(["tick", "tock", "tack"], k=300)), "b") for i in range(100, 160)),
+        *((i, " ".join(draw.choices(few_words, k=300)), "b") for i in range(100, 160)),
         *ODD_DOCUMENTS,
     ]
 
@@ -83,7 +83,7 @@ def test_exact_and_proximity_matches_equal_brute_force(any_size):
     found = found.toArrow()
     columns = "doc_id", "n_words", "n_hit", "contaminated", "item_ids", "near_item_ids"
     assert rows(found, *columns) == slow_search(corpus(), BENCHMARK)
-    matches = {row["doc_id"]: [tuple(m.values()) for m in row["matches"]] for row in found.to_pylist()}
+    matches = {r["doc_id"]: [tuple(m.values()) for m in r["matches"]] for r in found.to_pylist()}
     assert matches[2] == [(0, 10, 0), (11, 21, 0), (12, 22, 0)]
     assert (matches[3], matches[4], matches[5]) == ([], [(0, 12, 2)], [])
     assert any(matches[doc_id] for doc_id in range(100, 160))
@@ -93,7 +93,8 @@ def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, corpus())
     kept = drop_contaminated(docs, table(spark, ITEMS, BENCHMARK))
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id") == [row[:1] for row in slow_search(corpus(), BENCHMARK) if not row[3]]
+    clean = [row[:1] for row in slow_search(corpus(), BENCHMARK) if not row[3]]
+    assert rows(kept, "doc_id") == clean
 
 
 @pytest.mark.parametrize("docs, benchmark", [([], BENCHMARK), ([(1, "two words", "a")], [])])
@@ -107,7 +108,8 @@ def test_an_index_of_all_words_answers_any_phrase(spark):
     index = PhraseIndex.build(docs.withColumns(row_key("doc_id")))
     phrases = table(spark, "phrase string", [("to be",), ("be not",), ("not or",)])
     matches = index.search(phrases.withColumn("terms", terms_of(F.col("phrase"))), slop=1)
-    assert rows(matches, "phrase", "start", "end") == [("be not", 1, 4), ("to be", 0, 2), ("to be", 4, 6)]
+    expected = [("be not", 1, 4), ("to be", 0, 2), ("to be", 4, 6)]
+    assert rows(matches, "phrase", "start", "end") == expected
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, warehouse):

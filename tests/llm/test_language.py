@@ -54,14 +54,15 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
     assert even.decode(halfway)[2]
     trust = even.trust.copy()
     trust[1], trust[1, disputed] = 1 / 5, 0
-    assert LanguageModel(list("abcd"), code, trust, np.zeros(0)).decode(halfway)[::2] == ("b", False)
+    weighted = LanguageModel(list("abcd"), code, trust, np.zeros(0))
+    assert weighted.decode(halfway)[::2] == ("b", False)
 
 
 def test_unseen_texts_get_their_language(spark, model):
     docs = [(i, speak(language, 1000 + i).upper(), "wrong") for i, language in enumerate(LANGUAGES)]
     found = identify_languages(documents(spark, docs, LABELLED), model)
     assert model.languages == LANGUAGES
-    assert rows(found, "doc_id", "lang_pred", "ambiguous") == [(*row, False) for row in enumerate(LANGUAGES)]
+    assert rows(found.drop("score")) == [(*row, False) for row in enumerate(LANGUAGES)]
 
 
 def test_mixed_and_foreign_texts_are_ambiguous_and_the_whole_text_counts(model):

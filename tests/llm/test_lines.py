@@ -111,7 +111,7 @@ def test_lines_on_enough_sites_go(any_size, keep_first):
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     """Line n is on n sites. Sketches this coarse would misjudge many around the threshold."""
     sites = F.explode(F.sequence(F.lit(1), "id")).alias("site")
-    lines = spark.range(1, 900).select(F.col("id").alias("line_hash"), F.lit(0).alias("doc_id"), sites)
+    lines = spark.range(1, 900).select("id", F.lit(0), sites).toDF("line_hash", "doc_id", "site")
     found = rows(widespread_lines(lines, 400, sketch_bits=7), "line_hash", "n_sites", "is_exact")
     assert [line for line, _, _ in found] == list(range(400, 900))
     assert all(line == n_sites for line, n_sites, is_exact in found if is_exact)

@@ -83,7 +83,8 @@ def test_sequences_give_back_every_documents_ids(spark):
     layout = packed.drop("ids").toArrow()
     assert rows(layout, "doc_id", "piece", "start", "length", "ids_crc32") == slow_pieces(docs)
     sequences = dict(rows(assemble_sequences(packed), "sequence_id", "ids"))
-    for sequence, offset, length, checksum in rows(layout, "sequence_id", "offset", "length", "ids_crc32"):
+    places = rows(layout, "sequence_id", "offset", "length", "ids_crc32")
+    for sequence, offset, length, checksum in places:
         assert zlib.crc32(sequences[sequence][4 * offset : 4 * (offset + length)]) == checksum
     assert max(map(len, sequences.values())) == 4 * 2048
 

@@ -84,11 +84,11 @@ def test_offsets_lead_back_through_every_transducer():
 
 
 def test_disguised_identifiers_are_redacted_and_harmless_text_is_not(spark):
-    changed = [(f"Écris: {text}; merci", f"Écris: [{kind.upper()}]; merci") for kind, text in DISGUISED]
+    changed = [(f"À: {text}; merci", f"À: [{kind.upper()}]; merci") for kind, text in DISGUISED]
     changed.append(("😀 a@b.cc, +1 202 555 0143 or 10.0.0.1", "😀 [EMAIL], [PHONE] or [IP]"))
     unchanged = [*((-1, text, "a") for text in HARMLESS), *ODD_DOCUMENTS]
     docs = [*((i, text, "a") for i, (text, _) in enumerate(changed)), *unchanged]
-    expected = [*((i, text) for i, (_, text) in enumerate(changed)), *(row[:2] for row in unchanged)]
+    expected = [*enumerate(text for _, text in changed), *(row[:2] for row in unchanged)]
     found = find_personal_data(documents(spark, docs), redact=True)
     assert rows(found, "doc_id", "redacted_text") == in_order(expected)
 

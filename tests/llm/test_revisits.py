@@ -10,13 +10,14 @@ from tests.support import in_order, rows, table
 from wattledger.llm.revisits import resolve_revisits
 from wattledger.llm.warc import canonical_url, parse_records
 
+START = datetime(2026, 1, 1)
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
 TAG, DATE = 'ETag: "1"', "Last-Modified: Mon, 01 Dec 2025 00:00:00 GMT"
 
 
 def record(kind, name, url, second, status, headers, body=b"", extra="") -> tuple[bytes]:
     block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body
-    date = "never" if second is None else (datetime(2026, 1, 1) + timedelta(seconds=second)).isoformat()
+    date = "never" if second is None else (START + timedelta(seconds=second)).isoformat()
     head = (
         f"WARC/1.1\r\nWARC-Type: {kind}\r\nwarc-record-id: {name}\r\nWARC-Date: {date}Z\r\n"
         f"WARC-Target-URI: {url}\r\n{extra}Content-Length: {len(block)}\r\n\r\n"
@@ -41,7 +42,8 @@ def resolve(spark, records):
 def test_outcomes_headers_and_payloads(spark):
     body = bytes(range(256)) * 8000 + b"\r\n\r\nend"
     stored = [TAG, "Content-Type: image/png", "cache-control: no-cache,", "\tprivate", "Vary: A"]
-    fresh = [TAG, "Content-Type: text/plain", "Set-Cookie: a=b", "Cache-Control: a", "Cache-Control: b"]
+    caching = ["Cache-Control: a", "Cache-Control: b"]
+    fresh = [TAG, "Content-Type: text/plain", "Set-Cookie: a=b", *caching]
     records = [
         *[response("a1", "http://a/", 10, *stored, body=body)] * 2,
         response("error", "http://a/", 11, TAG, status=500),
@@ -79,15 +81,16 @@ def test_outcomes_headers_and_payloads(spark):
             ("no date", None, "invalid_record", None),
         ]
     )
-    merged = ["Content-Type: image/png", "Vary: A", TAG, "Cache-Control: a", "Cache-Control: b"]
+    merged = ["Content-Type: image/png", "Vary: A", TAG, *caching]
     assert dict(rows(result, "record_id", "headers"))["merged"] == "\r\n".join(merged)
 
 
 def test_the_as_of_join_equals_brute_force_when_one_url_spans_many_tasks(any_size):
     draw = random.Random(0)
-    visits = [(f"v{n}", f"http://{draw.choice('abhhhhhhz')}/", draw.randrange(900)) for n in range(3000)]
+    urls = [f"http://{host}/" for host in "abhhhhhhz"]
+    visits = [(f"v{n}", draw.choice(urls), draw.randrange(900)) for n in range(3000)]
     full = [*visits[:12], ("early", "http://h/", 5)]
-    records = [*(response(*visit, TAG) for visit in full), *(revisit(*visit, TAG) for visit in visits)]
+    records = [response(*v, TAG) for v in full] + [revisit(*v, TAG) for v in visits]
     expected = []
     for name, url, second in visits:
         earlier = [(time, other) for other, place, time in full if place == url and time < second]
@@ -97,7 +100,7 @@ def test_the_as_of_join_equals_brute_force_when_one_url_spans_many_tasks(any_siz
 
 def test_canonical_urls(spark):
     cases = [
-        (" HTTPS://user:made-up@Example.COM:443/A/b?z=1&gclid=3&a=2&#x", "https://example.com/A/b?a=2&z=1"),
+        (" HTTPS://user:made-up@A.Test:443/A/b?z=1&gclid=3&a=2&#x", "https://a.test/A/b?a=2&z=1"),
         ("http://example.com:443?", "http://example.com:443/"),
         ("http://example.com/?q=what?", "http://example.com/?q=what?"),
         *((url, None) for url in ("example.com/a", "http://", "", None)),

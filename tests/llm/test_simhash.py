@@ -35,7 +35,8 @@ def slow_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    majority = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    return signed(sum(1 << bit for bit in majority))
 
 
 def slow_groups(nodes, links) -> dict:
@@ -97,7 +98,8 @@ def test_the_grid_finds_every_close_pair_even_at_a_crowded_point(spark, max_dist
     draw, values = random.Random(0), set()
     for centre in [0, 2**64 - 1, 2**63, *(draw.getrandbits(64) for _ in range(10))]:
         for _ in range(25):
-            values.add(signed(centre ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 3)))))
+            flipped = draw.sample(range(64), draw.randint(0, 3))
+            values.add(signed(centre ^ sum(1 << bit for bit in flipped)))
     values |= {sum(1 << 2 * i + (n >> i & 1) for i in range(8)) for n in range(256)}
     fingerprints = table(spark, "fingerprint bigint", [(value,) for value in values])
     expected = {pair for pair in combinations(sorted(values), 2) if distance(*pair) <= max_distance}

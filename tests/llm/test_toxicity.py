@@ -66,10 +66,11 @@ def test_sentences_are_split_and_normalised():
 
 
 def test_gapped_and_padded_insults_are_caught_and_lookalikes_are_not(spark, model):
-    rude = ["IDIOT!", "i.d.i.o.t", "m o r o n", "stuuuupid", "idxiot", "stuqpid", "morzon", "pathe7tic"]
+    rude = ["IDIOT!", "i.d.i.o.t", "m o r o n", "stuuuupid"]
+    rude += ["idxiot", "stuqpid", "morzon", "pathe7tic"]
     polite = ["idiom", "studio", "morning", "poetic", "patient", "mirror", "idiosyncratic"]
     docs = [(i, f"you are such a {word} today", "a") for i, word in enumerate(rude + polite)]
-    predicted = [row[1] for row in rows(score_toxicity(documents(spark, docs), model), "doc_id", "predicted")]
+    predicted = [row[2] for row in rows(score_toxicity(documents(spark, docs), model))]
     assert predicted == [1] * len(rude) + [0] * len(polite)
 
 
@@ -92,7 +93,7 @@ def test_too_few_labels_still_give_scores(spark, labels):
 
 
 def test_the_training_sample_is_bounded_for_each_label(spark):
-    labelled = spark.range(50_000).select(F.col("id").alias("doc_id"), (F.col("id") < 30).alias("label"))
+    labelled = spark.range(50_000).select("id", F.col("id") < 30).toDF("doc_id", "label")
     sizes = dict(rows(sample_per_label(labelled, 200).groupBy("label").count()))
     assert sizes[True] == 30 and 150 < sizes[False] < 250
 

@@ -22,12 +22,13 @@ def slow_rule(url: str | None, rules) -> tuple:
 
 def test_the_longest_fitting_rule_decides(spark):
     urls = [
-        *("https://A.Example.ORG/en/12?x=/es/", "http://example.org/en/2", "http://example.org/ES/"),
-        *("http://badexample.org/es/", "http://example.org", "http://example.org:80/es/", "x://org/"),
+        *("https://A.Example.ORG/en/12?x=/es/", "http://example.org/en/2", "x://org/"),
+        *("http://example.org/ES/", "http://example.org:80/es/"),
+        *("http://badexample.org/es/", "http://example.org"),
         *("http://a.com/de/#/fr/", "http://a.com/fr/\nx", "http://É.com?u=http://b.com/de/"),
         *("http://tie.net/a", "example.org/es/", "", None, "://", "http://a.net" + "/deep" * 3000),
     ]
-    pages = [*((i, url, None) for i, url in enumerate(urls)), (0, urls[0], None), (None, None, None)]
+    pages = [(i, url, None) for i, url in [*enumerate(urls), (0, urls[0]), (None, None)]]
     rules = [UrlRule("block", "net", "/a"), *URL_RULES, UrlRule("allow", "net", "/a")]
     judged = judge_urls(documents(spark, pages, PAGES), rules)
     expected = in_order((page_id, *slow_rule(url, rules)) for page_id, url, _ in pages)

@@ -14,7 +14,7 @@ from wattledger.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` of the links (``a``, ``b``: bigint) a ``label``, one node of its component.
+    """Give each ``node`` of the links (``a``, ``b``: bigint) a ``label`` from its component.
 
     Every step is checkpointed. Neighbours are reduced before the shuffle, and a join that is too
     large to broadcast is a plain shuffle on both sides, so adaptive execution can split a hub.

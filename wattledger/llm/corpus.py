@@ -19,7 +19,7 @@ _UNSPLIT_FILE_BYTES = range(4 * 2**20, 128 * 2**20)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All of the table ``<name>.parquet``, a file or a folder, spread so that every core has work."""
+    """All of the table ``<name>.parquet``, a file or a folder, spread over all the cores."""
     path = f"{data_dir}/{name}.parquet"
     table, entry = spark.read.parquet(literal_path(path)), Storage(spark).status(path)
     if not entry.is_folder and entry.size in _UNSPLIT_FILE_BYTES:

@@ -17,21 +17,21 @@ SLOP = 2
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = SLOP
 ) -> DataFrame:
-    """Search ``docs`` (``doc_id``, ``text``) for the windows of ``benchmark`` (``item_id``, ``text``).
+    """Search ``docs`` (``doc_id``, ``text``) for windows of a benchmark (``item_id``, ``text``).
 
     A window is ``window_words`` consecutive words of an item, or all the words of a shorter one.
     ASCII characters other than letters and digits separate words, and A to Z are lower-cased. Each
     row of ``docs`` gives one row:
 
     - ``doc_id`` and ``n_words``;
-    - ``n_hit``: its words inside an exact occurrence of a window; ``contaminated`` if there are any;
+    - ``n_hit``: its words inside an exact occurrence of a window; ``contaminated`` if any;
     - ``item_ids``: the items with such an occurrence, sorted;
     - ``near_item_ids``: further items that occur only with up to ``slop`` words put in between;
     - ``matches``: the ``start``, ``end`` (in words) and ``n_inserted`` of both kinds, in order.
 
     A null or empty text has no words, on either side, and texts of any length are read whole.
-    Repeated documents each get their row, and ids may be null or shared. An item counts once however
-    often it is listed; one with a null id causes hits but is not named. An empty benchmark hits
+    Repeated documents each get their row, and ids may be null or shared. An item counts once
+    however often listed; one with a null id causes hits but is not named. An empty benchmark hits
     nothing, no documents give no rows, and other columns are ignored.
     """
     rows = set_aside(docs, doc_id="doc_id", text="text", **row_key("doc_id"))
@@ -48,12 +48,13 @@ def find_contamination(
     )
     phrases = matches.groupBy(*ROW_KEY, "phrase").agg(F.bool_or("is_exact").alias("is_exact"))
     exact_ids = F.collect_set(F.when(F.col("is_exact"), F.col("item_id")))
+    near_ids = F.array_except(F.collect_set("item_id"), exact_ids)
     items = (
         lookup_join(phrases, windows.select("phrase", "item_id"), "phrase", "inner", salt="id_hash")
         .groupBy(*ROW_KEY)
         .agg(
             F.sort_array(exact_ids).alias("item_ids"),
-            F.sort_array(F.array_except(F.collect_set("item_id"), exact_ids)).alias("near_item_ids"),
+            F.sort_array(near_ids).alias("near_item_ids"),
         )
     )
     findings = index.lengths().join(places, ROW_KEY, "left").join(items, ROW_KEY, "left")
@@ -81,7 +82,7 @@ def drop_contaminated(
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each ``item_id`` with its distinct windows: their ``terms``, and a ``phrase`` key for those."""
+    """Each ``item_id`` with its distinct windows: their ``terms`` and a ``phrase`` key."""
     if window_words < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select("item_id", terms_of(F.col("text")).alias("terms"))

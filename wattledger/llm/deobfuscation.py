@@ -31,7 +31,7 @@ DIGIT_NAME = "(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + ")"
 
 
 def _plain_forms() -> dict[int, str]:
-    """Characters that stand for one ASCII character: wide, styled and foreign digits and letters."""
+    """Characters that stand for one ASCII character: wide, styled and foreign forms."""
     forms = {ord(fake): real for fake, real in LOOKALIKES.split()}
     for code in chain([0xA0], range(0x100, 0x3001), range(0xFE50, 0xFF5F), range(0x1D400, 0x1D800)):
         plain = str(unicodedata.digit(chr(code), unicodedata.normalize("NFKC", chr(code))))

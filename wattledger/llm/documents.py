@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, column
 
-# In Java patterns ``\S`` is anything but a space, tab, line feed, vertical tab, form feed or return.
+# In Java patterns ``\S`` is anything but ASCII white space.
 WORD = r"\S+"
 
 ROW_KEY = ["id_hash", "text_hash"]

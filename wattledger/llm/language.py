@@ -59,7 +59,7 @@ class LanguageModel:
         return total / n_ngrams
 
     def decode(self, margins: np.ndarray) -> tuple[str, float, bool]:
-        """The language of the nearest codeword, its share of the belief, and if that is ambiguous."""
+        """The nearest codeword's language, its share of the belief, and if that is ambiguous."""
         losses = (self.trust * np.exp(-self.codewords * margins.clip(-2, 2))).sum(axis=1)
         excess = losses - losses.min()
         is_ambiguous = np.count_nonzero(excess < MIN_LOSS_GAP) > 1
@@ -74,7 +74,7 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``lang_pred``, a ``score`` from 0 to 1 and ``ambiguous``.
+    """For each row: ``doc_id``, ``lang_pred``, a ``score`` from 0 to 1 and ``ambiguous``.
 
     Only ``text`` is an input, and all of it however long. It is ambiguous if a second language fits
     nearly as well, as with mixed, very short or foreign texts; a tie goes to the first language in
@@ -92,7 +92,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from about ``texts_per_language`` whole texts of each ``lang``, counted on the executors.
+    """Learn from about ``texts_per_language`` whole texts of each ``lang``, which Spark counts.
 
     Rows whose language is null or whose text has no letter are skipped, and equal rows count once.
     Each classifier's weights are the log ratio of an n-gram's frequency in its two halves, in which
@@ -111,7 +111,8 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     frequencies /= frequencies.sum(axis=0, dtype=np.float64)
 
     codewords = design_codewords(len(languages))
-    plus, minus = (frequencies @ (half / half.sum(axis=0)) for half in (codewords > 0, codewords < 0))
+    halves = codewords > 0, codewords < 0
+    plus, minus = (frequencies @ (half / half.sum(axis=0)) for half in halves)
     weights = np.log((plus + _SMOOTHING) / (minus + _SMOOTHING)).astype(np.float32)
     model = LanguageModel(languages, codewords, np.ones(codewords.shape), weights)
     return _calibrated(model, sample) if len(languages) > 1 else model
@@ -128,11 +129,12 @@ def design_codewords(n_languages: int) -> np.ndarray:
     draw, n_bits = np.random.default_rng(0), math.ceil(10 * math.log2(n_languages))
     halves = np.tile(np.resize([1.0, -1.0], (n_languages, 1)), n_bits)
     candidates = (draw.permuted(halves, axis=0) for _ in range(200))
-    return min(candidates, key=lambda code: (code @ code.T - 2 * n_bits * np.eye(n_languages)).max())
+    pairs = np.triu_indices(n_languages, 1)
+    return min(candidates, key=lambda code: (code @ code.T)[pairs].max())
 
 
 def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Scale each classifier's typical margin to 1, and trust it as far as it gets a language right."""
+    """Scale each classifier's typical margin to 1, and trust it by its accuracy per language."""
     shared = sample.sparkSession.sparkContext.broadcast(model)
     margins = map_texts(
         sample,

@@ -48,7 +48,7 @@ def remove_cross_site_lines(
 
 
 def site_sketches(lines: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """For each ``line_hash`` of hashed lines, a ``sketch`` of its sites and its ``first_doc_id``."""
+    """For each ``line_hash``, a ``sketch`` of its sites and its ``first_doc_id``."""
     return lines.groupBy("line_hash").agg(
         # A sketch would skip the empty text that stands for an unknown site, but not its hash.
         F.hll_sketch_agg(F.xxhash64("site"), sketch_bits).alias("sketch"),
@@ -57,7 +57,7 @@ def site_sketches(lines: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """The hashed lines on at least ``min_sites`` sites, with ``n_sites`` and if that ``is_exact``."""
+    """The lines on at least ``min_sites`` sites, with ``n_sites`` and if that ``is_exact``."""
     margin = max(1.0, TRUSTED_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
     n_sites = F.col("n_sites")
     estimates = site_sketches(lines, sketch_bits).select(

@@ -5,7 +5,7 @@ pairs first. The shorter ones then go, longest first, into the tightest gap that
 
 Pieces of one length are interchangeable. The packing is therefore planned on the histogram of
 lengths, whose size is bounded by the capacity, and it is as tight as packing the whole corpus in
-one place. Spark counts the lengths, numbers the pieces of each length and joins them to their slots.
+one place. Spark counts the lengths, numbers the pieces of each and joins them to their slots.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -48,7 +48,7 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize ``docs`` (``doc_id``, ``text``) and give every piece its place in a sequence.
 
-    The result has the columns of :func:`wattledger.llm.tokens.tokenize`, the checksum ``ids_crc32``,
+    The result has the columns of :func:`tokens.tokenize`, the checksum ``ids_crc32``,
     ``sequence_id`` and ``offset``. Without ``keep_ids`` it is only a layout: the ids themselves are
     neither stored nor shuffled.
 
@@ -86,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
@@ -116,7 +116,7 @@ class _Plan:
         self._open: list[tuple[int, int, int]] = []
 
     def match_large(self, counts: dict[int, int]) -> None:
-        """Pair the longest piece with the longest that fits beside it, if any, until none is left."""
+        """Pair the longest piece with the longest that fits beside it, until none is left."""
         waiting = sorted(counts)
         while waiting:
             longest = waiting[-1]

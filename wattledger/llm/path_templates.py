@@ -1,7 +1,7 @@
 """A tree of path templates for each host, and how much of each template is labelled bad.
 
 1. Variable segments become wildcards: ``/en/2024/my-post`` gives ``/en/<n>/*``.
-2. The templates' prefixes form a tree. Sibling branches with similar shares of bad labels are merged
+2. The templates' prefixes form a tree. Siblings with similar shares of bad labels are merged
    and named ``~1``, ``~2`` and so on, so that thinly labelled branches pool their evidence.
 3. A template's purity is its share of bad labels, smoothed towards that of its host.
 
@@ -150,7 +150,7 @@ def _totals() -> Column:
 
 
 def _similar(a: Column, b: Column, settings: TreeSettings) -> Column:
-    """Whether two structs of label counts are within the tolerance or pass a two-proportion test."""
+    """Whether two label counts are within the tolerance or pass a two-proportion test."""
     n_a, n_b = a["n_labelled"], b["n_labelled"]
     difference = F.abs(a["n_bad"] / n_a - b["n_bad"] / n_b)
     pooled = (a["n_bad"] + b["n_bad"]) / (n_a + n_b)

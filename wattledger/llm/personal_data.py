@@ -47,8 +47,8 @@ def find_personal_data(docs: DataFrame, redact: bool = False) -> DataFrame:
     """For each row of ``docs``: ``doc_id`` and the ``spans`` of its identifiers, by start and kind.
 
     A span has a ``kind``, a ``start`` and ``end`` in code points of the text as written, and tells
-    if it was ``disguised``. Spans of different kinds may overlap, and so may a disguised one and the
-    plain part of it. With ``redact``, ``redacted_text`` has a tag such as ``[EMAIL]`` in their place.
+    if it was ``disguised``. Spans of different kinds may overlap, as may a disguised one and its
+    plain part. With ``redact``, ``redacted_text`` has a tag such as ``[EMAIL]`` in their place.
 
     A null or empty text has no spans and stays as it is, and texts of any length are read whole.
     Repeated rows each get their result, ids may be null, an empty table gives no rows, and other
@@ -56,8 +56,8 @@ def find_personal_data(docs: DataFrame, redact: bool = False) -> DataFrame:
     """
 
     def scan(texts: pa.Array) -> list[list]:
-        has_cue = pc.match_substring_regex(texts, _CUE).to_pylist()
-        found = [find_spans(t.as_py()) if cue else [] for t, cue in zip(texts, has_cue, strict=True)]
+        cues = pc.match_substring_regex(texts, _CUE).to_pylist()
+        found = [find_spans(t.as_py()) if cue else [] for t, cue in zip(texts, cues, strict=True)]
         return [found, list(map(redacted, texts.to_pylist(), found))] if redact else [found]
 
     outputs = "spans array<struct<kind: string, start: int, end: int, disguised: boolean>>"

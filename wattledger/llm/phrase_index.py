@@ -28,7 +28,7 @@ _CANDIDATE = ["phrase", *ROW_KEY, "anchor"]
 
 
 def terms_of(text: Column) -> Column:
-    """The terms of a text, in order. A term is the 64-bit hash of a word with A to Z lower-cased."""
+    """A text's terms, in order: the 64-bit hashes of its words with A to Z lower-cased."""
     return F.transform(matches_of(text, INDEXED_WORD), _term)
 
 
@@ -94,7 +94,7 @@ class PhraseIndex:
         return _tightest_matches(with_plan(found), slop)
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
-        """The ``plan`` of each phrase whose words all occur: its terms and offsets, rarest first."""
+        """The ``plan`` of each phrase whose words all occur: terms and offsets, rarest first."""
         slots = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
         wanted = _with_terms(self.postings, slots.select("term").distinct())
         frequencies, small = materialize_measured(wanted.groupBy("term").count())

@@ -40,7 +40,7 @@ def apply_quality_rules(
 
     - the ``MEASURES`` of its whole text, described at :func:`text_measures`;
     - ``base_failed``: it has too few words, or too many of them in repeated passages;
-    - ``clean_text``, ``n_removed_lines`` and ``n_removed_words``: it without its host's boilerplate;
+    - ``clean_text``, ``n_removed_lines`` and ``n_removed_words``: it without its frequent lines;
     - ``depleted``: that removal left too few words, or took too large a share of them;
     - ``kept``: it neither failed nor is depleted.
 
@@ -125,8 +125,7 @@ def _n_repeats(values: Column) -> Column:
 def _windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
     return F.transform(
-        firsts,
-        lambda first, at: F.concat_ws(" ", first, *(words[at + i] for i in range(1, REPEAT_WINDOW))),
+        firsts, lambda _, at: F.concat_ws(" ", *(words[at + i] for i in range(REPEAT_WINDOW)))
     )
 
 

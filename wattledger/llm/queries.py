@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is taken from the benchmark, with a digest of the items involved."""
+    """How much of each document is taken from the benchmark, with a digest of the items."""
     found = find_contamination(
         corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark")
     )
@@ -67,13 +67,13 @@ def sequence_packing(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page, by the curated rules or else by the purity of its path template."""
+    """Whether to keep each page, by the curated rules or else by its path template's purity."""
     is_spam = F.col("url").rlike(rf"(?i)\b({'|'.join(SPAM_WORDS)})\b")
     return judge_urls(corpus_table(spark, data_dir, "pages"), URL_RULES, F.when(is_spam, True))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, how much of it is its source's boilerplate, and whether it stays."""
+    """Each document's measures, how much of it is boilerplate, and whether it stays."""
     return apply_quality_rules(corpus_table(spark, data_dir, "documents")).select(
         "doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words"
     )
@@ -87,7 +87,7 @@ def cross_site_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers as ``kind:start:end``, with counts and a digest of the plain ones."""
+    """Each document's spans as ``kind:start:end``, with counts and a digest of the plain ones."""
     plain = F.filter("spans", lambda span: ~span["disguised"])
 
     def n_plain(kind: str) -> Column:

@@ -24,6 +24,7 @@ UPDATABLE_HEADERS = (
     "vary",
 )
 
+_NOT_MODIFIED = "/server-not-modified>?$"
 _RECORD_FIELDS = ("record_id", "target_uri", "warc_date", "headers")
 
 
@@ -39,13 +40,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
       then are there the original's ``payload`` and its ``headers``, updated from the revisit's.
     - ``etag_mismatch`` or ``last_modified_mismatch``: the server confirmed some other version.
     - ``no_validator``: the two records have no validator in common.
-    - ``no_earlier_response``, or ``invalid_record`` if the revisit's URL or date is null or unusable.
+    - ``no_earlier_response``, or ``invalid_record`` if the revisit lacks a usable URL or date.
 
     Responses without a URL, date or payload are passed over; other fields may be null, and payloads
     empty or of any length. Repeated revisits each get their row, and repeated responses count once.
     An empty table gives no rows, and other columns are ignored.
     """
-    is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").rlike("/server-not-modified>?$")
+    is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").rlike(_NOT_MODIFIED)
     is_full = (
         (F.col("warc_type") == "response")
         & (F.col("status") == 200)
@@ -53,7 +54,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         & F.isnotnull("payload")
     )
     # Record ids can be missing or reused, so a capture is identified by all that it holds.
-    capture = F.struct(F.xxhash64(*_RECORD_FIELDS).alias("head"), F.xxhash64("payload").alias("body"))
+    capture = F.struct(
+        F.xxhash64(*_RECORD_FIELDS).alias("head"), F.xxhash64("payload").alias("body")
+    )
     captures = records.where(is_revisit | is_full).select(
         *_RECORD_FIELDS,
         canonical_url(F.col("target_uri")).alias("url"),
@@ -129,7 +132,8 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
     response = F.when(is_usable, F.struct("url", "warc_date", "record_id", "capture"))
     # This table has one row per shuffle partition, so one task may sort it and all may receive it.
     lasts = sliced.groupBy("slice").agg(F.max(response).alias("last"))
-    earlier = Window.partitionBy(F.lit(0)).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(F.lit(0)).orderBy("slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.broadcast(lasts.select("slice", F.max("last").over(earlier).alias("carried")))
 
     so_far = Window.partitionBy("url", "slice").orderBy(*order)
@@ -144,7 +148,7 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
 
 
 def _outcome(fresh: Column, stored: Column) -> Column:
-    """Compare validators as RFC 9111, section 4.3.4, does: a strong tag matches only a strong one."""
+    """Compare validators (RFC 9111, section 4.3.4): a strong tag matches only a strong one."""
     fresh_tag, stored_tag = header_value(fresh, "ETag"), header_value(stored, "ETag")
     same_tag = (fresh_tag == stored_tag) | (fresh_tag == F.concat(F.lit("W/"), stored_tag))
     same_date = header_value(fresh, "Last-Modified") == header_value(stored, "Last-Modified")

@@ -37,7 +37,8 @@ class Sentences:
         tokens = pc.utf8_split_whitespace(pc.replace_substring(closed, "\n", " . "))
         encoded = tokens.flatten().dictionary_encode()
         if pc.max(pc.utf8_length(encoded.dictionary)).as_py() > MAX_WORD_CHARACTERS:
-            return cls.of(pc.replace_substring_regex(texts, rf"\S{{{MAX_WORD_CHARACTERS}}}", r"\0 "))
+            full_length = rf"\S{{{MAX_WORD_CHARACTERS}}}"
+            return cls.of(pc.replace_substring_regex(texts, full_length, r"\0 "))
 
         spellings, numbers = encoded.dictionary, encoded.indices.to_numpy()
         is_end = _numpy(pc.match_substring_regex(spellings, _SENTENCE_END))[numbers]
@@ -66,7 +67,7 @@ class Sentences:
         return cls(vocabulary, words, bounds, np.searchsorted(bounds, tokens.offsets.to_numpy()))
 
     def sum_distinct(self, weights: np.ndarray) -> np.ndarray:
-        """For each sentence, the sum over its distinct words of their ``weights`` in the vocabulary."""
+        """For each sentence, the sum of the vocabulary's ``weights`` over its distinct words."""
         owners = np.arange(len(self.bounds) - 1).repeat(np.diff(self.bounds))
         pairs = np.sort(owners << 32 | self.words)
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]

@@ -96,7 +96,7 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def close_pairs(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segment_bits: int = SEGMENT_BITS
 ) -> DataFrame:
-    """The pairs ``a`` < ``b`` of distinct ``fingerprint`` values at most ``max_distance`` bits apart.
+    """The pairs ``a`` < ``b`` of distinct ``fingerprint`` values within ``max_distance`` bits.
 
     A pair comes once for each cell in which it met. The cells per point grow steeply with the
     distance: about 50 up to distance 2, and 1,200 up to distance 4.
@@ -130,7 +130,7 @@ def close_pairs(
 
 
 def segment_counts(fingerprint: Column, segment_bits: int) -> Column:
-    """The fingerprint's point, as a bigint in which each segment holds its own count of set bits."""
+    """The fingerprint's point: a bigint in which each segment holds its own count of set bits."""
     counts = (
         F.shiftleft(F.bit_count(_segment(fingerprint, shift, segment_bits)).cast("long"), shift)
         for shift in range(0, BITS, segment_bits)

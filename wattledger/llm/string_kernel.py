@@ -58,7 +58,7 @@ class LandmarkKernel:
 
 
 def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unit feature vectors of up to 4,096 words, as (feature key, word number, value) by key."""
+    """The unit feature vectors of up to 4,096 words, as (key, word number, value) by key."""
     owner_bits = 64 - _KEY_BITS - _SKIP_BITS
     if len(words) > 2**owner_bits:
         raise ValueError(f"there can be at most {2**owner_bits} landmarks")

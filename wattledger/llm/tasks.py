@@ -48,7 +48,7 @@ def map_batches(
     run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """``mapInArrow`` over batches with at most ``BATCH_BYTES`` of ``text`` besides their first row."""
+    """``mapInArrow`` over batches of one row and at most ``BATCH_BYTES`` of further ``text``."""
     supply_library(df.sparkSession)
     return df.mapInArrow(lambda batches: run(_bounded(batches)), schema)
 

@@ -77,8 +77,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     result, ids may be null, an empty table gives no rows, and other columns are ignored.
     """
     score = (1 + F.tanh(SCORE_SLOPE / 2 * F.col("margin"))) / 2
+    predicted = (score >= 0.5).cast("int")
     return _worst_sentences(docs.select("doc_id", "text"), model).select(
-        "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "worst_sentence"
+        "doc_id", score.alias("score"), predicted.alias("predicted"), "worst_sentence"
     )
 
 
@@ -152,9 +153,8 @@ def _text_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             # A repeated index adds only once, so this counts texts and not occurrences.
             counts[int(label), sentences.words[start:end]] += 1
         labels, words = np.nonzero(counts)
-        yield pa.record_batch(
-            {"label": labels == 1, "word": sentences.vocabulary[words], "n_texts": counts[counts > 0]}
-        )
+        columns = [labels == 1, sentences.vocabulary[words], counts[labels, words]]
+        yield pa.record_batch(columns, names=["label", "word", "n_texts"])
 
 
 def _fit_sentences(
@@ -175,7 +175,7 @@ def _fit_sentences(
 
 
 def _disguised_insults(sentences: Sequence[str], model: ToxicityModel) -> list[str]:
-    """Each sentence's worst word with a stray character in it, so the margin leaves room for one."""
+    """Each sentence's worst word with a stray character, so the margin leaves room for one."""
     words = np.array(sorted({word for sentence in sentences for word in sentence.split()}), object)
     weights = dict(zip(words, model.word_weights(words), strict=True))
     draw, disguised = random.Random(0), []

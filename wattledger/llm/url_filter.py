@@ -18,6 +18,7 @@ from wattledger.scratch import materialize
 
 MAX_PURITY = 0.8
 
+_RULE_TYPE = "struct<name: string, verdict: string>"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -77,8 +78,8 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_RULE_TYPE),
         )
         for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r), reverse=True)
     ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+    return F.coalesce(*fitting, F.lit(None).cast(_RULE_TYPE))

@@ -14,8 +14,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Take apart the uncompressed WARC records in binary column ``record``.
 
     Gives ``record_id``, ``warc_type``, ``target_uri``, ``warc_date``, ``profile``, ``truncated``,
-    and the HTTP message's ``status``, ``headers`` (as text) and ``payload``. What a record lacks, or
-    has in a form that cannot be read, is null.
+    and the HTTP message's ``status``, ``headers`` (as text) and ``payload``. What a record lacks,
+    or has in a form that cannot be read, is null.
     """
     # Latin-1 maps bytes to characters one to one, so any payload survives the trip through text.
     sections = F.split(F.decode("record", "ISO-8859-1"), _BLANK_LINE, 2)
