@@ -69,6 +69,6 @@ def _inputs(docs: DataFrame) -> DataFrame:
 
 
 def _with_clean_text(cleaned: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` with the cleaned text, and its length in ``n_chars`` if they have one."""
+    """The columns of ``docs`` with the cleaned text, and its length in any ``n_chars``."""
     length = {"n_chars": F.length("clean_text").cast("long")} if "n_chars" in docs.columns else {}
     return bring_back(cleaned, docs, text="clean_text", **length)
