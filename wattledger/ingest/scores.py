@@ -84,7 +84,7 @@ def archive_scores(
 
     # The published columns come first, though perhaps renamed so that Spark can tell them apart.
     published = zip(source.column_names, typed.dtypes, strict=False)
-    cells = [_cell(header, *field) for header, field in published if header not in ("model", "type")]
+    cells = [_cell(name, *field) for name, field in published if name not in ("model", "type")]
     kinds = "column_name string, column_type string, number_value double, text_value string"
     listed = F.inline(F.array(*cells).cast(f"array<struct<{kinds}>>"))
     return archive.select("snapshot_month", "type", "model", listed).where(

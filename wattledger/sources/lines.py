@@ -111,7 +111,7 @@ def _is_doubtful(line: Column) -> Column:
 
 
 def _survey(scan: DataFrame) -> DataFrame:
-    """One row per split: its extent, its ``top`` line that is not blank, and the ``doubtful`` ones."""
+    """One row per split: its extent, its ``top`` filled line, and the ``doubtful`` ones."""
     text = F.col("line_text")
     quoting = F.struct(
         "row", text, ends_in_quotes(text).alias("opens"), stays_in_quotes(text).alias("stays_open")
@@ -171,7 +171,7 @@ def _place_splits(survey: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def _passage(starts_open: bool) -> Column:
-    """After a split entered so: whether a field ``is_open``, and the row where its record ``began``."""
+    """After a split entered so: if a field ``is_open``, and the row where its record ``began``."""
 
     def read_line(state: Column, line: Column) -> Column:
         goes_on = F.struct(line["stays_open"].alias("is_open"), state["began"].alias("began"))

@@ -90,8 +90,8 @@ class Storage:
     def make_visible(self, paths: Iterable[str]) -> tuple[list[str], dict[str, str]]:
         """Paths at which a scan finds these files, and the reader options that it needs for them.
 
-        Spark's scans skip names that start with ``_`` or ``.``. Such a file is mounted under a plain
-        name in a Hadoop view file system, so executors read it where it lies.
+        Spark's scans skip names that start with ``_`` or ``.``. Such a file is mounted under a
+        plain name in a Hadoop view file system, so executors read it where it lies.
         """
         view, visible, options = f"v{uuid.uuid4().hex}", [], {}
         for number, path in enumerate(paths):

@@ -54,7 +54,7 @@ def start_polling(
 ) -> StreamingQuery:
     """A query that calls ``poll`` on each trigger: ``every`` so often, or else just once.
 
-    It is for sources that Spark cannot watch. ``poll`` must keep its own record of what it has done.
+    It is for sources that Spark cannot watch. ``poll`` must keep its own record of its work.
     """
     clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     writer = _triggered(clock.load(), every).foreachBatch(lambda tick, number: poll())
