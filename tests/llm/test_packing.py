@@ -111,7 +111,8 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 def test_remembering_words_never_changes_the_ids(name):
     path = str(Path(os.environ["TOKENIZER_DIR"], name))
     tokenizer, encoder = Tokenizer.from_file(path), tokens.TextEncoder(path)
-    parts = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0'sΣİJeÉß×1.,😀\u0301\u030c", "<|endoftext|>", "'ll"])
+    characters = " \n\t\x0b\x1c\x85\xa0'sΣİJeÉß×1.,😀\u0301\u030c"
+    parts = st.sampled_from([*characters, "<|endoftext|>", "'ll"])
 
     @settings(max_examples=600)
     @given(st.lists(parts, max_size=30).map("".join))
