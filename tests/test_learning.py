@@ -254,6 +254,7 @@ def test_every_unmapped_alias_gets_a_draft_and_every_held_out_rule_counts(spark,
 
 
 def test_few_days_of_the_sample_are_anomalies_and_they_stand_out(spark, data):
-    days = rows(QUERIES["meter_anomaly_detection"](spark, data.location), "is_anomaly", "excess_kwh")
+    result = QUERIES["meter_anomaly_detection"](spark, data.location)
+    days = rows(result, "is_anomaly", "excess_kwh")
     excesses = [excess for is_anomaly, excess in days if is_anomaly]
     assert 0 < len(excesses) < 0.03 * len(days) and min(excesses) > 0

@@ -153,7 +153,8 @@ def test_dates_are_readable_only_in_exactly_the_given_formats(spark, tmp_path, c
     readable = ["2026-03-01", "09/03/2026", "2026-03-08 02:30", "2026-03-31T23:59:59.999Z"]
     unreadable = ["2026-03-05t10:00", "2026-03-05 10:00:00.5", "2026-03-05 24:00", "31/02/2026"]
     files = {"usage/a.csv": "\n".join(["Date", *readable, *unreadable]), "usage/b.csv": "Model\n"}
-    verdicts = usage.check_export_dates(spark, write_files(tmp_path, files), as_of=date(2026, 3, 15))
+    root = write_files(tmp_path, files)
+    verdicts = usage.check_export_dates(spark, root, as_of=date(2026, 3, 15))
     assert rows(verdicts) == [
         ("usage/a.csv", 8, 4, 3, 4, False, date(2026, 3, 9)),
         ("usage/b.csv", 0, 0, 0, 0, True, None),

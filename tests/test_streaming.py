@@ -139,13 +139,14 @@ def test_a_file_named_with_an_underscore_is_taken_in_as_a_batch_load_would(
     assert rows(streamed, "type", "model") == rows(loaded, "type", "model")
 
 
-def test_a_batch_of_recent_ids_reads_one_block_of_the_ledger(spark, warehouse, open_store, tmp_path):
+def test_recent_ids_read_one_block_of_the_ledger(spark, warehouse, open_store, tmp_path):
     log = Warehouse(spark, warehouse("sf0.01")).table("usage_log")
     folder = f"{tmp_path}/usage_log.parquet"
     log.write.parquet(folder)
     totals = rows(queries.stream_corrected_totals(spark, str(tmp_path), open_store().path))
     log.orderBy(log.usage_id.desc()).limit(1).write.parquet(folder, mode="append")
     with patch.object(Commit, "read", autospec=True, side_effect=Commit.read) as read:
-        assert rows(queries.stream_corrected_totals(spark, str(tmp_path), open_store().path)) == totals
+        again = queries.stream_corrected_totals(spark, str(tmp_path), open_store().path)
+    assert rows(again) == totals
     (blocks,) = (call.args[2] for call in read.call_args_list if call.args[1] == ACCEPTED_VERSIONS)
     assert len(blocks) == 1 and len(open_store().folders(ACCEPTED_VERSIONS)) >= 16
