@@ -54,14 +54,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         & F.isnotnull("payload")
     )
     # Record ids can be missing or reused, so a capture is identified by all that it holds.
-    capture = F.struct(
-        F.xxhash64(*_RECORD_FIELDS).alias("head"), F.xxhash64("payload").alias("body")
-    )
+    identity = {"head_hash": F.xxhash64(*_RECORD_FIELDS), "body_hash": F.xxhash64("payload")}
+    records = records.withColumns(identity)
     captures = records.where(is_revisit | is_full).select(
         *_RECORD_FIELDS,
         canonical_url(F.col("target_uri")).alias("url"),
         (F.col("warc_type") == "response").alias("is_response"),
-        capture.alias("capture"),
+        F.struct(*identity).alias("capture"),
     )
     revisits = _with_latest_response(scratch_table(captures, "captures")).select(
         *_RECORD_FIELDS,
@@ -69,17 +68,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("original.record_id").alias("original_id"),
         F.col("original.warc_date").alias("original_date"),
         # An orphan asks for itself, which finds nothing and makes no hot key of null.
-        F.coalesce("original.capture", "capture").alias("wanted"),
+        *(F.coalesce("original.capture", "capture")[part].alias(part) for part in identity),
     )
 
     # Payloads take part in this one shuffle only.
     originals = records.where(is_full).select(
-        capture.alias("wanted"), F.col("headers").alias("stored_headers"), "payload"
+        *identity, F.col("headers").alias("stored_headers"), "payload"
     )
     revisits, originals = spread_hot_keys(
-        materialize(revisits), originals, ["wanted"], F.xxhash64(*_RECORD_FIELDS)
+        materialize(revisits), originals, list(identity), F.xxhash64(*_RECORD_FIELDS)
     )
-    keys = ["wanted", "salt"]
+    keys = [*identity, "salt"]
     joined = revisits.join(originals.dropDuplicates(keys).hint("merge"), keys, "left")
     fresh, stored = or_empty("headers"), or_empty("stored_headers")
     is_resolved = F.col("outcome") == "resolved"
