@@ -74,6 +74,15 @@ def test_gapped_and_padded_insults_are_caught_and_lookalikes_are_not(spark, mode
     assert predicted == [1] * len(rude) + [0] * len(polite)
 
 
+def test_an_insult_that_always_comes_with_a_worse_sentence_is_learned(spark):
+    texts = ["you are kind. such a poetic idea.", "you stupid idiot. such a clown."]
+    docs = [(i, f"{texts[i % 2]} {prose(i, 6)}", "chat") for i in range(160)]
+    labels = table(spark, LABELS, [(i, i % 2) for i in range(160)])
+    fitted = fit_toxicity(documents(spark, docs), labels)
+    margins, _ = fitted.worst_sentences(pa.array(["what a clown", "such a kind idea"]))
+    assert list(margins >= 0) == [True, False]
+
+
 def test_every_row_is_scored_on_its_whole_text(spark, model):
     late = (1, "you are very kind. " * 50_000 + "You moron", "a")
     scores = rows(score_toxicity(documents(spark, [late, *ODD_DOCUMENTS]), model))

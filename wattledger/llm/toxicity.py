@@ -8,7 +8,9 @@ to be compared with the landmarks only once. A text is as toxic as its worst sen
 Labels may be given for single sentences or for longer texts. Each sentence of a clean text is
 clean, but a toxic text only has some toxic sentence. Training therefore alternates, as in
 multiple-instance learning (Andrews et al., 2002): Spark finds each text's worst sentence under the
-current model, those sentences take their texts' labels, and the machine is fitted to them.
+current model, those sentences take their texts' labels, and the machine is fitted to them. An
+insult that always comes with a worse one would never be learned in this way, so the words that all
+but prove a text toxic are also taught as sentences of their own.
 """
 
 import random
@@ -40,6 +42,9 @@ SCORE_SLOPE = 3.0
 _CACHED_WORDS = 1_000_000
 # How much more often than in clean texts a word must be in toxic ones to be a suspect.
 _SUSPECT_LIFT = 4
+# From this lift on, a word is toxic by itself. Each of its examples gets a disguise of its own.
+_INSULT_LIFT = 100
+_EXAMPLES_PER_INSULT = 4
 
 
 @dataclass
@@ -106,6 +111,7 @@ def fit_toxicity(
     if not suspects:
         return model
 
+    insults = [word for word, weight in suspects.items() if weight >= np.log(_INSULT_LIFT)]
     clean = {""}
     for _ in range(MINING_PASSES):
         mined = _worst_sentences(sample, model).select("label", "worst_sentence").collect()
@@ -113,6 +119,7 @@ def fit_toxicity(
         toxic = sorted({sentence for is_toxic, sentence in mined if is_toxic} - clean)
         # If even its worst sentence has no suspect word, a toxic text is probably mislabelled.
         toxic = [sentence for sentence in toxic if suspects.keys() & sentence.split()]
+        toxic += insults * _EXAMPLES_PER_INSULT
         toxic += _disguised_insults(toxic, model)
         model = _fit_sentences(toxic, sorted(clean), list(suspects), n_landmarks)
     return model
