@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import in_order, rows, table
 from wattledger.llm.corpus import corpus_table
+from wattledger.llm.misspellings import near_misses, with_insertions
 from wattledger.llm.queries import toxicity_scores
 from wattledger.llm.sampling import sample_per_label
 from wattledger.llm.sentences import Sentences
-from wattledger.llm.string_kernel import DECAY, LENGTH, MAX_SKIPPED, POWER, LandmarkKernel
+from wattledger.llm.string_kernel import DECAY, LENGTH, MAX_SKIPPED, LandmarkKernel
 from wattledger.llm.toxicity import fit_toxicity, score_toxicity
 
 # The rude sentences here, and their disguises, are made up for the tests.
@@ -39,7 +40,7 @@ def model(spark):
 
 def slow_kernel(a: str, b: str) -> float:
     def features(word: str) -> Counter:
-        marked, found = f" {word} ", Counter()
+        marked, found = word and f" {word} ".ljust(LENGTH), Counter()
         for places in combinations(range(len(marked)), LENGTH):
             if (skipped := places[-1] - places[0] + 1 - LENGTH) <= MAX_SKIPPED:
                 found["".join(marked[at] for at in places)] += DECAY**skipped
@@ -47,7 +48,7 @@ def slow_kernel(a: str, b: str) -> float:
 
     ours, theirs = features(a), features(b)
     norms = math.hypot(*ours.values()) * math.hypot(*theirs.values())
-    return (sum(ours[key] * theirs[key] for key in ours) / (norms or 1)) ** POWER
+    return sum(ours[key] * theirs[key] for key in ours) / (norms or 1)
 
 
 def test_the_kernel_equals_its_definition():
@@ -74,6 +75,22 @@ def test_gapped_and_padded_insults_are_caught_and_lookalikes_are_not(spark, mode
     assert predicted == [1] * len(rude) + [0] * len(polite)
 
 
+def test_misspellings_are_listed_in_full():
+    assert with_insertions("abc", 2) == ["a??bc", "a?b?c", "ab??c"]
+    assert near_misses("abc") == ["?bc", "a?c", "ab?"]
+    assert with_insertions("a", 1) == near_misses("") == []
+
+
+def test_inserted_letters_are_seen_through_and_a_replaced_letter_makes_another_word(model):
+    def share_caught(misspell) -> float:
+        texts = [f"you are a {word}" for insult in INSULTS for word in misspell(insult)]
+        return np.mean(model.worst_sentences(pa.array(texts))[0] >= 0)
+
+    assert share_caught(lambda insult: with_insertions(insult, 1, "x")) == 1
+    assert share_caught(lambda insult: with_insertions(insult, 2, "z")) > 0.6
+    assert share_caught(lambda insult: near_misses(insult, "k")) < 0.1
+
+
 def test_an_insult_that_always_comes_with_a_worse_sentence_is_learned(spark):
     texts = ["you are kind. such a poetic idea.", "you stupid idiot. such a clown."]
     docs = [(i, f"{texts[i % 2]} {prose(i, 6)}", "chat") for i in range(160)]

@@ -2,8 +2,8 @@
 
 A word's features are its subsequences of ``LENGTH`` characters, its two ends included, each worth
 less for every character that it skips. ``idxiot`` therefore still shares most of its weight with
-``idiot``. The kernel is the cosine of two feature vectors, raised to a power that makes chance
-resemblances vanish.
+``idiot``. The kernel is the cosine of two feature vectors. A word too short for a subsequence is
+padded, and resembles only itself.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,10 +11,9 @@ from itertools import batched, combinations
 
 import numpy as np
 
-LENGTH = 4
+LENGTH = 5
 MAX_SKIPPED = 2
-DECAY = 0.8
-POWER = 2
+DECAY = 0.9
 
 _WORDS_PER_BLOCK = 512
 _KEY_BITS = 48
@@ -50,11 +49,7 @@ class LandmarkKernel:
             theirs = _ranges(self._starts.repeat(counts), sizes)
             cells = (owners[ours] * width).repeat(sizes) + self._owners[theirs]
             products = values[ours].repeat(sizes) * self._values[theirs]
-            cosines = np.bincount(cells, products, len(block) * width).reshape(len(block), width)
-            kernel = cosines.astype(float)
-            for _ in range(POWER - 1):
-                kernel *= cosines
-            yield kernel
+            yield np.bincount(cells, products, len(block) * width).reshape(len(block), width)
 
 
 def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,9 +57,9 @@ def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     owner_bits = 64 - _KEY_BITS - _SKIP_BITS
     if len(words) > 2**owner_bits:
         raise ValueError(f"there can be at most {2**owner_bits} landmarks")
-    marked = "".join(f" {word} " for word in words)
-    characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-    owner = np.arange(len(words), dtype=np.uint64).repeat([len(word) + 2 for word in words])
+    marked = [word and f" {word} ".ljust(LENGTH) for word in words]
+    characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
+    owner = np.arange(len(words), dtype=np.uint64).repeat(list(map(len, marked)))
     # Three or more of the same character in a row are read as one.
     is_repeat = np.diff(characters, prepend=np.uint64(0)) == 0
     is_surplus = is_repeat & (np.roll(is_repeat, 1) | np.roll(is_repeat, -1))

@@ -10,13 +10,13 @@ clean, but a toxic text only has some toxic sentence. Training therefore alterna
 multiple-instance learning (Andrews et al., 2002): Spark finds each text's worst sentence under the
 current model, those sentences take their texts' labels, and the machine is fitted to them. An
 insult that always comes with a worse one would never be learned in this way, so the words that all
-but prove a text toxic are also taught as sentences of their own.
+but prove a text toxic are also taught as sentences of their own, with their :mod:`misspellings`.
 """
 
-import random
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import islice, pairwise, repeat
+from itertools import accumulate, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.documents import or_empty
 from wattledger.llm.joins import join_side
+from wattledger.llm.misspellings import near_misses, probes, with_insertions
 from wattledger.llm.sampling import sample_per_label, training_texts
 from wattledger.llm.sentences import Sentences
-from wattledger.llm.string_kernel import LandmarkKernel
+from wattledger.llm.string_kernel import MAX_SKIPPED, LandmarkKernel
 from wattledger.llm.tasks import map_batches, map_texts
 
 TEXTS_PER_LABEL = 1200
@@ -42,9 +43,13 @@ SCORE_SLOPE = 3.0
 _CACHED_WORDS = 1_000_000
 # How much more often than in clean texts a word must be in toxic ones to be a suspect.
 _SUSPECT_LIFT = 4
-# From this lift on, a word is toxic by itself. Each of its examples gets a disguise of its own.
-_INSULT_LIFT = 100
-_EXAMPLES_PER_INSULT = 4
+# A word is toxic by itself if it has this lift, and this share of the greatest lift.
+_INSULT_LIFT, _INSULT_SHARE = 16, 1 / 3
+# For how many mined sentences an insult counts, all its disguises together, and each near miss.
+_INSULT_WEIGHT, _DISGUISE_WEIGHT, _NEAR_MISS_WEIGHT = 40, 112, 18
+
+# How often each sentence counts as toxic (true) or as clean (false).
+Examples = Counter[tuple[str, bool]]
 
 
 @dataclass
@@ -111,7 +116,10 @@ def fit_toxicity(
     if not suspects:
         return model
 
-    insults = [word for word, weight in suspects.items() if weight >= np.log(_INSULT_LIFT)]
+    least_evidence = max(np.log(_INSULT_LIFT), evidence.max() + np.log(_INSULT_SHARE))
+    insults = [word for word, weight in suspects.items() if weight >= least_evidence]
+    lessons, landmarks = _spelling_lessons(insults, n_landmarks // 2)
+    landmarks += list(suspects)[: n_landmarks * 2 // 5]
     clean = {""}
     for _ in range(MINING_PASSES):
         mined = _worst_sentences(sample, model).select("label", "worst_sentence").collect()
@@ -119,9 +127,8 @@ def fit_toxicity(
         toxic = sorted({sentence for is_toxic, sentence in mined if is_toxic} - clean)
         # If even its worst sentence has no suspect word, a toxic text is probably mislabelled.
         toxic = [sentence for sentence in toxic if suspects.keys() & sentence.split()]
-        toxic += insults * _EXAMPLES_PER_INSULT
-        toxic += _disguised_insults(toxic, model)
-        model = _fit_sentences(toxic, sorted(clean), list(suspects), n_landmarks)
+        examples = Counter([*zip(toxic, repeat(True)), *zip(sorted(clean), repeat(False))])
+        model = _fit_sentences(examples + lessons, _with_lookalikes(landmarks, clean, n_landmarks))
     return model
 
 
@@ -164,36 +171,37 @@ def _text_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch(columns, names=["label", "word", "n_texts"])
 
 
-def _fit_sentences(
-    toxic: Sequence[str], clean: Sequence[str], suspects: list[str], n_landmarks: int
-) -> ToxicityModel:
-    """Fit the machine. Its landmarks are the suspects and the clean words most like them."""
-    innocent = sorted({word for sentence in clean for word in sentence.split()} - set(suspects))
-    likeness = LandmarkKernel(suspects).expand(innocent, np.ones(len(suspects)))
-    lookalikes = np.argsort(-likeness, kind="stable")[: n_landmarks - len(suspects)]
-    kernel = LandmarkKernel([*suspects, *(innocent[at] for at in lookalikes)])
+def _spelling_lessons(insults: Sequence[str], n_landmarks: int) -> tuple[Examples, list[str]]:
+    """Examples of the insults, and of the misspellings of as many as the landmarks can probe."""
+    lessons, landmarks = Counter({(insult, True): _INSULT_WEIGHT for insult in insults}), []
+    needed = accumulate(len(probes(insult)) for insult in insults)
+    for insult in insults[: sum(total <= n_landmarks for total in needed)]:
+        landmarks += probes(insult)
+        lessons.update({(miss, False): _NEAR_MISS_WEIGHT for miss in near_misses(insult)})
+        padded = [word for n in range(1, MAX_SKIPPED + 1) for word in with_insertions(insult, n)]
+        lessons.update({(word, True): _DISGUISE_WEIGHT / len(padded) for word in padded})
+    return lessons, landmarks
+
+
+def _with_lookalikes(words: list[str], clean: Iterable[str], n_landmarks: int) -> LandmarkKernel:
+    """The kernel whose landmarks are ``words`` and those of the clean sentences most like them."""
+    innocent = sorted({word for sentence in clean for word in sentence.split()} - set(words))
+    likeness = LandmarkKernel(words).expand(innocent, np.ones(len(words)))
+    lookalikes = np.argsort(-likeness, kind="stable")[: n_landmarks - len(words)]
+    return LandmarkKernel([*words, *(innocent[at] for at in lookalikes)])
+
 
+def _fit_sentences(examples: Examples, kernel: LandmarkKernel) -> ToxicityModel:
+    """Fit the machine in the Nyström space of the kernel's landmarks."""
     values, vectors = np.linalg.eigh(kernel.matrix(kernel.landmarks))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
-    signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    weights = _linear_svm(_sentence_kernel(kernel, [*toxic, *clean]) @ whitening, signs)
+    sentences, is_toxic = zip(*examples, strict=True)
+    features, signs = _sentence_kernel(kernel, sentences) @ whitening, np.where(is_toxic, 1.0, -1.0)
+    weights = _linear_svm(features, signs, np.array(list(examples.values())))
     return ToxicityModel(kernel, whitening @ weights)
 
 
-def _disguised_insults(sentences: Sequence[str], model: ToxicityModel) -> list[str]:
-    """Each sentence's worst word with a stray character, so the margin leaves room for one."""
-    words = np.array(sorted({word for sentence in sentences for word in sentence.split()}), object)
-    weights = dict(zip(words, model.word_weights(words), strict=True))
-    draw, disguised = random.Random(0), []
-    for sentence in sentences:
-        insult = max(sentence.split(), key=weights.get)
-        at = draw.randint(1, max(len(insult) - 1, 1))
-        # No real word contains this character, so it stands for any that might be inserted.
-        disguised.append(f"{insult[:at]}?{insult[at:]}")
-    return disguised
-
-
 def _sentence_kernel(kernel: LandmarkKernel, sentences: Sequence[str]) -> np.ndarray:
     """The kernel between each sentence and each landmark."""
     result = np.zeros((len(sentences), len(kernel.landmarks)))
@@ -206,9 +214,13 @@ def _sentence_kernel(kernel: LandmarkKernel, sentences: Sequence[str]) -> np.nda
     return result
 
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss plus half the squared weights, by damped Newton steps."""
-    rows, targets = features * signs[:, None], 1 - BIAS * signs
+def _linear_svm(features: np.ndarray, signs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Minimise the squared hinge loss plus half the squared weights, by damped Newton steps.
+
+    Each row's loss is taken as often as ``counts`` says.
+    """
+    scales = np.sqrt(counts)
+    rows, targets = features * (scales * signs)[:, None], scales * (1 - BIAS * signs)
 
     def objective(weights: np.ndarray) -> float:
         shortfalls = np.maximum(targets - rows @ weights, 0)
