@@ -89,6 +89,31 @@ def test_quality_rules_equal_brute_force(any_size):
     assert "KEPT" not in result.column_names
 
 
+def test_a_large_host_loses_its_repeated_lines_and_keeps_one_near_copy(any_size):
+    """The host has a third of the rows, and none of these lines is in over 1% of its texts."""
+    article, unnumbered = prose(7001, 60), prose(7002, 60)
+    hot = [
+        *((i, f"{prose(i, 40 if i < 9 else 5)}\n{FOOTER}") for i in range(10)),
+        *((i, f"{MENU}\n{prose(i, 40)}") for i in range(10, 19)),
+        *((i, f"{article}\nversion {i}") for i in (None, *range(20, 31))),
+        *((None, f"{unnumbered}\ndraft {i}") for i in range(10)),
+    ]
+    docs = [(doc_id, text, "hot") for doc_id, text in hot]
+    docs += [(i, prose(i, 12), f"site{i % 20}" if i % 3 else "hot") for i in range(1000, 5500)]
+    result = apply_quality_rules(documents(any_size, docs)).toArrow()
+    assert result.num_rows == len(docs)
+
+    verdicts = rows(result, "doc_id", "clean_text", "kept")
+    by_id = {doc_id: (clean, kept) for doc_id, clean, kept in verdicts}
+    assert [by_id[i] for i in range(1, 9)] == [(prose(i, 40), True) for i in range(1, 9)]
+    assert by_id[9] == (prose(9, 5), False)
+    assert all(by_id[i] == (f"version {i}", False) for i in range(21, 31))
+    untouched = {0, *range(10, 19), 20, *range(1000, 5500)}
+    assert all(by_id[i] == (text, True) for i, text, _ in docs if i in untouched)
+    (survivor,) = (clean for doc_id, clean, kept in verdicts if doc_id is None and kept)
+    assert survivor.startswith(unnumbered)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_lines_on_enough_sites_go(any_size, keep_first):
     docs = [

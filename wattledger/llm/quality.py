@@ -23,7 +23,9 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line goes if it is in more than ``max_line_documents`` documents of its host, and in more than
-    ``max_line_percent`` of them. The other limits apply to a document's words.
+    ``max_line_percent`` of them. However small its share, it also goes if it is in more than
+    ``line_documents_ceiling`` of them, but then stays in the first: it may belong to a group of
+    near copies, of which one should survive. The other limits apply to a document's words.
     """
 
     max_line_documents: int = 3
@@ -31,6 +33,7 @@ class QualityLimits:
     min_words: int = 10
     max_repeat_percent: float = 20
     max_removed_percent: float = 80
+    line_documents_ceiling: int = 9
 
 
 def apply_quality_rules(
@@ -46,7 +49,8 @@ def apply_quality_rules(
 
     Lines are compared without regard to case and spacing, and a count that equals a limit is within
     it. A host's documents are its distinct texts with a word, so copies and repeated rows do not
-    turn their own lines into boilerplate; each still gets its result row.
+    turn their own lines into boilerplate; each still gets its result row. A line's first document
+    has the least ``doc_id``; if all have a null id, a hash of the text picks one.
 
     A null text has no words, fails and stays null. Null and empty hosts are one host, and ids may
     be null. Texts of any length are read whole. An empty table gives an empty result. Other columns
@@ -55,7 +59,11 @@ def apply_quality_rules(
     documents = site_documents(docs, host_column)
     lines = hashed_lines(documents)
     frequent, small = materialize_measured(frequent_lines(lines, limits))
-    unwanted = lookup_join(lines, frequent, ["site", "line_hash"], "left_semi", small, "id_hash")
+    found = lookup_join(lines, frequent, ["site", "line_hash"], "inner", small, "id_hash")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (
+        F.isnotnull("doc_id") | (F.col("text_hash") == F.col("least_text_hash"))
+    )
+    unwanted = found.where(F.col("is_host_wide") | ~is_first)
 
     # As a generator, the measures are computed once even if a later filter uses several of them.
     measured = documents.select("*", F.inline(F.array(text_measures(F.col("text")))))
@@ -78,18 +86,29 @@ def apply_quality_rules(
 
 
 def frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The ``site`` and ``line_hash`` of the hashed lines that exceed both line limits."""
+    """The ``site`` and ``line_hash`` of the hashed lines that are too frequent on their host.
+
+    A line ``is_host_wide`` if it exceeds the share, and not only the ceiling. ``first_doc_id`` and
+    ``least_text_hash`` are the least among its documents.
+    """
     n_texts = F.count_distinct("text_hash")
     hosts = lines.groupBy("site").agg(n_texts.alias("n_host_documents"))
     hosts, small = materialize_measured(
         hosts.where(F.col("n_host_documents") > limits.max_line_documents)
     )
-    counts = lines.groupBy("site", "line_hash").agg(n_texts.alias("n_documents"))
-    repeated = counts.where(F.col("n_documents") > limits.max_line_documents)
+    counts = lines.groupBy("site", "line_hash").agg(
+        n_texts.alias("n_documents"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.min("text_hash").alias("least_text_hash"),
+    )
+    n_documents = F.col("n_documents")
+    repeated = counts.where(n_documents > limits.max_line_documents)
+    is_host_wide = 100 * n_documents > limits.max_line_percent * F.col("n_host_documents")
     return (
         lookup_join(repeated, hosts, "site", "inner", small, salt="line_hash")
-        .where(100 * F.col("n_documents") > limits.max_line_percent * F.col("n_host_documents"))
-        .select("site", "line_hash")
+        .where(is_host_wide | (n_documents > limits.line_documents_ceiling))
+        .withColumn("is_host_wide", is_host_wide)
+        .select("site", "line_hash", "is_host_wide", "first_doc_id", "least_text_hash")
     )
 
 

@@ -13,14 +13,18 @@ WITH texts AS (
 ), hosts AS (
     SELECT host, count(DISTINCT digest) AS n_documents FROM lines GROUP BY host
 ), boilerplate AS (
-    SELECT host, normal, true AS removed
+    SELECT host, normal, min(doc_id) AS first_doc_id,
+        100 * count(DISTINCT digest) > n_documents AS is_host_wide
     FROM lines JOIN hosts USING (host)
     GROUP BY host, normal, n_documents
-    HAVING count(DISTINCT digest) > 3 AND 100 * count(DISTINCT digest) > n_documents
+    HAVING count(DISTINCT digest) > 3 AND (is_host_wide OR count(DISTINCT digest) > 9)
 ), line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
         count(removed) AS n_removed_lines, sum(n_words) FILTER (removed) AS n_removed_words
-    FROM lines LEFT JOIN boilerplate USING (host, normal)
+    FROM (
+        SELECT *, CASE WHEN is_host_wide OR doc_id <> first_doc_id THEN true END AS removed
+        FROM lines LEFT JOIN boilerplate USING (host, normal)
+    )
     GROUP BY doc_id
 ), runs AS (
     SELECT doc_id, place, list(word) OVER (
