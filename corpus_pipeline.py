@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.corpus import corpus_table, default_tokenizer
-from wattledger.llm.decontamination import drop_contaminated
+from wattledger.llm.decontamination import SLOP, drop_contaminated
 from wattledger.llm.documents import bring_back, set_aside
 from wattledger.llm.line_dedup import remove_cross_site_lines
 from wattledger.llm.packing import pack_documents
@@ -38,8 +38,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the corpus folder's benchmark."""
-    return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a passage of the corpus folder's benchmark.
+
+    A passage counts even with up to ``SLOP`` other words put in between its own.
+    """
+    return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"), slop=SLOP)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,6 +47,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder):
     assert texts[10].endswith("All rights reserved")
 
 
+def test_a_benchmark_passage_with_inserted_words_is_dropped(spark, folder):
+    # The padded passages are made up for the test. Document n has n words put in.
+    words = QUESTION.split()
+    corpus = [(n, " ".join([*words[:5], *["um"] * n, *words[5:10]]), "site") for n in range(4)]
+    kept = corpus_pipeline.decontamination(spark, documents(spark, corpus), folder)
+    assert rows(kept, "doc_id") == [(3,)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     table(spark, COLUMNS, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
