@@ -100,6 +100,59 @@ def test_an_insult_that_always_comes_with_a_worse_sentence_is_learned(spark):
     assert list(margins >= 0) == [True, False]
 
 
+def fit_on_words(spark, rude: list[str]):
+    """A model of one toxic sentence for each of these made-up insults, and as many clean ones."""
+    draw, docs = random.Random(1), []
+    for word in rude:
+        for ending in ("", word):
+            docs.append((len(docs), " ".join([*draw.sample(HARMLESS, 5), ending]), "chat"))
+    labels = table(spark, LABELS, [(i, i % 2) for i in range(len(docs))])
+    return fit_toxicity(documents(spark, docs), labels)
+
+
+def made_up_words(seed: int, n_words: int) -> list[str]:
+    draw = random.Random(seed)
+    return ["".join(draw.sample("abcdefghijlmnopqrstuvw", 6)) for _ in range(n_words)]
+
+
+def share_flagged(fitted, words: list[str]) -> float:
+    """Each word is scored alone, so that only what was learned about it counts."""
+    return np.mean(fitted.worst_sentences(pa.array(words))[0] >= 0)
+
+
+def test_every_insult_of_a_large_vocabulary_is_learned_with_its_misspellings(spark):
+    insults = made_up_words(2, 60)
+    fitted = fit_on_words(spark, insults * 10)
+    padded = [word for insult in insults for word in with_insertions(insult, 1, "x")]
+    replaced = [word for insult in insults for word in near_misses(insult, "k")]
+    assert share_flagged(fitted, insults) == 1
+    assert share_flagged(fitted, padded) > 0.98
+    assert share_flagged(fitted, replaced) < 0.05
+
+
+def test_every_rare_insult_is_learned(spark):
+    insults = made_up_words(3, 500)
+    fitted = fit_on_words(spark, insults * 2)
+    assert share_flagged(fitted, insults) > 0.98
+    assert share_flagged(fitted, made_up_words(4, 200)) == 0
+
+
+def test_a_toxic_sentence_without_a_suspect_word_is_learned(spark):
+    seen_once = made_up_words(5, 20)
+    fitted = fit_on_words(spark, INSULTS * 20 + seen_once)
+    assert share_flagged(fitted, seen_once) == 1
+    assert share_flagged(fitted, HARMLESS) == 0
+
+
+def test_the_kernel_takes_any_number_of_landmarks():
+    landmarks = made_up_words(6, 5000)
+    kernel, words = LandmarkKernel(landmarks), [landmarks[0], "", landmarks[-1] + "x"]
+    expected = np.array([[slow_kernel(word, other) for other in landmarks] for word in words])
+    coefficients = np.arange(1.0, 5001.0)
+    np.testing.assert_allclose(kernel.matrix(words), expected, atol=1e-12)
+    np.testing.assert_allclose(kernel.expand(words, coefficients), expected @ coefficients)
+
+
 def test_every_row_is_scored_on_its_whole_text(spark, model):
     late = (1, "you are very kind. " * 50_000 + "You moron", "a")
     scores = rows(score_toxicity(documents(spark, [late, *ODD_DOCUMENTS]), model))

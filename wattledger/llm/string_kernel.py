@@ -26,7 +26,7 @@ class LandmarkKernel:
 
     def __init__(self, landmarks: Sequence[str]) -> None:
         self.landmarks = list(landmarks)
-        keys, self._owners, self._values = _features(self.landmarks)
+        keys, self._owners, self._values = _all_features(self.landmarks)
         self._keys, self._starts, self._sizes = np.unique(keys, True, return_counts=True)
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
@@ -35,8 +35,16 @@ class LandmarkKernel:
 
     def expand(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """``matrix(words) @ coefficients``, without holding the matrix."""
-        sums = (np.einsum("ij,j->i", block, coefficients) for block in self._blocks(words))
-        return np.concatenate([np.zeros(0), *sums])
+        weights = np.add.reduceat(self._values * coefficients[self._owners], self._starts)
+        sums = [np.zeros(0)]
+        for block in batched(words, _WORDS_PER_BLOCK):
+            keys, owners, values = _features(block)
+            places = np.searchsorted(self._keys, keys)
+            shared = np.flatnonzero(places < len(self._keys))
+            shared = shared[self._keys[places[shared]] == keys[shared]]
+            products = values[shared] * weights[places[shared]]
+            sums.append(np.bincount(owners[shared], products, len(block)))
+        return np.concatenate(sums)
 
     def _blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         width = len(self.landmarks)
@@ -52,11 +60,22 @@ class LandmarkKernel:
             yield np.bincount(cells, products, len(block) * width).reshape(len(block), width)
 
 
+def _all_features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`_features` of any number of words."""
+    blocks = []
+    for start in range(0, max(len(words), 1), _WORDS_PER_BLOCK):
+        keys, owners, values = _features(words[start : start + _WORDS_PER_BLOCK])
+        blocks.append((keys, owners + start, values))
+    keys, owners, values = map(np.concatenate, zip(*blocks, strict=True))
+    order = np.argsort(keys, kind="stable")
+    return keys[order], owners[order], values[order]
+
+
 def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The unit feature vectors of up to 4,096 words, as (key, word number, value) by key."""
     owner_bits = 64 - _KEY_BITS - _SKIP_BITS
     if len(words) > 2**owner_bits:
-        raise ValueError(f"there can be at most {2**owner_bits} landmarks")
+        raise ValueError(f"a block can have at most {2**owner_bits} words")
     marked = [word and f" {word} ".ljust(LENGTH) for word in words]
     characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
     owner = np.arange(len(words), dtype=np.uint64).repeat(list(map(len, marked)))

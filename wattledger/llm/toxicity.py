@@ -16,7 +16,7 @@ but prove a text toxic are also taught as sentences of their own, with their :mo
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, islice, pairwise, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -104,31 +104,37 @@ def fit_toxicity(
     About ``texts_per_label`` texts of each kind are used. They stay on the executors, and each pass
     brings back one sentence of each. Null labels and texts are skipped, and equal texts with equal
     labels count once. If no word sets the toxic texts apart, the model calls everything clean.
+
+    Every insult is taught with its misspellings, and every mined sentence is learned from. They get
+    as many landmarks as they need, so ``n_landmarks`` is no upper bound, and the memory for fitting
+    grows with the square of the toxic vocabulary.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
     chosen = join_side(sample_per_label(marked, texts_per_label).distinct())
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").where(or_empty("text") != "")
     sample = training_texts(texts)
 
-    suspects = _suspect_words(sample, n_landmarks * 2 // 3)
+    suspects = _suspect_words(sample)
     evidence = np.array(list(suspects.values()))
-    model = ToxicityModel(LandmarkKernel(suspects), evidence)
+    # Weighed by lift and not its logarithm, a few chance suspects do not outweigh one insult.
+    model = ToxicityModel(LandmarkKernel(suspects), np.exp(evidence))
     if not suspects:
         return model
 
     least_evidence = max(np.log(_INSULT_LIFT), evidence.max() + np.log(_INSULT_SHARE))
     insults = [word for word, weight in suspects.items() if weight >= least_evidence]
-    lessons, landmarks = _spelling_lessons(insults, n_landmarks // 2)
+    lessons, landmarks = _spelling_lessons(insults)
     landmarks += list(suspects)[: n_landmarks * 2 // 5]
     clean = {""}
     for _ in range(MINING_PASSES):
         mined = _worst_sentences(sample, model).select("label", "worst_sentence").collect()
         clean |= {sentence for is_toxic, sentence in mined if not is_toxic}
         toxic = sorted({sentence for is_toxic, sentence in mined if is_toxic} - clean)
-        # If even its worst sentence has no suspect word, a toxic text is probably mislabelled.
-        toxic = [sentence for sentence in toxic if suspects.keys() & sentence.split()]
         examples = Counter([*zip(toxic, repeat(True)), *zip(sorted(clean), repeat(False))])
-        model = _fit_sentences(examples + lessons, _with_lookalikes(landmarks, clean, n_landmarks))
+        # A sentence teaches only through landmarks, so one without an insult brings its own.
+        unexplained = (sentence for sentence in toxic if set(sentence.split()).isdisjoint(insults))
+        words = sorted({*landmarks, *_telling_words(unexplained, clean, suspects)})
+        model = _fit_sentences(examples + lessons, _with_lookalikes(words, clean, n_landmarks))
     return model
 
 
@@ -139,8 +145,8 @@ def _worst_sentences(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(texts, lambda batch: shared.value.worst_sentences(batch), outputs)
 
 
-def _suspect_words(sample: DataFrame, n_words: int) -> dict[str, float]:
-    """The words that most set toxic texts apart, with the weight of the evidence for each."""
+def _suspect_words(sample: DataFrame) -> dict[str, float]:
+    """All the words that set toxic texts apart, with the weight of the evidence for each."""
     sizes = dict(sample.groupBy("label").count().collect())
     n_texts, is_toxic = F.col("n_texts"), F.col("label")
     counts = (
@@ -155,7 +161,7 @@ def _suspect_words(sample: DataFrame, n_words: int) -> dict[str, float]:
     # Smoothing by half a toxic text means that a suspect must be seen at least twice.
     lift = F.col("n_toxic") / (F.col("n_clean") * toxic_texts / clean_texts + 0.5)
     ranked = counts.where(lift >= _SUSPECT_LIFT).select("word", F.log(lift).alias("evidence"))
-    return dict(ranked.orderBy(F.desc("evidence"), "word").limit(n_words).collect())
+    return dict(ranked.orderBy(F.desc("evidence"), "word").collect())
 
 
 def _text_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,23 +177,33 @@ def _text_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch(columns, names=["label", "word", "n_texts"])
 
 
-def _spelling_lessons(insults: Sequence[str], n_landmarks: int) -> tuple[Examples, list[str]]:
-    """Examples of the insults, and of the misspellings of as many as the landmarks can probe."""
+def _spelling_lessons(insults: Sequence[str]) -> tuple[Examples, list[str]]:
+    """Examples of the insults and their misspellings, and the landmarks that tell these apart."""
     lessons, landmarks = Counter({(insult, True): _INSULT_WEIGHT for insult in insults}), []
-    needed = accumulate(len(probes(insult)) for insult in insults)
-    for insult in insults[: sum(total <= n_landmarks for total in needed)]:
-        landmarks += probes(insult)
+    for insult in insults:
+        landmarks += [insult, *probes(insult)]
         lessons.update({(miss, False): _NEAR_MISS_WEIGHT for miss in near_misses(insult)})
         padded = [word for n in range(1, MAX_SKIPPED + 1) for word in with_insertions(insult, n)]
         lessons.update({(word, True): _DISGUISE_WEIGHT / len(padded) for word in padded})
     return lessons, landmarks
 
 
+def _telling_words(toxic: Iterable[str], clean: Iterable[str], suspects: Iterable[str]) -> set[str]:
+    """The suspects in each toxic sentence or, if it has none, its words that no clean one has."""
+    innocent = {word for sentence in clean for word in sentence.split()}
+    suspected, telling = set(suspects), set()
+    for sentence in toxic:
+        words = set(sentence.split())
+        telling |= (words & suspected) or (words - innocent)
+    return telling
+
+
 def _with_lookalikes(words: list[str], clean: Iterable[str], n_landmarks: int) -> LandmarkKernel:
     """The kernel whose landmarks are ``words`` and those of the clean sentences most like them."""
     innocent = sorted({word for sentence in clean for word in sentence.split()} - set(words))
     likeness = LandmarkKernel(words).expand(innocent, np.ones(len(words)))
-    lookalikes = np.argsort(-likeness, kind="stable")[: n_landmarks - len(words)]
+    n_lookalikes = max(n_landmarks - len(words), n_landmarks // 3)
+    lookalikes = np.argsort(-likeness, kind="stable")[:n_lookalikes]
     return LandmarkKernel([*words, *(innocent[at] for at in lookalikes)])
 
 
