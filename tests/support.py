@@ -1,8 +1,10 @@
 """Comparing query results with SQL and with hand-written rows."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -96,6 +98,15 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame) -> list[float]:
+    """Run a query and return the number of rows, to three digits, in each of its shuffles."""
+    df.collect()
+    with redirect_stdout(StringIO()) as plan:
+        df.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())
+    return list(map(float, counts))
+
+
 @contextmanager
 def stop_at_commit(number: int = 1, after_publishing: bool = False) -> Iterator[None]:
     """Kill the block's job once it has written a commit's data, just before or after publishing."""

@@ -236,6 +236,28 @@ def test_every_model_of_a_shared_or_similar_name_is_a_candidate(spark):
     assert {model for (model,) in rows(pairs, "deployed_model")} == set(models[:3])
 
 
+def test_of_models_with_equal_evidence_only_the_winner_is_paired_with_an_alias(spark):
+    # Names made up for the test: two companies publish the same 676 look-alike models.
+    names = [f"{a}{b}-chat-70b-plus" for a in ascii_lowercase for b in ascii_lowercase]
+    models = [(f"{company}/{name}",) for company in ("acme", "zeta") for name in names]
+    catalogue = table(spark, "deployed_model string", models)
+    aliases = [("taught", "00chat70bplus"), ("new", "11chat70bplus")]
+    pairs = rule_drafts.candidate_pairs(
+        table(spark, "model string, text string", aliases),
+        catalogue.withColumn("rank", F.xxhash64("deployed_model")),
+        tie_break="rank",
+        keep_ties=F.col("model") == "taught",
+    )
+    found = rows(rule_drafts._with_evidence(pairs), "rank", "model", "evidence")
+    taught, new = (
+        [(tuple(evidence), rank) for rank, model, evidence in found if model == alias]
+        for alias, _ in aliases
+    )
+    winners = dict(reversed(taught))
+    assert len(taught) >= len(models) and len(winners) < 20
+    assert sorted(new) == sorted(winners.items())
+
+
 def test_all_filler_words_are_learned_however_many(spark):
     curated = [(f"{name}-pool{n}", f"x/{name}") for n in range(300) for name in ("a", "b", "c")]
     fillers = rule_drafts.filler_words(table(spark, "model string, target string", curated))

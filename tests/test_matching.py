@@ -2,15 +2,17 @@
 
 import random
 from itertools import product
+from string import ascii_lowercase
 from unittest.mock import patch
 
 import pytest
 
 from tests.brute_force import edit_distance, trigram_similarity
-from tests.support import assert_same_rows, final_plan, rows, run_sql, table
+from tests.support import assert_same_rows, final_plan, rows, run_sql, shuffled_rows, table
 from wattledger.operators import matching
 from wattledger.operators.matching import containment_join, edit_distance_join, jaccard_join
 from wattledger.registry import QUERIES
+from wattledger.session import settings
 from wattledger.specs import spec_sql
 
 ALPHABET = "abcdé😀"
@@ -73,3 +75,17 @@ def test_similar_names_are_nearly_all_found_from_candidates_that_grow_linearly(s
         assert found <= true_pairs and len(found) >= 0.98 * len(true_pairs)
         n_candidates.append(verify.call_args.args[0].count())
     assert n_candidates[1] < 20 * n_candidates[0]
+
+
+def test_texts_that_share_only_a_common_part_are_never_shuffled_as_pairs(spark):
+    rng, n_texts, n_bands = random.Random(3), 400, 49
+    # Model names made up for the test, any two of which share nearly half of their trigrams.
+    names = ["".join(rng.choices(ascii_lowercase, k=7)) + "chat70bplus8bit" for _ in range(n_texts)]
+    left, right = (table(spark, "id int, text string", enumerate(names)) for _ in range(2))
+    pairs = product(range(n_texts), repeat=2)
+    scored = [(i, j, trigram_similarity(names[i], names[j])) for i, j in pairs]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        matches = matching.minhash_join(left, right, 0.6)
+        assert n_texts <= max(shuffled_rows(matches)) <= 2 * n_texts * n_bands
+    found, true_pairs = rows(matches), {pair for pair in scored if pair[2] >= 0.6}
+    assert len(found) == len(true_pairs.intersection(found)) >= 0.98 * len(true_pairs)

@@ -11,11 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import ColumnOrName, column
 from wattledger.functions.identifiers import identifier_of, model_name_of
 from wattledger.functions.measures import is_positive
 from wattledger.functions.text import ascii_lower, shingles, squeeze
 from wattledger.operators.joins import lookup_join, materialize_measured
-from wattledger.operators.matching import containment_join, minhash_join
+from wattledger.operators.matching import Shortlist, containment_join, minhash_join
 from wattledger.operators.ranking import first_per_group
 from wattledger.operators.reshape import union_by_name
 from wattledger.plans.aliases.rules import AliasRules
@@ -85,14 +86,15 @@ def match_aliases(aliases: DataFrame, rules: AliasRules, catalogue: DataFrame) -
     is_held_out = F.pmod(F.hash("model"), F.lit(_ONE_HELD_OUT_IN)) == 0
     everyone = union_by_name([curated, aliases.select("model")])
     texts = materialize(_without_fillers(everyone, filler_words(curated.where(~is_held_out))))
-    pairs = materialize(_with_evidence(candidate_pairs(texts, catalogue)))
+    teaches = F.col("target").isNotNull() & ~is_held_out
+    tie_break = F.struct((~F.col("is_scored")).alias("is_unscored"), "deployed_model")
+    pairs = materialize(_with_evidence(candidate_pairs(texts, catalogue, tie_break, teaches)))
 
     is_right = F.col("deployed_model") == F.col("target")
-    training = pairs.where(F.col("target").isNotNull() & ~is_held_out)
+    training = pairs.where(teaches)
     confidence = _learn_confidence(training.withColumn("label", is_right.cast("double")))
     ranked = pairs.withColumn("confidence", F.round(confidence, 6))
-    preference = [F.desc("confidence"), F.desc("is_scored"), "deployed_model"]
-    best = first_per_group(ranked, ["model"], preference)
+    best = first_per_group(ranked, ["model"], [F.desc("confidence"), tie_break])
 
     n_right = best.where(is_held_out & is_right).count()
     logger.info("Reproduced %d of %d held-out rules", n_right, curated.where(is_held_out).count())
@@ -111,18 +113,33 @@ def filler_words(curated: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Pair each alias's squeezed ``text`` with every model whose name it contains or resembles."""
+def candidate_pairs(
+    texts: DataFrame,
+    catalogue: DataFrame,
+    tie_break: ColumnOrName = "deployed_model",
+    keep_ties: Column | bool = True,
+) -> DataFrame:
+    """Pair each alias's squeezed ``text`` with every model whose name it contains or resembles.
+
+    Models with equal evidence are equally likely whatever is learned, so only the least by
+    ``tie_break`` can win. Unless an alias meets ``keep_ties``, the others may be left out, and its
+    pairs do not multiply as the catalogue grows.
+    """
     # A model is spelled with or without its company. Each spelling is searched for only once.
     forms = F.array(squeeze("deployed_model"), squeeze(model_name_of("deployed_model")))
     spelled = catalogue.withColumn("spelling", F.explode(F.array_distinct(forms)))
-    spelled = materialize(spelled.where(F.col("spelling") != ""))
-    left = texts.select(F.col("model").alias("id"), "text")
-    right = spelled.select(F.col("spelling").alias("id")).distinct().withColumn("text", F.col("id"))
+    is_first = F.row_number().over(Window.partitionBy("spelling").orderBy(tie_break)) == 1
+    spelled = materialize(spelled.where(F.col("spelling") != "").withColumn("is_first", is_first))
+    texts = texts.withColumn("keep_ties", F.lit(keep_ties))
+    left = texts.select(F.col("model").alias("id"), "text", "keep_ties")
+    right = spelled.where("is_first").withColumns(dict.fromkeys(["id", "text"], F.col("spelling")))
+    traits = _traits(F.col("left_text"), F.col("right_text"))
+    shortlist = Shortlist(traits, column(tie_break), F.col("keep_ties"))
     contained = containment_join(left, right, _MIN_NAME_LENGTH)
-    similar = minhash_join(left, right, _MIN_SIMILARITY).drop("similarity")
+    similar = minhash_join(left, right, _MIN_SIMILARITY, shortlist=shortlist).drop("similarity")
     found = contained.union(similar).distinct().toDF("model", "spelling")
-    return found.join(texts, "model").join(spelled, "spelling")
+    pairs = found.join(texts, "model").join(spelled, "spelling")
+    return pairs.where(F.col("keep_ties") | F.col("is_first")).drop("keep_ties", "is_first")
 
 
 def _catalogue(snapshot: DataFrame, cards: DataFrame) -> DataFrame:
@@ -165,18 +182,22 @@ def _without_fillers(aliases: DataFrame, fillers: DataFrame) -> DataFrame:
     return telling.groupBy(*aliases.columns).agg(F.array_join(in_order, "").alias("text"))
 
 
+def _traits(text: Column, spelling: Column) -> list[Column]:
+    """All the evidence on a pair that does not follow from its counts of shingles."""
+    digits = (F.regexp_replace(side, "[a-z]+", "") for side in (text, spelling))
+    return [text.contains(spelling), F.startswith(*digits)]
+
+
 def _with_evidence(pairs: DataFrame) -> DataFrame:
     """Add ``evidence``: numbers that say how well a spelling fits an alias, similarity first."""
     text, spelling = F.col("text"), F.col("spelling")
     ours, theirs = shingles(text, 3), shingles(spelling, 3)
     n_shared = F.size(F.array_intersect(ours, theirs))
-    digits = (F.regexp_replace(side, "[a-z]", "") for side in (text, spelling))
     evidence = (
         F.col("similarity"),
         F.col("similarity") - F.max("similarity").over(Window.partitionBy("model")),
         n_shared / F.size(theirs),
-        text.contains(spelling),
-        F.startswith(*digits),
+        *_traits(text, spelling),
     )
     pairs = pairs.withColumn("similarity", n_shared / F.size(F.array_union(ours, theirs)))
     return pairs.withColumn("evidence", F.array(*(part.cast("double") for part in evidence)))

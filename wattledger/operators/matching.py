@@ -5,9 +5,11 @@ inputs have an ``id`` and a ``text``; results name the sides ``left_id`` and ``r
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import shingles
@@ -15,6 +17,22 @@ from wattledger.operators.joins import lookup_join
 from wattledger.operators.reshape import union_by_name
 from wattledger.scratch import materialize
 
+_PARITIES = ("parity_0", "parity_1")
+
+
+class Shortlist(NamedTuple):
+    """Which matches are interchangeable to a caller that seeks each left text's best one.
+
+    Right texts tie if they have equally many shingles, share equally many with the left text, and
+    agree in the ``traits``, which are expressions of ``left_text`` and ``right_text``. Of those,
+    only the text of the right row with the least ``preference`` is returned. A left text still gets
+    all its matches if one of its rows is ``exempt``.
+    """
+
+    traits: Sequence[Column]
+    preference: Column
+    exempt: Column
+
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
     """The pairs of texts at most ``max_distance`` edits apart, with their ``distance``.
@@ -109,8 +127,12 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float, width: int
         _side("left", leading)
         .join(_side("right", leading), F.col("left_token") == F.col("right_token"))
         .where((remaining >= needed) & (both_sizes - n_unshared >= 2 * needed))
+        .select("left_set", "right_set")
+        .distinct()
+        .join(_side("left", sets), "left_set")
+        .join(_side("right", sets), "right_set")
     )
-    return _verified(candidates, sets, left, right, share)
+    return _with_ids(_verified(candidates, share, width), left, right)
 
 
 def minhash_join(
@@ -120,6 +142,7 @@ def minhash_join(
     width: int = 3,
     hashes_per_band: int = 5,
     miss_rate: float = 0.02,
+    shortlist: Shortlist | None = None,
 ) -> DataFrame:
     """Nearly all the pairs of :func:`jaccard_join`, each with its exact ``similarity``.
 
@@ -127,35 +150,90 @@ def minhash_join(
     Here texts meet only if a whole band of their MinHashes agrees, which unrelated ones hardly ever
     do. There are enough bands that a pair right at the threshold is missed with a probability of at
     most ``miss_rate``. No bucket is dropped; adaptive execution splits a large one.
+
+    Texts with a common part still meet in numbers that grow with the product of the two sides, so
+    a pair is checked where it meets, and only matches are shuffled. With a ``shortlist``, the
+    length of a left text bounds its share of those too, however many right texts resemble it.
     """
-    sets = _shingle_sets(left, right, width)
+    share = Fraction(threshold).limit_denominator(1000)
+    sets = _shingle_sets(left, right, width, shortlist)
     disagreement = 1 - threshold**hashes_per_band
     n_bands = math.ceil(math.log(miss_rate, disagreement)) if disagreement else 1
+    parities = {name: _parity(word) for word, name in enumerate(_PARITIES)}
+    sketches = materialize(sets.withColumns(parities).drop("tokens"))
+    members = materialize(_shared_buckets(sets, n_bands, hashes_per_band)).join(sketches, "set")
 
-    def minhash(number: int) -> Column:
-        return F.array_min(F.transform("tokens", lambda t: F.xxhash64("band", F.lit(number), t)))
-
-    buckets = (
-        sets.where(F.size("tokens") > 0)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .select("side", "set", F.xxhash64(*map(minhash, range(hashes_per_band))).alias("bucket"))
+    # Every bit in which the parities of two sets differ stands for a shingle that only one has.
+    n_unshared = sum(
+        F.bit_count(F.col(f"left_{name}").bitwiseXOR(F.col(f"right_{name}"))) for name in _PARITIES
     )
+    may_match = _is_similar((_both_sizes() - n_unshared) / 2, share)
     # Spark's size estimate overlooks that each set has many bands, and might broadcast them.
-    ours, theirs = _side("left", buckets).hint("merge"), _side("right", buckets)
-    candidates = ours.join(theirs, F.col("left_bucket") == F.col("right_bucket"))
-    return _verified(candidates, sets, left, right, Fraction(threshold).limit_denominator(1000))
+    ours, theirs = _side("left", members).hint("merge"), _side("right", members)
+    candidates = ours.join(theirs, (F.col("left_bucket") == F.col("right_bucket")) & may_match)
+    tie = ["right_set"]
+    if shortlist:
+        tie = ["right_size", *shortlist.traits, F.when(F.col("left_exempt"), F.col("right_set"))]
+    matches = (
+        _verified(candidates, share, width)
+        .groupBy("left_set", "similarity", *tie)
+        .agg(F.min("right_set").alias("preferred"))
+        .select("left_set", F.col("preferred").alias("right_set"), "similarity")
+        .join(_side("left", sketches), "left_set")
+        .join(_side("right", sketches), "right_set")
+    )
+    return _with_ids(matches, left, right)
 
 
-def _shingle_sets(left: DataFrame, right: DataFrame, width: int) -> DataFrame:
-    """Each ``side``'s distinct texts, with a ``set`` number and their shingles as ``tokens``."""
-    sides = {"left": left, "right": right}
-    texts = union_by_name(
-        df.select("text", F.lit(side).alias("side")) for side, df in sides.items()
-    )
+def _shingle_sets(
+    left: DataFrame, right: DataFrame, width: int, shortlist: Shortlist | None = None
+) -> DataFrame:
+    """Each ``side``'s distinct texts, with a ``set`` number and ``size`` shingles as ``tokens``.
+
+    The numbers of the right texts rise with the shortlist's preference.
+    """
+    _, preference, exempt = shortlist or Shortlist((), F.lit(0), F.lit(True))
+    sides = [
+        left.select("text", F.lit("left").alias("side"), exempt.alias("exempt")),
+        right.select("text", F.lit("right").alias("side"), preference.alias("preference")),
+    ]
+    # Hashing takes long for few bytes, so adaptive execution would give it too few tasks.
+    n_tasks = 2 * left.sparkSession.sparkContext.defaultParallelism
     return materialize(
-        texts.distinct().withColumns(
-            {"set": F.monotonically_increasing_id(), "tokens": shingles("text", width)}
-        )
+        union_by_name(sides)
+        .groupBy("side", "text")
+        .agg(F.bool_or("exempt").alias("exempt"), F.min("preference").alias("preference"))
+        .repartitionByRange(n_tasks, "preference", "text")
+        .sortWithinPartitions("preference", "text")
+        .drop("preference")
+        .withColumns({"set": F.monotonically_increasing_id(), "tokens": shingles("text", width)})
+        .withColumn("size", F.size("tokens"))
+    )
+
+
+def _parity(word: int) -> Column:
+    """One 64-bit word of a row of bits, in which each of a set's ``tokens`` has flipped one."""
+    places = f"transform(tokens, token -> pmod(hash(token), {64 * len(_PARITIES)}))"
+    in_word = f"filter({places}, place -> place div 64 = {word})"
+    return F.expr(f"aggregate({in_word}, 0L, (bits, place) -> bits ^ shiftleft(1L, place % 64))")
+
+
+def _shared_buckets(sets: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
+    """Each ``set`` with the ``bucket`` of every band in which it meets one of the other side."""
+
+    def minhash(number: int) -> Column:
+        return F.array_min(F.transform("tokens", lambda t: F.xxhash64("band", F.lit(number), t)))
+
+    bucket = F.xxhash64(*map(minhash, range(hashes_per_band)))
+    in_bucket = Window.partitionBy("bucket")
+    is_shared = F.bool_or("is_left").over(in_bucket) & ~F.bool_and("is_left").over(in_bucket)
+    return (
+        sets.where(F.col("size") > 0)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .select("set", (F.col("side") == "left").alias("is_left"), bucket.alias("bucket"))
+        .withColumn("is_shared", is_shared)
+        .where("is_shared")
+        .select("set", "bucket")
     )
 
 
@@ -163,19 +241,31 @@ def _side(side: str, df: DataFrame) -> DataFrame:
     return df.where(F.col("side") == side).toDF(*(f"{side}_{name}" for name in df.columns))
 
 
-def _verified(
-    candidates: DataFrame, sets: DataFrame, left: DataFrame, right: DataFrame, share: Fraction
-) -> DataFrame:
-    """The ids and similarity of the candidate pairs of sets that are similar enough."""
-    n_shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
-    both_sizes = F.size("left_tokens") + F.size("right_tokens")
+def _both_sizes() -> Column:
+    return F.col("left_size").cast("long") + F.col("right_size")
+
+
+def _is_similar(n_shared: Column, share: Fraction) -> Column:
+    """Whether so many shingles are at least this share of all that two sets have."""
+    return n_shared.cast("long") * share.denominator >= (_both_sizes() - n_shared) * share.numerator
+
+
+def _verified(candidates: DataFrame, share: Fraction, width: int) -> DataFrame:
+    """The candidate pairs of sets that are similar enough, with their ``similarity``."""
+    shared = F.filter(shingles("left_text", width), lambda t: F.contains("right_text", t))
+    n_shared = F.col("n_shared")
+    # Spark would copy a plain column's expression into each use, the join's condition included.
     return (
-        candidates.select("left_set", "right_set")
-        .distinct()
-        .join(_side("left", sets), "left_set")
-        .join(_side("right", sets), "right_set")
-        .where(n_shared >= _at_least(both_sizes, share / (1 + share)))
-        .select("left_text", "right_text", (n_shared / (both_sizes - n_shared)).alias("similarity"))
+        candidates.withColumn("n_shared", F.explode_outer(F.array(F.size(shared))))
+        .where(_is_similar(n_shared, share))
+        .withColumn("similarity", n_shared / (_both_sizes() - n_shared))
+    )
+
+
+def _with_ids(matches: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ids and similarity of the rows that have the matched texts."""
+    return (
+        matches.select("left_text", "right_text", "similarity")
         .join(left.select("id", "text").toDF("left_id", "left_text"), "left_text")
         .join(right.select("id", "text").toDF("right_id", "right_text"), "right_text")
         .select("left_id", "right_id", "similarity")
