@@ -3,14 +3,17 @@
 import os
 from datetime import date, datetime
 from itertools import permutations
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import rows, stop_at_commit, table, write_files
+from tests.support import rows, shuffled_rows, stop_at_commit, table, write_files
 from wattledger.errors import DataQualityError
 from wattledger.ingest import QUARANTINE, energy, scores, usage
 from wattledger.ingest.arrivals import LOADED_FILES
-from wattledger.sinks.store import ResultStore
+from wattledger.operators.joins import BROADCAST_LIMIT_SETTING
+from wattledger.session import settings
+from wattledger.sinks.store import Commit, ResultStore
 from wattledger.sources.csv import open_file
 from wattledger.sources.warehouse import SCHEMAS, Warehouse
 
@@ -132,6 +135,23 @@ def test_merging_recent_ids_leaves_most_of_the_history_alone(spark, warehouse, t
     assert len(before) >= 16 and len(before - set(store.folders(usage.USAGE_HISTORY))) == 1
 
 
+def test_the_history_is_shuffled_once_per_write_and_without_a_hot_id(spark, tmp_path):
+    n_ids, store = 3000, ResultStore(spark)
+    ids = [*range(n_ids), *[7] * n_ids]
+    log = [(usage_id, *[None] * 5, 0, *[None] * 3, datetime.min) for usage_id in ids]
+    root = write_files(tmp_path, {"late.csv": "usage_id,requests\n1,5\n1500,5\n2999,5\n"})
+    as_if_large = settings(spark, {BROADCAST_LIMIT_SETTING: 0})
+    spy = patch.object(Commit, "_write", autospec=True, side_effect=Commit._write)
+    with as_if_large, spy as write:
+        usage.start_history(store, table(spark, SCHEMAS["usage_log"], log))
+        merged = usage.merge_exports(store, open_file(spark, f"{root}/late.csv"))
+    expected = [(n, 5 if n in (1, 1500, 2999) else 0) for n in range(n_ids)]
+    assert rows(merged, "usage_id", "requests") == expected
+    started, updated = (c.args[2] for c in write.call_args_list if c.args[1] == usage.USAGE_HISTORY)
+    for history in (started, updated):
+        assert n_ids <= sum(shuffled_rows(history)) < 1.1 * n_ids
+
+
 def test_every_published_score_column_can_be_kept(open_store, tmp_path):
     published = {"energy_score_data_12_25/asr.csv": "model,gpu.wh,open,company\na/z,2,TRUE,Acme\n"}
     root = write_files(tmp_path / "in", SCORE_FILES | published)

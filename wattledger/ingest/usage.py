@@ -12,9 +12,9 @@ from wattledger.errors import InputError
 from wattledger.functions.dates import in_month, month_of, parse_timestamp, valid_day
 from wattledger.ingest import QUARANTINE
 from wattledger.ingest.arrivals import not_yet_loaded, note_loaded
-from wattledger.plans.usage.versions import current_versions, with_parsed_date
+from wattledger.plans.usage.versions import with_parsed_date
 from wattledger.scratch import materialize
-from wattledger.sinks.merges import id_block, merge_versions
+from wattledger.sinks.merges import id_block, merge_versions, winning_versions
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import CsvFiles, list_csv_files
 from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT
@@ -125,7 +125,7 @@ def start_history(store: ResultStore, usage_log: DataFrame) -> None:
     """Unless the store has a history already, start it from the log's current versions."""
     if store.has(USAGE_HISTORY):
         return
-    versions = current_versions(usage_log).select(
+    versions = usage_log.select(
         "usage_id",
         "usage_date",
         *_DETAILS,
@@ -135,7 +135,9 @@ def start_history(store: ResultStore, usage_log: DataFrame) -> None:
     )
     with store.commit() as commit:
         block = id_block(commit, USAGE_HISTORY, usage_log, "usage_id")
-        commit.append(USAGE_HISTORY, versions.withColumn("id_block", block), "id_block")
+        versions = versions.withColumn("id_block", block)
+        current = winning_versions(versions, "usage_id", [F.desc("version_at")], "id_block")
+        commit.replace_partitions(USAGE_HISTORY, current, "id_block", (), in_place=True)
 
 
 def merge_exports(store: ResultStore, exports: CsvFiles) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session suited to the jobs. Any other session works too."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,6 +31,11 @@ def build_session(
     return builder.config(map={**DEFAULTS, **(overrides or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to use every core, and to leave each at most ``per_task`` of an ``amount``."""
+    return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

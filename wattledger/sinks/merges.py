@@ -11,15 +11,18 @@ from wattledger.functions.dates import is_among, month_of
 from wattledger.operators.joins import is_small, join_with_nulls
 from wattledger.operators.ranking import first_per_group
 from wattledger.scratch import materialize
+from wattledger.session import task_count
 from wattledger.sinks.store import Commit, partition_values
 
 LEDGER_COLUMNS = ("ledger_day", "ledger_month")
 
 ROWS_PER_PARTITION = 4_000_000
 MAX_PARTITIONS = 4096
+ROWS_PER_SORT = 500_000
 
 _MIN_BLOCKS = 16
 _MIN_BLOCK_BITS = 10
+_MIN_HOT_SHARE = 1e-4
 
 
 def id_block(commit: Commit, name: str, rows: DataFrame, key: str) -> Column:
@@ -52,6 +55,21 @@ def upsert(commit: Commit, name: str, changes: DataFrame, keys: Sequence[str]) -
     commit.replace(name, changes)
 
 
+def winning_versions(versions: DataFrame, key: str, order: Sequence[Column], by: str) -> DataFrame:
+    """The first row by ``order`` of each key, arranged to be written by ``by`` as it lies.
+
+    ``by`` must follow from the key. One shuffle and one sort then serve both the choice and the
+    write. Each task gets a range of keys small enough to sort in memory, and a key that might
+    overfill a task is reduced to its winner beforehand.
+    """
+    n_tasks = task_count(versions.sparkSession, versions.count(), ROWS_PER_SORT)
+    hot_keys = versions.freqItems([key], max(1 / (2 * n_tasks), _MIN_HOT_SHARE)).first()[0]
+    is_hot = F.col(key).isin(hot_keys).eqNullSafe(True)
+    thinned = first_per_group(versions.where(is_hot), [key], order)
+    ranged = versions.where(~is_hot).unionByName(thinned).repartitionByRange(n_tasks, by, key)
+    return first_per_group(ranged, [by, key], order)
+
+
 def merge_versions(
     commit: Commit, name: str, incoming: DataFrame, key: str, order: Sequence[Column], by: str
 ) -> None:
@@ -62,12 +80,14 @@ def merge_versions(
     """
     values = partition_values(incoming, by)
     stored, keys = commit.read(name, values), incoming.select(key)
-    contested, untouched = stored, stored.limit(0)
-    if few_keys := is_small(keys):
+    if is_small(keys):
         contested = stored.join(F.broadcast(keys), key, "left_semi")
         untouched = stored.join(F.broadcast(keys), key, "left_anti")
-    winners = first_per_group(contested.unionByName(incoming), [key], order)
-    commit.replace_partitions(name, untouched.unionByName(winners), by, values, in_place=few_keys)
+        winners = first_per_group(contested.unionByName(incoming), [key], order)
+        merged = untouched.unionByName(winners)
+    else:
+        merged = winning_versions(stored.unionByName(incoming), key, order, by)
+    commit.replace_partitions(name, merged, by, values, in_place=True)
 
 
 def append_unseen(

@@ -137,7 +137,7 @@ class Commit(_Contents):
     ) -> DataFrame:
         """Make ``df`` the partitions with these values, even those for which it has no rows.
 
-        ``in_place`` says that the rows come straight from those partitions and need no shuffle.
+        ``in_place`` says that each task holds rows of few partitions, so they need no shuffle.
         """
         kept = self._kept(name, df, by, values)
         return self._write(name, df if in_place else _arranged(df, by, values), by, "parquet", kept)
