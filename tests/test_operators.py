@@ -137,6 +137,30 @@ def test_any_row_is_false_for_no_rows_and_for_nulls(spark):
         assert rows(found) == [(expected,)]
 
 
+def test_column_profile_reads_and_counts_a_larger_table_in_more_tasks(spark, tmp_path, monkeypatch):
+    context, folder = spark.sparkContext, str(tmp_path / "ids")
+    n_tasks = 5 * max(context.defaultParallelism, 8)
+    n_rows = 100 * n_tasks
+    monkeypatch.setattr(profile, "CELLS_PER_TASK", 100)
+    spark.range(n_rows, numPartitions=1).write.parquet(folder)
+    tiny_tasks = {
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
+    with settings(spark, tiny_tasks):
+        ids, before = spark.read.parquet(folder), spark.conf.getAll
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            assert rows(profile.column_profile(ids)) == [(0, "id", n_rows, 0, n_rows, 1, None)]
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert spark.conf.getAll == before
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(folder))
+    stages = [tracker.getStageInfo(number) for job in jobs for number in job.stageIds]
+    assert sum(s.numTasks >= n_tasks for s in stages if s and s.numCompletedTasks) == 2
+
+
 def test_column_profile_takes_any_flat_table(spark):
     values = [(math.nan, True, "😀é", None), (math.nan, None, "", None), (1.0, True, None, None)]
     df = table(spark, "x double, `is ok` boolean, count string, nothing string", values)

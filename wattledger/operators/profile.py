@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,15 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import column
 from wattledger.functions.csv_text import MISSING_TOKENS, convert, inferred_type, null_if_missing
 from wattledger.functions.measures import or_zero, total
+from wattledger.scratch import materialize
+from wattledger.session import settings, task_count
+
+CELLS_PER_TASK = 4_000_000
+
+# The least that a distinct value and its count take up in a compressed shuffle.
+_MIN_VALUE_BYTES = 2
+# Overlapping calls would restore each other's settings instead of the session's own.
+_profiling = Lock()
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -50,7 +60,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     """For each column of a flat table: its nulls, distinct values, top count and longest text.
 
     One scan serves all columns. Values are counted under their own type, one slot per type, and
-    map-side aggregation reduces a dominant value to one row per task.
+    map-side aggregation reduces a dominant value to one row per task. A task keeps the distinct
+    values it sees in memory, so the table is profiled now, in tasks whose number follows its size.
     """
     slots = {kind: f"slot_{index}" for index, (_, kind) in enumerate(df.dtypes)}
     cells = [
@@ -78,6 +89,15 @@ def column_profile(df: DataFrame) -> DataFrame:
             F.max(length).alias("max_length"),
         )
     )
+    # Spark sizes tasks by compressed bytes, which say little about the number of values in them.
+    n_tasks = task_count(df.sparkSession, df.count() * len(df.columns), CELLS_PER_TASK)
+    sizing = {
+        "spark.sql.files.minPartitionNum": n_tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n_tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _MIN_VALUE_BYTES * CELLS_PER_TASK,
+    }
+    with _profiling, settings(df.sparkSession, sizing):
+        summary = materialize(summary)
     counts = ("n_rows", "n_null", "n_distinct", "top_count")
     return (
         list_columns(df)
