@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,6 +108,18 @@ def shuffled_rows(df: DataFrame) -> list[float]:
     return list(map(float, counts))
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a running count of the rows that jobs read from it."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(tally, df.schema), n_read
+
+
 @contextmanager
 def stop_at_commit(number: int = 1, after_publishing: bool = False) -> Iterator[None]:
     """Kill the block's job once it has written a commit's data, just before or after publishing."""

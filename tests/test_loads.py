@@ -1,13 +1,13 @@
 """Loading files into stored tables, with stops and reruns. The bad records are made up."""
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import permutations
 from unittest.mock import patch
 
 import pytest
 
-from tests.support import rows, shuffled_rows, stop_at_commit, table, write_files
+from tests.support import counting_reads, rows, shuffled_rows, stop_at_commit, table, write_files
 from wattledger.errors import DataQualityError
 from wattledger.ingest import QUARANTINE, energy, scores, usage
 from wattledger.ingest.arrivals import LOADED_FILES
@@ -152,6 +152,63 @@ def test_the_history_is_shuffled_once_per_write_and_without_a_hot_id(spark, tmp_
         assert n_ids <= sum(shuffled_rows(history)) < 1.1 * n_ids
 
 
+def log_of(spark, ids):
+    """A usage log in which each row is later than the one before, and has one more request."""
+    times = (datetime(1960, 1, 1) + timedelta(seconds=n) for n in range(len(ids)))
+    log = [(ids[n], *[None] * 5, n, *[None] * 3, time) for n, time in enumerate(times)]
+    return table(spark, SCHEMAS["usage_log"], log)
+
+
+@pytest.mark.parametrize(("n_hot", "n_scans"), [(0, 2), (4000, 3)])
+def test_the_log_is_read_twice_and_once_more_for_a_hot_id(spark, n_hot, n_scans):
+    ids, store = [*range(3001), *[7] * n_hot], ResultStore(spark)
+    log, n_read = counting_reads(log_of(spark, ids))
+    usage.start_history(store, log)
+    assert n_read.value == n_scans * len(ids)
+    assert store.read(usage.USAGE_HISTORY).count() == 3001
+
+
+def test_a_large_merge_reads_the_history_twice(spark, tmp_path):
+    store = ResultStore(spark)
+    usage.start_history(store, log_of(spark, range(1000)))
+    stored, n_read = counting_reads(store.read(usage.USAGE_HISTORY))
+    root = write_files(tmp_path, {"late.csv": "usage_id,requests\n1,5\n1000,5\n"})
+    as_if_large = settings(spark, {BROADCAST_LIMIT_SETTING: 0})
+    with as_if_large, patch.object(Commit, "read", return_value=stored):
+        merged = usage.merge_exports(store, open_file(spark, f"{root}/late.csv"))
+    assert (n_read.value, merged.count()) == (2000, 1001)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [],
+        [None, None],
+        [5, 5, 5],
+        [None, -(2**63), *range(-50, 500), *range(100), 2**63 - 1, None],
+        [*range(2**62, 2**62 + 500)] * 2,
+    ],
+    ids=["empty", "only nulls", "one id", "nulls and extremes", "too close for a double"],
+)
+def test_the_history_starts_with_the_last_row_of_any_id(spark, ids):
+    store = ResultStore(spark)
+    usage.start_history(store, log_of(spark, ids))
+    expected = {usage_id: n for n, usage_id in enumerate(ids)}
+    stored = rows(store.read(usage.USAGE_HISTORY), "usage_id", "requests")
+    assert (dict(stored), len(stored)) == (expected, len(expected))
+
+
+def test_far_apart_ids_that_share_a_block_share_its_files(spark, tmp_path):
+    store = ResultStore(spark)
+    usage.start_history(store, log_of(spark, []))
+    ids = [series * 2**40 + block * 2**10 for series in range(100) for block in range(50)]
+    root = write_files(tmp_path, {"late.csv": "\n".join(["usage_id", *map(str, ids)])})
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0}):
+        merged = usage.merge_exports(store, open_file(spark, f"{root}/late.csv"))
+    assert rows(merged, "usage_id") == [(usage_id,) for usage_id in ids]
+    assert len(merged.inputFiles()) <= 50 + spark.sparkContext.defaultParallelism
+
+
 def test_every_published_score_column_can_be_kept(open_store, tmp_path):
     published = {"energy_score_data_12_25/asr.csv": "model,gpu.wh,open,company\na/z,2,TRUE,Acme\n"}
     root = write_files(tmp_path / "in", SCORE_FILES | published)

usage_exports_upsert: plan the shuffle from one pass over the ids

Symptom: Starting the history read the usage log six times, and a large merge repeated most of those passes over the stored history.
Evidence: On 4 million log rows the query read 36,348,870 rows; block width, row count, frequent ids, the rows of ids that were not hot at all, and the range sample each had a scan of their own.
Fix: One aggregate over usage_id gives the count, block width, range bounds and hot ids; hot ids get a scan only if there are any, and Spark still samples ranges beyond 1,024 tasks or when block numbers wrap.
Effect: at 1 GB of input CPU 1010 -> 781 s, shuffle 5.49 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4592 -> 3868 s, shuffle 32.80 -> 32.83 GB, spill 30.34 -> 28.98 GB, read 29.63 -> 14.21 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1074 -> 1107 MB; with hot keys, at 1 GB of input CPU 1029 -> 878 s, shuffle 5.37 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -12,9 +12,16 @@ from wattledger.errors import InputError
 from wattledger.functions.dates import in_month, month_of, parse_timestamp, valid_day
 from wattledger.ingest import QUARANTINE
 from wattledger.ingest.arrivals import not_yet_loaded, note_loaded
+from wattledger.operators.spread import key_spread
 from wattledger.plans.usage.versions import with_parsed_date
 from wattledger.scratch import materialize
-from wattledger.sinks.merges import id_block, merge_versions, winning_versions
+from wattledger.sinks.merges import (
+    ROWS_PER_SORT,
+    block_cycle,
+    id_block,
+    merge_versions,
+    winning_versions,
+)
 from wattledger.sinks.store import ResultStore
 from wattledger.sources.csv import CsvFiles, list_csv_files
 from wattledger.sources.records import FILE_PATH, LINE_ID, UPLOADED_AT
@@ -133,10 +140,12 @@ def start_history(store: ResultStore, usage_log: DataFrame) -> None:
         F.lit(None).cast("string").alias("source_path"),
         F.lit(None).cast("long").alias("line_id"),
     )
+    spread = key_spread(usage_log, "usage_id", ROWS_PER_SORT)
     with store.commit() as commit:
-        block = id_block(commit, USAGE_HISTORY, usage_log, "usage_id")
+        block = id_block(commit, USAGE_HISTORY, usage_log, "usage_id", spread)
         versions = versions.withColumn("id_block", block)
-        current = winning_versions(versions, "usage_id", [F.desc("version_at")], "id_block")
+        newest_first, cycle = [F.desc("version_at")], block_cycle(commit, USAGE_HISTORY)
+        current = winning_versions(versions, "usage_id", newest_first, "id_block", cycle, spread)
         commit.replace_partitions(USAGE_HISTORY, current, "id_block", (), in_place=True)
 
 

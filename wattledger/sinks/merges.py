@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 from itertools import pairwise
+from math import inf
 from statistics import median_low
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import is_among, month_of
 from wattledger.operators.joins import is_small, join_with_nulls
 from wattledger.operators.ranking import first_per_group
+from wattledger.operators.spread import KEY_SLICES, KeySpread, key_spread
 from wattledger.scratch import materialize
 from wattledger.session import task_count
 from wattledger.sinks.store import Commit, partition_values
@@ -22,20 +25,25 @@ ROWS_PER_SORT = 500_000
 
 _MIN_BLOCKS = 16
 _MIN_BLOCK_BITS = 10
-_MIN_HOT_SHARE = 1e-4
 
 
-def id_block(commit: Commit, name: str, rows: DataFrame, key: str) -> Column:
+def id_block(
+    commit: Commit, name: str, rows: DataFrame, key: str, spread: KeySpread | None = None
+) -> Column:
     """A partition number that neighbouring ids share, so that a batch touches few partitions.
 
     The first rows of table ``name`` settle how wide a block is, and the manifest remembers it: they
     fill at least 16 blocks, and more if they are many. The numbers repeat after twice
-    ``MAX_PARTITIONS`` blocks, which bounds the folders however the table grows.
+    ``MAX_PARTITIONS`` blocks, which bounds the folders however the table grows. Given their
+    ``spread``, the rows are not read.
     """
     widths = commit.progress.setdefault("id_block_bits", {})
     if name not in widths:
-        shares = [step / _MIN_BLOCKS for step in range(_MIN_BLOCKS + 1)]
-        n_rows, bounds = rows.agg(F.count(key), F.percentile_approx(key, shares, 500)).first()
+        if spread:
+            n_rows, bounds = spread.n_rows, spread.cuts[:: KEY_SLICES // _MIN_BLOCKS]
+        else:
+            shares = [step / _MIN_BLOCKS for step in range(_MIN_BLOCKS + 1)]
+            n_rows, bounds = rows.agg(F.count(key), F.percentile_approx(key, shares, 500)).first()
         # The median is not misled by stray ids, or by a jump between two series of them.
         typical = median_low(high - low for low, high in pairwise(bounds or (0, 0)))
         n_blocks = min(max(n_rows // ROWS_PER_PARTITION, _MIN_BLOCKS), MAX_PARTITIONS)
@@ -55,19 +63,44 @@ def upsert(commit: Commit, name: str, changes: DataFrame, keys: Sequence[str]) -
     commit.replace(name, changes)
 
 
-def winning_versions(versions: DataFrame, key: str, order: Sequence[Column], by: str) -> DataFrame:
+def block_cycle(commit: Commit, name: str) -> int:
+    """After how many ids the numbers of :func:`id_block` repeat; 0 for a table without blocks."""
+    bits = commit.progress.get("id_block_bits", {}).get(name)
+    return 2 * MAX_PARTITIONS * 2**bits if bits else 0
+
+
+def winning_versions(
+    versions: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    by: str,
+    cycle: int = 0,
+    spread: KeySpread | None = None,
+) -> DataFrame:
     """The first row by ``order`` of each key, arranged to be written by ``by`` as it lies.
 
     ``by`` must follow from the key. One shuffle and one sort then serve both the choice and the
     write. Each task gets a range of keys small enough to sort in memory, and a key that might
     overfill a task is reduced to its winner beforehand.
+
+    The key's ``spread``, measured unless it is given, names those keys. It also gives the ranges if
+    they lie within one :func:`block_cycle`, for each then holds few values of ``by``. Otherwise
+    Spark reads the rows once more to sample them.
     """
-    n_tasks = task_count(versions.sparkSession, versions.count(), ROWS_PER_SORT)
-    hot_keys = versions.freqItems([key], max(1 / (2 * n_tasks), _MIN_HOT_SHARE)).first()[0]
-    is_hot = F.col(key).isin(hot_keys).eqNullSafe(True)
-    thinned = first_per_group(versions.where(is_hot), [key], order)
-    ranged = versions.where(~is_hot).unionByName(thinned).repartitionByRange(n_tasks, by, key)
-    return first_per_group(ranged, [by, key], order)
+    spread = spread or key_spread(versions, key, ROWS_PER_SORT)
+    if spread.hot_keys:
+        is_hot = F.col(key).isin(spread.hot_keys).eqNullSafe(True)
+        thinned = first_per_group(versions.where(is_hot), [key], order)
+        versions = versions.where(~is_hot).unionByName(thinned)
+    n_tasks = task_count(versions.sparkSession, spread.n_rows, ROWS_PER_SORT)
+    bounds = spread.bounds(n_tasks)
+    if not bounds or bounds[-1] - bounds[0] >= cycle:
+        return first_per_group(versions.repartitionByRange(n_tasks, by, key), [by, key], order)
+    splits = sorted({-inf, *map(float, bounds), inf})
+    numbered = Bucketizer(splits=splits, inputCol=key, outputCol="_range").transform(versions)
+    numbered = numbered.withColumn("_range", F.col("_range").cast("int"))
+    ranged = numbered.repartitionById(len(splits) - 1, F.col("_range"))
+    return first_per_group(ranged, [by, key, "_range"], order).drop("_range")
 
 
 def merge_versions(
@@ -86,7 +119,8 @@ def merge_versions(
         winners = first_per_group(contested.unionByName(incoming), [key], order)
         merged = untouched.unionByName(winners)
     else:
-        merged = winning_versions(stored.unionByName(incoming), key, order, by)
+        versions = stored.unionByName(incoming)
+        merged = winning_versions(versions, key, order, by, block_cycle(commit, name))
     commit.replace_partitions(name, merged, by, values, in_place=True)
 
 
