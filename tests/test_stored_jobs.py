@@ -3,18 +3,22 @@
 import csv
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    counting_reads,
     rows,
     sql_rows,
     stop_at_commit,
     table,
 )
+from wattledger.errors import DataQualityError
 from wattledger.plans.aliases import edits, export
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.benchmark import history
@@ -22,7 +26,7 @@ from wattledger.plans.benchmark.snapshot import snapshot_months
 from wattledger.plans.linking import backfill
 from wattledger.plans.usage import cleaning
 from wattledger.registry import QUERIES
-from wattledger.sinks.store import ResultStore
+from wattledger.sinks.store import Commit, ResultStore
 from wattledger.sources.warehouse import SCHEMAS, Warehouse
 from wattledger.specs import spec_sql
 
@@ -109,6 +113,35 @@ def test_another_csv_reader_finds_each_exported_row_once(data, open_store):
     assert sorted(found) == rows(usage.fillna({"note": ""}), "usage_id", "note")
 
 
+def test_an_export_reads_the_usage_once(data, open_store):
+    usage, n_read = counting_reads(data.table("usage_log"))
+    exported = export.export_resolved(open_store(), usage, AliasRules.load(data))
+    assert n_read.value == exported.count() == data.table("usage_log").count()
+
+
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_an_export_takes_no_rows_or_repeated_rows_of_nulls(spark, open_store, n_rows):
+    usage = table(spark, SCHEMAS["usage_log"], [(None,) * 11] * n_rows)
+    exported = export.export_resolved(open_store(), usage, AliasRules.starter(spark))
+    assert rows(exported) == [(None,) * len(export.EXPORTED_COLUMNS)] * n_rows
+
+
+@pytest.mark.parametrize("n_left", [0, 1])
+def test_an_export_that_loses_rows_is_not_published(data, open_store, n_left):
+    usage = data.table("usage_log")
+    refused = pytest.raises(DataQualityError, match=f"{usage.count()} rows .* {n_left} read back")
+    with patch.object(Commit, "read", return_value=usage.limit(n_left)), refused:
+        export.export_resolved(open_store(), usage, AliasRules.load(data))
+    assert not open_store().has(export.CSV_EXPORT)
+
+
+def test_rows_observed_twice_do_not_fail_an_export(data, open_store):
+    usage = data.table("usage_log")
+    with patch.object(Observation, "get", {"n_rows": 2 * usage.count()}):
+        exported = export.export_resolved(open_store(), usage, AliasRules.load(data))
+    assert exported.count() == usage.count()
+
+
 def test_scores_that_cannot_be_split_are_quarantined_where_the_log_says(spark, data, caplog):
     with caplog.at_level("INFO", "wattledger"):
         QUERIES["usage_enrichment"](spark, data.location)

@@ -1,6 +1,7 @@
 """Handing resolved usage to tools that read CSV."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from wattledger.errors import DataQualityError
 from wattledger.plans.aliases.rules import AliasRules
@@ -28,10 +29,16 @@ def export_resolved(store: ResultStore, usage: DataFrame, rules: AliasRules) ->
     The new export replaces the previous one only if every row reads back. Its folders are
     ``store.folders(CSV_EXPORT)``.
     """
-    resolved = rules.resolve(with_calendar(usage)).select(*EXPORTED_COLUMNS)
+    given = Observation()
+    counted = usage.observe(given, F.count("*").alias("n_rows"))
+    resolved = rules.resolve(with_calendar(counted)).select(*EXPORTED_COLUMNS)
     with store.commit() as commit:
         commit.replace(CSV_EXPORT, resolved, by="month", file_format="csv")
-        n_given, n_read = usage.count(), commit.read(CSV_EXPORT).count()
-        if n_read != n_given:
-            raise DataQualityError(f"{n_given} rows were exported, but {n_read} read back")
+        n_read = commit.read(CSV_EXPORT).count()
+        # Spark observes nothing of an empty input, and twice the rows of a task that it ran again.
+        # So before an export is refused, the input gets a count of its own.
+        if n_read == 0 or n_read != given.get["n_rows"]:
+            n_given = usage.count()
+            if n_read != n_given:
+                raise DataQualityError(f"{n_given} rows were exported, but {n_read} read back")
     return store.read(CSV_EXPORT)
