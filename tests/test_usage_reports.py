@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_warehouse
 from tests.brute_force import ascii_lower, edit_distance
-from tests.support import in_order, rows, sql_rows, table
+from tests.support import in_order, rows, shuffled_rows, sql_rows, table
 from wattledger.plans.aliases.rules import AliasRules
 from wattledger.plans.usage import audience
 from wattledger.plans.usage.freshness import check_freshness, freshness
+from wattledger.plans.usage.versions import version_summary
 from wattledger.registry import QUERIES
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import SCHEMAS, Warehouse
 
 both_warehouses = pytest.mark.parametrize("data", ["sf0.01", "awkward"])
 
@@ -145,3 +146,51 @@ def test_review_sample_favours_neither_low_nor_high_ids(spark, warehouse):
     )
     is_low = [usage_id < medians[name] for name, usage_id in sample if name in medians]
     assert len(is_low) > 400 and 0.45 < statistics.mean(is_low) < 0.55
+
+
+def version_log(spark, versions):
+    """A usage log from each row's id, day of export and requests. Its other values are null."""
+    log = [
+        (usage_id, *[None] * 5, requests, *[None] * 3, day and datetime(2026, 1, day))
+        for usage_id, day, requests in versions
+    ]
+    return table(spark, SCHEMAS["usage_log"], log)
+
+
+def test_versions_are_picked_and_counted_in_one_shuffle(spark, warehouse):
+    assert len(shuffled_rows(QUERIES["usage_latest_versions"](spark, warehouse("sf0.01")))) == 1
+
+
+def test_a_hot_record_is_cut_down_before_its_versions_are_shuffled(spark):
+    ordinary = [(usage_id, 1, 0) for usage_id in range(1, 5001)]
+    summary = version_summary(version_log(spark, ordinary + [(0, 1, 5), (0, 2, 6)] * 600))
+    assert 5000 <= sum(shuffled_rows(summary)) < 5300
+    counted = rows(summary, "usage_id", "requests", "n_rows", "n_versions", "first_requests")
+    assert counted == [(0, 6, 1200, 2, 5), *((n, 0, 1, 1, 0) for n in range(1, 5001))]
+
+
+def test_a_log_of_mostly_resent_rows_is_cut_down_before_the_shuffle(spark):
+    resent = [(usage_id, 1, 0) for usage_id in range(1000) for _ in range(5)]
+    assert max(shuffled_rows(version_summary(version_log(spark, resent)))) < 1200
+
+
+@pytest.mark.parametrize("n_ordinary", [0, 20, 2000], ids=["mostly repeats", "hot", "rare"])
+def test_odd_records_are_summarised_alike_whatever_their_share(spark, n_ordinary):
+    odd = [
+        *[(None, 1, 1), (None, 2, 2)],
+        *[(1, 1, None), (1, 3, 7), (1, 2, 9), (1, 1, None)],
+        *[(2, 1, 4), (2, 2, None), (2, 2, None)],
+        *[(3, None, 8), (3, 1, 2)],
+        *[(4, None, 8)],
+        *[(5, 1, 1), (5, 2, 2), (5, 2, 3), (5, 3, 4)],
+    ]
+    ordinary = [(100 + n, 1, 0) for n in range(n_ordinary)]
+    summary = version_summary(version_log(spark, odd + ordinary))
+    assert rows(summary, "usage_id", "requests", "n_rows", "n_versions", "first_requests") == [
+        (1, 7, 4, 3, None),
+        (2, None, 3, 2, 4),
+        (3, 2, 2, 2, 2),
+        (4, 8, 1, 1, None),
+        (5, 4, 4, 4, 1),
+        *((100 + n, 0, 1, 1, 0) for n in range(n_ordinary)),
+    ]

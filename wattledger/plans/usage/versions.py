usage_latest_versions: pick and count versions in one shuffle

Symptom: Summarising a 55 MB usage log shuffled 380 MB.
Evidence: Whole rows took 264 MB to pick the newest version; two more shuffles of 55 and 61 MB made the counts while hardly reducing the rows, and a sort-merge join put both together.
Fix: A window counts each record in the shuffle and sort that pick its newest version; hot ids, found by a fixed-size sketch, and logs of mostly repeats are still cut down before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 352 s, shuffle 3.99 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.63 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 772 -> 235 MB; at 6 GB of input CPU 2534 -> 1385 s, shuffle 23.95 -> 16.39 GB, spill 15.69 -> 0.00 GB, read 4.48 -> 3.82 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 539 -> 423 s, shuffle 3.93 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.62 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from wattledger.functions.dates import month_of, valid_day, valid_timestamp
 from wattledger.functions.measures import total
 from wattledger.operators.ranking import first_per_group
+from wattledger.operators.spread import hot_keys
 
 VERSION_KEY = ("usage_id", "exported_at")
 
+# A window keeps a copy of one record's rows, which should stay small beside the task's sort.
+_ROWS_PER_WINDOW = 50_000
+# With more rows per record, dropping repeats before the shuffle saves more than counting costs.
+_MANY_REPEATS = 1.5
+
 
 def with_calendar(usage: DataFrame) -> DataFrame:
     """Add the ``day`` and ``month`` of use, which are null unless ``usage_date`` is valid."""
@@ -36,8 +42,41 @@ def current_with_calendar(usage: DataFrame) -> DataFrame:
 
 
 def version_summary(usage: DataFrame) -> DataFrame:
-    """The current versions, with how often each record came and what it first claimed."""
-    # Counting runs on three narrow columns, so that whole rows are shuffled only once.
+    """The current versions, with how often each record came and what it first claimed.
+
+    Rows without an id are left out. The ids are read once now, to learn how much they repeat.
+    """
+    usage = usage.where(F.col("usage_id").isNotNull())
+    n_rows, n_ids, hot_ids = usage.agg(
+        F.count("*"),
+        F.approx_count_distinct("usage_id"),
+        hot_keys(usage, "usage_id", _ROWS_PER_WINDOW),
+    ).first()
+    if n_rows > _MANY_REPEATS * n_ids:
+        return _summary_of_repeats(usage)
+    if not hot_ids:
+        return _summary_in_one_shuffle(usage)
+    is_hot = F.col("usage_id").isin(hot_ids)
+    ordinary = _summary_in_one_shuffle(usage.where(~is_hot))
+    return ordinary.unionByName(_summary_of_repeats(usage.where(is_hot)))
+
+
+def _summary_in_one_shuffle(usage: DataFrame) -> DataFrame:
+    """Count a record's rows in the shuffle and the sort that pick its current version."""
+    newest_first = Window.partitionBy("usage_id").orderBy(F.desc("exported_at"))
+    record = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    versions = F.collect_set(F.struct("exported_at", "requests")).over(record)
+    counts = {
+        "n_rows": F.count("*").over(record),
+        "n_versions": F.size(versions).cast("long"),
+        "first_requests": F.min_by("requests", "exported_at").over(record),
+    }
+    # Left to itself, Spark would build the struct first and shuffle it with every row.
+    return current_versions(usage.repartition("usage_id").withColumns(counts))
+
+
+def _summary_of_repeats(usage: DataFrame) -> DataFrame:
+    """Cut a record's rows down before they meet in one task, for two more narrow shuffles."""
     counts = (
         usage.groupBy(*VERSION_KEY, "requests")
         .count()
